@@ -104,9 +104,10 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def timestamp_text(ts: Column | str) -> Column:
     """An instant as UTC text with six decimals."""
+    # Spark's date_format would pass through the session's zone, where an hour can be missing.
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    wall_time = F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
-    return F.date_format(wall_time, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    to_the_second = F.timestamp_add("SECOND", F.unix_seconds(ts), epoch).cast("string")
+    return F.format_string("%s.%06d", to_the_second, F.pmod(F.unix_micros(ts), F.lit(10**6)))
 
 
 def _wall_seconds(ts: Column | str, tz: str) -> Column:

@@ -1,17 +1,21 @@
 """Loading exports into the store, and setting aside the rows that cannot be loaded."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridedemand.functions.clock import utc_date
+from ridedemand.functions.clock import as_utc, utc_date
 from ridedemand.functions.rows import fingerprint
 from ridedemand.operators.conform import invalid_rows, valid_rows
+from ridedemand.operators.filters import during
 from ridedemand.operators.skew import broadcast_if_few
-from ridedemand.runtime import cached, checkpointed, staged
+from ridedemand.runtime import cached, checkpointed, small_frame, staged
 from ridedemand.schemas import (
     BIGINT,
     DISPATCHES,
@@ -23,6 +27,7 @@ from ridedemand.schemas import (
     Table,
 )
 from ridedemand.sources.exports import checked_records, has_failed, verdicts_from
+from ridedemand.sources.landing import ExportService, fetch_exports
 from ridedemand.sources.store import Store, distinct_values, new_load_id
 
 log = logging.getLogger(__name__)
@@ -65,6 +70,23 @@ class LoadReport:
     failed_exports: int
 
 
+def download_exports(
+    store: Store, urls: Mapping[str, Sequence[str]], as_of: datetime, service: ExportService
+) -> DataFrame:
+    """Land one night's exports, given as addresses by kind, in the store's landing folder.
+
+    An export's id follows from its address and the night. So a repeated call downloads only what
+    did not arrive or could not be loaded.
+    """
+    wanted = [(kind, url, as_utc(as_of)) for kind in urls for url in sorted(set(urls[kind]))]
+    downloads = small_frame(store.spark, wanted, "kind string, url string, fetched_at timestamp")
+    verdicts = reduce(DataFrame.union, map(store.read, EXPORT_LOGS.values()))
+    earlier = during(verdicts, "fetched_at", as_of).groupBy("export_id")
+    failed = earlier.agg(F.bool_and(has_failed()).alias("fetch_again"))
+    identified = downloads.withColumn("export_id", F.xxhash64("kind", "url", "fetched_at"))
+    return fetch_exports(identified.join(failed, "export_id", "left"), store.landing, service)
+
+
 def load_exports(
     store: Store, exports: DataFrame, kind: str, load_id: str | None = None, source_tz: str = "UTC"
 ) -> LoadReport:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridedemand.functions import fields
+from ridedemand.operators.filters import where_computed
 from ridedemand.schemas import BIGINT, DOUBLE, INT, TIMESTAMP, Table
 
 
@@ -47,7 +48,8 @@ def valid_rows(
     raw: DataFrame, table: Table, keep: Sequence[str] = (), source_tz: str = "UTC"
 ) -> DataFrame:
     """The rows of ``raw`` that can be loaded into ``table``, typed."""
-    return check_rows(raw, table, keep, source_tz).where("is_valid").selectExpr(*keep, *table.columns)
+    checked = check_rows(raw, table, keep, source_tz)
+    return where_computed(checked, "is_valid").selectExpr(*keep, *table.columns)
 
 
 def invalid_rows(
@@ -62,7 +64,7 @@ def conform(raw: DataFrame, table: Table, source_tz: str = "UTC") -> DataFrame:
     """All rows of ``raw``, typed. The first invalid row fails the job and names its faults."""
     failure = f"raise_error('invalid row for {table.name}: ' || to_json(faults))"
     checked = check_rows(raw, table, source_tz=source_tz)
-    return checked.where(f"if(is_valid, true, {failure})").selectExpr(*table.columns)
+    return where_computed(checked, f"if(is_valid, true, {failure})").selectExpr(*table.columns)
 
 
 def _conversion(table: Table, name: str, source_tz: str) -> tuple[Column, str]:

@@ -1,4 +1,4 @@
-"""Time and area filters, written so that they reach the file scan."""
+"""Filters. Those on time and area are written so that they reach the file scan."""
 
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
@@ -53,3 +53,12 @@ def around_days(rows: DataFrame, days: Iterable[date], reach: int) -> DataFrame:
 def within_box(rows: DataFrame, lat: str, lon: str, box: Box = SERVICE_BOX) -> DataFrame:
     """The rows whose point lies in ``box`` or on its edge."""
     return rows.where(in_box(lat, lon, box))
+
+
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """``rows.where(condition)`` for a condition on columns that are costly to compute.
+
+    Spark would push a plain filter below those columns by copying their expressions into it, and
+    so compute them twice. It does not move a generator of one row or none.
+    """
+    return rows.selectExpr("*", f"explode(if({condition}, array(1), NULL)) AS _kept").drop("_kept")

@@ -9,7 +9,7 @@ from ridedemand.operators.skew import broadcast_if_few
 from ridedemand.runtime import checkpointed, small_frame, staged
 
 _LABEL_SKIPS = 3
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def stationary_shares(edges: DataFrame, follow: float = 0.85, tolerance: float =
 
     ``edges`` has ``source``, ``target`` and ``weight``, once per pair. With chance ``follow``
     the walk takes an edge in proportion to its weight. Otherwise, or if there is none, it jumps
-    to any node. The errors of all shares add up to ``tolerance`` at most.
+    to any node. The errors of all shares add up to about ``tolerance`` at most.
     """
     edges = checkpointed(edges.select("source", "target", "weight"))
     nodes = checkpointed(_node_totals(edges, follow))
@@ -59,15 +59,17 @@ def stationary_shares(edges: DataFrame, follow: float = 0.85, tolerance: float =
     moves = checkpointed(_moves(edges, nodes, size, follow))
 
     visits = nodes.selectExpr("node", f"1D / {size} AS visits")
-    most_steps = math.ceil(math.log(tolerance * (1 - follow) / 4, follow))
-    for _ in range(0, most_steps, _STEPS_PER_CHECKPOINT):
+    # Each step shrinks the error by the factor ``follow`` or better, which bounds both the steps
+    # needed and the error that is left after a given change.
+    shrink = follow**_STEPS_PER_CHECKPOINT
+    for _ in range(math.ceil(math.log(tolerance / 2, shrink))):
         before = visits
         for _ in range(_STEPS_PER_CHECKPOINT):
             moved = moves.join(broadcast_if_few(visits, size), F.expr("source <=> node"))
-            visits = moved.groupBy("target").agg(F.expr("sum(visits * chance)")).toDF("node", "visits")
+            arrived = moved.groupBy("target").agg(F.expr("sum(visits * chance)"))
+            visits = arrived.toDF("node", "visits")
         visits = checkpointed(visits)
-        change = visits.union(before.selectExpr("node", "-visits")).groupBy("node").sum("visits")
-        if change.toDF("node", "change").selectExpr("sum(abs(change))").first()[0] < tolerance * (1 - follow):
+        if _total_change(before, visits) * shrink / (1 - shrink) < tolerance:
             break
 
     stays = nodes.join(visits, "node").withColumn("stay", F.expr("visits / leaves"))
@@ -75,6 +77,12 @@ def stationary_shares(edges: DataFrame, follow: float = 0.85, tolerance: float =
     return stays.select("node", "weight_out", "weight_in", share.alias("share"))
 
 
+def _total_change(before: DataFrame, after: DataFrame) -> float:
+    both = after.union(before.selectExpr("node", "-visits"))
+    changes = both.groupBy("node").agg(F.expr("abs(sum(visits)) AS change"))
+    return changes.agg(F.sum("change")).first()[0]
+
+
 def _node_totals(edges: DataFrame, follow: float) -> DataFrame:
     """Each node's weight out and in, and the chance that a step ``leaves`` it."""
     ends = edges.selectExpr(
@@ -100,6 +108,8 @@ def _moves(edges: DataFrame, nodes: DataFrame, size: int, follow: float) -> Data
         .selectExpr("source", "target", f"{follow}D * weight / weight_out / leaves AS chance")
     )
     to_hub = nodes.selectExpr("node", "NULL", f"if(weight_out = 0, 1, 1 - {follow}D) / leaves")
-    from_hub = nodes.selectExpr("NULL", "node", f"{follow}D / {size}")
-    within_hub = small_frame(edges.sparkSession, [(1 - follow,)], "chance double")
-    return along_edges.union(to_hub).union(from_hub).union(within_hub.selectExpr("NULL", "NULL", "*"))
+    # Lingering in the hub keeps the walk from swinging between the hub and the nodes.
+    onward = min(follow, 0.5)
+    from_hub = nodes.selectExpr("NULL", "node", f"{onward}D / {size}")
+    lingering = small_frame(edges.sparkSession, [(None, None, 1 - onward)], along_edges.schema.toNullable())
+    return along_edges.union(to_hub).union(from_hub).union(lingering)

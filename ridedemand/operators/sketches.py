@@ -1,34 +1,60 @@
 """Approximate aggregates whose memory per group is fixed, however many rows the group has."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A summary stands for ``row_count`` values by this many evenly spaced quantiles, its ``points``.
+# Each step that makes one moves a rank by at most 1/400 of the rows, plus 1/2000 for the sketch.
+SUMMARY_POINTS = 200
 _SKETCH_ACCURACY = 2000
-_SKETCH_MERGERS = 256
 
+_SKETCH_MERGERS = 256
 
-def summarise(rows: DataFrame, keys: Sequence[str], value: str, weight: str, points: int) -> DataFrame:
-    """Stand in for each group's weighted values with a bounded number of them.
 
-    The result has the ``keys``, a ``value`` and its ``weight``, counted in ``points``-ths of a
-    row. Any rank among them is off by at most ``1 / (2 * points) + 1 / 2000`` of the group.
+def summarise(rows: DataFrame, keys: Sequence[str], value: str, copies: str) -> DataFrame:
+    """Summaries of each group's ``value``, where a row counts ``copies`` times.
 
     Spark's quantile sketch takes no weights, and repeating rows would undo the counting that
-    keeps hot keys small. So a row goes once into a sketch for each binary digit of its weight,
-    and each sketch is read at evenly spaced quantiles.
+    keeps hot keys small. So a group gets one summary for each number of copies.
     """
-    digits = rows.selectExpr(
-        *keys, value, weight, f"explode(sequence(0, length(bin({weight})) - 1)) AS _digit"
-    ).where(f"getbit({weight}, _digit) = 1")
-    midpoints = ", ".join(f"{(i + 0.5) / points}D" for i in range(points))
-    sketches = digits.groupBy(*keys, "_digit").agg(
-        F.expr(f"percentile_approx({value}, array({midpoints}), {_SKETCH_ACCURACY}) AS _points"),
-        F.expr(f"count(*) * shiftleft(1L, _digit) AS {weight}"),
+    midpoints = ", ".join(f"{(i + 0.5) / SUMMARY_POINTS}D" for i in range(SUMMARY_POINTS))
+    summaries = rows.groupBy(*keys, copies).agg(
+        F.expr(f"percentile_approx({value}, array({midpoints}), {_SKETCH_ACCURACY}) AS points"),
+        F.sum(copies).alias("row_count"),
+    )
+    return summaries.drop(copies)
+
+
+def summarise_differences(later: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """Summaries of all differences between the values of two summaries with the same ``key``."""
+    pairs = later.join(earlier.withColumnsRenamed({"points": "starts", "row_count": "times"}), key)
+    pairs = pairs.hint("rebalance")
+    in_order = "sort_array(flatten(transform(points, p -> transform(starts, s -> p - s))))"
+    midpoints = f"sequence({SUMMARY_POINTS // 2}, {SUMMARY_POINTS**2}, {SUMMARY_POINTS})"
+    # Passing the differences through a one-element array has them computed once, not per point.
+    thinned = f"transform(array({in_order}), gaps -> transform({midpoints}, i -> gaps[i]))[0]"
+    summaries = pairs.withColumns({"points": F.expr(thinned), "row_count": F.expr("row_count * times")})
+    return summaries.drop("starts", "times")
+
+
+def quantiles_of(summaries: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """Each group's exact ``row_count``, and a column with the quantile at each named level."""
+    # No summary is empty, but a plain explode would have Spark compute each again to check that.
+    values = summaries.selectExpr(*keys, "row_count", "explode_outer(points) AS value")
+    weighted = values.groupBy(*keys, "value").agg(F.sum("row_count").alias("weight"))
+    group = Window.partitionBy(*keys)
+    rank = F.sum("weight").over(group.orderBy("value")) / F.sum("weight").over(group)
+    return (
+        weighted.withColumn("rank", rank)
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"sum(weight) DIV {SUMMARY_POINTS} AS row_count"),
+            *(F.expr(f"min(if(rank >= {q}D, value, NULL)) AS {name}") for name, q in levels.items()),
+        )
     )
-    return sketches.selectExpr(*keys, f"explode(_points) AS {value}", weight)
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
@@ -46,7 +72,10 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
         .groupBy(merger)
         .agg(F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"), F.count("*").alias("n"))
     )
-    whole = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n")
-    top = whole.where("n > 0").selectExpr("n", f"inline(approx_top_k_estimate(sketch, {at_most}))")
+    # Grouping by a constant, unlike a global aggregate, never has to merge zero sketches.
+    whole = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n")
+    )
+    top = whole.selectExpr("n", f"inline(approx_top_k_estimate(sketch, {at_most}))")
     frequent = top.where(F.col("count") >= F.col("n") * (share - error / 2))
     return frequent.selectExpr(f"item AS {column}", "count AS estimate")

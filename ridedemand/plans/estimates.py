@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridedemand.operators.rides import START, Rides, join_requests
-from ridedemand.operators.sketches import frequent_values, summarise
-from ridedemand.operators.skew import having_key_in, lacking_key_in
+from ridedemand.operators.sketches import (
+    frequent_values,
+    quantiles_of,
+    summarise,
+    summarise_differences,
+)
+from ridedemand.operators.skew import broadcast_if_few
 from ridedemand.runtime import checkpointed
 
 WAIT_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p95_seconds": 0.95}
 
-_WAIT_POINTS = 100
-_DISPATCH_POINTS = 200
-_MAX_PAIRED_DISPATCHES = 1000
+_MAX_PAIRED_DISPATCHES = 100
 
 
 def riders_per_stand(rides: Rides, relative_error: float = 0.02) -> DataFrame:
@@ -28,47 +31,41 @@ def riders_per_stand(rides: Rides, relative_error: float = 0.02) -> DataFrame:
 
 
 def wait_quantiles(rides: Rides) -> DataFrame:
-    """Quantiles of the wait from request to dispatch per stand and band, within 1% in rank."""
-    asked = rides.starts().selectExpr("request_id", *START, "unix_micros(requested_at) AS asked")
-    requests = rides.locate(asked).groupBy("request_id", "stand_id", "asked")
-    dispatches, unit = _dispatch_times(rides)
-    waits = join_requests(dispatches, requests.agg(F.count("*").alias("request_rows")))
-    waits = waits.withColumn("wait", F.expr("(sent - asked) / 1e6"))
+    """Quantiles of the wait from request to dispatch per stand and band, within 1% in rank.
+
+    A wait needs both times of a pickup, so they cannot be counted away before the join. For an
+    id with very many dispatches, each side's times are summarised first, and only the summaries
+    are paired.
+    """
+    _, band = rides.slot
+    dispatches = rides.dispatch_counts([band, F.unix_micros("created_at").alias("sent")])
+    starts = rides.starts().selectExpr("request_id", *START, "unix_micros(requested_at) AS asked")
+
+    def counted(request_rows: DataFrame) -> DataFrame:
+        times = rides.locate(request_rows).groupBy("request_id", "stand_id", "asked")
+        return times.agg(F.count("*").alias("request_rows"))
+
+    crowded = rides.dispatch_counts().where(f"dispatch_rows > {_MAX_PAIRED_DISPATCHES}")
+    crowded = checkpointed(crowded.select("request_id"))
+    crowded = broadcast_if_few(crowded, crowded.count())
+
+    def of_crowded(rows: DataFrame) -> DataFrame:
+        return rows.join(crowded, "request_id", "left_semi")
 
     keys = ["stand_id", "time_zone"]
-    levels = ", ".join(f"{level}D" for level in WAIT_QUANTILES.values())
-    merged = (
-        summarise(waits, keys, "wait", "pickups", _WAIT_POINTS)
-        .groupBy(keys)
-        .agg(
-            F.expr(f"sum(pickups) DIV {unit * _WAIT_POINTS} AS pickups"),
-            F.expr(f"percentile(wait, array({levels}), pickups) AS waits"),
-        )
+    pickups = join_requests(dispatches.join(crowded, "request_id", "left_anti"), counted(starts))
+    paired = summarise(pickups, keys, "sent - asked", "pickups")
+    summarised = summarise_differences(
+        summarise(of_crowded(dispatches), ["request_id", "time_zone"], "sent", "dispatch_rows"),
+        summarise(counted(of_crowded(starts)), ["request_id", "stand_id"], "asked", "request_rows"),
+        "request_id",
     )
-    quantiles = [f"waits[{i}] AS {name}" for i, name in enumerate(WAIT_QUANTILES)]
-    return merged.selectExpr(*keys, "pickups", *quantiles)
+    waits = quantiles_of(paired.unionByName(summarised.drop("request_id")), keys, WAIT_QUANTILES)
+    in_seconds = (f"{name} / 1e6 AS {name}" for name in WAIT_QUANTILES)
+    return waits.selectExpr(*keys, "row_count AS pickups", *in_seconds)
 
 
 def busy_places(requests: DataFrame, share: float = 0.002, error: float = 0.001) -> DataFrame:
     """The pickup addresses with at least ``share`` of all requests, and their estimated rows."""
     places = frequent_values(requests, "start_location", share, error)
     return places.withColumnRenamed("estimate", "request_rows")
-
-
-def _dispatch_times(rides: Rides) -> tuple[DataFrame, int]:
-    """When each request's cars were ``sent``, and how many ``dispatch_rows`` make one real row.
-
-    Waits need every request time paired with every dispatch time of its id. An id with very
-    many dispatches is therefore reduced to evenly spaced quantiles of their times, which carry
-    the weight of them all.
-    """
-    _, band = rides.slot
-    times = rides.dispatch_counts([band, F.unix_micros("created_at").alias("sent")])
-    crowded = checkpointed(rides.dispatch_counts().where(f"dispatch_rows > {_MAX_PAIRED_DISPATCHES}"))
-    if crowded.isEmpty():
-        return times, 1
-    few = lacking_key_in(times, crowded, "request_id")
-    few = few.withColumn("dispatch_rows", F.col("dispatch_rows") * _DISPATCH_POINTS)
-    many = having_key_in(times, crowded, "request_id")
-    many = summarise(many, ["request_id", "time_zone"], "sent", "dispatch_rows", _DISPATCH_POINTS)
-    return few.unionByName(many), _DISPATCH_POINTS

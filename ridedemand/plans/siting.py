@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridedemand.operators.filters import where_computed
 from ridedemand.operators.graphs import connected_components
 from ridedemand.operators.nearest import StandLocator, placed_stands
 from ridedemand.operators.rides import START, Rides
@@ -45,16 +46,12 @@ def uncovered_hotspots(rides: Rides, far_km: float = WALKING_KM, one_in: int = 5
     that share a side or corner form a hotspot, which is named after its least square.
     """
     located = rides.locator.nearest(rides.dispatched_requests(), *START)
-    # Aggregating on the flag, rather than filtering on it, measures each point only once.
-    flagged = located.selectExpr(
-        *START,
-        "pickups",
-        f"if(stand_distance_km <= {far_km}D, 0, pickups) AS uncovered",
+    uncovered = where_computed(located, f"(stand_distance_km <= {far_km}D) IS NOT TRUE").selectExpr(
+        "*",
         f"int(floor({SQUARES_PER_DEGREE} * start_latitude)) AS grid_y",
         f"int(floor({SQUARES_PER_DEGREE} * start_longitude)) AS grid_x",
     )
-    totals = _start_totals(flagged.withColumn("pickups", F.col("uncovered")), "grid_y", "grid_x")
-    squares = checkpointed(totals.where("pickups > 0"))
+    squares = checkpointed(_start_totals(uncovered, "grid_y", "grid_x"))
     all_uncovered = squares.agg(F.sum("pickups")).first()[0] or 0
     busy = squares.where(F.col("pickups") * one_in >= all_uncovered)
     busy = busy.withColumn("node", F.struct("grid_y", "grid_x"))

@@ -22,6 +22,7 @@ from ridedemand.schemas import (
     TIMESTAMP,
     Table,
 )
+from ridedemand.sources.http import API_KEY_HEADER
 from ridedemand.sources.store import Store
 
 # The night that queries run for unless they are given another: 02:00 on 30 May in Seoul.
@@ -82,4 +83,4 @@ def copy_tables(store: Store, folder: str, tables: Sequence[Table]) -> None:
 def api_headers(spark: SparkSession) -> dict[str, str]:
     """The header with the API key that the session was given, if any."""
     key = spark.conf.get(API_KEY_SETTING, None)
-    return {spark.conf.get(API_HEADER_SETTING, "X-Api-Key"): key} if key else {}
+    return {spark.conf.get(API_HEADER_SETTING, API_KEY_HEADER): key} if key else {}

@@ -9,6 +9,7 @@ from ridedemand.queries.sql_parts import (
     PICKUPS_CTE,
     UPSERTED_STANDS_CTES,
     finite_sql,
+    in_box_sql,
     km_sql,
     nearest_sql,
     points_sql,
@@ -166,10 +167,13 @@ def uncovered_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 UNCOVERED_HOTSPOTS_SQL = f"""
-WITH RECURSIVE {PICKUPS_CTE}, busy AS MATERIALIZED (
+WITH RECURSIVE busy AS MATERIALIZED (
     SELECT floor(512 * start_latitude)::INT AS y, floor(512 * start_longitude)::INT AS x,
         count(*) AS n, sum(start_latitude) AS latitudes, sum(start_longitude) AS longitudes
-    FROM pickups WHERE km > 0.5 OR km IS NULL GROUP BY y, x QUALIFY n * 5000 >= sum(n) OVER ()),
+    FROM dispatches JOIN dispatch_requests USING (request_id)
+    WHERE {in_box_sql("start")} AND NOT EXISTS (
+        FROM {nearest_sql(points_sql())} n WHERE {_AT_START} AND km <= 0.5)
+    GROUP BY y, x QUALIFY n * 5000 >= sum(n) OVER ()),
 links AS MATERIALIZED (
     SELECT a.y, a.x, b.y AS next_y, b.x AS next_x
     FROM busy a, busy b WHERE abs(a.y - b.y) <= 1 AND abs(a.x - b.x) <= 1),

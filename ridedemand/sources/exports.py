@@ -14,8 +14,10 @@ import gzip
 import io
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
-from typing import BinaryIO
+from operator import itemgetter
+from typing import TextIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +30,7 @@ from ridedemand.schemas import BIGINT, DISPATCHES, EXPORT_TABLES, REQUESTS, STRI
 from ridedemand.sources import files
 from ridedemand.sources.http import FIRST_ERROR_STATUS
 
-_CHUNK_CHARACTERS = 8 << 20
+_CHUNK_CHARACTERS = 1 << 20
 _DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError, csv.Error)
 
 
@@ -122,49 +124,46 @@ def read_dispatch_export(spark: SparkSession, paths: Sequence[str]) -> DataFrame
 def _split_all(
     table: Table, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(2**31 - 1)
-    for batch in batches:
-        for export in batch.to_pylist():
-            is_landed = "path" in export
-            source = files.SharedFile(export["path"]).open() if is_landed else io.BytesIO(export["body"])
-            with source:
-                for columns in _split_one(source, table):
-                    size = len(columns["line_no"])
-                    columns["export_id"] = [export["export_id"]] * size
-                    arrays = [columns.get(name, [None] * size) for name in schema.names]
-                    yield pa.record_batch(arrays, schema=schema)
-
-
-def _split_one(source: BinaryIO, table: Table) -> Iterator[dict[str, Sequence]]:
-    """An export as chunks of columns, followed by its closing row."""
-    text = io.TextIOWrapper(gzip.GzipFile(fileobj=source, mode="rb"), "utf-8-sig", newline="")
-    lines = filter(None, csv.reader(text, strict=True))
+    """The rows of all of a task's exports, in chunks of bounded size."""
+    chunk, characters = [], 0
+    for export in (row for batch in batches for row in batch.to_pylist()):
+        for line_no, file_state, fields in _split_one(export, table):
+            chunk.append((export["export_id"], line_no, file_state, *fields))
+            characters += sum(map(len, fields), len(fields))
+            if characters >= _CHUNK_CHARACTERS:
+                yield pa.record_batch(list(zip(*chunk)), schema=schema)
+                chunk, characters = [], 0
+    if chunk:
+        yield pa.record_batch(list(zip(*chunk)), schema=schema)
+
+
+def _split_one(export: dict, table: Table) -> Iterator[tuple]:
+    """An export's (line_no, file_state, fields) rows: its records, then its closing row."""
     try:
-        header = next(lines, None)
-        if header is None:
-            raise csv.Error("no header")
-        line_no = 1
-        for chunk in _chunks(lines, len(header)):
-            fields = {name: values for name, values in zip(header, zip(*chunk)) if name in table.types}
-            yield fields | {"line_no": range(line_no, line_no + len(chunk))}
-            line_no += len(chunk)
+        with _open_text(export) as text:
+            records = filter(None, csv.reader(text, strict=True))
+            header = next(records, None)
+            if header is None:
+                raise csv.Error("no header")
+            # An absent column reads the blank field that is added to the end of each record.
+            bind = itemgetter(*(header.index(c) if c in header else -1 for c in table.columns))
+            line_no = 0
+            for line_no, record in enumerate(records, start=1):
+                if len(record) != len(header):
+                    raise csv.Error("a record's field count differs from the header's")
+                yield line_no, None, bind([*record, ""])
         known = set(header) & set(table.columns)
         fits = len(known) == len(header) and table.day_column in known
-        state = "sound" if fits or line_no == 1 else "bad_header"
+        state = "sound" if fits or line_no == 0 else "bad_header"
     except _DAMAGE:
         state = "unreadable"
-    yield {"line_no": [None], "file_state": [state]}
+    yield None, state, [""] * len(table.columns)
 
 
-def _chunks(records: Iterator[list[str]], width: int) -> Iterator[list[list[str]]]:
-    chunk, characters = [], 0
-    for record in records:
-        if len(record) != width:
-            raise csv.Error("a record's field count differs from the header's")
-        chunk.append(record)
-        characters += sum(map(len, record), width)
-        if characters >= _CHUNK_CHARACTERS:
-            yield chunk
-            chunk, characters = [], 0
-    if chunk:
-        yield chunk
+@contextmanager
+def _open_text(export: dict) -> Iterator[TextIO]:
+    is_landed = "path" in export
+    source = files.SharedFile(export["path"]).open() if is_landed else io.BytesIO(export["body"])
+    csv.field_size_limit(2**31 - 1)
+    with source, gzip.open(source, "rt", encoding="utf-8-sig", newline="") as text:
+        yield text

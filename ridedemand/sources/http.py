@@ -8,6 +8,7 @@ from urllib.error import HTTPError
 from urllib.parse import urlsplit
 from urllib.request import HTTPRedirectHandler, Request, build_opener
 
+API_KEY_HEADER = "X-Api-Key"
 FIRST_ERROR_STATUS = 400
 
 

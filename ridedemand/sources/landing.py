@@ -83,7 +83,8 @@ def fetch_exports(downloads: DataFrame, landing: str, service: ExportService) ->
 
     ``downloads`` has ``export_id``, ``kind``, ``url`` and ``fetched_at``. The ``outcome`` is
     'landed', 'http_error' or 'no_response', and only a landed download leaves a file. One that
-    has landed before is not asked for again. The report is a table of exports, ready to load.
+    has landed before is not asked for again, unless an optional ``fetch_again`` column says so.
+    The report is a table of exports, ready to load.
     """
     spark = downloads.sparkSession
     land = partial(_land_all, files.qualified(spark, landing), service, to_arrow_schema(_REPORT))
@@ -97,6 +98,7 @@ def watch_landing(spark: SparkSession, landing: str) -> DataFrame:
 
     Only names are listed here; the load reads the files. Spark lists no file of zero bytes.
     """
+    files.make_folder(spark, landing)
     listing = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -125,7 +127,7 @@ def _land(landing: str, service: ExportService, download: dict) -> dict:
     path = f"{landing}/{file_name}"
     file = files.SharedFile(path)
     try:
-        if not file.exists():
+        if download.get("fetch_again") or not file.exists():
             with service.transport(download, service.headers, service.timeout_seconds) as body:
                 file.write(body)
     except StatusFailure as failure:

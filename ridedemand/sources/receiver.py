@@ -7,12 +7,12 @@ Delivery is at least once: a task that is lost after sending sends again. A docu
 import itertools
 import logging
 import math
-import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from operator import itemgetter
+from time import sleep
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +101,7 @@ def publish_weights(weights: DataFrame, receiver: Receiver, batch_size: int | No
                 "http_error": http.StatusFailure(failure.http_status),
             }[failure.outcome]
         pending = pending.join(failed, "batch_id", "left_semi")
-        time.sleep(receiver.retry_delay_seconds)
+        sleep(receiver.retry_delay_seconds)
 
 
 def _in_batches(records: DataFrame, row_count: int, batch_size: int | None) -> DataFrame:

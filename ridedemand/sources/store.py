@@ -41,6 +41,7 @@ class Store:
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.landing = f"{self.root}/landing"
         self._after_write = after_write or (lambda table: None)
 
     def path(self, table: Table) -> str:

@@ -36,7 +36,11 @@ ROLLING_DEMAND = Table(
 
 
 def keep_daily_demand(
-    store: Store, request_stands: DataFrame, dispatches: DataFrame, run: StreamRun, tz: str = LOCAL_ZONE
+    store: Store,
+    dispatches: DataFrame,
+    run: StreamRun,
+    request_stands: DataFrame,
+    tz: str = LOCAL_ZONE,
 ) -> None:
     """Maintain demand per service day. A batch rewrites only the days it adds to."""
     day = service_day("created_at", tz).alias("service_day")
@@ -48,9 +52,9 @@ def keep_daily_demand(
 
 def keep_rolling_demand(
     store: Store,
-    request_stands: DataFrame,
     dispatches: DataFrame,
     run: StreamRun,
+    request_stands: DataFrame,
     tz: str = LOCAL_ZONE,
     length: timedelta = timedelta(hours=24),
     step: timedelta = timedelta(hours=6),
