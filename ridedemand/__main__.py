@@ -1,5 +1,8 @@
+"""Runs the command line, under ``python -m ridedemand`` or spark-submit."""
+
 import sys
 
 from ridedemand.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

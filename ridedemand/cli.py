@@ -47,8 +47,8 @@ def latest_night(now: datetime) -> datetime:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in ready_made_queries().items():
-            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        purposes = {name: query.__doc__ for name, query in ready_made_queries().items()}
+        print("\n".join(f"{name}: {text.splitlines()[0]}" for name, text in purposes.items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ridedemand").setLevel(logging.INFO)

@@ -29,9 +29,11 @@ class ModelSettings:
     max_bins: int = 256
 
 
+# The city that is served. Pickups outside it are not counted.
 SERVICE_BOX = Box(south=37.4, north=37.7, west=126.8, east=127.2)
 GLOBE = Box(south=-90.0, north=90.0, west=-180.0, east=180.0)
 
+# The city's clock: each night at 02:00 the last 24 hours are counted and a new service day begins.
 LOCAL_ZONE = "Asia/Seoul"
 LOOKBACK_HOURS = 24
 SERVICE_DAY_START_HOUR = 2

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from ridedemand.functions.clock import as_utc, utc_date
 from ridedemand.functions.rows import fingerprint
 from ridedemand.operators.conform import invalid_rows, valid_rows
-from ridedemand.operators.filters import during
+from ridedemand.operators.filters import during, in_partitions
 from ridedemand.operators.skew import broadcast_if_few
 from ridedemand.runtime import cached, checkpointed, small_frame, staged
 from ridedemand.schemas import (
@@ -35,6 +35,9 @@ log = logging.getLogger(__name__)
 # The columns that say where an export row came from.
 ROW_ORIGIN = ("export_id", "line_no", "fetched_at")
 
+# The low bits of a downloaded export's id count the attempts at it.
+_ATTEMPT_MASK = 0xFFF
+
 EXPORT_LOGS = {
     kind: Table(
         f"{kind}_export_log",
@@ -75,16 +78,22 @@ def download_exports(
 ) -> DataFrame:
     """Land one night's exports, given as addresses by kind, in the store's landing folder.
 
-    An export's id follows from its address and the night. So a repeated call downloads only what
-    did not arrive or could not be loaded.
+    An export's id is a hash of its address and the night, plus the number of times it has
+    failed. So a repeated call downloads only what could not be loaded, and a damaged file stays
+    for inspection.
     """
     wanted = [(kind, url, as_utc(as_of)) for kind in urls for url in sorted(set(urls[kind]))]
     downloads = small_frame(store.spark, wanted, "kind string, url string, fetched_at timestamp")
+    first_id = f"xxhash64(kind, url, fetched_at) & ~{_ATTEMPT_MASK}L AS first_id"
     verdicts = reduce(DataFrame.union, map(store.read, EXPORT_LOGS.values()))
-    earlier = during(verdicts, "fetched_at", as_of).groupBy("export_id")
-    failed = earlier.agg(F.bool_and(has_failed()).alias("fetch_again"))
-    identified = downloads.withColumn("export_id", F.xxhash64("kind", "url", "fetched_at"))
-    return fetch_exports(identified.join(failed, "export_id", "left"), store.landing, service)
+    failed = during(verdicts, "fetched_at", as_of).where(has_failed())
+    failures = failed.groupBy(F.expr(f"export_id & ~{_ATTEMPT_MASK}L AS first_id")).count()
+    identified = (
+        downloads.selectExpr("*", first_id)
+        .join(failures, "first_id", "left")
+        .selectExpr("first_id + coalesce(count, 0) AS export_id", *downloads.columns)
+    )
+    return fetch_exports(identified, store.landing, service)
 
 
 def load_exports(
@@ -103,24 +112,26 @@ def load_exports(
 
     with cached(checked_records(pending, table, source_tz)) as records:
         verdicts = checkpointed(verdicts_from(pending, records))
-        totals = verdicts.groupBy("verdict", has_failed().alias("has_failed")).agg(
-            F.count("*").alias("exports"), F.sum("records").alias("records")
-        ).collect()
+        totals = (
+            verdicts.groupBy("verdict", has_failed().alias("has_failed"))
+            .agg(F.count("*").alias("exports"), F.sum("records").alias("records"))
+            .collect()
+        )
         failures = {row.verdict: row.exports for row in totals if row.has_failed}
         report = LoadReport(
             records=sum(row.records for row in totals if row.verdict == "ok"),
             failed_exports=sum(failures.values()),
         )
         if report.records:
-            failed = verdicts.where(has_failed()).select("export_id")
-            sound = records.join(broadcast_if_few(failed, report.failed_exports), "export_id", "left_anti")
+            failed = broadcast_if_few(verdicts.where(has_failed()), report.failed_exports)
+            sound = records.join(failed, "export_id", "left_anti")
             store.append(table, sound.where("line_no IS NOT NULL"), load_id)
     if totals:
         store.append(export_log, verdicts, load_id)
 
     log.info("loaded %d records into %s", report.records, table.name)
     if failures:
-        log.warning("failed exports of %s: %s; each is listed in %s", kind, failures, export_log.name)
+        log.warning("failed exports: %s; each is listed in %s", failures, store.path(export_log))
     return report
 
 
@@ -143,9 +154,8 @@ def quarantine_rows(store: Store, raw: DataFrame, kind: str, load_id: str | None
 def quarantined_fields(store: Store) -> DataFrame:
     """One row per faulty field in the quarantine."""
     fields = store.read(QUARANTINE).selectExpr("*", "explode(faults) AS (column_name, reason)")
-    return fields.selectExpr(
-        "kind", "export_id", "line_no", "column_name", "reason", "raw_fields[column_name] AS raw_value"
-    )
+    raw_value = "raw_fields[column_name] AS raw_value"
+    return fields.selectExpr("kind", "export_id", "line_no", "column_name", "reason", raw_value)
 
 
 def append_new_dispatches(store: Store, incoming: DataFrame) -> None:
@@ -155,6 +165,6 @@ def append_new_dispatches(store: Store, incoming: DataFrame) -> None:
     """
     days = distinct_values(incoming.select(utc_date("created_at").alias(EVENT_DATE)), EVENT_DATE)
     identity = fingerprint(DISPATCHES).alias("fingerprint")
-    stored = store.read(DISPATCHES).where(F.col(EVENT_DATE).isin(days)).select(identity).distinct()
+    stored = in_partitions(store.read(DISPATCHES), EVENT_DATE, days).select(identity).distinct()
     distinct = incoming.selectExpr(*DISPATCHES.columns).distinct().select("*", identity)
     store.append(DISPATCHES, distinct.join(stored, "fingerprint", "left_anti"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from ridedemand.schemas import (
     BIGINT,
     DEMAND,
     DISPATCHES,
+    EXPORT_TABLES,
     HISTORY,
     REQUESTS,
     SNAPSHOT,
@@ -85,8 +87,7 @@ def run_night(
     tonight = during(exports, "fetched_at", as_of, as_of + timedelta(days=1))
     progress = _Progress(store, as_of)
     results = [
-        progress.run("load_requests", lambda load_id: _load(store, tonight, "requests", load_id)),
-        progress.run("load_dispatches", lambda load_id: _load(store, tonight, "dispatches", load_id)),
+        progress.run(f"load_{kind}", partial(_load, store, tonight, kind)) for kind in EXPORT_TABLES
     ]
     if any(result.outcome == "failed" for result in results):
         results += [StageResult("not_run")] * (len(STAGES) - len(results))

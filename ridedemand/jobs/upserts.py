@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridedemand.functions.clock import utc_date
+from ridedemand.operators.filters import in_partitions
 from ridedemand.operators.ranking import latest_versions
 from ridedemand.plans.stand_imports import check_imports, upserted_stands
 from ridedemand.plans.weights import snapshot_rows
@@ -29,8 +30,9 @@ def upsert(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) ->
     """
     touched = distinct_values(rows, table.partition_column)
     if touched:
-        stored = store.read(table).where(F.col(table.partition_column).isin(touched))
-        store.replace_partitions(table, stored.join(rows, list(keys), "left_anti").unionByName(rows))
+        stored = in_partitions(store.read(table), table.partition_column, touched)
+        kept = stored.join(rows, list(keys), "left_anti")
+        store.replace_partitions(table, kept.unionByName(rows))
 
 
 def merge_latest(
@@ -48,22 +50,15 @@ def merge_latest(
         return
 
     incoming, stored = staged(incoming, "incoming"), store.read(table)
-    # Keys alone are scanned to find the few partitions whose rows have to be compared in full.
-    holding = distinct_values(stored.join(incoming, keys, "left_semi"), partition)
-    rank = f"struct({', '.join(precedence)})"
-    rivals = stored.where(F.col(partition).isin(holding)).join(incoming, keys, "left_semi")
-    rivals = rivals.selectExpr(*keys, f"{rank} AS rival", f"{partition} AS rival_partition")
-    winners = checkpointed(incoming.join(rivals, keys, "left").where(f"rival IS NULL OR {rank} > rival"))
-
-    places = winners.selectExpr(f"stack(2, {partition}, true, rival_partition, false) AS (place, gains)")
-    gains = dict(places.dropna().groupBy("place").agg(F.bool_or("gains")).collect())
-    if not gains:
+    winners = checkpointed(_winners(incoming, stored, keys, partition, precedence))
+    gaining = set(distinct_values(winners, partition))
+    if not gaining:
         return
-    kept = stored.where(F.col(partition).isin(list(gains))).join(winners, keys, "left_anti")
-    emptied = {place for place, gains_rows in gains.items() if not gains_rows}
-    if emptied:
-        emptied -= set(distinct_values(kept.where(F.col(partition).isin(emptied)), partition))
-    store.replace_partitions(table, kept.unionByName(winners.selectExpr(*table.columns)), emptied)
+    only_losing = set(distinct_values(winners, "rival_partition")) - gaining
+    kept = in_partitions(stored, partition, gaining | only_losing).join(winners, keys, "left_anti")
+    still_filled = distinct_values(in_partitions(kept, partition, only_losing), partition)
+    merged = kept.unionByName(winners.drop("rival_partition"))
+    store.replace_partitions(table, merged, emptied=only_losing - set(still_filled))
 
 
 def merge_requests(store: Store, requests: DataFrame, origin: str = "incoming") -> None:
@@ -94,3 +89,23 @@ def upsert_stands(store: Store, imports: DataFrame) -> DataFrame:
     if not merged.where("action <> 'unchanged'").isEmpty():
         store.replace(STANDS, merged)
     return merged
+
+
+def _winners(
+    incoming: DataFrame,
+    stored: DataFrame,
+    keys: list[str],
+    partition: str,
+    precedence: Sequence[str],
+) -> DataFrame:
+    """The incoming rows that are new or beat a stored rival, with that ``rival_partition``."""
+    # Keys alone are scanned to find the few partitions whose rows have to be compared in full.
+    holding = distinct_values(stored.join(incoming, keys, "left_semi"), partition)
+    rank = f"struct({', '.join(precedence)})"
+    rivals = (
+        in_partitions(stored, partition, holding)
+        .join(incoming, keys, "left_semi")
+        .selectExpr(*keys, f"{rank} AS rival", f"{partition} AS rival_partition")
+    )
+    contests = incoming.join(rivals, keys, "left")
+    return contests.where(f"rival IS NULL OR {rank} > rival").drop("rival")

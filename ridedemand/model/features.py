@@ -22,7 +22,8 @@ def encode_first_seen(rows: DataFrame, column: str, order: Sequence[str]) -> Dat
     """Add ``<column>_encoded``: values numbered from 0 by first appearance, and -1 for null."""
     code = f"{column}_encoded"
     firsts = rows.dropna(subset=column).groupBy(column).agg(F.min(F.struct(*order)).alias("first"))
-    codes = number_rows(firsts, ["first", column], code).selectExpr(column, f"int({code}) AS {code}")
+    numbered = number_rows(firsts, ["first", column], code)
+    codes = numbered.select(column, F.col(code).cast("int"))
     return rows.join(codes, column, "left").fillna(-1, code)
 
 

@@ -47,7 +47,9 @@ class DemandFit:
 
     def feature_importance(self) -> DataFrame:
         rows = [(name, i, share) for i, (name, share) in enumerate(self.importances.items())]
-        return small_frame(self.scored.sparkSession, rows, "feature string, feature_no int, importance double")
+        return small_frame(
+            self.scored.sparkSession, rows, "feature string, feature_no int, importance double"
+        )
 
     def weights(self, stands: DataFrame, run_at: datetime) -> DataFrame:
         """The snapshot that follows from the predictions."""

@@ -18,7 +18,7 @@ from ridedemand.operators.ranking import number_rows
 from ridedemand.operators.rides import Rides
 from ridedemand.plans.demand import count_demand
 from ridedemand.runtime import checkpointed
-from ridedemand.schemas import CELL, SLOT
+from ridedemand.schemas import CELL, DAILY_KEY, SLOT
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +62,8 @@ def forecast_demand(rides: Rides, as_of: datetime) -> DataFrame:
 
     forecast = _forecast(cells, weekly.where("weeks_back > 1"))
     actual = weekly.where("weeks_back = 1").selectExpr(*CELL, f"{LABEL} AS actual")
-    both = forecast.join(actual, CELL, "left").fillna(0, "actual").select(*CELL, "actual", "forecast")
-    both = checkpointed(both)
+    paired = forecast.join(actual, CELL, "left").fillna(0, "actual")
+    both = checkpointed(paired.select(*CELL, "actual", "forecast"))
     log.info("held-out week: %s", both.agg(*fit_metrics("actual", "forecast")).first().asDict())
     return both
 
@@ -76,7 +76,7 @@ def baseline_metrics(daily: DataFrame) -> DataFrame:
     daily = checkpointed(daily)
     earlier = daily.selectExpr("service_day + 7 AS service_day", *CELL, f"{LABEL} AS prediction")
     errors = (
-        daily.join(earlier, ["service_day", *CELL], "left")
+        daily.join(earlier, DAILY_KEY, "left")
         .fillna(0, "prediction")
         .groupBy("service_day")
         .agg(F.count("*").alias("cells"), *fit_metrics(LABEL, "prediction"))

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ridedemand.functions import fields
 from ridedemand.operators.filters import where_computed
@@ -22,7 +21,9 @@ def check_rows(
     present = set(raw.columns)
     if unknown := present - {*table.columns, *keep}:
         raise ValueError(f"{table.name} has no columns {sorted(unknown)}")
-    texts = [f"string({name if name in present else 'NULL'}) AS raw_{name}" for name in table.columns]
+    texts = [
+        f"string({name if name in present else 'NULL'}) AS raw_{name}" for name in table.columns
+    ]
 
     values, faults = {}, {}
     for name in table.columns:

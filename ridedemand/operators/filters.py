@@ -43,6 +43,11 @@ def recent(
     return during(rows, ts, lookback_start(as_of, hours), until)
 
 
+def in_partitions(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
+    """The rows whose day, load or other partition ``column`` has one of the ``values``."""
+    return rows.where(F.col(column).cast("string").isin(sorted(map(str, values))))
+
+
 def around_days(rows: DataFrame, days: Iterable[date], reach: int) -> DataFrame:
     """The partitions of a time series that lie at most ``reach`` days from one of ``days``."""
     epoch = date(1970, 1, 1)

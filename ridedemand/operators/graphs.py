@@ -111,5 +111,6 @@ def _moves(edges: DataFrame, nodes: DataFrame, size: int, follow: float) -> Data
     # Lingering in the hub keeps the walk from swinging between the hub and the nodes.
     onward = min(follow, 0.5)
     from_hub = nodes.selectExpr("NULL", "node", f"{onward}D / {size}")
-    lingering = small_frame(edges.sparkSession, [(None, None, 1 - onward)], along_edges.schema.toNullable())
+    hub_to_hub = [(None, None, 1 - onward)]
+    lingering = small_frame(edges.sparkSession, hub_to_hub, along_edges.schema.toNullable())
     return along_edges.union(to_hub).union(from_hub).union(lingering)

@@ -37,7 +37,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     local = checkpointed(
-        ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
+        ranges.selectExpr(
+            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
+        )
     )
     shifts, position = [], 0
     for range_no, first_id, size in sorted(

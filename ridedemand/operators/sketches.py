@@ -36,25 +36,24 @@ def summarise_differences(later: DataFrame, earlier: DataFrame, key: str) -> Dat
     midpoints = f"sequence({SUMMARY_POINTS // 2}, {SUMMARY_POINTS**2}, {SUMMARY_POINTS})"
     # Passing the differences through a one-element array has them computed once, not per point.
     thinned = f"transform(array({in_order}), gaps -> transform({midpoints}, i -> gaps[i]))[0]"
-    summaries = pairs.withColumns({"points": F.expr(thinned), "row_count": F.expr("row_count * times")})
+    summaries = pairs.withColumns(
+        {"points": F.expr(thinned), "row_count": F.expr("row_count * times")}
+    )
     return summaries.drop("starts", "times")
 
 
-def quantiles_of(summaries: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+def quantiles_of(
+    summaries: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
+) -> DataFrame:
     """Each group's exact ``row_count``, and a column with the quantile at each named level."""
     # No summary is empty, but a plain explode would have Spark compute each again to check that.
     values = summaries.selectExpr(*keys, "row_count", "explode_outer(points) AS value")
     weighted = values.groupBy(*keys, "value").agg(F.sum("row_count").alias("weight"))
     group = Window.partitionBy(*keys)
     rank = F.sum("weight").over(group.orderBy("value")) / F.sum("weight").over(group)
-    return (
-        weighted.withColumn("rank", rank)
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"sum(weight) DIV {SUMMARY_POINTS} AS row_count"),
-            *(F.expr(f"min(if(rank >= {q}D, value, NULL)) AS {name}") for name, q in levels.items()),
-        )
-    )
+    row_count = F.expr(f"sum(weight) DIV {SUMMARY_POINTS} AS row_count")
+    quantiles = [F.expr(f"min(if(rank >= {q}D, value, NULL)) AS {n}") for n, q in levels.items()]
+    return weighted.withColumn("rank", rank).groupBy(*keys).agg(row_count, *quantiles)
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
@@ -70,7 +69,10 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
     partial = (
         rows.where(F.col(column).isNotNull())
         .groupBy(merger)
-        .agg(F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"),
+            F.count("*").alias("n"),
+        )
     )
     # Grouping by a constant, unlike a global aggregate, never has to merge zero sketches.
     whole = partial.groupBy(F.lit(True)).agg(

@@ -77,7 +77,7 @@ def broadcast_grid(
     finest squares also drop stands that can never win by more than that.
     """
     positions = _unit_vectors(np.column_stack([stands["latitude"], stands["longitude"]]))
-    level = _Level(GLOBE_DEGREES, np.zeros((1, 2)), np.array([len(stands)]), np.arange(len(stands)))
+    level = _Level.whole_globe(len(stands))
     area = (box.north - box.south) * (box.east - box.west)
     rim = (box.north - box.south) + (box.east - box.west)
     levels = []
@@ -93,7 +93,8 @@ def broadcast_grid(
     if len(members) * stands.nbytes / len(stands) > MAX_BROADCAST_BYTES:
         return None
     offsets = np.concatenate([[0], *(level.counts for level in levels)]).cumsum()
-    lists = pa.ListArray.from_arrays(offsets, stands.to_struct_array().combine_chunks().take(members))
+    candidates = stands.to_struct_array().combine_chunks().take(members)
+    lists = pa.ListArray.from_arrays(offsets, candidates)
     centres = np.concatenate([level.centres for level in levels])
     squares = spark.createDataFrame(pa.table([*centres.T, lists], names=[*SQUARE, "candidates"]))
     return StandGrid(F.broadcast(squares), [level.size for level in levels], box)
@@ -104,11 +105,16 @@ def shuffled_grid(
 ) -> StandGrid:
     """A grid over the squares that hold ``points``, built by joins for any number of stands."""
     occupied = staged(points.select(*_square_around(lat, lon, FINEST_DEGREES)).distinct(), "grid")
-    size = GLOBE_DEGREES / SPLIT
+    # Start from the smallest squares that are still larger than the box: at most four meet it.
+    level = _Level.whole_globe(0)
+    extent = max(box.north - box.south, box.east - box.west, FINEST_DEGREES)
+    while level.size == GLOBE_DEGREES or level.size / SPLIT > extent:
+        level = level.split(box, belt=0)
+    size = level.size
+    centres = ", ".join(f"struct({y}D, {x}D)" for y, x in level.centres)
     # Of stands at one point, only the k smallest ids can ever be chosen.
-    pairs = first_per_group(stands, ["latitude", "longitude"], ["id"], k)
-    for name in SQUARE:
-        pairs = pairs.withColumn(name, F.explode(F.lit([-size / 2, size / 2])))
+    contenders = first_per_group(stands, ["latitude", "longitude"], ["id"], k)
+    pairs = contenders.select("*", F.inline(F.expr(f"array({centres})")).alias(*SQUARE))
     while size > FINEST_DEGREES:
         children = occupied.select(*_square_around(*SQUARE, size / SPLIT)).distinct()
         parents = children.select(F.struct(*SQUARE).alias("child"), *_square_around(*SQUARE, size))
@@ -147,6 +153,10 @@ class _Level:
     counts: np.ndarray
     members: np.ndarray
 
+    @classmethod
+    def whole_globe(cls, stands: int) -> "_Level":
+        return cls(GLOBE_DEGREES, np.zeros((1, 2)), np.array([stands]), np.arange(stands))
+
     def split(self, box: Box, belt: int) -> "_Level":
         """The child squares within ``belt`` squares of ``box``, with their parents' stands."""
         size = self.size / SPLIT

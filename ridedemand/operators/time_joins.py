@@ -35,12 +35,14 @@ def as_of_join(
     timeline = timeline.withColumn("_span", time_bucket(ts, span))
 
     closing = timeline.groupBy(*keys, "_span").agg(F.max(name).alias(name))
-    earlier_spans = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = Window.partitionBy(*keys).orderBy("_span")
+    earlier_spans = spans.rowsBetween(Window.unboundedPreceding, -1)
     opening = closing.withColumn(name, F.max(name).over(earlier_spans))
 
     # Opening rows have no time, which sorts them first.
     tie = F.desc("_is_moment") if strictly_before else F.asc("_is_moment")
-    so_far = Window.partitionBy(*keys, "_span").orderBy(ts, tie).rowsBetween(Window.unboundedPreceding, 0)
+    within_span = Window.partitionBy(*keys, "_span").orderBy(ts, tie)
+    so_far = within_span.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_force = (
         timeline.unionByName(opening, allowMissingColumns=True)
         .withColumn(name, F.max(name).over(so_far))
@@ -59,6 +61,7 @@ def join_following(
     """
     bucket = time_bucket(earlier_ts, limit)
     reaching = earlier.withColumn("_bucket", F.explode(F.array(bucket, bucket + 1)))
-    pairs = reaching.join(later.withColumn("_bucket", time_bucket(later_ts, limit)), [key, "_bucket"])
+    bucketed = later.withColumn("_bucket", time_bucket(later_ts, limit))
+    pairs = reaching.join(bucketed, [key, "_bucket"])
     delay = F.unix_micros(later_ts) - F.unix_micros(earlier_ts)
     return pairs.where(delay.between(0, micros(limit))).drop("_bucket")

@@ -32,7 +32,8 @@ def nearly_nearest_stand(
     requests: DataFrame, stands: DataFrame, tolerance_km: float = 0.05, box: Box = SERVICE_BOX
 ) -> DataFrame:
     """For each distinct pickup point in the box, a stand within the tolerance of the nearest."""
-    points = within_box(requests, *START, box).groupBy(*START).agg(F.count("*").alias("request_rows"))
+    starts = within_box(requests, *START, box)
+    points = starts.groupBy(*START).agg(F.count("*").alias("request_rows"))
     return StandLocator(stands, box=box, tolerance_km=tolerance_km).nearest(points, *START)
 
 
@@ -61,9 +62,9 @@ def assigned_stand_check(rides: Rides) -> DataFrame:
         F.lit(True).alias("is_known"),
         *(finite_or_null(name).alias(name) for name in ("latitude", "longitude")),
     )
-    pairs = join_requests(assignments.join(known, "assigned_stand_id", "left"), rides.locate(points))
     return (
-        pairs.withColumn("assigned_km", haversine_km(*START, "latitude", "longitude"))
+        join_requests(assignments.join(known, "assigned_stand_id", "left"), rides.locate(points))
+        .withColumn("assigned_km", haversine_km(*START, "latitude", "longitude"))
         .groupBy("assigned_stand_id", F.expr("is_known IS NOT NULL AS is_known"))
         .agg(
             F.sum("pickups").alias("pickups"),

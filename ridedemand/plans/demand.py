@@ -62,7 +62,7 @@ def pickup_facts(rides: Rides) -> DataFrame:
 
 
 def district_demand(demand: DataFrame, stands: DataFrame) -> DataFrame:
-    """Demand by district and band with all subtotals. ``grain`` tells a total from a null district."""
+    """Demand by district and band with subtotals. ``grain`` tells a total from a null district."""
     grain = "element_at(array('district_band', 'district', 'band', 'city'), int(grouping_id()) + 1)"
     totals = (
         demand.join(stands.selectExpr("id AS stand_id", "district"), "stand_id")
@@ -74,7 +74,9 @@ def district_demand(demand: DataFrame, stands: DataFrame) -> DataFrame:
             F.count_distinct("stand_id").alias("active_stands"),
         )
     )
-    return totals.select("grain", "district", "time_zone", "demand", "weekend_demand", "active_stands")
+    return totals.select(
+        "grain", "district", "time_zone", "demand", "weekend_demand", "active_stands"
+    )
 
 
 def top_stands(demand: DataFrame, k: int = 10) -> DataFrame:

@@ -81,7 +81,10 @@ def demand_by_zone(rides: Rides, zones: Mapping[str, str]) -> DataFrame:
     per_clock = rides.dispatches.select("request_id", F.inline(F.array(*readings)))
     pickups = replace(rides, dispatches=per_clock).pickups_by(["clock", *SLOT])
     return pickups.groupBy(CELL).agg(
-        *(F.expr(f"sum(if(clock = {clock}, pickups, 0))").alias(name) for clock, name in enumerate(zones))
+        *(
+            F.expr(f"sum(if(clock = {clock}, pickups, 0))").alias(name)
+            for clock, name in enumerate(zones)
+        )
     )
 
 

@@ -19,8 +19,9 @@ def recentre_stands(rides: Rides, moves: int = 5) -> DataFrame:
     Of stands at one point only the smallest id takes part, and a stand without pickups stays.
     The rides are joined once; each move then scans just the distinct pickup points.
     """
-    stands = placed_stands(rides.stands).groupBy("latitude", "longitude").agg(F.min("id").alias("id"))
-    stands = checkpointed(stands.selectExpr("id", "latitude", "longitude", "0L AS pickups"))
+    places = placed_stands(rides.stands).groupBy("latitude", "longitude")
+    first_ids = places.agg(F.min("id").alias("id"))
+    stands = checkpointed(first_ids.selectExpr("id", "latitude", "longitude", "0L AS pickups"))
     points = rides.dispatched_requests().groupBy(*START).agg(F.sum("pickups").alias("pickups"))
     with cached(points):
         for _ in range(moves):

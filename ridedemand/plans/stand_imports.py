@@ -16,7 +16,7 @@ def key_violations(stands: DataFrame, key: str = "id") -> DataFrame:
 
 
 def import_key_violations(stands: DataFrame, imports: DataFrame) -> DataFrame:
-    """The ids that would break the key if ``imports`` were simply appended, with the ``problem``."""
+    """The ids that would break the key if ``imports`` were appended, with the ``problem``."""
     both = stands.selectExpr("id", "true AS is_stored").union(imports.selectExpr("id", "false"))
     counts = both.groupBy("id").agg(
         F.expr("count_if(is_stored) AS stored_rows"),
@@ -49,7 +49,8 @@ def upserted_stands(stands: DataFrame, imports: DataFrame) -> DataFrame:
     """The stands after the sound imported rows are applied, each with the ``action`` taken."""
     details = f"struct({', '.join(_DETAILS)})"
     stored = stands.selectExpr("id", f"{details} AS stored")
-    accepted = check_imports(imports).where("reason IS NULL").selectExpr("id", f"{details} AS imported")
+    sound = check_imports(imports).where("reason IS NULL")
+    accepted = sound.selectExpr("id", f"{details} AS imported")
     action = """
         CASE WHEN stored IS NULL THEN 'inserted' WHEN imported <> stored THEN 'updated'
         ELSE 'unchanged' END

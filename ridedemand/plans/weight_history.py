@@ -1,6 +1,6 @@
 """Looking back at stored weights. A run is the history rows that share a ``created_at``."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,14 +32,13 @@ def run_calendar(history: DataFrame, tz: str = LOCAL_ZONE) -> DataFrame:
     dates = nights.withColumn("gap_end", gap_end).selectExpr(
         "*", "explode(sequence(0, datediff(gap_end, night))) AS days_later"
     )
-    return dates.selectExpr(
-        "night + days_later AS run_date",
-        *(f"if(days_later = 0, {name}, 0) AS {name}" for name in ("runs", "weight_rows", "flat_runs")),
-        "last_run_at",
-    )
+    counts = (f"if(days_later = 0, {n}, 0) AS {n}" for n in ("runs", "weight_rows", "flat_runs"))
+    return dates.selectExpr("night + days_later AS run_date", *counts, "last_run_at")
 
 
-def missed_days(daily: DataFrame, history: DataFrame, as_of: datetime, tz: str = LOCAL_ZONE) -> DataFrame:
+def missed_days(
+    daily: DataFrame, history: DataFrame, as_of: datetime, tz: str = LOCAL_ZONE
+) -> DataFrame:
     """The service days with demand that ended by ``as_of`` and had no run on the day after."""
     days = daily.select("service_day").distinct()
     ended = days.withColumn("ended_at", service_day_end("service_day", tz))
@@ -50,9 +49,7 @@ def missed_days(daily: DataFrame, history: DataFrame, as_of: datetime, tz: str =
 def weight_drift(history: DataFrame) -> DataFrame:
     """Per run, how far its weights lie from their cells' previous ones, however long ago."""
     weights = history.select(*CELL, "created_at", "weight")
-    paired = as_of_join(
-        weights, weights, CELL, "created_at", "previous", strictly_before=True, span=timedelta(days=1)
-    )
+    paired = as_of_join(weights, weights, CELL, "created_at", "previous", strictly_before=True)
     return paired.groupBy("created_at").agg(
         F.count("*").alias("cells"),
         F.expr("count_if(previous IS NULL) AS new_cells"),
@@ -61,7 +58,9 @@ def weight_drift(history: DataFrame) -> DataFrame:
     )
 
 
-def weight_at_dispatch(dispatches: DataFrame, history: DataFrame, tz: str = LOCAL_ZONE) -> DataFrame:
+def weight_at_dispatch(
+    dispatches: DataFrame, history: DataFrame, tz: str = LOCAL_ZONE
+) -> DataFrame:
     """Every dispatch with the weight that its own stand had for that slot at that moment."""
     moments = dispatches.select("dispatch_id", "stand_id", "created_at", *slot_of("created_at", tz))
     weights = history.select(*CELL, "created_at", "weight")

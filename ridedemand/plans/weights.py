@@ -14,7 +14,8 @@ from ridedemand.schemas import CELL, SNAPSHOT, WEIGHT_TYPES
 
 def attach_coordinates(weights: DataFrame, stands: DataFrame) -> DataFrame:
     """Add each stand's point. The weight of an unknown stand stays, with null coordinates."""
-    return weights.join(stands.selectExpr("id AS stand_id", "latitude", "longitude"), "stand_id", "left")
+    points = stands.selectExpr("id AS stand_id", "latitude", "longitude")
+    return weights.join(points, "stand_id", "left")
 
 
 def stamp_run(weights: DataFrame, run_at: datetime) -> DataFrame:
@@ -58,5 +59,7 @@ def refresh_coordinates(weights: DataFrame, stands: DataFrame) -> DataFrame:
     present = stands.select("id", "latitude", "longitude")
     unmoved = "latitude <=> old_latitude AND longitude <=> old_longitude"
     return stored.join(present, F.expr("stand_id = id"), "left").selectExpr(
-        *WEIGHT_TYPES, "id IS NOT NULL AS is_known", f"id IS NOT NULL AND NOT ({unmoved}) AS has_moved"
+        *WEIGHT_TYPES,
+        "id IS NOT NULL AS is_known",
+        f"id IS NOT NULL AND NOT ({unmoved}) AS has_moved",
     )

@@ -45,7 +45,9 @@ EXPORT_RESPONSES = Table(
 )
 _ORIGIN_TYPES = {"export_id": BIGINT, "line_no": BIGINT, "fetched_at": TIMESTAMP}
 REQUEST_ROWS = Table("request_export_rows", _ORIGIN_TYPES | dict.fromkeys(REQUESTS.columns, STRING))
-DISPATCH_ROWS = Table("dispatch_export_rows", _ORIGIN_TYPES | dict.fromkeys(DISPATCHES.columns, STRING))
+DISPATCH_ROWS = Table(
+    "dispatch_export_rows", _ORIGIN_TYPES | dict.fromkeys(DISPATCHES.columns, STRING)
+)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -54,7 +56,9 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_rides(spark: SparkSession, folder: str, tz: str = LOCAL_ZONE) -> Rides:
-    return Rides(*(read_table(spark, folder, table) for table in (DISPATCHES, REQUESTS, STANDS)), tz)
+    return Rides(
+        *(read_table(spark, folder, table) for table in (DISPATCHES, REQUESTS, STANDS)), tz
+    )
 
 
 def empty_store(spark: SparkSession) -> Store:

@@ -12,7 +12,7 @@ from ridedemand.model.nightly import fit_demand
 from ridedemand.plans.demand import cell_demand, daily_demand, stand_demand, weekly_demand
 from ridedemand.queries.inputs import AS_OF, empty_store, read_rides, store_with
 from ridedemand.queries.sql_parts import DAILY_CTES, DEMAND_CTES
-from ridedemand.schemas import CELL, HISTORY, SNAPSHOT, WEIGHT_TYPES
+from ridedemand.schemas import DAILY_KEY, HISTORY, SNAPSHOT, WEIGHT_TYPES
 
 
 def training_frame(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -33,30 +33,43 @@ FROM (SELECT *, min(row_no) OVER (PARTITION BY stand_id) AS first_row FROM numbe
 
 
 def stand_weights(
-    spark: SparkSession, folder: str, as_of: datetime = AS_OF, settings: ModelSettings = DEFAULT_MODEL
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    settings: ModelSettings = DEFAULT_MODEL,
 ) -> DataFrame:
     """Fit the nightly model, store its weights as snapshot and history, and return the snapshot."""
     store, rides = empty_store(spark), read_rides(spark, folder)
-    weight_jobs.train_and_store_weights(store, stand_demand(rides, as_of), rides.stands, as_of, settings)
+    demand = stand_demand(rides, as_of)
+    weight_jobs.train_and_store_weights(store, demand, rides.stands, as_of, settings)
     return store.read(SNAPSHOT)
 
 
 def demand_predictions(
-    spark: SparkSession, folder: str, as_of: datetime = AS_OF, settings: ModelSettings = DEFAULT_MODEL
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    settings: ModelSettings = DEFAULT_MODEL,
 ) -> DataFrame:
     """The nightly model's unscaled prediction and error for every demand cell."""
     return fit_demand(stand_demand(read_rides(spark, folder), as_of), settings).predictions()
 
 
 def model_metrics(
-    spark: SparkSession, folder: str, as_of: datetime = AS_OF, settings: ModelSettings = DEFAULT_MODEL
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    settings: ModelSettings = DEFAULT_MODEL,
 ) -> DataFrame:
     """The nightly model's errors on its test rows, with a flag for a poor fit."""
     return fit_demand(stand_demand(read_rides(spark, folder), as_of), settings).metrics()
 
 
 def feature_importance(
-    spark: SparkSession, folder: str, as_of: datetime = AS_OF, settings: ModelSettings = DEFAULT_MODEL
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    settings: ModelSettings = DEFAULT_MODEL,
 ) -> DataFrame:
     """How much each feature contributes to the nightly model."""
     return fit_demand(stand_demand(read_rides(spark, folder), as_of), settings).feature_importance()
@@ -100,11 +113,18 @@ FROM errors GROUP BY service_day
 
 
 def backfill_weights(
-    spark: SparkSession, folder: str, as_of: datetime = AS_OF, settings: ModelSettings = DEFAULT_MODEL
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    settings: ModelSettings = DEFAULT_MODEL,
 ) -> DataFrame:
     """Add a run for each missed night to a copy of the history, and return the new rows."""
     store, rides = store_with(spark, folder, HISTORY), read_rides(spark, folder)
     daily = backfill_daily_demand(store, rides)
     filled = weight_jobs.backfill_weights(store, daily, rides.stands, as_of, settings=settings)
-    new_runs = store.read(HISTORY).join(filled.withColumnRenamed("ended_at", "created_at"), "created_at")
-    return new_runs.join(daily, ["service_day", *CELL]).select("service_day", *WEIGHT_TYPES, "demand", "created_at")
+    return (
+        store.read(HISTORY)
+        .join(filled.withColumnRenamed("ended_at", "created_at"), "created_at")
+        .join(daily, DAILY_KEY)
+        .select("service_day", *WEIGHT_TYPES, "demand", "created_at")
+    )

@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridedemand.config import DEFAULT_MODEL, LOCAL_ZONE, ModelSettings
 from ridedemand.jobs.nightly import STAGES, run_night
@@ -58,7 +57,10 @@ def nightly_run_without_demand(
 
 
 def nightly_run_restart(
-    spark: SparkSession, folder: str, as_of: datetime = AS_OF, settings: ModelSettings = DEFAULT_MODEL
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    settings: ModelSettings = DEFAULT_MODEL,
 ) -> DataFrame:
     """A night stopped at its two worst moments and resumed; the size and age of each table after.
 
@@ -94,7 +96,9 @@ def _starting_store(spark: SparkSession, folder: str) -> Store:
     return store_with(spark, folder, REQUESTS, DISPATCHES, STANDS, HISTORY, SNAPSHOT)
 
 
-def _run(store: Store, folder: str, as_of: datetime, settings: ModelSettings, tz: str = LOCAL_ZONE) -> DataFrame:
+def _run(
+    store: Store, folder: str, as_of: datetime, settings: ModelSettings, tz: str = LOCAL_ZONE
+) -> DataFrame:
     exports = read_table(store.spark, folder, EXPORT_RESPONSES)
     return run_night(store, exports, stand_in_receiver(store.spark), as_of, tz, settings=settings)
 

@@ -36,7 +36,8 @@ FROM stand_weight_history QUALIFY created_at = max(created_at) OVER ()
 def publish_weight_batches(spark: SparkSession, folder: str, batch_size: int = 500) -> DataFrame:
     """Deliver every cell's latest weight in bounded documents, and return what each one held."""
     stand_in = stand_in_receiver(spark)
-    receiver.publish_weights(latest_weights(read_table(spark, folder, HISTORY)), stand_in, batch_size)
+    weights = latest_weights(read_table(spark, folder, HISTORY))
+    receiver.publish_weights(weights, stand_in, batch_size)
     return weight_json.read_documents(spark, stand_in.url)
 
 

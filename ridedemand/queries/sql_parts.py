@@ -7,7 +7,8 @@ AS_OF_SQL = "TIMESTAMPTZ '2026-05-29 17:00:00+00'"
 
 def km_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"""12742 * asin(sqrt(abs(pow(sin(radians({lat2} - {lat1}) / 2), 2)
-        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))"""
+        + cos(radians({lat1})) * cos(radians({lat2}))
+        * pow(sin(radians({lon2} - {lon1}) / 2), 2))))"""
 
 
 def in_box_sql(end: str) -> str:

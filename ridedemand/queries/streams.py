@@ -17,7 +17,7 @@ from ridedemand.queries.inputs import (
     read_table,
 )
 from ridedemand.queries.sql_parts import PICKUPS_CTE, service_day_sql
-from ridedemand.runtime import cached, scratch_path
+from ridedemand.runtime import scratch_path
 from ridedemand.schemas import DISPATCHES, EVENT_DATE, EXPORT_TABLES, HISTORY, REQUESTS, SNAPSHOT
 from ridedemand.sources import landing
 from ridedemand.sources.store import Store
@@ -44,7 +44,7 @@ def ingest_new_exports(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Demand per service day, kept current as dispatches stream in."""
     store, rides = empty_store(spark), read_rides(spark, folder)
-    with cached(rides.request_stands()) as request_stands:
+    with demand.cached_request_stands(rides) as request_stands:
         job = partial(demand.keep_daily_demand, store, request_stands=request_stands)
         replay(job, rides.dispatches.select("request_id", "created_at"))
     return store.read(DAILY_DEMAND)
@@ -53,7 +53,7 @@ def stream_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rolling_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Each stand's 24-hour demand every six hours, kept current as dispatches stream in."""
     store, rides = empty_store(spark), read_rides(spark, folder)
-    with cached(rides.request_stands()) as request_stands:
+    with demand.cached_request_stands(rides) as request_stands:
         job = partial(demand.keep_rolling_demand, store, request_stands=request_stands)
         replay(job, rides.dispatches.select("request_id", "created_at"))
     return store.read(demand.ROLLING_DEMAND).drop("end_date")
@@ -101,7 +101,9 @@ DISTINCT_DISPATCHES_SQL = "SELECT DISTINCT * FROM dispatches"
 def stream_request_status(spark: SparkSession, folder: str) -> DataFrame:
     """Requests counted by service day and latest status, as their versions stream in."""
     store = empty_store(spark)
-    versions = read_table(spark, folder, REQUESTS).select("request_id", "updated_at", "status", "requested_at")
+    versions = read_table(spark, folder, REQUESTS).select(
+        "request_id", "updated_at", "status", "requested_at"
+    )
     replay(partial(request_status.track_request_status, store), versions)
     return request_status.request_status_counts(store)
 
@@ -152,7 +154,9 @@ FROM stand_weight_history QUALIFY created_at = max(created_at) OVER ()
 
 def _loaded_days(store: Store) -> DataFrame:
     kinds = (
-        store.read(table).selectExpr(f"'{kind}' AS kind", EVENT_DATE, "request_id", f"{table.day_column} AS ts")
+        store.read(table).selectExpr(
+            f"'{kind}' AS kind", EVENT_DATE, "request_id", f"{table.day_column} AS ts"
+        )
         for kind, table in EXPORT_TABLES.items()
     )
     return (

@@ -44,13 +44,19 @@ def write_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Lay out the three time series by UTC day, and sum up each day as it was stored."""
     store = store_with(spark, folder, *_TIME_SERIES)
     times = (
-        store.read(table).selectExpr(f"'{table.name}' AS table_name", EVENT_DATE, f"{table.day_column} AS ts")
+        store.read(table).selectExpr(
+            f"'{table.name}' AS table_name", EVENT_DATE, f"{table.day_column} AS ts"
+        )
         for table in _TIME_SERIES
     )
     return (
         reduce(DataFrame.union, times)
         .groupBy("table_name", EVENT_DATE)
-        .agg(F.count("*").alias("row_count"), F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("ts").alias("first_at"),
+            F.max("ts").alias("last_at"),
+        )
     )
 
 
@@ -79,7 +85,10 @@ GROUP BY id HAVING id IS NULL OR count(*) > 1
 
 
 def upsert_stands(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the import to a copy of the stands, and return the stored table with each action."""
+    """Apply the import to a copy of the stands, and return the stored table with each action.
+
+    Rejected rows go to a quarantine table, and applying the import again changes nothing.
+    """
     store = store_with(spark, folder, STANDS)
     actions = upserts.upsert_stands(store, read_table(spark, folder, STAND_IMPORTS))
     return store.read(STANDS).join(actions.select("id", "action"), "id")
@@ -96,7 +105,10 @@ FROM upserted u LEFT JOIN taxi_stands s ON u.id = s.id
 
 
 def merge_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the latest version of each stored request, then merge in the valid exported rows."""
+    """Keep the latest version of each stored request, then merge in the valid exported rows.
+
+    Merging the same rows again writes nothing.
+    """
     store = empty_store(spark)
     upserts.merge_requests(store, read_table(spark, folder, REQUESTS), origin="stored")
     incoming = ingest.conform_export_rows(read_table(spark, folder, REQUEST_ROWS), REQUESTS)
@@ -116,8 +128,12 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC NULL
 
 
 def append_new_dispatches(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the exported dispatches that a copy of the table lacks, and account for each day."""
+    """Append the exported dispatches that a copy of the table lacks, and account for each day.
+
+    Loading the same exports again appends nothing, so a reload cannot inflate demand.
+    """
     store = store_with(spark, folder, DISPATCHES)
+    # A frame keeps the list of files that it was opened with, so this one never sees the append.
     before = store.read(DISPATCHES)
     incoming = ingest.conform_export_rows(read_table(spark, folder, DISPATCH_ROWS), DISPATCHES)
     ingest.append_new_dispatches(store, incoming)

@@ -92,8 +92,9 @@ WEEKLY_WEIGHT_TABLE_SQL = f"WITH {LATEST_WEIGHTS_CTE} SELECT * FROM latest"
 
 def refresh_weight_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell's latest weight with its stand's coordinates as they are after the import."""
-    history, stands, imports = (read_table(spark, folder, table) for table in (HISTORY, STANDS, STAND_IMPORTS))
-    return plans.refresh_coordinates(plans.latest_weights(history), upserted_stands(stands, imports))
+    stands, imports = (read_table(spark, folder, table) for table in (STANDS, STAND_IMPORTS))
+    weights = plans.latest_weights(read_table(spark, folder, HISTORY))
+    return plans.refresh_coordinates(weights, upserted_stands(stands, imports))
 
 
 REFRESH_WEIGHT_COORDINATES_SQL = f"""

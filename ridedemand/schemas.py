@@ -15,8 +15,10 @@ STRING, TIMESTAMP, DATE = T.StringType(), T.TimestampType(), T.DateType()
 EVENT_DATE = "event_date"
 LOAD_ID = "load_id"
 
+# A slot is a weekday and a band; a cell is a stand in a slot.
 SLOT = ["day_of_week", "time_zone"]
 CELL = ["stand_id", *SLOT]
+DAILY_KEY = ["service_day", *CELL]
 
 
 @dataclass(frozen=True)

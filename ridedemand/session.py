@@ -14,7 +14,10 @@ _SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or get the session. Under spark-submit, leave ``master`` to the command line."""
-    builder = SparkSession.builder.appName("ridedemand").config(map={**_SETTINGS, **(settings or {})})
+    chosen = {**_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("ridedemand").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()

@@ -41,7 +41,10 @@ class _RedirectDownloadsOnly(HTTPRedirectHandler):
 
 @contextmanager
 def open_url(
-    url: str, headers: Mapping[str, str], timeout: float, body: bytes | Iterable[bytes] | None = None
+    url: str,
+    headers: Mapping[str, str],
+    timeout: float,
+    body: bytes | Iterable[bytes] | None = None,
 ) -> Iterator[HTTPResponse]:
     """GET ``url``, or POST ``body`` to it. Headers hold the API key, so no redirect gets them."""
     if urlsplit(url).scheme not in ("http", "https"):

@@ -45,7 +45,9 @@ _REPORT = struct_of(
 
 
 @contextmanager
-def over_http(download: dict, headers: Mapping[str, str], timeout: float) -> Iterator[Iterable[bytes]]:
+def over_http(
+    download: dict, headers: Mapping[str, str], timeout: float
+) -> Iterator[Iterable[bytes]]:
     """The transport that asks the download's ``url``."""
 
     def chunks() -> Iterator[bytes]:
@@ -59,7 +61,9 @@ def over_http(download: dict, headers: Mapping[str, str], timeout: float) -> Ite
 
 
 @contextmanager
-def as_recorded(download: dict, headers: Mapping[str, str], timeout: float) -> Iterator[Iterable[bytes]]:
+def as_recorded(
+    download: dict, headers: Mapping[str, str], timeout: float
+) -> Iterator[Iterable[bytes]]:
     """The transport that replays the ``http_status`` and ``body`` recorded with a download."""
     status = download["http_status"]
     if status is None:
@@ -83,8 +87,7 @@ def fetch_exports(downloads: DataFrame, landing: str, service: ExportService) ->
 
     ``downloads`` has ``export_id``, ``kind``, ``url`` and ``fetched_at``. The ``outcome`` is
     'landed', 'http_error' or 'no_response', and only a landed download leaves a file. One that
-    has landed before is not asked for again, unless an optional ``fetch_again`` column says so.
-    The report is a table of exports, ready to load.
+    has landed before is not asked for again. The report is a table of exports, ready to load.
     """
     spark = downloads.sparkSession
     land = partial(_land_all, files.qualified(spark, landing), service, to_arrow_schema(_REPORT))
@@ -127,7 +130,7 @@ def _land(landing: str, service: ExportService, download: dict) -> dict:
     path = f"{landing}/{file_name}"
     file = files.SharedFile(path)
     try:
-        if download.get("fetch_again") or not file.exists():
+        if not file.exists():
             with service.transport(download, service.headers, service.timeout_seconds) as body:
                 file.write(body)
     except StatusFailure as failure:

@@ -66,7 +66,9 @@ def folder_receiver(spark: SparkSession, folder: str, **settings) -> Receiver:
     return Receiver(files.qualified(spark, folder), transport=_save_document, **settings)
 
 
-def publish_weights(weights: DataFrame, receiver: Receiver, batch_size: int | None = None) -> Delivery:
+def publish_weights(
+    weights: DataFrame, receiver: Receiver, batch_size: int | None = None
+) -> Delivery:
     """Deliver ``{"weights": [...]}``: as one document, or as several of up to ``batch_size`` rows.
 
     One document is the default because the service may replace its state on each call. It has
@@ -112,7 +114,9 @@ def _in_batches(records: DataFrame, row_count: int, batch_size: int | None) -> D
         raise ValueError("batch_size must be at least 1")
     group = f"pmod(xxhash64(record), {math.ceil(row_count / (batch_size * _BATCHES_PER_GROUP))})"
     position = f"row_number() OVER (PARTITION BY {group} ORDER BY record) - 1"
-    return records.selectExpr("record", f"{group} || '-' || (({position}) DIV {batch_size}) AS batch_id")
+    return records.selectExpr(
+        "record", f"{group} || '-' || (({position}) DIV {batch_size}) AS batch_id"
+    )
 
 
 def _send_all(

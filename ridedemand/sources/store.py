@@ -59,7 +59,9 @@ class Store:
                 empty = empty.withMetadata(table.day_column, {_PARTITIONS_BY_DAY: True})
             empty.write.mode("ignore").parquet(self._schema_path(table))
 
-        absent = [table for table in tables if not files.exists(self.spark, self._schema_path(table))]
+        absent = [
+            table for table in tables if not files.exists(self.spark, self._schema_path(table))
+        ]
         concurrently(self.spark, create_one, absent)
 
     def describe(self, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:
@@ -116,6 +118,7 @@ class Store:
         """Replace an unpartitioned table, even with no rows. ``rows`` must not read from it."""
         if table.day_column or table.partition_column:
             raise ValueError(f"{table.name} is partitioned")
+        # The shuffle also has all rows computed before Spark clears the old files away.
         balanced = rows.selectExpr(*table.columns).hint("rebalance")
         balanced.write.mode("overwrite").parquet(self.path(table))
         self._after_write(table)
@@ -125,16 +128,17 @@ class Store:
 
         Old files stay until the new ones are complete, so ``rows`` may read from the table.
         """
-        self._overwrite_partitions(table, rows.selectExpr(*table.columns), table.partition_column)
+        column = table.partition_column
+        self._overwrite_partitions(table, rows.selectExpr(*table.columns), column)
         for value in emptied:
-            nothing = small_frame(self.spark, [], table.schema).drop(table.partition_column)
-            nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{table.partition_column}={value}")
+            nothing = small_frame(self.spark, [], table.schema).drop(column)
+            nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{column}={value}")
         self._after_write(table)
 
     def _overwrite_partitions(self, table: Table, rows: DataFrame, *partitions: str) -> None:
         # Rebalancing gathers a small partition into one file and splits a large one over many.
         writer = rows.hint("rebalance", partitions[0]).write.partitionBy(*partitions)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
 
     def _schema_path(self, table: Table) -> str:
         """Where a table's schema can be read. Scans skip folders that begin with an underscore."""

@@ -34,7 +34,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def write_history_lines(history: DataFrame, folder: str) -> None:
     """Export stored weights without their run stamp, as JSON lines in a new folder per UTC day."""
     dated = _only_finite(history).select(*WEIGHT_TYPES, utc_date("created_at").alias(EVENT_DATE))
-    dated.hint("rebalance", EVENT_DATE).write.partitionBy(EVENT_DATE).options(**_WRITE_NULLS).json(folder)
+    writer = dated.hint("rebalance", EVENT_DATE).write.partitionBy(EVENT_DATE)
+    writer.options(**_WRITE_NULLS).json(folder)
 
 
 def read_history_lines(spark: SparkSession, folder: str) -> DataFrame:

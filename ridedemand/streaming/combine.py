@@ -27,10 +27,11 @@ def count_in_task(rows: DataFrame, name: str) -> DataFrame:
 
 def greatest_in_task(rows: DataFrame, key: str, precedence: Sequence[str] = ()) -> DataFrame:
     """Of rows with equal ``key`` that lie close together, keep the greatest, nulls being lowest."""
+    order = [(name, "descending") for name in precedence]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by([(name, "descending") for name in precedence]) if precedence else batch
+            ordered = batch.sort_by(order) if order else batch
             places = pa.table({"key": ordered[key], "row": np.arange(len(ordered))})
             firsts = places.group_by("key", use_threads=False).aggregate([("row", "min")])
             yield ordered.take(firsts["row_min"].combine_chunks())

@@ -1,10 +1,12 @@
 """Demand kept current as dispatches stream in.
 
-The stream is joined to static ``request_stands`` (see :meth:`Rides.request_stands`), so a
-request of any age matches. The only state is one count per output row. It grows with stands and
-days, not with rides, so no watermark is needed and no dispatch is too late to count.
+The stream is joined to the static :func:`cached_request_stands`, so a request of any age matches.
+The only state is one count per output row. It grows with stands and days, not with rides, so no
+watermark is needed, and a future-dated dispatch cannot shut out earlier ones.
 """
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +16,10 @@ from ridedemand.config import LOCAL_ZONE, SERVICE_DAY_START_HOUR
 from ridedemand.functions.clock import service_day, slot_of, utc_date
 from ridedemand.jobs.demand import DAILY_DEMAND
 from ridedemand.jobs.upserts import upsert
-from ridedemand.operators.rides import join_requests
+from ridedemand.operators.rides import Rides, join_requests
 from ridedemand.plans.demand import count_demand
-from ridedemand.runtime import checkpointed
-from ridedemand.schemas import BIGINT, CELL, DATE, STRING, TIMESTAMP, Table
+from ridedemand.runtime import cached, checkpointed
+from ridedemand.schemas import BIGINT, DAILY_KEY, DATE, STRING, TIMESTAMP, Table
 from ridedemand.sources.store import Store
 from ridedemand.streaming.combine import count_in_task
 from ridedemand.streaming.runner import StreamRun
@@ -35,6 +37,13 @@ ROLLING_DEMAND = Table(
 )
 
 
+def cached_request_stands(rides: Rides) -> AbstractContextManager[DataFrame]:
+    """Requests with their stands, located once and kept in join order, so that a batch shuffles
+    only its own rows."""
+    by_id = rides.request_stands().repartition("request_id").sortWithinPartitions("request_id")
+    return cached(by_id)
+
+
 def keep_daily_demand(
     store: Store,
     dispatches: DataFrame,
@@ -46,8 +55,7 @@ def keep_daily_demand(
     day = service_day("created_at", tz).alias("service_day")
     pickups = _pickups(request_stands, dispatches, day, *slot_of("created_at", tz))
     totals = count_demand(pickups, per=["service_day"])
-    keys = ["service_day", *CELL]
-    run.write(totals, lambda changed, _: upsert(store, DAILY_DEMAND, checkpointed(changed), keys))
+    run.write(totals, _upserting(store, DAILY_DEMAND, DAILY_KEY))
 
 
 def keep_rolling_demand(
@@ -65,19 +73,29 @@ def keep_rolling_demand(
     offset = timedelta(hours=SERVICE_DAY_START_HOUR) % step
 
     def window(wall_time: Column | str, width: timedelta) -> Column:
-        return F.window(wall_time, *(f"{span.total_seconds():.0f} seconds" for span in (width, step, offset)))
+        spans = (f"{span.total_seconds():.0f} seconds" for span in (width, step, offset))
+        return F.window(wall_time, *spans)
 
+    # Dispatches are first counted per step, and only those counts are spread over the windows.
     steps = dispatches.withColumn("step", window(F.from_utc_timestamp("created_at", tz), step))
-    pickups = _pickups(request_stands, steps, F.col("step.start").alias("step_start"))
-    totals = pickups.groupBy(window("step_start", length), "stand_id").agg(F.sum("pickups").alias("demand"))
-    rows = totals.select(
-        F.to_utc_timestamp("window.start", tz).alias("window_start"),
-        F.to_utc_timestamp("window.end", tz).alias("window_end"),
-        "stand_id",
-        "demand",
-    ).withColumn("end_date", utc_date("window_end"))
-    keys = ["window_end", "stand_id"]
-    run.write(rows, lambda changed, _: upsert(store, ROLLING_DEMAND, checkpointed(changed), keys))
+    totals = (
+        _pickups(request_stands, steps, F.col("step.start").alias("step_start"))
+        .groupBy(window("step_start", length), "stand_id")
+        .agg(F.sum("pickups").alias("demand"))
+        .select(
+            F.to_utc_timestamp("window.start", tz).alias("window_start"),
+            F.to_utc_timestamp("window.end", tz).alias("window_end"),
+            "stand_id",
+            "demand",
+        )
+        .withColumn("end_date", utc_date("window_end"))
+    )
+    run.write(totals, _upserting(store, ROLLING_DEMAND, ["window_end", "stand_id"]))
+
+
+def _upserting(store: Store, table: Table, keys: list[str]) -> Callable[[DataFrame, str], None]:
+    """A sink for running totals. It stores totals, not increments, so a repeat does no harm."""
+    return lambda changed, _load_id: upsert(store, table, checkpointed(changed), keys)
 
 
 def _pickups(request_stands: DataFrame, dispatches: DataFrame, *by: Column) -> DataFrame:

@@ -1,5 +1,7 @@
 """Loading exports and dispatches as they arrive, each exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from ridedemand.functions.rows import fingerprint
@@ -19,7 +21,8 @@ def ingest_exports(store: Store, exports: DataFrame, run: StreamRun) -> None:
     """
 
     def load(batch: DataFrame, load_id: str) -> None:
-        concurrently(store.spark, lambda kind: load_exports(store, batch, kind, load_id), EXPORT_TABLES)
+        load_kind = partial(load_exports, store, batch, load_id=load_id)
+        concurrently(store.spark, load_kind, EXPORT_TABLES)
 
     run.write(exports, load)
 
@@ -36,4 +39,4 @@ def store_distinct_dispatches(store: Store, dispatches: DataFrame, run: StreamRu
     """
     marked = dispatches.withColumn("fingerprint", fingerprint(DISPATCHES))
     firsts = greatest_in_task(marked, "fingerprint").dropDuplicates(["fingerprint"])
-    run.write(firsts, lambda batch, load_id: store.append(DISPATCHES, batch, load_id), large_state=True)
+    run.write(firsts, partial(store.append, DISPATCHES), large_state=True)

@@ -11,22 +11,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridedemand.functions.clock import seconds_between
 from ridedemand.operators.filters import around_days
 from ridedemand.operators.skew import lacking_key_in
 from ridedemand.operators.time_joins import join_following
 from ridedemand.schemas import BIGINT, EVENT_DATE, LOAD_ID, TIMESTAMP, Table
-from ridedemand.functions.clock import seconds_between
 from ridedemand.sources.store import Store, distinct_values
 from ridedemand.streaming.runner import StreamRun
 
 ARRIVALS = Table(
     "match_arrivals",
-    {"is_request": T.BooleanType(), "request_id": BIGINT, "dispatch_id": BIGINT, "happened_at": TIMESTAMP},
+    {
+        "is_request": T.BooleanType(),
+        "request_id": BIGINT,
+        "dispatch_id": BIGINT,
+        "happened_at": TIMESTAMP,
+    },
     day_column="happened_at",
 )
 MATCHES = Table(
     "request_matches",
-    {"request_id": BIGINT, "requested_at": TIMESTAMP, "dispatch_id": BIGINT, "created_at": TIMESTAMP},
+    {
+        "request_id": BIGINT,
+        "requested_at": TIMESTAMP,
+        "dispatch_id": BIGINT,
+        "created_at": TIMESTAMP,
+    },
     day_column="requested_at",
 )
 
@@ -39,9 +49,8 @@ def match_requests(
     limit: timedelta = timedelta(minutes=30),
 ) -> None:
     """Append each pair of a request and a dispatch within ``limit`` once its second row is in."""
-    both = requests.selectExpr("true AS is_request", "request_id", "requested_at AS happened_at").unionByName(
-        dispatches.selectExpr("false AS is_request", "request_id", "dispatch_id", "created_at AS happened_at"),
-        allowMissingColumns=True,
+    both = requests.selectExpr("true", "request_id", "NULL", "requested_at").union(
+        dispatches.selectExpr("false", "request_id", "dispatch_id", "created_at")
     )
 
     def pairs(with_requests: DataFrame, with_dispatches: DataFrame) -> DataFrame:
@@ -53,15 +62,17 @@ def match_requests(
         arrivals, is_new = store.read(ARRIVALS), F.col(LOAD_ID) == load_id
         new = arrivals.where(is_new)
         near = around_days(arrivals, distinct_values(new, EVENT_DATE), reach=limit.days + 1)
-        store.append(MATCHES, pairs(new, near).unionByName(pairs(near.where(~is_new), new)), load_id)
+        completed = pairs(new, near).unionByName(pairs(near.where(~is_new), new))
+        store.append(MATCHES, completed, load_id)
 
-    run.write(both, add)
+    run.write(both.toDF(*ARRIVALS.columns), add)
 
 
 def request_matches(store: Store) -> DataFrame:
     """All pairs so far with their ``wait_seconds``, and the requests that are still waiting."""
     matches = store.read(MATCHES).select(MATCHES.columns)
-    waiting = lacking_key_in(_requests_of(store.read(ARRIVALS)), matches, "request_id", "requested_at")
+    requests = _requests_of(store.read(ARRIVALS))
+    waiting = lacking_key_in(requests, matches, "request_id", "requested_at")
     rows = matches.unionByName(waiting, allowMissingColumns=True)
     return rows.withColumn("wait_seconds", seconds_between("requested_at", "created_at"))
 
@@ -71,4 +82,6 @@ def _requests_of(arrivals: DataFrame) -> DataFrame:
 
 
 def _dispatches_of(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("NOT is_request").selectExpr("request_id", "dispatch_id", "happened_at AS created_at")
+    return arrivals.where("NOT is_request").selectExpr(
+        "request_id", "dispatch_id", "happened_at AS created_at"
+    )

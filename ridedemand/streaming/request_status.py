@@ -28,11 +28,15 @@ _BLOCK_BITS = 12
 # the least number for null, and the status behind a marker that an absent one lacks.
 _PRECEDENCE = ["updated", "status", "requested"]
 _VERSION = ["request_id", *_PRECEDENCE]
-_STATE = "request_id array<bigint>, updated array<bigint>, status array<string>, requested array<bigint>"
+_STATE = """
+    request_id array<bigint>, updated array<bigint>, status array<string>, requested array<bigint>
+"""
 _CHANGE = "requested bigint, status string, change bigint"
 
 
-def track_request_status(store: Store, requests: DataFrame, run: StreamRun, tz: str = LOCAL_ZONE) -> None:
+def track_request_status(
+    store: Store, requests: DataFrame, run: StreamRun, tz: str = LOCAL_ZONE
+) -> None:
     """Log how each batch changes the counts: a newer version withdraws the one it replaces."""
     versions = requests.where("request_id IS NOT NULL").selectExpr(
         f"shiftright(request_id, {_BLOCK_BITS}) AS block",
@@ -63,19 +67,22 @@ def request_status_counts(store: Store) -> DataFrame:
     return counts.agg(F.sum("change").alias("requests")).where("requests > 0")
 
 
-def _advance(_block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _advance(
+    _block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     """Take in a block's new versions. Emit +1 for each that wins and -1 for the one it beats."""
-    known = [pd.DataFrame(dict(zip(_VERSION, state.get))).assign(is_known=True)] if state.exists else []
-    current = known
+    before = pd.DataFrame(dict(zip(_VERSION, state.get, strict=True))) if state.exists else None
+    latest = None if before is None else before.assign(is_known=True)
     for rows in arrivals:
-        versions = pd.concat([*current, rows[_VERSION].assign(is_known=False)])
+        versions = pd.concat([latest, rows[_VERSION].assign(is_known=False)])
         in_order = versions.sort_values([*_PRECEDENCE, "is_known"])
-        current = [in_order.drop_duplicates("request_id", keep="last")]
-    (latest,) = current
-    state.update(tuple(latest[name].tolist() for name in _VERSION))
-
+        latest = in_order.drop_duplicates("request_id", keep="last")
     winners = latest[~latest["is_known"]]
+    if winners.empty:
+        return
+
+    state.update(tuple(latest[name].tolist() for name in _VERSION))
     yield winners[["requested", "status"]].assign(change=1)
-    for before in known:
+    if before is not None:
         beaten = before[before["request_id"].isin(winners["request_id"])]
         yield beaten[["requested", "status"]].assign(change=-1)

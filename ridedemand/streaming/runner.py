@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridedemand.runtime import scratch_path
 from ridedemand.sources import files
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ON_DISK_STATE = {
     f"{_STATE_STORE}.providerClass": (
@@ -42,11 +43,15 @@ class StreamRun:
 
         def each_batch(batch: DataFrame, batch_no: int) -> None:
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            sink(batch, f"stream-{stream_id}-{batch_no}")
+            # A stateful stream turns adaptive execution off, but its sink is an ordinary batch
+            # job that needs it to split hot partitions and to avoid a flood of small files.
+            with _configured(batch.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
+                sink(batch, f"stream-{stream_id}-{batch_no}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(each_batch).trigger(**trigger)
-        with _defaults(spark, _ON_DISK_STATE if large_state else {}):
+        is_chosen = any(spark.conf.get(name, None) for name in _ON_DISK_STATE)
+        with _configured(spark, _ON_DISK_STATE if large_state and not is_chosen else {}):
             query = writer.option("checkpointLocation", self.checkpoint).start()
         try:
             query.awaitTermination()
@@ -80,12 +85,15 @@ def replay(job: Callable[..., None], *tables: DataFrame, deliveries: int = 3) ->
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -33,7 +33,9 @@ RIDER_REQUESTS = Table(
     day_column="requested_at",
 )
 # A session enters with a change of +1, and leaves with -1 when it grows or is joined to another.
-SESSION_CHANGES = Table("rider_session_changes", {**_SESSION_TYPES, "change": BIGINT}, day_column="last_at")
+SESSION_CHANGES = Table(
+    "rider_session_changes", {**_SESSION_TYPES, "change": BIGINT}, day_column="last_at"
+)
 
 
 def track_rider_sessions(
@@ -50,9 +52,9 @@ def track_rider_sessions(
         if first_day is None:
             return
 
-        earlier_changes = store.read(SESSION_CHANGES).where(F.col(LOAD_ID) != load_id)
-        within_reach = earlier_changes.where(F.col(EVENT_DATE) >= F.lit(first_day) - (gap.days + 1))
-        new_spans = _spans(arrived.selectExpr("user_id", "requested_at AS first_at", "requested_at AS last_at"))
+        earlier = store.read(SESSION_CHANGES).where(F.col(LOAD_ID) != load_id)
+        within_reach = earlier.where(F.col(EVENT_DATE) >= F.lit(first_day) - (gap.days + 1))
+        new_spans = _spans(arrived, "requested_at", "requested_at")
         reopened = checkpointed(_touching(_standing(within_reach), new_spans, gap))
         spans = checkpointed(_spans(reopened.select(new_spans.columns).union(new_spans)))
 
@@ -69,30 +71,35 @@ def rider_sessions(store: Store) -> DataFrame:
 
 
 def _net(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*_SESSION_TYPES).agg(F.sum("change").alias("change")).where("change <> 0")
+    totals = changes.groupBy(*_SESSION_TYPES).agg(F.sum("change").alias("change"))
+    return totals.where("change <> 0")
 
 
 def _standing(changes: DataFrame) -> DataFrame:
     return _net(changes).drop("change")
 
 
-def _spans(intervals: DataFrame) -> DataFrame:
-    return intervals.groupBy("user_id").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+def _spans(rows: DataFrame, first: str = "first_at", last: str = "last_at") -> DataFrame:
+    """The stretch of time that each rider's rows cover."""
+    return rows.groupBy("user_id").agg(F.min(first).alias("first_at"), F.max(last).alias("last_at"))
 
 
 def _touching(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
     """The sessions that come within ``gap`` of their rider's span."""
     condition = f"""
-        user_id = rider AND unix_micros(last_at) >= unix_micros(opens) - {micros(gap)}
+        unix_micros(last_at) >= unix_micros(opens) - {micros(gap)}
         AND unix_micros(first_at) <= unix_micros(closes) + {micros(gap)}
     """
-    return sessions.join(splittable(spans).toDF("rider", "opens", "closes"), F.expr(condition), "left_semi")
+    return _within_spans(sessions, spans, condition)
 
 
 def _requests_in(stored: DataFrame, spans: DataFrame) -> DataFrame:
     """The stored requests within their rider's span. Days outside all spans are not read."""
-    first_day, last_day = spans.agg(utc_date(F.min("first_at")), utc_date(F.max("last_at"))).first()
-    condition = F.expr("user_id = rider AND requested_at BETWEEN opens AND closes")
-    return stored.where(F.col(EVENT_DATE).between(first_day, last_day)).join(
-        splittable(spans).toDF("rider", "opens", "closes"), condition, "left_semi"
-    )
+    days = spans.agg(utc_date(F.min("first_at")), utc_date(F.max("last_at"))).first()
+    candidates = stored.where(F.col(EVENT_DATE).between(*days))
+    return _within_spans(candidates, spans, "requested_at BETWEEN opens AND closes")
+
+
+def _within_spans(rows: DataFrame, spans: DataFrame, condition: str) -> DataFrame:
+    bounds = splittable(spans).toDF("rider", "opens", "closes")
+    return rows.join(bounds, F.expr(f"user_id = rider AND {condition}"), "left_semi")

@@ -60,7 +60,8 @@ def verdict_on(download: dict) -> tuple[str, int | None, int | None, list[tuple]
         return "unreadable", None, None, []
     if not records:
         return "empty", 0, None, []
-    if len(set(header)) < len(header) or set(header) - set(table.columns) or table.day_column not in header:
+    names = set(header)
+    if len(names) < len(header) or names - set(table.columns) or table.day_column not in names:
         return "bad_header", len(records), None, []
     rows = []
     for record in fields:
@@ -82,7 +83,9 @@ def loaded_rows(downloads: list[dict], kind: str) -> list[tuple]:
     """The rows of one kind that load, each with its UTC date."""
     table = EXPORT_TABLES[kind]
     ts = table.columns.index(table.day_column)
-    return [(*row, row[ts].date()) for d in downloads if d["kind"] == kind for row in verdict_on(d)[3]]
+    return [
+        (*row, row[ts].date()) for d in downloads if d["kind"] == kind for row in verdict_on(d)[3]
+    ]
 
 
 def loaded_days(downloads: list[dict]) -> list[tuple]:

@@ -37,7 +37,9 @@ ODD_ROWS = {
     "dispatch_requests": [
         request(1, 37.4, 126.8, end_latitude=37.7, end_longitude=127.2, user_id=1),
         request(1, 37.4, 126.8, end_latitude=37.7, end_longitude=127.2, user_id=1),
-        request(1, 37.7, 127.2, "2026-05-10 00:10", end_latitude=nan, end_longitude=127.0, user_id=1),
+        request(
+            1, 37.7, 127.2, "2026-05-10 00:10", end_latitude=nan, end_longitude=127.0, user_id=1
+        ),
         request(2, 37.625, 126.875, "2026-05-10 00:20:00.000001", user_id=1, status=""),
         request(3, nan, 127.0),
         request(4, 37.5, -inf),
@@ -70,9 +72,25 @@ ODD_ROWS = {
         weight('quote " and \\', "2026-03-01 00:00"),
     ],
     "request_export_rows": [
-        _raw(1, request_id="8", requested_at="2026-04-01 00:00:00", start_latitude="3.75E+1", start_longitude="127."),
-        _raw(2, request_id="-7.00", requested_at="2026-05-03T09:00:00+09", updated_at="2026-05-04 00:00:00Z"),
-        _raw(3, request_id=f"+000{BIG_ID}", requested_at="2026-05-01 00:00:00", updated_at="2026-05-10 00:00:00"),
+        _raw(
+            1,
+            request_id="8",
+            requested_at="2026-04-01 00:00:00",
+            start_latitude="3.75E+1",
+            start_longitude="127.",
+        ),
+        _raw(
+            2,
+            request_id="-7.00",
+            requested_at="2026-05-03T09:00:00+09",
+            updated_at="2026-05-04 00:00:00Z",
+        ),
+        _raw(
+            3,
+            request_id=f"+000{BIG_ID}",
+            requested_at="2026-05-01 00:00:00",
+            updated_at="2026-05-10 00:00:00",
+        ),
         _raw(4, request_id="1\n", fare=" ", distance_km="1e999", status="x" * 51, route_path="1,2"),
     ],
     "dispatch_export_rows": [

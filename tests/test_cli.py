@@ -35,14 +35,23 @@ def test_the_exit_status_says_whether_the_night_succeeded(spark, store, folder,
     assert cli.main(["import-stands", store.root, f"{folder}/taxi_stands.parquet"]) == 0
     assert_matches_sql(store.read(STANDS), folder, "FROM taxi_stands")
 
-    night = ["night", store.root, "--receiver-folder", str(tmp_path / "inbox"), "--as-of", "2026-05-30T02:00+09:00"]
+    night = [
+        "night",
+        store.root,
+        "--receiver-folder",
+        str(tmp_path / "inbox"),
+        "--as-of",
+        "2026-05-30T02:00+09:00",
+    ]
     assert cli.main(night) == 1
     store.replace(SNAPSHOT, frame(spark, SNAPSHOT, [weight("A", "2026-05-01")]))
     assert cli.main(night) == 0
     assert len(list((tmp_path / "inbox").iterdir())) == 1
 
 
-@pytest.mark.parametrize(("hour", "night"), [(1, "2026-05-29"), (2, "2026-05-30"), (23, "2026-05-30")])
+@pytest.mark.parametrize(
+    ("hour", "night"), [(1, "2026-05-29"), (2, "2026-05-30"), (23, "2026-05-30")]
+)
 def test_the_default_night_is_the_last_two_o_clock(hour, night):
     now = datetime(2026, 5, 30, hour, 30, tzinfo=ZoneInfo("Asia/Seoul"))
     assert cli.latest_night(now) == at(f"{night} 02:00+09:00")

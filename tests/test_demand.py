@@ -41,7 +41,13 @@ DISPATCH_ROWS = [
     dispatch(10, "2024-01-05 01:59:59+09:00"),
     dispatch(11, "2024-01-06 17:00+09:00"),
 ]
-PAST = [("A", 4, 0, 0, 2), ("A", 4, 0, 4, 1), ("B", 4, 0, 1, 1), ("B", 4, 0, 3, 4), ("B", 5, 1, 4, 1)]
+PAST = [
+    ("A", 4, 0, 0, 2),
+    ("A", 4, 0, 4, 1),
+    ("B", 4, 0, 1, 1),
+    ("B", 4, 0, 3, 4),
+    ("B", 5, 1, 4, 1),
+]
 FUTURE = [("A", 5, 1, 2, 1)]
 
 
@@ -56,15 +62,19 @@ def test_the_zone_and_the_lookback_are_parameters(spark):
     assert_same_rows(stand_demand(rides, SATURDAY, hours=2), [("B", 4, 0, 1, 1), ("A", 5, 1, 0, 1)])
 
 
-@pytest.mark.parametrize(("stands", "expected"), [([], []), ([stand("b"), stand("Z")], [("Z", 4, 0, 1, 1)])])
+@pytest.mark.parametrize(
+    ("stands", "expected"), [([], []), ([stand("b"), stand("Z")], [("Z", 4, 0, 1, 1)])]
+)
 def test_without_placed_stands_the_smallest_id_or_nothing_is_chosen(spark, stands, expected):
-    assert rows_of(stand_demand(rides_of(spark, [dispatch(1)], [request(1)], stands), AS_OF)) == expected
+    rides = rides_of(spark, [dispatch(1)], [request(1)], stands)
+    assert rows_of(stand_demand(rides, AS_OF)) == expected
 
 
 def test_filters_and_columns_reach_the_scans(spark, folder, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", "1000")
     plan = plan_of(stand_demand(read_rides(spark, folder), AS_OF))
-    assert "GreaterThanOrEqual(created_at," in plan and "LessThanOrEqual(start_latitude,37.7)" in plan
+    assert "GreaterThanOrEqual(created_at," in plan
+    assert "LessThanOrEqual(start_latitude,37.7)" in plan
     assert not any(text in plan for text in ("route_path", "NestedLoop", "Cartesian", "Python"))
 
 
@@ -72,8 +82,12 @@ def hot_rides(spark, rows: int) -> Rides:
     """A third of both tables shares one request id."""
     ids = spark.range(rows, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS request_id")
     return Rides(
-        ids.selectExpr("request_id", "id AS dispatch_id", "timestamp'2026-05-29 03:00:00Z' AS created_at"),
-        ids.selectExpr("request_id", "37.5D + id / 1e9 AS start_latitude", "127D AS start_longitude"),
+        ids.selectExpr(
+            "request_id", "id AS dispatch_id", "timestamp'2026-05-29 03:00:00Z' AS created_at"
+        ),
+        ids.selectExpr(
+            "request_id", "37.5D + id / 1e9 AS start_latitude", "127D AS start_longitude"
+        ),
         frame(spark, STANDS, STAND_ROWS),
     )
 
@@ -81,7 +95,9 @@ def hot_rides(spark, rows: int) -> Rides:
 def test_an_id_that_is_hot_on_both_sides_is_counted_without_pairing_its_rows(spark):
     rides, pickups = hot_rides(spark, 300_000), 100_000**2 + 200_000
     assert rows_of(stand_demand(rides, AS_OF)) == [("A", 4, 0, 1, pickups)]
-    assert rows_of(demand_without_repeats(rides).drop("inflation")) == [("A", 4, 1, pickups, 300_000, 200_001)]
+    assert rows_of(demand_without_repeats(rides).drop("inflation")) == [
+        ("A", 4, 1, pickups, 300_000, 200_001)
+    ]
 
 
 @pytest.mark.parametrize("analysis", [stand_coverage, lambda rides: stand_demand(rides, AS_OF)])
@@ -99,13 +115,17 @@ def test_a_refresh_rewrites_only_the_days_that_change(spark, store):
     days = ["2026-05-01 03:00", "2026-05-08 03:00", "2026-05-15 03:00"]
     store.replace(STANDS, frame(spark, STANDS, STAND_ROWS))
     store.append(REQUESTS, frame(spark, REQUESTS, [request(1), request(2)]))
-    store.append(DISPATCHES, frame(spark, DISPATCHES, [dispatch(i, day) for i, day in enumerate(days)]))
+    store.append(
+        DISPATCHES, frame(spark, DISPATCHES, [dispatch(i, day) for i, day in enumerate(days)])
+    )
     refresh_daily_demand(store)
     before = data_files(store.path(DAILY_DEMAND))
 
     # A late request completes the first day's dispatch; the second day only gains an orphan.
     store.append(REQUESTS, frame(spark, REQUESTS, [request(0)]))
-    store.append(DISPATCHES, frame(spark, DISPATCHES, [dispatch(99, days[1]), dispatch(0, days[2])]))
+    store.append(
+        DISPATCHES, frame(spark, DISPATCHES, [dispatch(99, days[1]), dispatch(0, days[2])])
+    )
     added = refresh_daily_demand(store).select("service_day", "added")
     assert_same_rows(added, [(date(2026, 5, 1), 1), (date(2026, 5, 15), 1)])
     after = data_files(store.path(DAILY_DEMAND))

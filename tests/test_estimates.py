@@ -64,7 +64,10 @@ def test_riders_per_stand_on_the_tables(spark, folder):
 def test_many_riders_beside_one_heavy_account(spark):
     ids = spark.range(90_000).selectExpr("id AS request_id")
     requests = ids.selectExpr(
-        "*", "greatest(request_id, 30000) AS user_id", "37.5D AS start_latitude", "127D AS start_longitude"
+        "request_id",
+        "greatest(request_id, 30000) AS user_id",
+        "37.5D AS start_latitude",
+        "127D AS start_longitude",
     )
     rides = Rides(ids, requests, frame(spark, STANDS, [stand("A", 37.5, 127.0)]))
     ((_, pickups, riders),) = rows_of(riders_per_stand(rides))
@@ -86,13 +89,17 @@ def test_wait_quantiles_on_the_tables(spark, folder):
 def test_wait_quantiles_with_crowded_ids_and_copies(spark):
     draw, noon = random.Random(1), at("2026-05-29 03:00")
     requests, dispatches, waits = [], [], []
-    for request_id, (asks, cars, copies) in enumerate([(900, 700, 1), (40, 150, 30), (2000, 90, 2)]):
+    for request_id, (asks, cars, copies) in enumerate(
+        [(900, 700, 1), (40, 150, 30), (2000, 90, 2)]
+    ):
         asked = [round(draw.expovariate(1 / 300)) for _ in range(asks)] * copies
         sent = [round(draw.triangular(0, 4000)) for _ in range(cars)]
         requests += [request(request_id, when=str(noon + timedelta(seconds=s))) for s in asked]
         dispatches += [dispatch(request_id, str(noon + timedelta(seconds=s))) for s in sent]
         waits += np.subtract.outer(sent, asked).ravel().tolist()
-    (row,) = rows_of(wait_quantiles(rides_of(spark, dispatches, requests, [stand("A", 37.5, 127.0)])))
+    (row,) = rows_of(
+        wait_quantiles(rides_of(spark, dispatches, requests, [stand("A", 37.5, 127.0)]))
+    )
     assert_within_one_percent_in_rank(row[2:], waits)
 
 

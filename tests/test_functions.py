@@ -31,8 +31,13 @@ def test_every_hour_has_its_band(spark):
 
 
 def test_hours_follow_daylight_saving_and_hold_before_1970(spark):
-    expected = {at("2026-03-29 00:59:59"): 1, at("2026-03-29 01:00"): 3, at("1969-12-31 22:59:59.5"): 23}
-    assert evaluate(spark, clock.hour_of_day("value", "Europe/Berlin"), expected, "timestamp") == expected
+    expected = {
+        at("2026-03-29 00:59:59"): 1,
+        at("2026-03-29 01:00"): 3,
+        at("1969-12-31 22:59:59.5"): 23,
+    }
+    hour = clock.hour_of_day("value", "Europe/Berlin")
+    assert evaluate(spark, hour, expected, "timestamp") == expected
 
 
 def test_service_days_turn_at_two_in_the_morning(spark):
@@ -58,7 +63,9 @@ def test_a_time_without_a_zone_is_refused():
 
 
 def test_haversine_distances(spark):
-    distances = evaluate(spark, haversine_km("0D", "0D", "0D", "value"), [0.0, 1.0, 180.0, None], "double")
+    distances = evaluate(
+        spark, haversine_km("0D", "0D", "0D", "value"), [0.0, 1.0, 180.0, None], "double"
+    )
     assert distances == pytest.approx({0.0: 0, 1.0: 111.194927, 180.0: 20015.086796, None: None})
 
 
@@ -70,8 +77,16 @@ def test_the_box_includes_its_edges(spark):
 
 
 def test_integers_are_exact(spark):
-    expected = {"12.0": 12, " +007 ": 7, "-0": 0, "9007199254740993.00": 2**53 + 1, str(-(2**63)): -(2**63)}
-    expected |= dict.fromkeys(["12.5", "12.", "1e3", "4,800", " ", "", "1\n", "\t1", "１２", str(2**63)])
+    expected = {
+        "12.0": 12,
+        " +007 ": 7,
+        "-0": 0,
+        "9007199254740993.00": 2**53 + 1,
+        str(-(2**63)): -(2**63),
+    }
+    expected |= dict.fromkeys(
+        ["12.5", "12.", "1e3", "4,800", " ", "", "1\n", "\t1", "１２", str(2**63)]
+    )
     assert evaluate(spark, fields.parse_integer("value"), expected) == expected
 
 
@@ -104,7 +119,14 @@ def test_timestamps_honour_offsets_and_otherwise_the_source_zone(spark):
 
 
 def test_only_standard_json_passes(spark):
-    valid = ["null", '"direct"', " -0.5E+3 ", '{"a": 1, "a": [2]}', "[\n{}\r\n]", '{"closed": false}']
+    valid = [
+        "null",
+        '"direct"',
+        " -0.5E+3 ",
+        '{"a": 1, "a": [2]}',
+        "[\n{}\r\n]",
+        '{"closed": false}',
+    ]
     # Broken on purpose; the last ones try to close the wrapper that the check puts around them.
     broken = ["[] []", "[1, 2,]", "{'a': 1}", "NaN", "01", '"a\tb"', '"\\q"', " ", "[1", "1,2"]
     broken += ['1,"a":2', '1,"closed":true}', '1],"closed":true}']

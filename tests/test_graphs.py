@@ -39,9 +39,13 @@ def test_long_chains_in_any_order_become_one_component_each(spark):
     ids=["no edges", "loops and a dead end"],
 )
 def test_shares_of_an_odd_walk(spark, edges):
-    found = stationary_shares(small_frame(spark, edges, "source string, target string, weight bigint"))
+    found = stationary_shares(
+        small_frame(spark, edges, "source string, target string, weight bigint")
+    )
     assert_same_rows(found, solved_walk(edges))
 
 
 def test_car_shares_solve_the_walk_over_the_flows(spark, folder):
-    assert_same_rows(stand_flow_rank(spark, folder), solved_walk(rows_of(run_sql(folder, STAND_FLOWS_SQL))))
+    assert_same_rows(
+        stand_flow_rank(spark, folder), solved_walk(rows_of(run_sql(folder, STAND_FLOWS_SQL)))
+    )

@@ -37,8 +37,13 @@ def test_only_complete_downloads_leave_a_file_and_a_second_run_adds_none(spark,
             report.select("export_id", "outcome", "byte_count"),
             [(1, "landed", 8), (2, "landed", 0), (3, "http_error", None), (4, "no_response", None)],
         )
-        saved = {str(p.relative_to(tmp_path)): p.read_bytes() for p in tmp_path.rglob("*") if p.is_file()}
-        assert saved == {"kind=requests/1.csv.gz": b"as it is", "kind=..%2Fdispatches/2.csv.gz": b""}
+        saved = {
+            str(p.relative_to(tmp_path)): p.read_bytes() for p in tmp_path.rglob("*") if p.is_file()
+        }
+        assert saved == {
+            "kind=requests/1.csv.gz": b"as it is",
+            "kind=..%2Fdispatches/2.csv.gz": b"",
+        }
     assert "made-up-key" not in repr(asking)
 
 

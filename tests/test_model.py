@@ -68,7 +68,9 @@ def test_the_holdout_starts_at_fifty_rows(spark, size, train, test):
     assert_same_rows(split, [(i, i, i < train, i >= size - test) for i in range(size)])
 
 
-@pytest.mark.parametrize(("scores", "weights"), [([2, 4, 10], [0.0, 0.25, 1.0]), ([3, 3], [1.0, 1.0])])
+@pytest.mark.parametrize(
+    ("scores", "weights"), [([2, 4, 10], [0.0, 0.25, 1.0]), ([3, 3], [1.0, 1.0])]
+)
 def test_scaling(spark, scores, weights):
     scaled = scale_weights(small_frame(spark, zip(scores), "score int"), "score")
     assert_same_rows(scaled, list(zip(scores, weights)))
@@ -127,7 +129,9 @@ def test_constant_demand_gives_weights_of_one_and_no_importance(spark, planted):
 def test_without_demand_nothing_is_fitted_or_written(spark, store):
     nothing = frame(spark, DEMAND, [])
     fit = fit_demand(nothing)
-    results = (fit.predictions(), fit.metrics(), fit.feature_importance(), tune_demand_model(nothing))
+    results = (
+        fit.predictions(), fit.metrics(), fit.feature_importance(), tune_demand_model(nothing)
+    )
     assert all(result.isEmpty() for result in results)
     assert train_and_store_weights(store, nothing, frame(spark, STANDS, []), AS_OF) == 0
     assert not store.has(SNAPSHOT) and not store.has(HISTORY)
@@ -135,8 +139,12 @@ def test_without_demand_nothing_is_fitted_or_written(spark, store):
 
 def test_stand_weights_cover_every_demand_cell_from_zero_to_one(spark, folder):
     weights = models.stand_weights(spark, folder, settings=QUICK)
-    assert_matches_sql(weights.drop("weight"), folder, f"SELECT * EXCLUDE (weight) FROM ({COUNT_WEIGHTS_SQL})")
-    cells = weights.toPandas().merge(run_sql(folder, models.TRAINING_FRAME_SQL).to_pandas(), on=CELL)
+    assert_matches_sql(
+        weights.drop("weight"), folder, f"SELECT * EXCLUDE (weight) FROM ({COUNT_WEIGHTS_SQL})"
+    )
+    cells = weights.toPandas().merge(
+        run_sql(folder, models.TRAINING_FRAME_SQL).to_pandas(), on=CELL
+    )
     assert (cells.weight.min(), cells.weight.max()) == (0, 1)
     assert cells[cells.in_train].weight.corr(cells[cells.in_train].demand) > 0
 
@@ -186,7 +194,7 @@ def test_the_full_week_has_all_slots_of_every_stand(spark, folder):
 def test_the_forecast_beats_the_mean_of_a_week_it_has_not_seen(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     result = models.forecast_demand(spark, folder)
-    observed = f"SELECT stand_id, day_of_week, time_zone, demand AS actual FROM ({WEEKLY_DEMAND_SQL})"
+    observed = f"SELECT {', '.join(CELL)}, demand AS actual FROM ({WEEKLY_DEMAND_SQL})"
     assert_matches_sql(result.where("actual > 0").drop("forecast"), folder, observed)
     cells = result.toPandas()
     assert cells.forecast.min() >= 0 and cells.forecast.corr(cells.actual) > 0
@@ -196,7 +204,9 @@ def test_the_forecast_beats_the_mean_of_a_week_it_has_not_seen(spark, data_dir):
     assert_same_rows(week.forecast_demand(blind, AS_OF).drop("actual"), result.drop("actual"))
 
 
-@pytest.mark.parametrize(("when", "total"), [("2026-05-22 17:00", 0), ("2026-05-22 16:59:59.999999", 1)])
+@pytest.mark.parametrize(
+    ("when", "total"), [("2026-05-22 17:00", 0), ("2026-05-22 16:59:59.999999", 1)]
+)
 def test_a_forecast_from_one_pickup_or_none(spark, when, total):
     rides = rides_of(spark, [dispatch(1, when)], [request(1)], [stand("A", 37.5, 127.0)])
     cells = week.forecast_demand(rides, AS_OF).toPandas()
@@ -212,7 +222,8 @@ def test_the_backfill_covers_exactly_the_missed_days(spark, folder):
             timezone('UTC', service_day + INTERVAL 17 HOUR) AS created_at
         FROM daily JOIN taxi_stands ON id = stand_id
         WHERE service_day <= DATE '2026-05-29'
-            AND service_day + 1 NOT IN (SELECT {service_day_sql("h.created_at")} FROM stand_weight_history h)
+            AND service_day + 1 NOT IN (
+                SELECT {service_day_sql("h.created_at")} FROM stand_weight_history h)
     """
     assert_matches_sql(filled.drop("weight"), folder, expected)
     ranges = filled.groupBy("service_day").agg(F.min("weight"), F.max("weight")).drop("service_day")
@@ -221,7 +232,9 @@ def test_the_backfill_covers_exactly_the_missed_days(spark, folder):
 
 def test_a_second_backfill_appends_nothing(spark, store, planted):
     days = [date(2026, 5, 28), date(2026, 5, 29), date(2026, 5, 30)]
-    daily, stands = planted.withColumn("service_day", F.explode(F.lit(days))), frame(spark, STANDS, [])
+    daily, stands = planted.withColumn(
+        "service_day", F.explode(F.lit(days))
+    ), frame(spark, STANDS, [])
     store.append(HISTORY, frame(spark, HISTORY, [weight("A", "2026-05-29 16:59:59")]))
     filled = backfill_weights(store, daily, stands, AS_OF, settings=QUICK)
     assert rows_of(filled) == [(date(2026, 5, 29), at("2026-05-29 17:00"))]

@@ -28,7 +28,8 @@ def corners(area: tuple) -> list[tuple[float, float]]:
 
 
 CITY_POINTS = scatter(CITY, 1000, 1) + scatter(BLOCK, 300, 2) + corners(CITY) + [(37.5, 127.0)]
-WORLD_POINTS = CITY_POINTS[-400:] + scatter(REGION, 500, 3) + scatter(WORLD, 500, 4) + corners(WORLD)
+FAR_POINTS = scatter(REGION, 500, 3) + scatter(WORLD, 500, 4) + corners(WORLD)
+WORLD_POINTS = CITY_POINTS[-400:] + FAR_POINTS
 LAYOUTS = {
     "crowded block": scatter(CITY, 100, 5) + scatter(BLOCK, 40, 6) + [(37.6, 127.1)] * 5,
     "all far away": scatter((-40.0, -30.0, -60.0, -50.0), 20, 7),
@@ -53,7 +54,9 @@ def best(places, points, k) -> list[tuple]:
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_nearest_stand_is_exact_anywhere(spark, layout):
     stands, points = inputs(spark, LAYOUTS[layout], WORLD_POINTS)
-    expected = [(lat, lon, name, km) for lat, lon, _, name, km in best(LAYOUTS[layout], WORLD_POINTS, 1)]
+    expected = [
+        (lat, lon, name, km) for lat, lon, _, name, km in best(LAYOUTS[layout], WORLD_POINTS, 1)
+    ]
     assert_same_rows(StandLocator(stands, worldwide=True).nearest(points, "lat", "lon"), expected)
 
 
@@ -71,6 +74,14 @@ def test_too_many_stands_to_broadcast_give_the_same_answer(spark):
     assert_same_rows(locator.ranked(points, "lat", "lon"), best(places, WORLD_POINTS, 2))
 
 
+def test_the_shuffled_grid_keeps_every_row_of_a_crowded_point(spark):
+    places, crowd = LAYOUTS["crowded block"], CITY_POINTS + [(37.5, 127.0)] * 600
+    stands, points = inputs(spark, places, [*crowd, (None, None)])
+    expected = [(lat, lon, name, km) for lat, lon, _, name, km in best(places, crowd, 1)]
+    found = StandLocator(stands, max_broadcast_stands=10).nearest(points, "lat", "lon")
+    assert_same_rows(found, [*expected, (None,) * 4])
+
+
 def test_a_tolerance_is_used_but_never_exceeded(spark):
     places = LAYOUTS["crowded block"]
     many = scatter(CITY, 4000, 10)
@@ -98,4 +109,6 @@ def test_points_are_neither_shuffled_nor_sent_to_python(spark):
     stands, points = inputs(spark, LAYOUTS["crowded block"], CITY_POINTS)
     plan = plan_of(StandLocator(stands).nearest(points, "lat", "lon"))
     assert "BroadcastHashJoin" in plan
-    assert not any(step in plan for step in ("hashpartitioning", "NestedLoop", "Cartesian", "Python"))
+    assert not any(
+        step in plan for step in ("hashpartitioning", "NestedLoop", "Cartesian", "Python")
+    )

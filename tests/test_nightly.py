@@ -18,7 +18,9 @@ from tests.build import export, frame, stand
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 QUICK = ModelSettings(trees=2)
-REQUEST_CSV = "request_id,start_latitude,start_longitude,requested_at\n1,37.5,127,2026-05-29 03:00:00\n"
+REQUEST_CSV = """request_id,start_latitude,start_longitude,requested_at
+1,37.5,127,2026-05-29 03:00:00
+"""
 DISPATCH_CSV = "request_id,created_at\n" + "1,2026-05-29 03:00:00\n" * 3 + "1,2026-05-29 13:00:00\n"
 EXPORTS = [
     export(1, REQUEST_CSV, when="2026-05-29 17:00"),
@@ -40,8 +42,12 @@ def night(spark, store, inbox):
     store.replace(STANDS, frame(spark, STANDS, [stand("A", 37.5, 127.0)]))
 
     def run(exports=EXPORTS, as_of=AS_OF, on=store):
-        downloads, receiver = frame(spark, EXPORT_RESPONSES, exports), folder_receiver(spark, str(inbox))
-        return rows_of(run_night(on, downloads, receiver, as_of, settings=QUICK).select("outcome", "row_count"))
+        downloads, receiver = frame(
+            spark, EXPORT_RESPONSES, exports
+        ), folder_receiver(spark, str(inbox))
+        return rows_of(
+            run_night(on, downloads, receiver, as_of, settings=QUICK).select("outcome", "row_count")
+        )
 
     return run
 
@@ -70,7 +76,9 @@ def test_a_failed_export_holds_the_night_back_until_it_is_replaced(store, night,
     assert (store.read(REQUESTS).count(), store.read(DISPATCHES).count()) == (2, 4)
 
 
-def test_a_night_stopped_after_any_write_resumes_without_repeating_a_row(spark, store, night, inbox):
+def test_a_night_stopped_after_any_write_resumes_without_repeating_a_row(
+    spark, store, night, inbox
+):
     writes = []
 
     def stop_at_each_new_table(table):
@@ -114,19 +122,25 @@ def loads_of(folder: str, as_of) -> dict[str, tuple[int, int, int]]:
         records = len(brute_force.loaded_rows(tonight, kind))
         verdicts = [brute_force.verdict_on(d)[0] for d in tonight if d["kind"] == kind]
         failed = sum(verdict not in ("ok", "empty") for verdict in verdicts)
-        loads[f"load_{kind}"] = (records, failed, records + len(run_sql(folder, f"FROM {table.name}")))
+        loads[f"load_{kind}"] = (
+            records, failed, records + len(run_sql(folder, f"FROM {table.name}"))
+        )
     return loads
 
 
 def test_the_rehearsed_nights_agree_with_each_other_and_with_the_tables(spark, folder):
-    stages = {stage: rest for stage, *rest in rows_of(nightly.nightly_run(spark, folder, settings=QUICK))}
+    stages = {
+        stage: rest for stage, *rest in rows_of(nightly.nightly_run(spark, folder, settings=QUICK))
+    }
     cells = stages["demand"][1]
     history = len(run_sql(folder, "FROM stand_weight_history")) + cells
     loads = loads_of(folder, AS_OF)
     sizes = {stage: size for stage, (_, _, size) in loads.items()}
     sizes |= {"demand": cells, "weights": history, "publish": cells}
     assert cells > 0
-    assert stages == {stage: ["done", loads[stage][0] if stage in loads else cells] for stage in sizes}
+    assert stages == {
+        stage: ["done", loads[stage][0] if stage in loads else cells] for stage in sizes
+    }
 
     later = nightly.NIGHT_WITHOUT_RIDES
     expected = [(AS_OF, stage, *stages[stage], size) for stage, size in sizes.items()]
@@ -134,15 +148,25 @@ def test_the_rehearsed_nights_agree_with_each_other_and_with_the_tables(spark, f
     expected += [(later, "demand", "done", 0, 0), (later, "publish", "done", cells, cells)]
     assert_same_rows(nightly.nightly_run_without_demand(spark, folder, QUICK), expected)
 
-    resumed = {name: rest for name, *rest in rows_of(nightly.nightly_run_restart(spark, folder, settings=QUICK))}
+    resumed = {
+        name: rest
+        for name, *rest in rows_of(nightly.nightly_run_restart(spark, folder, settings=QUICK))
+    }
     assert {stage: resumed[table.name][0] for stage, table in nightly.STAGES.items()} == sizes
     assert resumed[SNAPSHOT.name][1] == resumed[HISTORY.name][1] == AS_OF
 
 
 def test_the_night_of_the_failed_export(spark, folder):
-    report = {stage: rest for stage, *rest in rows_of(nightly.nightly_run_failed_export(spark, folder))}
+    report = {
+        stage: rest for stage, *rest in rows_of(nightly.nightly_run_failed_export(spark, folder))
+    }
     for stage, (records, failed, size) in loads_of(folder, nightly.NIGHT_OF_FAILED_EXPORT).items():
         outcome = "failed" if failed else "done" if records else "skipped"
         assert report[stage] == [outcome, records, failed, size]
     assert report["demand"] == ["not_run", 0, None, 0]
-    assert report["weights"] == ["not_run", 0, None, len(run_sql(folder, "FROM stand_weight_history"))]
+    assert report["weights"] == [
+        "not_run",
+        0,
+        None,
+        len(run_sql(folder, "FROM stand_weight_history")),
+    ]

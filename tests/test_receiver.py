@@ -54,7 +54,8 @@ def test_the_document_keeps_types_and_writes_nulls(spark, tmp_path):
 def test_a_large_snapshot_is_still_one_whole_document(spark, tmp_path):
     publish_weights(spark.range(120_000), folder_receiver(spark, str(tmp_path)))
     (document,) = tmp_path.iterdir()
-    assert sorted(row["id"] for row in json.loads(document.read_text())["weights"]) == list(range(120_000))
+    records = json.loads(document.read_text())["weights"]
+    assert sorted(record["id"] for record in records) == list(range(120_000))
 
 
 def test_an_empty_snapshot_is_an_error_and_nothing_is_sent(spark, tmp_path):
@@ -65,9 +66,15 @@ def test_an_empty_snapshot_is_an_error_and_nothing_is_sent(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("failure", "argument"),
-    [(http.TransferTimeout, "slow"), (http.ConnectionFailure, "refused"), (http.StatusFailure, 503)],
+    [
+        (http.TransferTimeout, "slow"),
+        (http.ConnectionFailure, "refused"),
+        (http.StatusFailure, 503),
+    ],
 )
-def test_a_failure_is_retried_three_times_and_then_raised(spark, tmp_path, waits, failure, argument):
+def test_a_failure_is_retried_three_times_and_then_raised(
+    spark, tmp_path, waits, failure, argument
+):
     target = recording(tmp_path, lambda records, attempt: failure(argument))
     with pytest.raises(failure, match=str(argument)):
         publish_weights(frame(spark, SNAPSHOT, [weight("A", RUN)]), target)

@@ -37,7 +37,9 @@ def test_a_new_store_has_six_empty_tables_that_sql_can_read(spark, store):
 
 def test_a_time_range_does_not_read_other_days(spark, store):
     times = ["2026-05-27 23:59", "2026-05-28 00:00", "2026-05-28 23:59", "2026-05-29 00:00"]
-    store.append(DISPATCHES, frame(spark, DISPATCHES, [dispatch(i, t) for i, t in enumerate(times)]))
+    store.append(
+        DISPATCHES, frame(spark, DISPATCHES, [dispatch(i, t) for i, t in enumerate(times)])
+    )
     # The other days' files are spoilt on purpose, so reading either would fail.
     for path in Path(store.path(DISPATCHES)).glob("event_date=2026-05-2[79]/*/*.parquet"):
         path.write_bytes(b"spoilt")
@@ -56,7 +58,9 @@ def test_appends_keep_repeats_but_a_repeated_load_replaces_itself(spark, store):
 def test_a_failed_write_leaves_a_table_as_it_was(spark, store):
     rows = frame(spark, SNAPSHOT, [weight("A", "2026-05-01")])
     store.replace(SNAPSHOT, rows)
-    failing = rows.repartition(2).selectExpr("* EXCEPT (weight)", "double(raise_error('lost')) AS weight")
+    failing = rows.repartition(2).selectExpr(
+        "* EXCEPT (weight)", "double(raise_error('lost')) AS weight"
+    )
     with pytest.raises(Exception, match="lost"):
         store.replace(SNAPSHOT, failing)
     assert_same_rows(store.read(SNAPSHOT), rows)
@@ -65,15 +69,20 @@ def test_a_failed_write_leaves_a_table_as_it_was(spark, store):
 def test_a_run_replaces_the_snapshot_and_no_weights_change_nothing(spark, store):
     runs = {"2026-05-01": ["A", "B"], "2026-05-02": ["C"], "2026-05-03": []}
     for when, stands in runs.items():
-        store_weights(store, frame(spark, SNAPSHOT, [weight(name, when) for name in stands]), at(when))
-    assert rows_of(store.read(SNAPSHOT).select("stand_id", "updated_at")) == [("C", at("2026-05-02"))]
+        store_weights(
+            store, frame(spark, SNAPSHOT, [weight(name, when) for name in stands]), at(when)
+        )
+    snapshot = store.read(SNAPSHOT).select("stand_id", "updated_at")
+    assert rows_of(snapshot) == [("C", at("2026-05-02"))]
     assert_same_rows(store.read(HISTORY).select("stand_id"), [("A",), ("B",), ("C",)])
 
 
 def test_loading_the_same_dispatches_again_appends_nothing(spark, store):
     store.append(DISPATCHES, frame(spark, DISPATCHES, [dispatch(1), dispatch(1)]))
     stored_files = data_files(store.root)
-    incoming = frame(spark, DISPATCHES, [dispatch(1), *[dispatch(1, status="")] * 2, dispatch(None)])
+    incoming = frame(
+        spark, DISPATCHES, [dispatch(1), *[dispatch(1, status="")] * 2, dispatch(None)]
+    )
     append_new_dispatches(store, incoming)
     files = data_files(store.root)
     append_new_dispatches(store, incoming)
@@ -82,7 +91,10 @@ def test_loading_the_same_dispatches_again_appends_nothing(spark, store):
 
 
 def test_merging_requests_rewrites_only_changed_days_and_is_repeatable(spark, store):
-    stored = [request(1, when="2026-05-01"), request(2, when="2026-05-02", updated_at=at("2026-05-09"))]
+    stored = [
+        request(1, when="2026-05-01"),
+        request(2, when="2026-05-02", updated_at=at("2026-05-09")),
+    ]
     upserts.merge_requests(store, frame(spark, REQUESTS, stored), origin="stored")
     unchanged_day = {name for name in data_files(store.root) if "2026-05-02" in name}
 
@@ -112,7 +124,9 @@ def test_an_import_quarantines_bad_rows_and_can_be_applied_again(spark, store):
     rows = [stand("A"), stand("a"), stand("B"), stand("B"), stand(None), stand("C", name="n" * 256)]
     imports = frame(spark, STANDS, rows)
     first = upserts.upsert_stands(store, imports)
-    assert_same_rows(first.select("id", "action"), [("A", "updated"), ("a", "inserted"), ("B", "unchanged")])
+    assert_same_rows(
+        first.select("id", "action"), [("A", "updated"), ("a", "inserted"), ("B", "unchanged")]
+    )
     assert set(rows_of(upserts.upsert_stands(store, imports).select("action"))) == {("unchanged",)}
     assert_same_rows(store.read(STANDS), first.drop("action"))
     assert_same_rows(
@@ -132,7 +146,9 @@ def test_values_survive_the_database(spark):
 
 
 def test_database_demand_is_replaced_even_with_no_rows(spark):
-    rides = rides_of(spark, [dispatch(1)], [request(1), request(1, math.nan)], [stand("A", 37.5, 127.0)])
+    rides = rides_of(
+        spark, [dispatch(1)], [request(1), request(1, math.nan)], [stand("A", 37.5, 127.0)]
+    )
     with embedded_database(spark) as database:
         append_rides_to_database(database, rides)
         replace_database_demand(database, AS_OF)

@@ -53,7 +53,9 @@ def minute(number: int) -> str:
 
 @pytest.mark.parametrize("query", [streams.stream_ingest_exports, streams.ingest_new_exports])
 def test_streamed_exports_match_a_plain_reader(spark, folder, query):
-    assert_same_rows(query(spark, folder), brute_force.loaded_days(brute_force.downloads_in(folder)))
+    assert_same_rows(
+        query(spark, folder), brute_force.loaded_days(brute_force.downloads_in(folder))
+    )
 
 
 def test_each_export_loads_once(store, feeder):
@@ -99,7 +101,9 @@ def test_copies_are_recognised_after_a_restart(store, feeder):
     deliver = feeder(ingest.store_distinct_dispatches, DISPATCHES, DISPATCHES)
     deliver([dispatch(1), dispatch(1), dispatch(None)])
     deliver([dispatch(1), dispatch(None), dispatch(1, status="")])
-    assert_same_rows(store.read(DISPATCHES).select("request_id", "status"), [(1, None), (None, None), (1, "")])
+    assert_same_rows(
+        store.read(DISPATCHES).select("request_id", "status"), [(1, None), (None, None), (1, "")]
+    )
 
 
 def test_a_waiting_request_is_matched_whenever_its_dispatch_comes(store, feeder):
@@ -126,13 +130,23 @@ def test_a_newer_version_withdraws_the_earlier_count(store, feeder):
 
     deliver([version(1, "OPEN", None), version(2, None, 5), version(-(2**63), "", 5)])
     assert counts() == {"OPEN": 1, None: 1, "": 1}
-    deliver([version(1, "DONE", 2), version(1, "CAR", 2), version(2, "OLD", 1), version(-(2**63), None, 5)])
+    deliver(
+        [
+            version(1, "DONE", 2),
+            version(1, "CAR", 2),
+            version(2, "OLD", 1),
+            version(-(2**63), None, 5),
+        ]
+    )
     assert counts() == {"DONE": 1, None: 1, "": 1}
 
 
 def test_a_late_row_joins_two_sessions_across_midnight(store, feeder):
     deliver = feeder(sessions.track_rider_sessions, sessions.SESSION_CHANGES, REQUESTS)
-    times = [f"2026-05-{time}" for time in ("28 23:40", "28 23:50", "29 00:10", "29 00:20", "29 00:30:01")]
+    times = [
+        f"2026-05-{time}"
+        for time in ("28 23:40", "28 23:50", "29 00:10", "29 00:20", "29 00:30:01")
+    ]
     deliver([request(i, when=time, user_id=7) for i, time in zip(itertools.cycle([1, 2]), times)])
     assert sessions.rider_sessions(store).count() == 3
     deliver([request(None, when="2026-05-29 00:00", user_id=7), request(9, when=times[0])])
