@@ -89,7 +89,8 @@ def slot_of(ts: Column | str, tz: str = LOCAL_ZONE) -> list[Column]:
 
 def time_bucket(ts: Column | str, width: timedelta) -> Column:
     """The number of the ``width``-long stretch of time, counted from the epoch, around ``ts``."""
-    return F.call_function("div", F.unix_micros(ts), F.lit(micros(width)))
+    instant, size = F.unix_micros(ts), F.lit(micros(width))
+    return F.call_function("div", instant - F.pmod(instant, size), size)
 
 
 def micros(duration: timedelta) -> int:

@@ -1,6 +1,7 @@
 """Models over the whole week: a weight for every slot, a forecast, and a yardstick for both."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline
@@ -14,7 +15,6 @@ from ridedemand.functions.clock import as_utc, seconds_between
 from ridedemand.model.boosting import fit_demand_model
 from ridedemand.model.features import LABEL, every_cell
 from ridedemand.operators.metrics import fit_metrics, quality_flag, scale_weights
-from ridedemand.operators.ranking import number_rows
 from ridedemand.operators.rides import Rides
 from ridedemand.plans.demand import count_demand
 from ridedemand.runtime import checkpointed
@@ -22,6 +22,7 @@ from ridedemand.schemas import CELL, DAILY_KEY, SLOT
 
 log = logging.getLogger(__name__)
 
+_STAND_BINS = 2048
 _WEEK_SECONDS = timedelta(days=7).total_seconds()
 _FORECAST_FEATURES = ["own_rate", "pooled_rate"]
 
@@ -31,17 +32,17 @@ def full_week_weights(
 ) -> DataFrame:
     """A prediction and weight for all 35 slots of every stand, unobserved ones counting as 0.
 
-    Stands are coded by the rank of their total demand, so that a split on the code separates
-    busy stands from quiet ones.
+    A stand's code is its total demand, so that a split on the code separates busy stands from
+    quiet ones. There are enough bins for a terminal not to share one with ordinary stands.
     """
     demand = checkpointed(demand.select(*CELL, LABEL))
     if demand.isEmpty():
         return demand.selectExpr("*", "0D AS prediction", "0D AS weight")
-    totals = demand.groupBy("stand_id").agg(F.sum(LABEL).alias("total"))
+    totals = demand.groupBy("stand_id").agg(F.sum(LABEL).alias("stand_id_encoded"))
     every_stand = stands.selectExpr("id AS stand_id").join(totals, "stand_id", "left")
-    coded = number_rows(every_stand, ["total", "stand_id"], "stand_id_encoded")
-    cells = checkpointed(every_cell(coded).join(demand, CELL, "left").fillna(0, LABEL))
-    scored = fit_demand_model(cells, settings).predict(cells)
+    cells = checkpointed(every_cell(every_stand).join(demand, CELL, "left").fillna(0))
+    model = fit_demand_model(cells, replace(settings, max_bins=max(settings.max_bins, _STAND_BINS)))
+    scored = model.predict(cells)
     return scale_weights(checkpointed(scored.select(*CELL, LABEL, "prediction")), "prediction")
 
 

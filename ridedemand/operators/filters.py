@@ -19,17 +19,14 @@ def during(
 
     On a day-partitioned table the bounds are repeated on the day, so other days are not read.
     """
-    by_day = EVENT_DATE in rows.columns
+    first_day = last_day = None
     if start is not None:
         rows = rows.where(F.col(ts) >= as_utc(start))
-        if by_day:
-            rows = rows.where(F.col(EVENT_DATE) >= as_utc(start).date())
+        first_day = as_utc(start).date()
     if until is not None:
         rows = rows.where(F.col(ts) < as_utc(until))
-        if by_day:
-            last_instant = as_utc(until) - timedelta(microseconds=1)
-            rows = rows.where(F.col(EVENT_DATE) <= last_instant.date())
-    return rows
+        last_day = (as_utc(until) - timedelta(microseconds=1)).date()
+    return between_days(rows, first_day, last_day) if EVENT_DATE in rows.columns else rows
 
 
 def recent(
@@ -48,6 +45,17 @@ def in_partitions(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
     return rows.where(F.col(column).cast("string").isin(sorted(map(str, values))))
 
 
+def between_days(
+    rows: DataFrame, first: date | None = None, last: date | None = None, reach: int = 0
+) -> DataFrame:
+    """The partitions of a time series from ``first`` to ``last``, and ``reach`` days beyond."""
+    if first is not None:
+        rows = rows.where(f"{EVENT_DATE} >= DATE '{first}' - {reach}")
+    if last is not None:
+        rows = rows.where(f"{EVENT_DATE} <= DATE '{last}' + {reach}")
+    return rows
+
+
 def around_days(rows: DataFrame, days: Iterable[date], reach: int) -> DataFrame:
     """The partitions of a time series that lie at most ``reach`` days from one of ``days``."""
     epoch = date(1970, 1, 1)

@@ -7,7 +7,7 @@ from ridedemand.config import GLOBE, SERVICE_BOX, Box
 from ridedemand.functions.geo import haversine_sql, in_box, is_finite
 from ridedemand.operators.stand_grid import broadcast_grid, shuffled_grid
 
-MAX_BROADCAST_STANDS = 50_000
+MAX_BROADCAST_STANDS = 20_000
 
 # Spark interprets lambdas but compiles plain expressions, which is several times faster. So this
 # many candidates of a square are spelled out, and only the rest go through a lambda.

@@ -76,6 +76,10 @@ def broadcast_grid(
     A ``worldwide`` grid adds belts of ever larger squares around the box. With a tolerance, the
     finest squares also drop stands that can never win by more than that.
     """
+    # Of stands at one point, only the k smallest ids can ever be chosen.
+    by_id = stands.sort_by("id")
+    stands = by_id.take(by_id.to_pandas().groupby(["latitude", "longitude"]).head(k).index.values)
+    most_candidates = MAX_BROADCAST_BYTES * len(stands) // stands.nbytes
     positions = _unit_vectors(np.column_stack([stands["latitude"], stands["longitude"]]))
     level = _Level.whole_globe(len(stands))
     area = (box.north - box.south) * (box.east - box.west)
@@ -86,12 +90,12 @@ def broadcast_grid(
             break
         level = level.split(box, BELT_SQUARES if worldwide else 0).pruned(positions, k)
         levels = [level, *levels] if worldwide else [level]
+        if sum(len(kept.members) for kept in levels) > most_candidates:
+            return None
     if tolerance_km:
         levels[0] = level.pruned(positions, k, tolerance_km / EARTH_RADIUS_KM)
 
     members = np.concatenate([level.members for level in levels])
-    if len(members) * stands.nbytes / len(stands) > MAX_BROADCAST_BYTES:
-        return None
     offsets = np.concatenate([[0], *(level.counts for level in levels)]).cumsum()
     candidates = stands.to_struct_array().combine_chunks().take(members)
     lists = pa.ListArray.from_arrays(offsets, candidates)
@@ -112,7 +116,6 @@ def shuffled_grid(
         level = level.split(box, belt=0)
     size = level.size
     centres = ", ".join(f"struct({y}D, {x}D)" for y, x in level.centres)
-    # Of stands at one point, only the k smallest ids can ever be chosen.
     contenders = first_per_group(stands, ["latitude", "longitude"], ["id"], k)
     pairs = contenders.select("*", F.inline(F.expr(f"array({centres})")).alias(*SQUARE))
     while size > FINEST_DEGREES:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridedemand.config import LOOKBACK_HOURS
-from ridedemand.functions.clock import hour_of_day, is_weekend, lookback_start, service_day
+from ridedemand.functions.clock import hour_of_day, is_weekend, service_day
+from ridedemand.operators.filters import recent
 from ridedemand.operators.ranking import first_per_group
 from ridedemand.operators.rides import START, Rides
 from ridedemand.schemas import CELL, DEMAND, SLOT
@@ -31,7 +32,7 @@ def stand_demand(
     rides: Rides, as_of: datetime, hours: float = LOOKBACK_HOURS, until: datetime | None = None
 ) -> DataFrame:
     """The demand of the last ``hours``. Future-dated dispatches count unless ``until`` is set."""
-    return cell_demand(rides.during(lookback_start(as_of, hours), until))
+    return cell_demand(rides.only(recent(rides.dispatches, "created_at", as_of, hours, until)))
 
 
 def weekly_demand(rides: Rides, as_of: datetime) -> DataFrame:

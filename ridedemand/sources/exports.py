@@ -162,8 +162,8 @@ def _split_one(export: dict, table: Table) -> Iterator[tuple]:
 
 @contextmanager
 def _open_text(export: dict) -> Iterator[TextIO]:
-    is_landed = "path" in export
-    source = files.SharedFile(export["path"]).open() if is_landed else io.BytesIO(export["body"])
+    path = export.get("path")
+    source = files.SharedFile(path).open() if path else io.BytesIO(export.get("body") or b"")
     csv.field_size_limit(2**31 - 1)
     with source, gzip.open(source, "rt", encoding="utf-8-sig", newline="") as text:
         yield text

@@ -96,7 +96,7 @@ def fetch_exports(downloads: DataFrame, landing: str, service: ExportService) ->
     return checkpointed(spread.mapInArrow(land, _REPORT))
 
 
-def watch_landing(spark: SparkSession, landing: str) -> DataFrame:
+def watch_landing(spark: SparkSession, landing: str, files_per_batch: int = 10_000) -> DataFrame:
     """A stream with a row for each file that lands, as a table of exports.
 
     Only names are listed here; the load reads the files. Spark lists no file of zero bytes.
@@ -106,6 +106,7 @@ def watch_landing(spark: SparkSession, landing: str) -> DataFrame:
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(recursiveFileLookup=True, pathGlobFilter="*.csv.gz")
+        .option("maxFilesPerTrigger", files_per_batch)
         .load(landing)
     )
     return listing.selectExpr(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridedemand.functions.clock import micros, utc_date
+from ridedemand.operators.filters import between_days
 from ridedemand.operators.sessions import sessionize
 from ridedemand.operators.skew import splittable
 from ridedemand.runtime import checkpointed
@@ -53,7 +54,7 @@ def track_rider_sessions(
             return
 
         earlier = store.read(SESSION_CHANGES).where(F.col(LOAD_ID) != load_id)
-        within_reach = earlier.where(F.col(EVENT_DATE) >= F.lit(first_day) - (gap.days + 1))
+        within_reach = between_days(earlier, first_day, reach=gap.days + 1)
         new_spans = _spans(arrived, "requested_at", "requested_at")
         reopened = checkpointed(_touching(_standing(within_reach), new_spans, gap))
         spans = checkpointed(_spans(reopened.select(new_spans.columns).union(new_spans)))
@@ -96,7 +97,7 @@ def _touching(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> DataFram
 def _requests_in(stored: DataFrame, spans: DataFrame) -> DataFrame:
     """The stored requests within their rider's span. Days outside all spans are not read."""
     days = spans.agg(utc_date(F.min("first_at")), utc_date(F.max("last_at"))).first()
-    candidates = stored.where(F.col(EVENT_DATE).between(*days))
+    candidates = between_days(stored, *days)
     return _within_spans(candidates, spans, "requested_at BETWEEN opens AND closes")
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridedemand.functions.clock import utc_date
+from ridedemand.operators.filters import between_days
 from ridedemand.plans.weights import history_rows, newest_run
-from ridedemand.schemas import EVENT_DATE, HISTORY, SNAPSHOT, Table
+from ridedemand.schemas import HISTORY, SNAPSHOT, Table
 from ridedemand.sources.store import Store
 from ridedemand.streaming.runner import StreamRun
 
@@ -21,7 +22,7 @@ def keep_weight_snapshot(store: Store, history: DataFrame, run: StreamRun) -> No
         if newest_day is None:
             return
         store.append(RUN_PARTS, history_rows(newest_run(batch)), load_id)
-        candidates = store.read(RUN_PARTS).where(F.col(EVENT_DATE) >= newest_day)
+        candidates = between_days(store.read(RUN_PARTS), first=newest_day)
         store.replace(SNAPSHOT, newest_run(candidates))
 
     run.write(history, add)

@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
         # An awkward zone with daylight saving, since no result may depend on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that is lost is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -46,7 +46,8 @@ ODD_ROWS = {
         request(5, 90.0, -180.0),
         request(6, -37.5, -53.0),
         request(-7, 37.69, 127.19, "1969-12-31 23:59:59.5", user_id=-1),
-        request(None, user_id=-1, when="1970-01-01 00:09:59.5"),
+        request(None, user_id=-1, when="1970-01-01 00:09:59.6"),
+        request(9, user_id=-1, when="0900-01-01 00:00"),
         request(BIG_ID, 37.4, 126.8, updated_at=at("2026-05-10 00:00"), status="B"),
         request(BIG_ID, 37.4, 126.8, "2026-05-12 00:00", updated_at=at("2026-05-10 00:00")),
     ],
@@ -62,6 +63,8 @@ ODD_ROWS = {
         dispatch(2, "2026-05-15 03:00", stand_id=""),
         dispatch(2, "2026-05-15 02:59:59.999999", stand_id=""),
         dispatch(3),
+        dispatch(9, "0900-01-01 00:00"),
+        dispatch(9, "9999-01-01 00:00"),
         dispatch(4),
         dispatch(8, "2026-04-01 00:00"),
         dispatch(-7, "1970-01-01 00:29:59.5"),

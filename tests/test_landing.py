@@ -1,8 +1,11 @@
 """Downloading exports into the landing folder. The API key and all bodies are made up."""
 
 import gzip
+import os
 from contextlib import contextmanager
 
+from pyspark import TaskContext
+
 from ridedemand.jobs.ingest import LoadReport, download_exports, load_exports
 from ridedemand.queries.inputs import AS_OF, EXPORT_RESPONSES
 from ridedemand.schemas import REQUESTS
@@ -47,6 +50,23 @@ def test_only_complete_downloads_leave_a_file_and_a_second_run_adds_none(spark,
     assert "made-up-key" not in repr(asking)
 
 
+def test_a_task_that_dies_in_mid_download_leaves_no_partial_file(spark, tmp_path):
+    @contextmanager
+    def service(download, headers, timeout):
+        def body():
+            yield b"first half, "
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            yield b"second half"
+
+        yield body()
+
+    downloads = frame(spark, EXPORT_RESPONSES, [export(1, None)])
+    report = fetch_exports(downloads, str(tmp_path), ExportService(transport=service))
+    assert_same_rows(report.select("outcome"), [("landed",)])
+    assert [path.read_bytes() for path in tmp_path.rglob("*.gz")] == [b"first half, second half"]
+
+
 def test_a_repeated_night_downloads_only_what_failed_to_load(store):
     def serving(request_ids: dict[str, str]) -> ExportService:
         @contextmanager

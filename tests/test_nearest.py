@@ -32,6 +32,7 @@ FAR_POINTS = scatter(REGION, 500, 3) + scatter(WORLD, 500, 4) + corners(WORLD)
 WORLD_POINTS = CITY_POINTS[-400:] + FAR_POINTS
 LAYOUTS = {
     "crowded block": scatter(CITY, 100, 5) + scatter(BLOCK, 40, 6) + [(37.6, 127.1)] * 5,
+    "a third at one point": scatter(CITY, 60, 11) + [(37.55, 127.0)] * 30,
     "all far away": scatter((-40.0, -30.0, -60.0, -50.0), 20, 7),
     "around the globe": scatter(WORLD, 150, 8) + [(127.0, 37.5), (10.0, 179.99)],
     "fewer than asked for": [(37.5, 127.0), (0.0, 0.0)],

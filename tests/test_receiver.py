@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import uuid
 from collections import Counter
 from pathlib import Path
@@ -96,6 +97,14 @@ def test_only_failed_batches_are_sent_again(spark, tmp_path, waits):
     }
 
 
+def test_a_task_that_dies_after_sending_repeats_the_same_document_and_key(spark, tmp_path):
+    target = recording(tmp_path, lambda records, attempt: attempt == 1 and os._exit(1))
+    publish_weights(frame(spark, SNAPSHOT, [weight(name, RUN) for name in "ABC"]), target)
+    (document,) = tmp_path.iterdir()
+    first, second = (call.read_bytes() for call in document.iterdir())
+    assert first == second
+
+
 def test_batches_are_bounded_and_hold_every_row_once(spark, folder):
     delivered = publishing.publish_weight_batches(spark, folder, batch_size=3)
     assert max(Counter(rows_of(delivered.select("batch_id"))).values()) == 3
