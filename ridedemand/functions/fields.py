@@ -14,6 +14,7 @@ _INTEGER = r"\A *([+-]?\d+)(?:\.0+)? *\z"
 _DECIMAL = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _WALL_TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::\d\d)?)"
+_BAD_ESCAPE = r"\\u(?![0-9a-fA-F]{4})"
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -57,4 +58,7 @@ def checked_json(name: str) -> Column:
         document = f"""concat('{{"value":{before}', {name}, '{after},"closed":true}}')"""
         return f"from_json({document}, 'closed boolean', {_STANDARD_JSON}).closed"
 
-    return F.expr(f"if({parses_between('', '')} AND {parses_between('[', ']')}, {name}, NULL)")
+    # The parser also takes some letters beyond ASCII for the hex digits of an escape.
+    has_bad_escape = rf"contains({name}, r'\u') AND replace({name}, r'\\') RLIKE r'{_BAD_ESCAPE}'"
+    parses = f"{parses_between('', '')} AND {parses_between('[', ']')}"
+    return F.expr(f"if({parses} AND NOT ({has_bad_escape}), {name}, NULL)")

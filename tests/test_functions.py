@@ -127,9 +127,11 @@ def test_only_standard_json_passes(spark):
         "[\n{}\r\n]",
         '{"closed": false}',
     ]
-    # Broken on purpose; the last ones try to close the wrapper that the check puts around them.
+    # Broken on purpose; some try to close the wrapper that the check puts around them.
     broken = ["[] []", "[1, 2,]", "{'a': 1}", "NaN", "01", '"a\tb"', '"\\q"', " ", "[1", "1,2"]
     broken += ['1,"a":2', '1,"closed":true}', '1],"closed":true}']
+    valid += [r'"\\u, \u00e9"']
+    broken += [r'"\u00٣9"']
     expected = {text: text for text in valid} | dict.fromkeys(broken)
     assert evaluate(spark, fields.checked_json("value"), expected) == expected
 
