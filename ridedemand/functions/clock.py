@@ -28,6 +28,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC)
 
 
+def instant(moment: datetime) -> Column:
+    """``moment`` as a constant column."""
+    return F.expr(f"TIMESTAMP_LTZ '{as_utc(moment).isoformat()}'")
+
+
 def lookback_start(as_of: datetime, hours: float = LOOKBACK_HOURS) -> datetime:
     """The first instant of a window that reaches ``hours`` of elapsed time back from ``as_of``."""
     return as_utc(as_of) - timedelta(hours=hours)
@@ -89,8 +94,8 @@ def slot_of(ts: Column | str, tz: str = LOCAL_ZONE) -> list[Column]:
 
 def time_bucket(ts: Column | str, width: timedelta) -> Column:
     """The number of the ``width``-long stretch of time, counted from the epoch, around ``ts``."""
-    instant, size = F.unix_micros(ts), F.lit(micros(width))
-    return F.call_function("div", instant - F.pmod(instant, size), size)
+    elapsed, size = F.unix_micros(ts), F.lit(micros(width))
+    return F.call_function("div", elapsed - F.pmod(elapsed, size), size)
 
 
 def micros(duration: timedelta) -> int:

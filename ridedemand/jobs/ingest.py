@@ -166,5 +166,5 @@ def append_new_dispatches(store: Store, incoming: DataFrame) -> None:
     days = distinct_values(incoming.select(utc_date("created_at").alias(EVENT_DATE)), EVENT_DATE)
     identity = fingerprint(DISPATCHES).alias("fingerprint")
     stored = in_partitions(store.read(DISPATCHES), EVENT_DATE, days).select(identity).distinct()
-    distinct = incoming.selectExpr(*DISPATCHES.columns).distinct().select("*", identity)
+    distinct = incoming.select("*", identity).dropDuplicates(["fingerprint"])
     store.append(DISPATCHES, distinct.join(stored, "fingerprint", "left_anti"))

@@ -1,19 +1,49 @@
 """Storing weights: a run's snapshot and history, and the runs of nights that were missed."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridedemand.config import DEFAULT_MODEL, LOCAL_ZONE, ModelSettings
 from ridedemand.functions.clock import as_utc
-from ridedemand.model.nightly import fit_demand
+from ridedemand.model.nightly import DemandFit, fit_demand
+from ridedemand.operators.filters import in_partitions
 from ridedemand.plans.weight_history import missed_days
 from ridedemand.plans.weights import history_rows, snapshot_rows
-from ridedemand.runtime import checkpointed, concurrently
-from ridedemand.schemas import HISTORY, LOAD_ID, SNAPSHOT
+from ridedemand.runtime import checkpointed, concurrently, small_frame
+from ridedemand.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    HISTORY,
+    LOAD_ID,
+    SNAPSHOT,
+    STRING,
+    TIMESTAMP,
+    Table,
+)
 from ridedemand.sources.store import Store
 
+log = logging.getLogger(__name__)
+
+MODEL_LOG = Table(
+    "model_log",
+    {
+        "run_at": TIMESTAMP,
+        "train_rows": BIGINT,
+        "test_rows": BIGINT,
+        "has_holdout": BOOLEAN,
+        "mae": DOUBLE,
+        "rmse": DOUBLE,
+        "r2": DOUBLE,
+        "low_quality": BOOLEAN,
+        "importances": T.MapType(STRING, DOUBLE),
+    },
+    day_column="run_at",
+)
+
 
 def run_id(run_at: datetime) -> str:
     """The load id under which a run writes, so that repeating the run repeats no rows."""
@@ -22,7 +52,7 @@ def run_id(run_at: datetime) -> str:
 
 def stored_run(store: Store, run_at: datetime) -> DataFrame:
     """The snapshot that the run at ``run_at`` has put into the history, if any."""
-    return snapshot_rows(store.read(HISTORY).where(F.col(LOAD_ID) == run_id(run_at)))
+    return snapshot_rows(in_partitions(store.read(HISTORY), LOAD_ID, [run_id(run_at)]))
 
 
 def store_weights(store: Store, weights: DataFrame, run_at: datetime) -> int:
@@ -39,6 +69,19 @@ def store_weights(store: Store, weights: DataFrame, run_at: datetime) -> int:
     return row_count
 
 
+def report_fit(store: Store, fit: DemandFit, run_at: datetime) -> None:
+    """Log a model's test errors and feature importances, and keep them in the model log.
+
+    A poor fit is a warning and never stops a run.
+    """
+    report = fit.metrics().first().asDict() | {"importances": fit.importances}
+    log.info("demand model of %s: %s", run_at, report)
+    if report["low_quality"]:
+        log.warning("holdout R2 is %.4f: the model does worse than a constant", report["r2"])
+    entry = [as_utc(run_at), *(report[name] for name in MODEL_LOG.columns[1:])]
+    store.append(MODEL_LOG, small_frame(store.spark, [entry], MODEL_LOG.schema), run_id(run_at))
+
+
 def train_and_store_weights(
     store: Store,
     demand: DataFrame,
@@ -48,7 +91,10 @@ def train_and_store_weights(
 ) -> int:
     """Fit the nightly model, report on it, store its weights and return their number."""
     fit = fit_demand(demand, settings)
-    fit.report()
+    if fit.is_empty:
+        log.info("there is no demand, so the stored weights stay")
+        return 0
+    report_fit(store, fit, run_at)
     return store_weights(store, fit.weights(stands, run_at), run_at)
 
 
@@ -70,8 +116,8 @@ def backfill_weights(
 
     def fill(day: Row) -> None:
         run_at = datetime.fromtimestamp(day.end_seconds, UTC)
-        fit = fit_demand(daily.where(F.col("service_day") == day.service_day), settings)
-        fit.report()
+        fit = fit_demand(in_partitions(daily, "service_day", [day.service_day]), settings)
+        report_fit(store, fit, run_at)
         store.append(HISTORY, history_rows(fit.weights(stands, run_at)), run_id(run_at))
 
     days = missed.selectExpr("service_day", "unix_seconds(ended_at) AS end_seconds").collect()

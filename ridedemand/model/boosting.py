@@ -40,9 +40,11 @@ def feature_frame(rows: DataFrame) -> DataFrame:
 
 def fit_demand_model(train: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> DemandModel:
     """Fit demand with squared error. The same rows and seed give the same model on any cluster."""
+    tasks = math.ceil(train.count() / ROWS_PER_TASK)
+    if tasks == 0:
+        raise ValueError("there are no rows to train on")
     # Row subsampling follows partitions and their order, so both are fixed by the data alone.
     columns = [*FEATURES, LABEL]
-    tasks = math.ceil(train.count() / ROWS_PER_TASK)
     arranged = train.select(columns).repartition(tasks, *columns).sortWithinPartitions(columns)
     regressor = GBTRegressor(
         labelCol=LABEL,

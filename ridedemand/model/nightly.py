@@ -1,6 +1,5 @@
 """The nightly model: fitted once on a day's demand, then evaluated and turned into weights."""
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,8 +14,6 @@ from ridedemand.plans.weights import weights_from
 from ridedemand.runtime import checkpointed, small_frame
 from ridedemand.schemas import CELL
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class DemandFit:
@@ -28,6 +25,10 @@ class DemandFit:
     scored: DataFrame
     importances: dict[str, float]
 
+    @property
+    def is_empty(self) -> bool:
+        return not self.importances
+
     def predictions(self) -> DataFrame:
         """Each cell's demand, unscaled prediction and ``residual``."""
         return self.scored.selectExpr(
@@ -55,17 +56,6 @@ class DemandFit:
         """The snapshot that follows from the predictions."""
         return weights_from(self.scored, "prediction", stands, run_at)
 
-    def report(self) -> None:
-        """Log the errors and importances. A poor fit is a warning and never stops a run."""
-        metrics = self.metrics().first()
-        if metrics is None:
-            log.info("no demand, so no model was fitted")
-            return
-        log.info("demand model: %s", metrics.asDict())
-        log.info("feature importances: %s", self.importances)
-        if metrics.low_quality:
-            log.warning("holdout R2 is %.4f: the model does worse than a constant", metrics.r2)
-
 
 def fit_demand(demand: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> DemandFit:
     """Fit on the training rows alone and score all rows with that same model."""

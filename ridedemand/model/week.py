@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridedemand.config import DEFAULT_MODEL, ModelSettings
-from ridedemand.functions.clock import as_utc, seconds_between
+from ridedemand.functions.clock import instant, seconds_between
 from ridedemand.model.boosting import fit_demand_model
 from ridedemand.model.features import LABEL, every_cell
 from ridedemand.operators.metrics import fit_metrics, quality_flag, scale_weights
@@ -55,7 +55,7 @@ def forecast_demand(rides: Rides, as_of: datetime) -> DataFrame:
     predicting the last known week from those before it. The blend is then applied to all known
     weeks, at the last one's volume.
     """
-    weeks_back = F.ceil(seconds_between("created_at", F.lit(as_utc(as_of))) / _WEEK_SECONDS)
+    weeks_back = F.ceil(seconds_between("created_at", instant(as_of)) / _WEEK_SECONDS)
     past = rides.during(until=as_of)
     pickups = past.pickups_by([weeks_back.alias("weeks_back"), *past.slot])
     weekly = checkpointed(count_demand(pickups, per=["weeks_back"]))

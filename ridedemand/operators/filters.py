@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridedemand.config import LOOKBACK_HOURS, SERVICE_BOX, Box
-from ridedemand.functions.clock import as_utc, lookback_start
+from ridedemand.functions.clock import as_utc, instant, lookback_start
 from ridedemand.functions.geo import in_box
 from ridedemand.schemas import EVENT_DATE
 
@@ -21,10 +21,10 @@ def during(
     """
     first_day = last_day = None
     if start is not None:
-        rows = rows.where(F.col(ts) >= as_utc(start))
+        rows = rows.where(F.col(ts) >= instant(start))
         first_day = as_utc(start).date()
     if until is not None:
-        rows = rows.where(F.col(ts) < as_utc(until))
+        rows = rows.where(F.col(ts) < instant(until))
         last_day = (as_utc(until) - timedelta(microseconds=1)).date()
     return between_days(rows, first_day, last_day) if EVENT_DATE in rows.columns else rows
 

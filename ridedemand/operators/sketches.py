@@ -3,9 +3,13 @@
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridedemand.operators.skew import spread
+
 # A summary stands for ``row_count`` values by this many evenly spaced quantiles, its ``points``.
 # Each step that makes one moves a rank by at most 1/400 of the rows, plus 1/2000 for the sketch.
 SUMMARY_POINTS = 200
@@ -14,38 +18,36 @@ _SKETCH_ACCURACY = 2000
 _SKETCH_MERGERS = 256
 
 
-def summarise(rows: DataFrame, keys: Sequence[str], value: str, copies: str) -> DataFrame:
-    """Summaries of each group's ``value``, where a row counts ``copies`` times.
-
-    Spark's quantile sketch takes no weights, and repeating rows would undo the counting that
-    keeps hot keys small. So a group gets one summary for each number of copies.
-    """
+def summarise(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """A summary of each group's ``value``."""
     midpoints = ", ".join(f"{(i + 0.5) / SUMMARY_POINTS}D" for i in range(SUMMARY_POINTS))
-    summaries = rows.groupBy(*keys, copies).agg(
+    return rows.groupBy(*keys).agg(
         F.expr(f"percentile_approx({value}, array({midpoints}), {_SKETCH_ACCURACY}) AS points"),
-        F.sum(copies).alias("row_count"),
+        F.count("*").alias("row_count"),
     )
-    return summaries.drop(copies)
 
 
 def summarise_differences(later: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
     """Summaries of all differences between the values of two summaries with the same ``key``."""
+
+    @F.pandas_udf(later.schema["points"].dataType)
+    def differences(ends: pd.Series, starts: pd.Series) -> pd.Series:
+        in_order = (np.sort(np.subtract.outer(*pair), axis=None) for pair in zip(ends, starts))
+        return pd.Series([gaps[SUMMARY_POINTS // 2 :: SUMMARY_POINTS].copy() for gaps in in_order])
+
     pairs = later.join(earlier.withColumnsRenamed({"points": "starts", "row_count": "times"}), key)
-    pairs = pairs.hint("rebalance")
-    in_order = "sort_array(flatten(transform(points, p -> transform(starts, s -> p - s))))"
-    midpoints = f"sequence({SUMMARY_POINTS // 2}, {SUMMARY_POINTS**2}, {SUMMARY_POINTS})"
-    # Passing the differences through a one-element array has them computed once, not per point.
-    thinned = f"transform(array({in_order}), gaps -> transform({midpoints}, i -> gaps[i]))[0]"
-    summaries = pairs.withColumns(
-        {"points": F.expr(thinned), "row_count": F.expr("row_count * times")}
+    return (
+        spread(pairs)
+        .withColumn("points", differences("points", "starts"))
+        .withColumn("row_count", F.expr("row_count * times"))
+        .drop("starts", "times")
     )
-    return summaries.drop("starts", "times")
 
 
 def quantiles_of(
     summaries: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
 ) -> DataFrame:
-    """Each group's exact ``row_count``, and a column with the quantile at each named level."""
+    """Merge each group's summaries into its exact ``row_count`` and a column per named level."""
     # No summary is empty, but a plain explode would have Spark compute each again to check that.
     values = summaries.selectExpr(*keys, "row_count", "explode_outer(points) AS value")
     weighted = values.groupBy(*keys, "value").agg(F.sum("row_count").alias("weight"))

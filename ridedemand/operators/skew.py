@@ -1,4 +1,4 @@
-"""Join helpers that keep one hot key from landing on one task."""
+"""Helpers that keep a hot key, or a heap of costly rows, from landing on one task."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,16 @@ def splittable(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MORE_THAN_ANY_STAGE_HAS)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over the whole cluster, by ``keys`` or in turn.
+
+    For small rows that each stand for much work, which Spark would pack into a few tasks.
+    """
+    spark = rows.sparkSession
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffle_width, spark.sparkContext.defaultParallelism), *keys)
+
+
 def having_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``others``: a semi-join that bears hot keys on both sides."""
     return _join_keys(rows, others, keys, "left_semi")

@@ -1,9 +1,11 @@
 """Figures that are too costly to get exactly at scale, estimated within stated errors."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridedemand.operators.rides import START, Rides, join_requests
+from ridedemand.operators.rides import Rides, join_requests
 from ridedemand.operators.sketches import (
     frequent_values,
     quantiles_of,
@@ -15,6 +17,7 @@ from ridedemand.runtime import checkpointed
 
 WAIT_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p95_seconds": 0.95}
 
+_WAIT_KEY = ["stand_id", "time_zone"]
 _MAX_PAIRED_DISPATCHES = 100
 
 
@@ -37,35 +40,59 @@ def wait_quantiles(rides: Rides) -> DataFrame:
     id with very many dispatches, each side's times are summarised first, and only the summaries
     are paired.
     """
-    _, band = rides.slot
-    dispatches = rides.dispatch_counts([band, F.unix_micros("created_at").alias("sent")])
-    starts = rides.starts().selectExpr("request_id", *START, "unix_micros(requested_at) AS asked")
-
-    def counted(request_rows: DataFrame) -> DataFrame:
-        times = rides.locate(request_rows).groupBy("request_id", "stand_id", "asked")
-        return times.agg(F.count("*").alias("request_rows"))
-
     crowded = rides.dispatch_counts().where(f"dispatch_rows > {_MAX_PAIRED_DISPATCHES}")
     crowded = checkpointed(crowded.select("request_id"))
-    crowded = broadcast_if_few(crowded, crowded.count())
-
-    def of_crowded(rows: DataFrame) -> DataFrame:
-        return rows.join(crowded, "request_id", "left_semi")
-
-    keys = ["stand_id", "time_zone"]
-    pickups = join_requests(dispatches.join(crowded, "request_id", "left_anti"), counted(starts))
-    paired = summarise(pickups, keys, "sent - asked", "pickups")
-    summarised = summarise_differences(
-        summarise(of_crowded(dispatches), ["request_id", "time_zone"], "sent", "dispatch_rows"),
-        summarise(counted(of_crowded(starts)), ["request_id", "stand_id"], "asked", "request_rows"),
-        "request_id",
-    )
-    waits = quantiles_of(paired.unionByName(summarised.drop("request_id")), keys, WAIT_QUANTILES)
+    if crowded_count := crowded.count():
+        ids = broadcast_if_few(crowded, crowded_count)
+        ordinary = _paired_waits(_by_ids(rides, ids, "left_anti"))
+        summaries = ordinary.unionByName(_summarised_waits(_by_ids(rides, ids, "left_semi")))
+    else:
+        summaries = _paired_waits(rides)
     in_seconds = (f"{name} / 1e6 AS {name}" for name in WAIT_QUANTILES)
-    return waits.selectExpr(*keys, "row_count AS pickups", *in_seconds)
+    waits = quantiles_of(summaries, _WAIT_KEY, WAIT_QUANTILES)
+    return waits.selectExpr(*_WAIT_KEY, "row_count AS pickups", *in_seconds)
 
 
 def busy_places(requests: DataFrame, share: float = 0.002, error: float = 0.001) -> DataFrame:
     """The pickup addresses with at least ``share`` of all requests, and their estimated rows."""
     places = frequent_values(requests, "start_location", share, error)
     return places.withColumnRenamed("estimate", "request_rows")
+
+
+def _by_ids(rides: Rides, ids: DataFrame, how: str) -> Rides:
+    return replace(
+        rides,
+        dispatches=rides.dispatches.join(ids, "request_id", how),
+        requests=rides.requests.join(ids, "request_id", how),
+    )
+
+
+def _times(rides: Rides) -> tuple[DataFrame, DataFrame]:
+    """When each dispatch was ``sent``, and when and at which stand each request ``asked``."""
+    _, band = rides.slot
+    dispatches = rides.dispatches.select(
+        "request_id", band, F.unix_micros("created_at").alias("sent")
+    )
+    requests = rides.locate(rides.starts()).select(
+        "request_id", "stand_id", F.unix_micros("requested_at").alias("asked")
+    )
+    return dispatches, requests
+
+
+def _paired_waits(rides: Rides) -> DataFrame:
+    dispatches, requests = _times(rides)
+    pickups = join_requests(
+        dispatches.groupBy(dispatches.columns).agg(F.count("*").alias("dispatch_rows")),
+        requests.groupBy(requests.columns).agg(F.count("*").alias("request_rows")),
+    )
+    # The quantile sketch takes no weights, so rows that stand for equally many pickups are
+    # summarised together and weighted afterwards.
+    summaries = summarise(pickups, [*_WAIT_KEY, "pickups"], "sent - asked")
+    return summaries.withColumn("row_count", F.expr("row_count * pickups")).drop("pickups")
+
+
+def _summarised_waits(rides: Rides) -> DataFrame:
+    dispatches, requests = _times(rides)
+    sent = summarise(dispatches, ["request_id", "time_zone"], "sent")
+    asked = summarise(requests, ["request_id", "stand_id"], "asked")
+    return summarise_differences(sent, asked, "request_id").drop("request_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridedemand.config import LOCAL_ZONE
-from ridedemand.functions.clock import as_utc, local_date, service_day, service_day_end, slot_of
+from ridedemand.functions.clock import instant, local_date, service_day, service_day_end, slot_of
 from ridedemand.operators.metrics import correlation
 from ridedemand.operators.skew import splittable
 from ridedemand.operators.time_joins import as_of_join
@@ -41,9 +41,10 @@ def missed_days(
 ) -> DataFrame:
     """The service days with demand that ended by ``as_of`` and had no run on the day after."""
     days = daily.select("service_day").distinct()
-    ended = days.withColumn("ended_at", service_day_end("service_day", tz))
+    with_ends = days.withColumn("ended_at", service_day_end("service_day", tz))
+    ended = with_ends.where(F.col("ended_at") <= instant(as_of))
     served = history.select((service_day("created_at", tz) - 1).alias("service_day")).distinct()
-    return ended.where(F.col("ended_at") <= as_utc(as_of)).join(served, "service_day", "left_anti")
+    return ended.join(served, "service_day", "left_anti")
 
 
 def weight_drift(history: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridedemand.functions.clock import as_utc
+from ridedemand.functions.clock import instant
 from ridedemand.operators.metrics import scale_weights
 from ridedemand.operators.ranking import latest_versions
 from ridedemand.runtime import checkpointed
@@ -20,7 +20,7 @@ def attach_coordinates(weights: DataFrame, stands: DataFrame) -> DataFrame:
 
 def stamp_run(weights: DataFrame, run_at: datetime) -> DataFrame:
     """Give all rows the same ``updated_at``, which identifies the run."""
-    return weights.withColumn("updated_at", F.lit(as_utc(run_at)))
+    return weights.withColumn("updated_at", instant(run_at))
 
 
 def weights_from(scores: DataFrame, score: str, stands: DataFrame, run_at: datetime) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
-BIGINT, INT, DOUBLE = T.LongType(), T.IntegerType(), T.DoubleType()
+BIGINT, INT, DOUBLE, BOOLEAN = T.LongType(), T.IntegerType(), T.DoubleType(), T.BooleanType()
 STRING, TIMESTAMP, DATE = T.StringType(), T.TimestampType(), T.DateType()
 
 EVENT_DATE = "event_date"

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ridedemand.operators.conform import check_rows, conform
+from ridedemand.operators.skew import spread
 from ridedemand.runtime import small_frame
 from ridedemand.schemas import BIGINT, DISPATCHES, EXPORT_TABLES, REQUESTS, STRING, Table, struct_of
 from ridedemand.sources import files
@@ -44,9 +45,11 @@ def split_exports(exports: DataFrame, table: Table) -> DataFrame:
         {"export_id": BIGINT, "line_no": BIGINT, "file_state": STRING}
         | dict.fromkeys(table.columns, STRING)
     )
-    content = "body" if "body" in exports.columns else "path"
-    spread = exports.select("export_id", content).repartition("export_id")
-    records = spread.mapInArrow(partial(_split_all, table, to_arrow_schema(schema)), schema)
+    if "body" in exports.columns:
+        sources = exports.select("export_id", "body").repartition("export_id")
+    else:
+        sources = spread(exports.select("export_id", "path"), "export_id")
+    records = sources.mapInArrow(partial(_split_all, table, to_arrow_schema(schema)), schema)
     return records.repartition("export_id", "line_no")
 
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ridedemand.operators.skew import spread
 from ridedemand.runtime import checkpointed
 from ridedemand.schemas import BIGINT, INT, STRING, TIMESTAMP, struct_of
 from ridedemand.sources import files
@@ -91,9 +92,7 @@ def fetch_exports(downloads: DataFrame, landing: str, service: ExportService) ->
     """
     spark = downloads.sparkSession
     land = partial(_land_all, files.qualified(spark, landing), service, to_arrow_schema(_REPORT))
-    # A row is small but stands for a long download, so its size must not decide the parallelism.
-    spread = downloads.repartition(spark.sparkContext.defaultParallelism, "export_id")
-    return checkpointed(spread.mapInArrow(land, _REPORT))
+    return checkpointed(spread(downloads, "export_id").mapInArrow(land, _REPORT))
 
 
 def watch_landing(spark: SparkSession, landing: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -29,7 +29,7 @@ _PARTITIONS_BY_DAY = "partitions_by_day"
 
 
 class Store:
-    """Tables under ``root``, each written by one job at a time.
+    """Tables under ``root``, written by one application at a time.
 
     A time series is laid out as ``event_date=<UTC day>/load_id=<load>``. Writing a load again
     replaces just that load, which makes appends safe to repeat after a stop. ``after_write`` is

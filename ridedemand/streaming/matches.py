@@ -9,20 +9,19 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ridedemand.functions.clock import seconds_between
 from ridedemand.operators.filters import around_days
 from ridedemand.operators.skew import lacking_key_in
 from ridedemand.operators.time_joins import join_following
-from ridedemand.schemas import BIGINT, EVENT_DATE, LOAD_ID, TIMESTAMP, Table
+from ridedemand.schemas import BIGINT, BOOLEAN, EVENT_DATE, LOAD_ID, TIMESTAMP, Table
 from ridedemand.sources.store import Store, distinct_values
 from ridedemand.streaming.runner import StreamRun
 
 ARRIVALS = Table(
     "match_arrivals",
     {
-        "is_request": T.BooleanType(),
+        "is_request": BOOLEAN,
         "request_id": BIGINT,
         "dispatch_id": BIGINT,
         "happened_at": TIMESTAMP,

@@ -64,7 +64,8 @@ ODD_ROWS = {
         dispatch(2, "2026-05-15 02:59:59.999999", stand_id=""),
         dispatch(3),
         dispatch(9, "0900-01-01 00:00"),
-        dispatch(9, "9999-01-01 00:00"),
+        # Without a request: as a pickup it would lie in the open window of every later night.
+        dispatch(99, "9999-01-01 00:00"),
         dispatch(4),
         dispatch(8, "2026-04-01 00:00"),
         dispatch(-7, "1970-01-01 00:29:59.5"),

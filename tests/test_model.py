@@ -12,7 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridedemand.config import ModelSettings
-from ridedemand.jobs.weights import backfill_weights, train_and_store_weights
+from ridedemand.jobs.weights import (
+    MODEL_LOG,
+    backfill_weights,
+    report_fit,
+    train_and_store_weights,
+)
 from ridedemand.model import week
 from ridedemand.model.boosting import fit_demand_model
 from ridedemand.model.features import encode_first_seen, ordered_split, training_frame
@@ -107,15 +112,18 @@ def test_the_default_model_has_a_hundred_shallow_trees_and_finds_the_planted_pat
     assert max(importances, key=importances.get) == "time_zone" and importances["is_weekend"] == 0
 
 
-def test_neither_holdout_demand_nor_partitioning_changes_predictions(planted, caplog):
+def test_neither_holdout_demand_nor_partitioning_changes_predictions(store, planted, caplog):
     turned = planted.withColumn("demand", F.expr("if(day_of_week = 4, 41 - demand, demand)"))
     first, second = fit_demand(planted, QUICK), fit_demand(turned.repartition(3), QUICK)
     assert_same_rows(*(fit.predictions().select(*CELL, "prediction") for fit in (first, second)))
+
     with caplog.at_level(logging.WARNING):
-        first.report()
-        assert not caplog.text
-        second.report()
+        report_fit(store, first, at("2026-05-01"))
+        assert "holdout R2" not in caplog.text
+        report_fit(store, second, at("2026-05-02"))
     assert "holdout R2" in caplog.text
+    logged = store.read(MODEL_LOG).selectExpr("run_at", "low_quality", "size(importances)")
+    assert_same_rows(logged, [(at("2026-05-01"), False, 4), (at("2026-05-02"), True, 4)])
 
 
 def test_constant_demand_gives_weights_of_one_and_no_importance(spark, planted):
@@ -219,7 +227,7 @@ def test_the_backfill_covers_exactly_the_missed_days(spark, folder):
     expected = f"""
         WITH {DAILY_CTES}
         SELECT service_day, stand_id, time_zone, day_of_week, latitude, longitude, demand,
-            timezone('UTC', service_day + INTERVAL 17 HOUR) AS created_at
+            timezone('Asia/Seoul', service_day + INTERVAL 26 HOUR) AS created_at
         FROM daily JOIN taxi_stands ON id = stand_id
         WHERE service_day <= DATE '2026-05-29'
             AND service_day + 1 NOT IN (
