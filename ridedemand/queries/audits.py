@@ -19,7 +19,11 @@ from ridedemand.schemas import DISPATCHES
 
 
 def demand_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Per service day, which dispatches reach the demand count and where the rest are lost."""
+    """Per service day, which dispatches reach the demand count and where the rest are lost.
+
+    Each dispatch row is ``without_request``, ``outside_box`` or ``counted``. ``pickups`` exceeds
+    ``counted`` where a request has several rows.
+    """
     return demand_audit.demand_funnel(read_rides(spark, folder))
 
 
@@ -81,7 +85,10 @@ GROUP BY ALL
 
 
 def unserved_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Per cell, the requests that never got a car."""
+    """Per cell, the requests that never got a car.
+
+    Demand counts dispatches, so it cannot see these.
+    """
     return demand_audit.unserved_requests(read_rides(spark, folder))
 
 

@@ -20,7 +20,11 @@ _RAW_ROWS = {"requests": REQUEST_ROWS, "dispatches": DISPATCH_ROWS}
 
 
 def fetch_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the recorded downloads as files and report on each. No network is used."""
+    """Land the recorded downloads as files and report on each. No network is used.
+
+    Each is asked for with the session's API key and a 60 second limit. A failed download leaves no
+    file, and a file's name follows from its kind and id, so fetching again adds none.
+    """
     service = landing.ExportService(api_headers(spark), transport=landing.as_recorded)
     downloads = read_table(spark, folder, EXPORT_RESPONSES)
     report = landing.fetch_exports(downloads, scratch_path(spark, "landing"), service)
@@ -41,22 +45,36 @@ FROM (SELECT *, coalesce(body, ''::BLOB) AS saved,
 
 
 def export_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each downloaded export can be loaded and, if not, why."""
+    """Whether each downloaded export can be loaded and, if not, why.
+
+    The verdict is the first that applies of 'http_error', 'unreadable', 'empty', 'bad_header',
+    'bad_record' and 'ok'. A damaged export never stops the check of the others.
+    """
     return exports.export_verdicts(read_table(spark, folder, EXPORT_RESPONSES)).drop("fetched_at")
 
 
 def load_request_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the sound exports of requests into an empty day-partitioned table and return it."""
+    """Load the sound exports of requests into an empty day-partitioned table and return it.
+
+    An export loads whole or not at all, and each failed one is logged with its cause.
+    """
     return _load(spark, folder, "requests")
 
 
 def load_dispatch_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the sound exports of dispatches into an empty day-partitioned table and return it."""
+    """Load the sound exports of dispatches into an empty day-partitioned table and return it.
+
+    An export loads whole or not at all, and each failed one is logged with its cause.
+    """
     return _load(spark, folder, "dispatches")
 
 
 def conform_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported request rows that meet the table's constraints, typed."""
+    """The exported request rows that meet the table's constraints, typed.
+
+    A row is invalid if a field does not convert, is too long or is not the JSON it should be, or if
+    the row has no time. The number of such rows is logged.
+    """
     raw = read_table(spark, folder, REQUEST_ROWS)
     return ingest.conform_export_rows(raw, REQUESTS).drop("fetched_at")
 
@@ -67,7 +85,10 @@ SELECT * EXCLUDE (fetched_at) FROM {valid_rows_sql(REQUEST_ROWS, REQUESTS)}
 
 
 def conform_dispatches(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported dispatch rows that meet the table's constraints, typed."""
+    """The exported dispatch rows that meet the table's constraints, typed.
+
+    The rules are those of :func:`conform_requests`, and the number of invalid rows is logged.
+    """
     raw = read_table(spark, folder, DISPATCH_ROWS)
     return ingest.conform_export_rows(raw, DISPATCHES).drop("fetched_at")
 

@@ -38,7 +38,11 @@ def stand_weights(
     as_of: datetime = AS_OF,
     settings: ModelSettings = DEFAULT_MODEL,
 ) -> DataFrame:
-    """Fit the nightly model, store its weights as snapshot and history, and return the snapshot."""
+    """Fit the nightly model, store its weights as snapshot and history, and return the snapshot.
+
+    Test errors and feature importances go to the log and the store's model log. Without demand
+    nothing is written.
+    """
     store, rides = empty_store(spark), read_rides(spark, folder)
     demand = stand_demand(rides, as_of)
     weight_jobs.train_and_store_weights(store, demand, rides.stands, as_of, settings)
@@ -118,7 +122,11 @@ def backfill_weights(
     as_of: datetime = AS_OF,
     settings: ModelSettings = DEFAULT_MODEL,
 ) -> DataFrame:
-    """Add a run for each missed night to a copy of the history, and return the new rows."""
+    """Add a run for each missed night to a copy of the history, and return the new rows.
+
+    A night is missed if no run falls in the service day after it. Each gets a model of its own
+    day's demand.
+    """
     store, rides = store_with(spark, folder, HISTORY), read_rides(spark, folder)
     daily = backfill_daily_demand(store, rides)
     filled = weight_jobs.backfill_weights(store, daily, rides.stands, as_of, settings=settings)

@@ -20,7 +20,11 @@ def stand_in_receiver(spark: SparkSession) -> receiver.Receiver:
 
 
 def publish_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliver the newest run as one document to a stand-in, and return the records it got."""
+    """Deliver the newest run as one document to a stand-in, and return the records it got.
+
+    The call carries the session's API key and has 10 seconds. A timeout, a broken connection or an
+    error status is retried three times, 10 minutes apart. An empty run is an error.
+    """
     stand_in = stand_in_receiver(spark)
     receiver.publish_weights(newest_run(read_table(spark, folder, HISTORY)), stand_in)
     return weight_json.read_documents(spark, stand_in.url).drop("batch_id")

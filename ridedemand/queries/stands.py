@@ -55,7 +55,10 @@ QUALIFY stand_rank <= 3
 
 
 def stand_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How many pickups each stand draws and from how far, idle stands included."""
+    """How many pickups each stand draws and from how far, idle stands included.
+
+    ``far_pickups`` start more than half a kilometre from their nearest stand.
+    """
     return coverage.stand_coverage(read_rides(spark, folder))
 
 
@@ -119,7 +122,10 @@ FROM trips GROUP BY ALL
 
 
 def stand_imbalance(spark: SparkSession, folder: str) -> DataFrame:
-    """Where cars pile up or run short in each band."""
+    """Where cars pile up or run short in each band.
+
+    ``surplus`` is arrivals minus departures, both at the time of the dispatch.
+    """
     return flows.stand_imbalance(read_rides(spark, folder))
 
 

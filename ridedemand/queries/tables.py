@@ -41,7 +41,11 @@ CREATE_STORE_SQL = "\nUNION ALL ".join(
 
 
 def write_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Lay out the three time series by UTC day, and sum up each day as it was stored."""
+    """Lay out the three time series by UTC day, and sum up each day as it was stored.
+
+    On tables laid out like this, the filters ``during`` and ``recent`` read only the days asked
+    for.
+    """
     store = store_with(spark, folder, *_TIME_SERIES)
     times = (
         store.read(table).selectExpr(

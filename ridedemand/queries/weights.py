@@ -79,7 +79,11 @@ GROUP BY ALL
 
 
 def weekly_weight_table(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The latest weight of every cell: built from older runs, with the last week's merged in."""
+    """The latest weight of every cell: built from older runs, with the last week's merged in.
+
+    A snapshot holds only two weekdays; this table keeps all seven. An older run never replaces a
+    newer one.
+    """
     store, history = empty_store(spark), read_table(spark, folder, HISTORY)
     week_ago = as_of - timedelta(days=7)
     upserts.merge_weekly_weights(store, during(history, "created_at", until=week_ago))
@@ -156,7 +160,11 @@ ASOF LEFT JOIN stand_weight_history h ON d.stand_id = h.stand_id AND d.time_zone
 
 
 def weight_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored run's weights against the demand of the week that followed."""
+    """Each stored run's weights against the demand of the week that followed.
+
+    ``covered_demand`` is the part of the week's ``total_demand`` that fell in the run's cells, and
+    ``correlation`` says how closely the weights followed that demand.
+    """
     daily = checkpointed(daily_demand(read_rides(spark, folder)))
     return weight_history.weight_backtest(read_table(spark, folder, HISTORY), daily)
 

@@ -31,7 +31,7 @@ from ridedemand.queries.inputs import AS_OF, read_rides
 from ridedemand.queries.sql_parts import DAILY_CTES, service_day_sql
 from ridedemand.queries.weights import COUNT_WEIGHTS_SQL
 from ridedemand.runtime import small_frame
-from ridedemand.schemas import CELL, DEMAND, HISTORY, SNAPSHOT, STANDS
+from ridedemand.schemas import CELL, DEMAND, DISPATCHES, HISTORY, REQUESTS, SNAPSHOT, STANDS
 from tests.build import at, dispatch, frame, request, rides_of, stand, weight
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -134,6 +134,13 @@ def test_constant_demand_gives_weights_of_one_and_no_importance(spark, planted):
     assert rows_of(weights.select("weight", "latitude")) == [(1.0, None)] * 20
 
 
+def test_a_single_cell_gets_a_finite_error_and_a_weight_of_one(spark, planted):
+    fit = fit_demand(planted.limit(1), ModelSettings(trees=10))
+    metrics = fit.metrics().first()
+    assert math.isfinite(metrics.rmse) and math.isnan(metrics.r2) and not metrics.low_quality
+    assert rows_of(fit.weights(frame(spark, STANDS, []), AS_OF).select("weight")) == [(1.0,)]
+
+
 def test_without_demand_nothing_is_fitted_or_written(spark, store):
     nothing = frame(spark, DEMAND, [])
     fit = fit_demand(nothing)
@@ -222,6 +229,18 @@ def test_a_forecast_from_one_pickup_or_none(spark, when, total):
     assert cells.forecast.sum() == pytest.approx(total)
 
 
+@pytest.mark.parametrize("when", ["2026-05-05 03:00", "2026-05-20 03:00"])
+def test_a_burst_of_copies_in_one_week_does_not_derail_the_forecast(spark, data_dir, when):
+    rides = read_rides(spark, str(data_dir / "sf0.01"))
+    with_burst = replace(
+        rides,
+        requests=rides.requests.union(frame(spark, REQUESTS, [request(1)] * 1000)),
+        dispatches=rides.dispatches.union(frame(spark, DISPATCHES, [dispatch(1, when)] * 1000)),
+    )
+    cells = week.forecast_demand(with_burst, AS_OF).toPandas()
+    assert mean_squared(cells.actual - cells.forecast) < 0.9 * cells.actual.var(ddof=0)
+
+
 def test_the_backfill_covers_exactly_the_missed_days(spark, folder):
     filled = models.backfill_weights(spark, folder, settings=replace(QUICK, trees=1))
     expected = f"""
