@@ -9,8 +9,8 @@ from ridedemand.operators.stand_grid import broadcast_grid, shuffled_grid
 
 MAX_BROADCAST_STANDS = 20_000
 
-# Spark interprets lambdas but compiles plain expressions, which is several times faster. So this
-# many candidates of a square are spelled out, and only the rest go through a lambda.
+# Spark interprets lambdas but compiles plain expressions, which is several times faster. So the
+# first candidates of a square are spelled out, and only the rare rest go through a lambda.
 _COMPILED_CANDIDATES = 6
 _CANDIDATES_TYPE = "array<struct<id: string, latitude: double, longitude: double>>"
 
@@ -45,6 +45,7 @@ class StandLocator:
         if k < 1 or (tolerance_km and k > 1):
             raise ValueError("k must be at least 1, and exactly 1 with a tolerance")
         self._k = k
+        self._compiled = min(_COMPILED_CANDIDATES + 2 * (k - 1), 2 * _COMPILED_CANDIDATES)
         self._area = GLOBE if worldwide else box
         self._stands = placed_stands(stands)
         head = self._stands.limit(max_broadcast_stands + 1).toArrow()
@@ -60,27 +61,38 @@ class StandLocator:
 
         Both are null for a point outside the area served, or when no stand has coordinates.
         """
-        first = [
-            f"if(size(candidates) > {i}, {_measured(f'candidates[{i}]', lat, lon)}, NULL)"
-            for i in range(_COMPILED_CANDIDATES)
-        ]
-        rest = f"""if(size(candidates) > {len(first)}, array_min(transform(
-            slice(candidates, {len(first) + 1}, size(candidates)),
-            stand -> {_measured("stand", lat, lon)})), NULL)"""
-        best = F.when(in_box(lat, lon, self._area), F.expr(f"least({', '.join(first)}, {rest})"))
+        first, rest = self._measured_candidates(lat, lon)
+        least = f"least({first}, if(size(candidates) > {self._compiled}, array_min({rest}), NULL))"
+        best = F.when(in_box(lat, lon, self._area), F.expr(least))
         found = self._with_candidates(points, lat, lon).withColumn("best", best)
         named = found.selectExpr("*", f"best.id AS {name}_id", f"best.km AS {name}_distance_km")
         return named.drop("candidates", "best")
 
     def ranked(self, points: DataFrame, lat: str, lon: str) -> DataFrame:
         """Up to ``k`` rows per point: ``stand_rank``, ``stand_id`` and ``stand_distance_km``."""
-        in_order = f"sort_array(transform(candidates, stand -> {_measured('stand', lat, lon)}))"
-        served = self._with_candidates(points.where(in_box(lat, lon, self._area)), lat, lon)
-        found = served.selectExpr("*", f"posexplode(slice({in_order}, 1, {self._k})) AS (i, best)")
-        named = found.selectExpr(
-            "*", "i + 1 AS stand_rank", "best.id AS stand_id", "best.km AS stand_distance_km"
+        first, rest = self._measured_candidates(lat, lon)
+        # The nulls that stand for absent candidates sort first.
+        start = f"greatest({self._compiled} - size(candidates), 0) + 1"
+        top = f"slice(sort_array(array({first}) || {rest}), {start}, {self._k})"
+        return (
+            self._with_candidates(points.where(in_box(lat, lon, self._area)), lat, lon)
+            .withColumn("candidates", F.expr(top))
+            .selectExpr("*", "posexplode_outer(candidates) AS (i, best)")
+            .where("best IS NOT NULL")
+            .selectExpr(
+                "*", "i + 1 AS stand_rank", "best.id AS stand_id", "best.km AS stand_distance_km"
+            )
+            .drop("candidates", "i", "best")
+        )
+
+    def _measured_candidates(self, lat: str, lon: str) -> tuple[str, str]:
+        """SQL for the first candidates as a list, null where absent, and the rest as an array."""
+        first = ", ".join(
+            f"if(size(candidates) > {i}, {_measured(f'candidates[{i}]', lat, lon)}, NULL)"
+            for i in range(self._compiled)
         )
-        return named.drop("candidates", "i", "best")
+        rest = f"slice(candidates, {self._compiled + 1}, size(candidates))"
+        return first, f"transform({rest}, stand -> {_measured('stand', lat, lon)})"
 
     def _with_candidates(self, points: DataFrame, lat: str, lon: str) -> DataFrame:
         if not self.has_placed_stands:

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridedemand.functions.clock import micros, time_bucket
+from ridedemand.operators.skew import having_key_in
 
 
 def as_of_join(
@@ -23,32 +24,35 @@ def as_of_join(
     Both tables have the ``keys`` and the time ``ts``, which together identify a version. The
     struct holds the version's other columns, time first, and is null if there is no version yet.
 
-    Moments and versions are merged into one timeline, sorted one ``span`` of one key at a time.
-    A second, much shorter timeline of spans carries in the version each span opens with.
+    Time is cut into spans. Most rows take the version that their span opened with, found on a
+    timeline with one entry per span. Only in spans in which a version appears are moments and
+    versions sorted together, one span at a time.
     """
+    place = [*keys, "_span"]
     values = [column for column in versions.columns if column not in (*keys, ts)]
-    moments = rows.select(*keys, ts).dropna().distinct().withColumn("_is_moment", F.lit(True))
+    spanned = rows.withColumn("_span", time_bucket(ts, span))
     changes = versions.select(
-        *keys, ts, F.lit(False).alias("_is_moment"), F.struct(ts, *values).alias(name)
+        *keys, ts, time_bucket(ts, span).alias("_span"), F.struct(ts, *values).alias("_version")
     )
-    timeline = moments.unionByName(changes, allowMissingColumns=True)
-    timeline = timeline.withColumn("_span", time_bucket(ts, span))
 
-    closing = timeline.groupBy(*keys, "_span").agg(F.max(name).alias(name))
-    spans = Window.partitionBy(*keys).orderBy("_span")
-    earlier_spans = spans.rowsBetween(Window.unboundedPreceding, -1)
-    opening = closing.withColumn(name, F.max(name).over(earlier_spans))
+    def latest_before(order: WindowSpec) -> Column:
+        return F.max("_version").over(order.rowsBetween(Window.unboundedPreceding, -1))
 
-    # Opening rows have no time, which sorts them first.
-    tie = F.desc("_is_moment") if strictly_before else F.asc("_is_moment")
-    within_span = Window.partitionBy(*keys, "_span").orderBy(ts, tie)
-    so_far = within_span.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_force = (
-        timeline.unionByName(opening, allowMissingColumns=True)
-        .withColumn(name, F.max(name).over(so_far))
-        .where(f"_is_moment AND {name} IS NOT NULL")
+    spans = changes.unionByName(spanned.select(place).distinct(), allowMissingColumns=True)
+    closing = spans.groupBy(place).agg(F.max("_version").alias("_version"))
+    by_span = Window.partitionBy(*keys).orderBy("_span")
+    opening = closing.select(*place, latest_before(by_span).alias("_opening")).dropna()
+
+    moments = having_key_in(spanned.select(*place, ts), changes, *place).distinct()
+    tie = F.asc_nulls_first("_version") if strictly_before else F.asc_nulls_last("_version")
+    within = (
+        changes.unionByName(moments, allowMissingColumns=True)
+        .withColumn("_within", latest_before(Window.partitionBy(place).orderBy(ts, tie)))
+        .where("_version IS NULL AND _within IS NOT NULL")
+        .select(*keys, ts, "_within")
     )
-    return rows.join(in_force.select(*keys, ts, name), [*keys, ts], "left")
+    both = spanned.join(opening, place, "left").join(within, [*keys, ts], "left")
+    return both.select(*rows.columns, F.coalesce("_within", "_opening").alias(name))
 
 
 def join_following(

@@ -1,7 +1,6 @@
 """What the demand count loses, inflates or cannot see."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,18 +73,20 @@ def demand_without_repeats(rides: Rides) -> DataFrame:
 
 def demand_by_zone(rides: Rides, zones: Mapping[str, str]) -> DataFrame:
     """Each cell's demand under several clocks. ``zones`` maps a column name to its time zone."""
-    readings = [
-        F.struct(F.lit(clock).alias("clock"), *slot_of("created_at", tz))
+    clocks = range(len(zones))
+    readings = {
+        f"{name}_{clock}": value
         for clock, tz in enumerate(zones.values())
-    ]
-    per_clock = rides.dispatches.select("request_id", F.inline(F.array(*readings)))
-    pickups = replace(rides, dispatches=per_clock).pickups_by(["clock", *SLOT])
-    return pickups.groupBy(CELL).agg(
-        *(
-            F.expr(f"sum(if(clock = {clock}, pickups, 0))").alias(name)
-            for clock, name in enumerate(zones)
-        )
+        for name, value in zip(SLOT, slot_of("created_at", tz), strict=True)
+    }
+    pickups = rides.pickups_by([value.alias(name) for name, value in readings.items()])
+    totals = pickups.groupBy("stand_id", *readings).agg(F.sum("pickups").alias("n"))
+    rows = ", ".join(f"{i}, day_of_week_{i}, time_zone_{i}" for i in clocks)
+    per_clock = totals.selectExpr(
+        "stand_id", "n", f"stack({len(clocks)}, {rows}) AS (clock, day_of_week, time_zone)"
     )
+    demands = (F.expr(f"sum(if(clock = {i}, n, 0))").alias(name) for i, name in enumerate(zones))
+    return per_clock.groupBy(CELL).agg(*demands)
 
 
 def late_dispatches(exported: DataFrame, hours: float = LOOKBACK_HOURS) -> DataFrame:
