@@ -12,6 +12,9 @@ from ridedemand.model.boosting import fit_demand_model
 from ridedemand.model.features import training_frame
 from ridedemand.runtime import checkpointed, concurrently, small_frame
 
+DEPTHS = (2, 4, 6)
+TREE_COUNTS = (50, 100)
+
 _SCHEMA = """
     max_depth int, trees int, train_rows bigint, test_rows bigint,
     train_rmse double, test_rmse double, is_best boolean
@@ -29,8 +32,8 @@ class _Trial(NamedTuple):
 
 def tune_demand_model(
     demand: DataFrame,
-    depths: Sequence[int] = (2, 4, 6),
-    tree_counts: Sequence[int] = (50, 100),
+    depths: Sequence[int] = DEPTHS,
+    tree_counts: Sequence[int] = TREE_COUNTS,
     settings: ModelSettings = DEFAULT_MODEL,
 ) -> DataFrame:
     """The errors of each depth and tree count. The best has the lowest test error, then the

@@ -18,7 +18,7 @@ from ridedemand.runtime import checkpointed
 WAIT_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p95_seconds": 0.95}
 
 _WAIT_KEY = ["stand_id", "time_zone"]
-_MAX_PAIRED_DISPATCHES = 100
+_CROWDED_ABOVE_DISPATCHES = 100
 
 
 def riders_per_stand(rides: Rides, relative_error: float = 0.02) -> DataFrame:
@@ -40,7 +40,7 @@ def wait_quantiles(rides: Rides) -> DataFrame:
     id with very many dispatches, each side's times are summarised first, and only the summaries
     are paired.
     """
-    crowded = rides.dispatch_counts().where(f"dispatch_rows > {_MAX_PAIRED_DISPATCHES}")
+    crowded = rides.dispatch_counts().where(f"dispatch_rows > {_CROWDED_ABOVE_DISPATCHES}")
     crowded = checkpointed(crowded.select("request_id"))
     if crowded_count := crowded.count():
         ids = broadcast_if_few(crowded, crowded_count)

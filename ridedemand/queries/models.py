@@ -1,5 +1,6 @@
 """Queries that fit, evaluate and apply demand models."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,9 +80,15 @@ def feature_importance(
     return fit_demand(stand_demand(read_rides(spark, folder), as_of), settings).feature_importance()
 
 
-def tune_demand_model(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def tune_demand_model(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    tree_counts: Sequence[int] = tuning.TREE_COUNTS,
+) -> DataFrame:
     """Tree depths and counts compared on the last week's demand."""
-    return tuning.tune_demand_model(weekly_demand(read_rides(spark, folder), as_of))
+    demand = weekly_demand(read_rides(spark, folder), as_of)
+    return tuning.tune_demand_model(demand, tree_counts=tree_counts)
 
 
 def full_week_weights(

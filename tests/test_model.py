@@ -191,6 +191,17 @@ def test_tuning_scores_shorter_models_as_if_they_were_fitted_alone(planted):
     assert set(zip(trials.train_rows, trials.test_rows)) == {(80, 20)}
 
 
+def test_tuning_on_the_tables_names_one_best_setting(spark, folder):
+    trials = models.tune_demand_model(spark, folder, tree_counts=(1, 3)).toPandas()
+    in_order = f"FROM ({WEEKLY_DEMAND_SQL}) ORDER BY day_of_week, time_zone, stand_id"
+    demand = run_sql(folder, in_order).to_pandas().demand
+    train = demand[: len(demand) * 4 // 5]
+    assert set(zip(trials.train_rows, trials.test_rows)) == {(len(train), len(demand) - len(train))}
+    assert len(trials) == 6 and trials.train_rmse.max() < train.std(ddof=0)
+    ranked = trials.sort_values(["test_rmse", "max_depth", "trees"])
+    assert ranked.is_best.tolist() == [True] + [False] * 5
+
+
 def test_the_full_week_has_all_slots_of_every_stand(spark, folder):
     weights = models.full_week_weights(spark, folder, QUICK)
     expected = f"""

@@ -1,16 +1,29 @@
 """The nightly run: its outcomes, and how it resumes. The damaged exports are made up."""
 
 import json
+import shutil
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ridedemand.config import ModelSettings
 from ridedemand.jobs.nightly import run_night
 from ridedemand.queries import nightly
+from ridedemand.queries.demand import STAND_DEMAND_SQL
 from ridedemand.queries.inputs import AS_OF, EXPORT_RESPONSES
-from ridedemand.schemas import DEMAND, DISPATCHES, HISTORY, REQUESTS, SNAPSHOT, STANDS
+from ridedemand.schemas import (
+    DEMAND,
+    DISPATCHES,
+    EXPORT_TABLES,
+    HISTORY,
+    REQUESTS,
+    SNAPSHOT,
+    STANDS,
+)
 from ridedemand.sources.receiver import folder_receiver
 from ridedemand.sources.store import Store
 from tests import brute_force
@@ -118,7 +131,7 @@ def loads_of(folder: str, as_of) -> dict[str, tuple[int, int, int]]:
     end = as_of + timedelta(days=1)
     tonight = [d for d in brute_force.downloads_in(folder) if as_of <= d["fetched_at"] < end]
     loads = {}
-    for kind, table in (("requests", REQUESTS), ("dispatches", DISPATCHES)):
+    for kind, table in EXPORT_TABLES.items():
         records = len(brute_force.loaded_rows(tonight, kind))
         verdicts = [brute_force.verdict_on(d)[0] for d in tonight if d["kind"] == kind]
         failed = sum(verdict not in ("ok", "empty") for verdict in verdicts)
@@ -128,11 +141,23 @@ def loads_of(folder: str, as_of) -> dict[str, tuple[int, int, int]]:
     return loads
 
 
-def test_the_rehearsed_nights_agree_with_each_other_and_with_the_tables(spark, folder):
+def cells_after_loading(folder: str, target: Path) -> int:
+    """The number of demand cells, by SQL, once the night's exports are added to the tables."""
+    tonight = [d for d in brute_force.downloads_in(folder) if d["fetched_at"] >= AS_OF]
+    shutil.copytree(folder, target)
+    for kind, table in EXPORT_TABLES.items():
+        path = target / f"{table.name}.parquet"
+        stored = pq.read_table(path)
+        rows = [dict(zip(table.columns, row)) for row in brute_force.loaded_rows(tonight, kind)]
+        pq.write_table(pa.concat_tables([stored, pa.Table.from_pylist(rows, stored.schema)]), path)
+    return len(run_sql(str(target), STAND_DEMAND_SQL))
+
+
+def test_the_rehearsed_nights_agree_with_each_other_and_with_the_tables(spark, folder, tmp_path):
     stages = {
         stage: rest for stage, *rest in rows_of(nightly.nightly_run(spark, folder, settings=QUICK))
     }
-    cells = stages["demand"][1]
+    cells = cells_after_loading(folder, tmp_path / "loaded")
     history = len(run_sql(folder, "FROM stand_weight_history")) + cells
     loads = loads_of(folder, AS_OF)
     sizes = {stage: size for stage, (_, _, size) in loads.items()}

@@ -11,7 +11,7 @@ from ridedemand.jobs.demand import DAILY_DEMAND
 from ridedemand.jobs.ingest import EXPORT_LOGS
 from ridedemand.queries import streams
 from ridedemand.queries.inputs import EXPORT_RESPONSES
-from ridedemand.queries.nightly import stopping_after
+from ridedemand.queries.nightly import PlannedStop, stopping_after
 from ridedemand.schemas import DISPATCHES, HISTORY, REQUESTS, SNAPSHOT
 from ridedemand.streaming import demand, ingest, matches, request_status, sessions, snapshot
 from ridedemand.streaming.runner import StreamRun
@@ -58,6 +58,22 @@ def test_streamed_exports_match_a_plain_reader(spark, folder, query):
     )
 
 
+def test_with_an_interval_a_stream_stays_up_for_later_files(spark, tmp_path):
+    inbox, seen = str(tmp_path / "inbox"), []
+
+    def sink(batch, load_id):
+        seen.extend(rows_of(batch))
+        if len(seen) == 2:
+            raise PlannedStop
+        spark.range(1, 2, numPartitions=1).write.mode("append").parquet(inbox)
+
+    spark.range(1, numPartitions=1).write.parquet(inbox)
+    run = StreamRun(str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    with pytest.raises(StreamingQueryException, match="PlannedStop"):
+        run.write(spark.readStream.schema("id bigint").parquet(inbox), sink)
+    assert seen == [(0,), (1,)]
+
+
 def test_each_export_loads_once(store, feeder):
     text = "request_id,requested_at\n1,2026-05-29 03:00:00\n"
     deliver = feeder(ingest.ingest_exports, EXPORT_LOGS["requests"], EXPORT_RESPONSES)
