@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridedemand.config import DEFAULT_MODEL, LOCAL_ZONE, LOOKBACK_HOURS, ModelSettings
-from ridedemand.functions.clock import as_utc
+from ridedemand.functions.clock import as_utc, instant
 from ridedemand.jobs.demand import replace_demand
 from ridedemand.jobs.ingest import load_exports
 from ridedemand.jobs.weights import run_id, stored_run, train_and_store_weights
@@ -77,7 +77,8 @@ def run_night(
     from incomplete data. A night without demand keeps the old weights and sends them again.
 
     Progress is kept in the store's run log. Calling this again with the same ``as_of`` skips the
-    finished stages and resumes with the one that stopped or failed.
+    finished stages and resumes with the one that stopped or failed. Once a later night has counted
+    demand, an earlier one only loads, so that it cannot replace newer weights.
     """
     as_of = as_utc(as_of)
     store.create()
@@ -89,8 +90,9 @@ def run_night(
     results = [
         progress.run(f"load_{kind}", partial(_load, store, tonight, kind)) for kind in EXPORT_TABLES
     ]
-    if any(result.outcome == "failed" for result in results):
-        results += [StageResult("not_run")] * (len(STAGES) - len(results))
+    if progress.is_overtaken or any(result.outcome == "failed" for result in results):
+        later_stages = list(STAGES)[len(results) :]
+        results += [progress.finished(stage) or StageResult("not_run") for stage in later_stages]
     else:
         results += [
             progress.run("demand", lambda _: _count_demand(store, as_of, hours, tz)),
@@ -102,12 +104,20 @@ def run_night(
 
 
 class _Progress:
-    """What the run log says about one night."""
+    """What the run log says about one night. The log has a few rows per night."""
 
     def __init__(self, store: Store, as_of: datetime) -> None:
         self._store, self._as_of = store, as_of
-        entries = during(store.read(RUN_LOG), "as_of", as_of).where(F.col("as_of") == as_of)
-        self._entries = entries.collect()
+        since = during(store.read(RUN_LOG), "as_of", as_of)
+        entries = since.withColumn("is_later", F.col("as_of") > instant(as_of)).collect()
+        self._entries = [entry for entry in entries if not entry.is_later]
+        self.is_overtaken = any(entry.is_later and entry.stage == "demand" for entry in entries)
+
+    def finished(self, stage: str) -> StageResult | None:
+        for entry in self._entries:
+            if entry.stage == stage and entry.outcome != "failed":
+                return StageResult(entry.outcome, entry.row_count, entry.failed_exports)
+        return None
 
     def run(self, stage: str, work: Callable[[str], StageResult]) -> StageResult:
         """The stage's logged result if it has finished, or else the result of doing it now.
@@ -115,11 +125,10 @@ class _Progress:
         ``work`` gets a load id. An attempt that stopped before it was logged is repeated under
         the same id, and so replaces whatever it had written.
         """
-        attempts = [entry for entry in self._entries if entry.stage == stage]
-        for entry in attempts:
-            if entry.outcome != "failed":
-                return StageResult(entry.outcome, entry.row_count, entry.failed_exports)
-        load_id = f"{run_id(self._as_of)}-{stage}-{len(attempts) + 1}"
+        if logged := self.finished(stage):
+            return logged
+        attempt = 1 + sum(entry.stage == stage for entry in self._entries)
+        load_id = f"{run_id(self._as_of)}-{stage}-{attempt}"
         result = work(load_id)
         entry = small_frame(self._store.spark, [(self._as_of, stage, *result)], RUN_LOG.schema)
         self._store.append(RUN_LOG, entry, load_id)

@@ -105,12 +105,12 @@ class Store:
         ts = table.day_column
         if ts is None:
             raise ValueError(f"{table.name} is not a time series")
-        laid_out = rows.selectExpr(*table.columns).withColumns(
-            {
-                EVENT_DATE: F.col(ts) if table.types[ts] == DATE else utc_date(ts),
-                LOAD_ID: F.lit(load_id or new_load_id()),
-            }
+        day = F.coalesce(
+            F.col(ts) if table.types[ts] == DATE else utc_date(ts),
+            F.raise_error(f"{table.name}.{ts} must not be null"),
         )
+        layout = {EVENT_DATE: day, LOAD_ID: F.lit(load_id or new_load_id())}
+        laid_out = rows.selectExpr(*table.columns).withColumns(layout)
         self._overwrite_partitions(table, laid_out, EVENT_DATE, LOAD_ID)
         self._after_write(table)
 

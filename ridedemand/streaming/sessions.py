@@ -1,9 +1,9 @@
 """Riders' sessions, kept current as requests stream in.
 
-Spark's session windows need a watermark to emit anything and put all of a rider's rows in one
-task. Here a row of any age may join two sessions, and one account can have a large share of all
-rows. So a batch reopens just the stored sessions that it can reach, regroups their rows, and logs
-the difference.
+Without a watermark, Spark's session windows emit every session again with each batch, and they
+put all of a rider's rows in one task. Here a row of any age may join two sessions, and one account
+can have a large share of all rows. So a batch reopens just the stored sessions that it can reach,
+regroups their rows, and logs the difference.
 """
 
 from datetime import timedelta

@@ -113,6 +113,15 @@ def test_a_night_stopped_after_any_write_resumes_without_repeating_a_row(
     assert writes == finished and len(documents(inbox)) == 1
 
 
+def test_a_night_that_runs_after_a_later_one_only_loads(store, night, inbox):
+    night()
+    late = [export(7, DISPATCH_CSV, "dispatches", when="2026-05-28 17:00")]
+    stages = night(late, AS_OF - timedelta(days=1))
+    assert stages == [("skipped", 0), ("done", 4), *[("not_run", 0)] * 3]
+    assert set(rows_of(store.read(SNAPSHOT).select("updated_at"))) == {(AS_OF,)}
+    assert len(documents(inbox)) == 1
+
+
 def test_publishing_an_empty_snapshot_fails(night, inbox):
     assert night([])[-1] == ("failed", 0)
     assert not documents(inbox)

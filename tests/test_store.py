@@ -55,6 +55,12 @@ def test_appends_keep_repeats_but_a_repeated_load_replaces_itself(spark, store):
     assert store.read(DISPATCHES).count() == 4
 
 
+def test_a_row_without_its_time_fails_the_whole_append(spark, store):
+    with pytest.raises(Exception, match="created_at must not be null"):
+        store.append(DISPATCHES, frame(spark, DISPATCHES, [dispatch(1), {"request_id": 2}]))
+    assert store.read(DISPATCHES).isEmpty()
+
+
 def test_a_failed_write_leaves_a_table_as_it_was(spark, store):
     rows = frame(spark, SNAPSHOT, [weight("A", "2026-05-01")])
     store.replace(SNAPSHOT, rows)
