@@ -67,7 +67,10 @@ class Rides:
         """
         located = self.locator.nearest(rows, *point, name)
         if self.locator.has_placed_stands:
-            return located
+            # Every row has a stand. Unless Spark can see that, a later join on the id adds a null
+            # check that repeats the whole search.
+            outside = F.raise_error("only points in the box can be located")
+            return located.withColumn(f"{name}_id", F.coalesce(f"{name}_id", outside, F.lit("")))
         first_id = self.stands.agg(F.min("id")).first()[0]
         if first_id is None:
             return located.where(F.lit(False))

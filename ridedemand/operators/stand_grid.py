@@ -140,10 +140,14 @@ def _square_around(lat: str, lon: str, size: str | float) -> list[Column]:
 def _within_reach(pairs: DataFrame, size: float, k: int) -> DataFrame:
     """Drop stands that lie over a diagonal farther from the centre than its k-th nearest."""
     measured = pairs.withColumn("km", haversine_km(*SQUARE, "latitude", "longitude"))
-    nearest = first_per_group(measured.select(*SQUARE, "km"), SQUARE, ["km"], k)
+    distances = measured.select(*SQUARE, "km")
+    if k == 1:
+        kth_nearest = distances.groupBy(SQUARE).min("km")
+    else:
+        kth_nearest = first_per_group(distances, SQUARE, ["km"], k).groupBy(SQUARE).max("km")
     diagonal_km = 2 * float(_radius(size)) * EARTH_RADIUS_KM
-    reach = nearest.groupBy(SQUARE).agg((F.max("km") + diagonal_km).alias("reach_km"))
-    kept = measured.join(splittable(reach), SQUARE).where("km <= reach_km")
+    bounds = splittable(kth_nearest.toDF(*SQUARE, "kth_km"))
+    kept = measured.join(bounds, SQUARE).where(F.col("km") <= F.col("kth_km") + diagonal_km)
     return kept.select(pairs.columns)
 
 

@@ -1,11 +1,13 @@
 """Where stands should be: better places for today's stands, and areas that lack one."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridedemand.operators.filters import where_computed
 from ridedemand.operators.graphs import connected_components
-from ridedemand.operators.nearest import StandLocator, placed_stands
+from ridedemand.operators.nearest import placed_stands
 from ridedemand.operators.rides import START, Rides
 from ridedemand.plans.coverage import WALKING_KM
 from ridedemand.runtime import cached, checkpointed
@@ -25,7 +27,7 @@ def recentre_stands(rides: Rides, moves: int = 5) -> DataFrame:
     points = rides.dispatched_requests().groupBy(*START).agg(F.sum("pickups").alias("pickups"))
     with cached(points):
         for _ in range(moves):
-            drawn = StandLocator(stands, box=rides.box).nearest(points, *START)
+            drawn = replace(rides, stands=stands).locate(points)
             totals = _start_totals(drawn.withColumnRenamed("stand_id", "id"), "id")
             stands = checkpointed(
                 stands.drop("pickups")

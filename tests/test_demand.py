@@ -78,6 +78,10 @@ def test_filters_and_columns_reach_the_scans(spark, folder, set_conf):
     assert not any(text in plan for text in ("route_path", "NestedLoop", "Cartesian", "Python"))
 
 
+def test_a_join_on_the_stand_does_not_repeat_the_search(spark, folder):
+    assert plan_of(stand_coverage(read_rides(spark, folder))).count("array_min(") == 1
+
+
 def hot_rides(spark, rows: int) -> Rides:
     """A third of both tables shares one request id."""
     ids = spark.range(rows, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS request_id")
