@@ -18,6 +18,22 @@ _BAD_ESCAPE = r"\\u(?![0-9a-fA-F]{4})"
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# JSON's tokens. Repeats are possessive, which Java matches in a loop and not by recursion.
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_JSON_LITERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null"
+_JSON_SPACE = r"[ \t\r\n]++"
+_JSON_TOKENS = rf"\A(?:{_JSON_STRING}|{_JSON_LITERAL}|{_JSON_SPACE}|[\[\]{{}}:,])*+\z"
+# Steps from tokens to an outline, in which v is a value, < opens an object and ; continues one.
+_JSON_OUTLINE = (
+    (_JSON_STRING, "s"),
+    (_JSON_LITERAL, "v"),
+    (_JSON_SPACE, ""),
+    (r"\{s:", "<"),
+    (",s:", ";"),
+    (r"s|\{\}|\[\]", "v"),
+)
+_JSON_ORDER = r"\A[\[<]*+v(?:[\]}]*+[,;][\[<]*+v)*+[\]}]*+\z"
+
 
 def parse_integer(name: str, sql_type: str = "bigint") -> Column:
     """Digits with an optional sign and all-zero fraction, exact over the type's whole range."""
@@ -51,7 +67,8 @@ def checked_json(name: str) -> Column:
     """Text that is exactly one standard JSON value, as written. Keys may repeat.
 
     Spark's parsers ignore whatever follows the first value. So the text has to parse both as a
-    member of an object and as an element of an array: nothing but a lone value fits both.
+    member of an object and as an element of an array: nothing but a lone value fits both. The
+    parsers also refuse very deep or long values, so what they refuse is checked again.
     """
 
     def parses_between(before: str, after: str) -> str:
@@ -61,4 +78,25 @@ def checked_json(name: str) -> Column:
     # The parser also takes some letters beyond ASCII for the hex digits of an escape.
     has_bad_escape = rf"contains({name}, r'\u') AND replace({name}, r'\\') RLIKE r'{_BAD_ESCAPE}'"
     parses = f"{parses_between('', '')} AND {parses_between('[', ']')}"
-    return F.expr(f"if({parses} AND NOT ({has_bad_escape}), {name}, NULL)")
+    accepted = F.expr(f"{parses} AND NOT ({has_bad_escape})")
+    return F.when(accepted | _follows_json_grammar(F.col(name)), F.col(name))
+
+
+def _follows_json_grammar(text: Column) -> Column:
+    """Whether ``text`` is one JSON value of any depth or size: its tokens, their order, and then
+    its brackets, for which a separator counts as closing its container and opening it again."""
+    outline = text
+    for pattern, symbol in _JSON_OUTLINE:
+        outline = F.regexp_replace(outline, pattern, symbol)
+    brackets = F.regexp_replace(F.regexp_replace(outline, ",", "]["), ";", "}<")
+
+    def follow(awaited: Column, symbol: Column) -> Column:
+        return (
+            F.when(symbol == "v", awaited)
+            .when(symbol == "[", F.concat(F.lit(b"]"), awaited))
+            .when(symbol == "<", F.concat(F.lit(b"}"), awaited))
+            .when(awaited.substr(1, 1) == symbol.cast("binary"), F.substr(awaited, F.lit(2)))
+        )
+
+    left_open = F.aggregate(F.split(brackets, ""), F.lit(b""), follow)
+    return text.rlike(_JSON_TOKENS) & outline.rlike(_JSON_ORDER) & (F.length(left_open) == 0)

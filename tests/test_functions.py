@@ -136,6 +136,23 @@ def test_only_standard_json_passes(spark):
     assert evaluate(spark, fields.checked_json("value"), expected) == expected
 
 
+def test_json_of_any_depth_or_length_passes_and_its_broken_twin_does_not(spark):
+    def nested(inner: str, closing: str = "]}") -> str:
+        return '{"a": 1, "b": [0, ' * 2500 + inner + "]}" * 2499 + closing
+
+    key = '{"' + r"k\n" * 50_000
+    valid = [nested(inner) for inner in ("1", "{ }", '[[], "]", false, -0.5e+7]', r'"é\\"')]
+    valid += ["9" * 5000, key + '": null}']
+    # Broken on purpose, each in one place.
+    inners = ("", "1,", "01", "1 2", "tru", '"a": 1', '{"a"}', '{"a": 1, 2}', "{1: 2}", r'"\x"', "v")
+    broken = [nested(inner) for inner in inners]
+    broken += [nested("1", closing) for closing in ("}]", "]", "]}}", "]},1")]
+    broken += ["0" + "9" * 5000, key + ": null}"]
+    found = evaluate(spark, fields.checked_json("value"), valid + broken)
+    assert [found[text] == text for text in valid] == [True] * len(valid)
+    assert [found[text] is None for text in broken] == [True] * len(broken)
+
+
 def test_lengths_count_code_points(spark):
     expected = {"\U0001f695" * 3: "\U0001f695" * 3, "abcd": None, " ": " ", "": None}
     assert evaluate(spark, fields.bounded_text("value", 3), expected) == expected
