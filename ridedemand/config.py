@@ -19,7 +19,12 @@ class Box:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How the boosted trees are grown."""
+    """How the boosted trees are grown.
+
+    A fit runs one Spark job per tree level, so ``rows_per_task`` has to outweigh a task's launch.
+    It never leaves out a row. But each task draws its own subsample, so like ``seed`` it is part
+    of what makes a fit repeatable.
+    """
 
     trees: int = 100
     depth: int = 4
@@ -27,6 +32,7 @@ class ModelSettings:
     subsample: float = 0.8
     seed: int = 42
     max_bins: int = 256
+    rows_per_task: int = 50_000
 
 
 # The city that is served. Pickups outside it are not counted.

@@ -11,9 +11,6 @@ from ridedemand.config import DEFAULT_MODEL, ModelSettings
 from ridedemand.model.features import FEATURES, LABEL
 from ridedemand.runtime import checkpointed
 
-# A fit runs one Spark job per tree level, so tasks must be large enough to outweigh their launch.
-ROWS_PER_TASK = 50_000
-
 
 @dataclass(frozen=True)
 class DemandModel:
@@ -40,7 +37,7 @@ def feature_frame(rows: DataFrame) -> DataFrame:
 
 def fit_demand_model(train: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> DemandModel:
     """Fit demand with squared error. The same rows and seed give the same model on any cluster."""
-    tasks = math.ceil(train.count() / ROWS_PER_TASK)
+    tasks = math.ceil(train.count() / settings.rows_per_task)
     if tasks == 0:
         raise ValueError("there are no rows to train on")
     # Row subsampling follows partitions and their order, so both are fixed by the data alone.

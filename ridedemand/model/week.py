@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridedemand.config import DEFAULT_MODEL, ModelSettings
@@ -25,8 +25,6 @@ log = logging.getLogger(__name__)
 _STAND_BINS = 2048
 _WEEK_SECONDS = timedelta(days=7).total_seconds()
 _FORECAST_FEATURES = ["own_rate", "pooled_rate"]
-_WEEKS_TO_SPOT_A_BURST = 3
-_BURST_FACTOR = 3
 
 
 def full_week_weights(
@@ -55,7 +53,7 @@ def forecast_demand(rides: Rides, as_of: datetime) -> DataFrame:
     A cell's own past share of demand is noisy, while its stand's share times its slot's share is
     smooth but blind to local habits. A linear regression learns how to blend the two by
     predicting the last known week from those before it. The blend is then applied to all known
-    weeks, at the last one's volume.
+    weeks, at the last one's volume. Every pickup counts in full, a one-off burst included.
     """
     weeks_back = F.ceil(seconds_between("created_at", instant(as_of)) / _WEEK_SECONDS)
     past = rides.during(until=as_of)
@@ -91,8 +89,6 @@ def _forecast(cells: DataFrame, known: DataFrame) -> DataFrame:
     last_week, weeks = known.agg(F.min("weeks_back"), F.count_distinct("weeks_back")).first()
     if weeks == 0:
         return cells.selectExpr("*", "0D AS forecast")
-    if weeks >= _WEEKS_TO_SPOT_A_BURST:
-        known = checkpointed(_without_bursts(known))
     target = known.where(F.col("weeks_back") == last_week).select(*CELL, LABEL)
     volume = target.agg(F.sum(LABEL)).first()[0]
 
@@ -109,19 +105,6 @@ def _forecast(cells: DataFrame, known: DataFrame) -> DataFrame:
     return predicted.selectExpr(*CELL, "greatest(prediction, 0D) AS forecast")
 
 
-def _without_bursts(weekly: DataFrame) -> DataFrame:
-    """Trim each cell's peak week to a few times its next best, or a typical cell's if that is more.
-
-    A one-off event or a reloaded export says nothing about the week to come, but would dominate
-    a squared error.
-    """
-    typical = weekly.agg(F.percentile_approx(LABEL, 0.9)).scalar()
-    by_size = Window.partitionBy(CELL).orderBy(F.desc(LABEL), "weeks_back")
-    next_best = F.when(F.row_number().over(by_size) == 1, F.lead(LABEL, default=0).over(by_size))
-    ranked = weekly.withColumn("usual", F.coalesce(next_best, LABEL))
-    return ranked.withColumn(LABEL, F.least(LABEL, _BURST_FACTOR * F.greatest("usual", typical)))
-
-
 def _rates(cells: DataFrame, history: DataFrame, volume: int) -> DataFrame:
     """Each cell's two estimates of its demand in a week of ``volume`` pickups."""
     total = history.agg(F.sum(LABEL)).first()[0]

@@ -31,7 +31,7 @@ from ridedemand.queries.inputs import AS_OF, read_rides
 from ridedemand.queries.sql_parts import DAILY_CTES, service_day_sql
 from ridedemand.queries.weights import COUNT_WEIGHTS_SQL
 from ridedemand.runtime import small_frame
-from ridedemand.schemas import CELL, DEMAND, DISPATCHES, HISTORY, REQUESTS, SNAPSHOT, STANDS
+from ridedemand.schemas import CELL, DEMAND, HISTORY, SNAPSHOT, STANDS
 from tests.build import at, dispatch, frame, request, rides_of, stand, weight
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -241,15 +241,17 @@ def test_a_forecast_from_one_pickup_or_none(spark, when, total):
 
 
 @pytest.mark.parametrize("when", ["2026-05-05 03:00", "2026-05-20 03:00"])
-def test_a_burst_of_copies_in_one_week_does_not_derail_the_forecast(spark, data_dir, when):
-    rides = read_rides(spark, str(data_dir / "sf0.01"))
-    with_burst = replace(
-        rides,
-        requests=rides.requests.union(frame(spark, REQUESTS, [request(1)] * 1000)),
-        dispatches=rides.dispatches.union(frame(spark, DISPATCHES, [dispatch(1, when)] * 1000)),
-    )
-    cells = week.forecast_demand(with_burst, AS_OF).toPandas()
-    assert mean_squared(cells.actual - cells.forecast) < 0.9 * cells.actual.var(ddof=0)
+def test_every_pickup_of_a_peak_week_moves_the_forecast(spark, when):
+    stands = [stand("A", 37.5, 127.0), stand("B", 37.6, 127.1)]
+    requests = [request(1), request(2, 37.6, 127.1)]
+    usual = [dispatch(n, f"2026-05-{day:02} 03:00") for n in (1, 2) for day in (6, 13, 20)]
+
+    def forecast_with(peak: int) -> float:
+        rides = rides_of(spark, usual + [dispatch(1, when)] * peak, requests, stands)
+        cells = week.forecast_demand(rides, AS_OF).where("stand_id = 'A'")
+        return cells.agg(F.max("forecast")).first()[0]
+
+    assert forecast_with(51) != pytest.approx(forecast_with(50), rel=1e-6)
 
 
 def test_the_backfill_covers_exactly_the_missed_days(spark, folder):
@@ -267,6 +269,14 @@ def test_the_backfill_covers_exactly_the_missed_days(spark, folder):
     ranges = filled.groupBy("service_day").agg(F.min("weight"), F.max("weight")).drop("service_day")
     assert set(rows_of(ranges)) <= {(0, 1), (1, 1)}
 
+    correlations = []
+    for _, day in filled.toPandas().groupby("service_day"):
+        in_order = day.sort_values(["day_of_week", "time_zone", "stand_id"])
+        train = in_order[: len(day) * 4 // 5] if len(day) >= 50 else day
+        if train.demand.nunique() > 1 and train.weight.nunique() > 1:
+            correlations.append(train.weight.corr(train.demand))
+    assert correlations and min(correlations) > 0
+
 
 def test_a_second_backfill_appends_nothing(spark, store, planted):
     days = [date(2026, 5, 28), date(2026, 5, 29), date(2026, 5, 30)]
