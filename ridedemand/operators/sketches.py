@@ -2,60 +2,87 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridedemand.operators.skew import spread
 
-# A summary stands for ``row_count`` values by this many evenly spaced quantiles, its ``points``.
-# Each step that makes one moves a rank by at most 1/400 of the rows, plus 1/2000 for the sketch.
-SUMMARY_POINTS = 200
-_SKETCH_ACCURACY = 2000
-
+_SKETCH_ENTRIES_PER_POINT = 10
 _SKETCH_MERGERS = 256
 
 
-def summarise(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """A summary of each group's ``value``."""
-    midpoints = ", ".join(f"{(i + 0.5) / SUMMARY_POINTS}D" for i in range(SUMMARY_POINTS))
-    return rows.groupBy(*keys).agg(
-        F.expr(f"percentile_approx({value}, array({midpoints}), {_SKETCH_ACCURACY}) AS points"),
-        F.count("*").alias("row_count"),
-    )
-
+@dataclass(frozen=True)
+class Summaries:
+    """Stands for a group's values by their ``row_count`` and evenly ranked ``points``.
 
-def summarise_differences(later: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
-    """Summaries of all differences between the values of two summaries with the same ``key``."""
-
-    @F.pandas_udf(later.schema["points"].dataType)
-    def differences(ends: pd.Series, starts: pd.Series) -> pd.Series:
-        in_order = (np.sort(np.subtract.outer(*pair), axis=None) for pair in zip(ends, starts))
-        return pd.Series([gaps[SUMMARY_POINTS // 2 :: SUMMARY_POINTS].copy() for gaps in in_order])
+    Each step below moves a rank by at most ``step_error`` of the rows. A summary has as many points
+    as that takes, but never more than values.
+    """
 
-    pairs = later.join(earlier.withColumnsRenamed({"points": "starts", "row_count": "times"}), key)
-    return (
-        spread(pairs)
-        .withColumn("points", differences("points", "starts"))
-        .withColumn("row_count", F.expr("row_count * times"))
-        .drop("starts", "times")
-    )
+    step_error: float
+
+    @property
+    def resolution(self) -> int:
+        # A value is half a point from the one that stands for it, and the sketch adds its share.
+        return math.ceil((0.5 + 1 / _SKETCH_ENTRIES_PER_POINT) / self.step_error)
+
+    def of(self, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+        """A summary of each group's ``value``."""
+        return self._sketched(rows, keys, value, "count(*) AS row_count").drop("values")
+
+    def of_differences(self, later: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+        """Summaries of all differences between the values of two summaries with one ``key``."""
+        starts = earlier.withColumnsRenamed({"points": "starts", "row_count": "times"})
+        gaps = "flatten(transform(points, end -> transform(starts, start -> end - start)))"
+        return (
+            spread(later.join(starts, key))
+            .withColumn("points", F.expr(f"sort_array({gaps})"))
+            .withColumn("points", F.expr(self._thinned("size(points)")))
+            .withColumn("row_count", F.expr("row_count * times"))
+            .drop("starts", "times")
+        )
 
+    def quantiles(
+        self, summaries: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
+    ) -> DataFrame:
+        """Merge each group's summaries into its exact ``row_count`` and a column per named level."""
+        # No summary is empty, but a plain explode would have Spark compute each again to check.
+        points = summaries.selectExpr(
+            *keys,
+            "row_count",
+            "row_count / size(points) AS weight",
+            "posexplode_outer(points) AS (place, value)",
+        )
+        # The sketch takes no weights, so points of equal weight are summarised together first.
+        rows = "sum(if(place = 0, row_count, 0)) AS row_count"
+        merged = self._sketched(points, [*keys, "weight"], "value", rows).selectExpr(
+            *keys,
+            "row_count",
+            "row_count / size(points) AS weight",
+            "posexplode_outer(points) AS (place, value)",
+        )
+        group = Window.partitionBy(*keys)
+        rank = F.sum("weight").over(group.orderBy("value")) / F.sum("weight").over(group)
+        found = [f"min(if(rank >= {level}D, value, NULL)) AS {n}" for n, level in levels.items()]
+        return merged.withColumn("rank", rank).groupBy(*keys).agg(*map(F.expr, [rows, *found]))
+
+    def _sketched(self, rows: DataFrame, keys: Sequence[str], value: str, size: str) -> DataFrame:
+        midpoints = ", ".join(f"{(i + 0.5) / self.resolution}D" for i in range(self.resolution))
+        accuracy = self.resolution * _SKETCH_ENTRIES_PER_POINT
+        sketched = rows.groupBy(*keys).agg(
+            F.expr(f"percentile_approx({value}, array({midpoints}), {accuracy}) AS points"),
+            F.count("*").alias("values"),
+            F.expr(size),
+        )
+        return sketched.withColumn("points", F.expr(self._thinned("values")))
 
-def quantiles_of(
-    summaries: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
-) -> DataFrame:
-    """Merge each group's summaries into its exact ``row_count`` and a column per named level."""
-    # No summary is empty, but a plain explode would have Spark compute each again to check that.
-    values = summaries.selectExpr(*keys, "row_count", "explode_outer(points) AS value")
-    weighted = values.groupBy(*keys, "value").agg(F.sum("row_count").alias("weight"))
-    group = Window.partitionBy(*keys)
-    rank = F.sum("weight").over(group.orderBy("value")) / F.sum("weight").over(group)
-    row_count = F.expr(f"sum(weight) DIV {SUMMARY_POINTS} AS row_count")
-    quantiles = [F.expr(f"min(if(rank >= {q}D, value, NULL)) AS {n}") for n, q in levels.items()]
-    return weighted.withColumn("rank", rank).groupBy(*keys).agg(row_count, *quantiles)
+    def _thinned(self, values: str) -> str:
+        """SQL for the middle of each equal share of the sorted ``points``."""
+        shares = f"int(least({values}, {self.resolution}))"
+        middle = f"int((2L * i + 1) * size(points) DIV (2 * {shares}))"
+        return f"transform(sequence(0, {shares} - 1), i -> points[{middle}])"
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:

@@ -1,24 +1,16 @@
 """Figures that are too costly to get exactly at scale, estimated within stated errors."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridedemand.operators.rides import Rides, join_requests
-from ridedemand.operators.sketches import (
-    frequent_values,
-    quantiles_of,
-    summarise,
-    summarise_differences,
-)
-from ridedemand.operators.skew import broadcast_if_few
-from ridedemand.runtime import checkpointed
+from ridedemand.operators.rides import Rides
+from ridedemand.operators.sketches import Summaries, frequent_values
 
 WAIT_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p95_seconds": 0.95}
 
 _WAIT_KEY = ["stand_id", "time_zone"]
-_CROWDED_ABOVE_DISPATCHES = 100
+# The two sides, their differences and the merge each take a share of the allowed error.
+_WAIT_STEPS = 4
 
 
 def riders_per_stand(rides: Rides, relative_error: float = 0.02) -> DataFrame:
@@ -33,23 +25,19 @@ def riders_per_stand(rides: Rides, relative_error: float = 0.02) -> DataFrame:
     )
 
 
-def wait_quantiles(rides: Rides) -> DataFrame:
-    """Quantiles of the wait from request to dispatch per stand and band, within 1% in rank.
+def wait_quantiles(rides: Rides, rank_error: float = 0.01) -> DataFrame:
+    """Quantiles of the wait from request to dispatch per stand and band, within ``rank_error``.
 
-    A wait needs both times of a pickup, so they cannot be counted away before the join. For an
-    id with very many dispatches, each side's times are summarised first, and only the summaries
-    are paired.
+    A wait needs both times of a pickup, so they cannot be counted away before the join. Instead,
+    each id's times are summarised on either side, and only the summaries are paired.
     """
-    crowded = rides.dispatch_counts().where(f"dispatch_rows > {_CROWDED_ABOVE_DISPATCHES}")
-    crowded = checkpointed(crowded.select("request_id"))
-    if crowded_count := crowded.count():
-        ids = broadcast_if_few(crowded, crowded_count)
-        ordinary = _paired_waits(_by_ids(rides, ids, "left_anti"))
-        summaries = ordinary.unionByName(_summarised_waits(_by_ids(rides, ids, "left_semi")))
-    else:
-        summaries = _paired_waits(rides)
+    summaries = Summaries(rank_error / _WAIT_STEPS)
+    dispatches, requests = _times(rides)
+    sent = summaries.of(dispatches, ["request_id", "time_zone"], "sent")
+    asked = summaries.of(requests, ["request_id", "stand_id"], "asked")
+    by_request = summaries.of_differences(sent, asked, "request_id")
     in_seconds = (f"{name} / 1e6 AS {name}" for name in WAIT_QUANTILES)
-    waits = quantiles_of(summaries, _WAIT_KEY, WAIT_QUANTILES)
+    waits = summaries.quantiles(by_request, _WAIT_KEY, WAIT_QUANTILES)
     return waits.selectExpr(*_WAIT_KEY, "row_count AS pickups", *in_seconds)
 
 
@@ -59,14 +47,6 @@ def busy_places(requests: DataFrame, share: float = 0.002, error: float = 0.001)
     return places.withColumnRenamed("estimate", "request_rows")
 
 
-def _by_ids(rides: Rides, ids: DataFrame, how: str) -> Rides:
-    return replace(
-        rides,
-        dispatches=rides.dispatches.join(ids, "request_id", how),
-        requests=rides.requests.join(ids, "request_id", how),
-    )
-
-
 def _times(rides: Rides) -> tuple[DataFrame, DataFrame]:
     """When each dispatch was ``sent``, and when and at which stand each request ``asked``."""
     _, band = rides.slot
@@ -77,22 +57,3 @@ def _times(rides: Rides) -> tuple[DataFrame, DataFrame]:
         "request_id", "stand_id", F.unix_micros("requested_at").alias("asked")
     )
     return dispatches, requests
-
-
-def _paired_waits(rides: Rides) -> DataFrame:
-    dispatches, requests = _times(rides)
-    pickups = join_requests(
-        dispatches.groupBy(dispatches.columns).agg(F.count("*").alias("dispatch_rows")),
-        requests.groupBy(requests.columns).agg(F.count("*").alias("request_rows")),
-    )
-    # The quantile sketch takes no weights, so rows that stand for equally many pickups are
-    # summarised together and weighted afterwards.
-    summaries = summarise(pickups, [*_WAIT_KEY, "pickups"], "sent - asked")
-    return summaries.withColumn("row_count", F.expr("row_count * pickups")).drop("pickups")
-
-
-def _summarised_waits(rides: Rides) -> DataFrame:
-    dispatches, requests = _times(rides)
-    sent = summarise(dispatches, ["request_id", "time_zone"], "sent")
-    asked = summarise(requests, ["request_id", "stand_id"], "asked")
-    return summarise_differences(sent, asked, "request_id").drop("request_id")

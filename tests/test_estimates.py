@@ -103,6 +103,22 @@ def test_wait_quantiles_with_crowded_ids_and_copies(spark):
     assert_within_one_percent_in_rank(row[2:], waits)
 
 
+def test_waits_of_an_id_that_is_hot_on_both_sides_are_not_all_paired(spark):
+    seconds = spark.range(100_000).selectExpr(
+        "0L AS request_id",
+        "timestamp_micros(id * 1000) AS requested_at",
+        "timestamp_micros(id * 1000) AS created_at",
+        "37.5D AS start_latitude",
+        "127D AS start_longitude",
+    )
+    rides = Rides(seconds, seconds, frame(spark, STANDS, [stand("A", 37.5, 127.0)]))
+    ((_, _, pickups, *found),) = rows_of(wait_quantiles(rides, rank_error=0.004))
+    assert pickups == 10**10
+    # The difference of two times that are uniform over 100 seconds has a triangular distribution.
+    for level, wait in zip(WAIT_QUANTILES.values(), found, strict=True):
+        assert abs(1 - (1 - wait / 100) ** 2 / 2 - level) <= 0.004
+
+
 def test_busy_places_on_the_tables(spark, folder):
     exact = "SELECT start_location, count(start_location) FROM dispatch_requests GROUP BY ALL"
     found = dict(rows_of(estimates.approx_busy_places(spark, folder)))
