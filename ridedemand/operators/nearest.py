@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridedemand.config import GLOBE, SERVICE_BOX, Box
 from ridedemand.functions.geo import haversine_sql, in_box, is_finite
-from ridedemand.operators.stand_grid import broadcast_grid, shuffled_grid
+from ridedemand.operators.stand_grid import broadcast_grid, shuffled_grid, tile_size
 
 MAX_BROADCAST_STANDS = 20_000
 
@@ -25,8 +25,8 @@ class StandLocator:
     """Finds the ``k`` stands nearest to each point by haversine distance, ties to the smaller id.
 
     It serves points in ``box``, or anywhere on the globe if ``worldwide``. Stands may lie
-    anywhere in both cases. With ``tolerance_km`` it measures fewer stands and may answer with
-    one that is up to that much farther than the nearest.
+    anywhere in both cases. With ``tolerance_km`` it measures just one stand per point, which
+    may be up to that much farther than the nearest.
 
     A point is joined to its square of a grid and measured against that square's few candidates.
     Up to ``max_broadcast_stands`` the grid is broadcast, so points are not shuffled and a crowded
@@ -42,9 +42,9 @@ class StandLocator:
         tolerance_km: float = 0.0,
         max_broadcast_stands: int = MAX_BROADCAST_STANDS,
     ) -> None:
-        if k < 1 or (tolerance_km and k > 1):
-            raise ValueError("k must be at least 1, and exactly 1 with a tolerance")
-        self._k = k
+        if k < 1 or (tolerance_km and (k > 1 or worldwide)):
+            raise ValueError("k must be at least 1, and a tolerance needs k = 1 within a box")
+        self._k, self._tile = k, tile_size(tolerance_km)
         self._compiled = min(_COMPILED_CANDIDATES + 2 * (k - 1), 2 * _COMPILED_CANDIDATES)
         self._area = GLOBE if worldwide else box
         self._stands = placed_stands(stands)
@@ -53,7 +53,7 @@ class StandLocator:
         self._broadcast_grid = None
         if 0 < len(head) <= max_broadcast_stands:
             self._broadcast_grid = broadcast_grid(
-                stands.sparkSession, head, k, box, worldwide, tolerance_km
+                stands.sparkSession, head, k, box, worldwide, self._tile
             )
 
     def nearest(self, points: DataFrame, lat: str, lon: str, name: str = "stand") -> DataFrame:
@@ -63,7 +63,9 @@ class StandLocator:
         """
         first, rest = self._measured_candidates(lat, lon)
         least = f"least({first}, if(size(candidates) > {self._compiled}, array_min({rest}), NULL))"
-        best = F.when(in_box(lat, lon, self._area), F.expr(least))
+        only = _measured("candidates[0]", lat, lon)
+        chosen = only if self._tile and self.has_placed_stands else least
+        best = F.when(in_box(lat, lon, self._area), F.expr(chosen))
         found = self._with_candidates(points, lat, lon).withColumn("best", best)
         named = found.selectExpr("*", f"best.id AS {name}_id", f"best.km AS {name}_distance_km")
         return named.drop("candidates", "best")
@@ -100,7 +102,7 @@ class StandLocator:
         grid = self._broadcast_grid
         if grid is None:
             served = points.where(in_box(lat, lon, self._area))
-            grid = shuffled_grid(self._stands, self._k, self._area, served, lat, lon)
+            grid = shuffled_grid(self._stands, self._k, self._area, self._tile, served, lat, lon)
         return grid.attach(points, lat, lon)
 
 

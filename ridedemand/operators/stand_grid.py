@@ -7,6 +7,10 @@ grid is exact at any distance.
 
 Square sizes are powers of two. A square's centre is therefore exact in floating point and
 differs between sizes, which makes it the join key.
+
+With a tolerance, a point has a single candidate: the stand nearest to the centre of its tile, the
+largest square with a diagonal within the tolerance. By the triangle inequality, that stand is at
+most one diagonal farther from the point than the nearest.
 """
 
 from dataclasses import dataclass
@@ -46,12 +50,14 @@ class StandGrid:
     """Squares with their ``candidates``.
 
     ``sizes`` runs from the finest, which serves ``box``, to the coarsest, which serves
-    everything that no finer belt around the box does.
+    everything that no finer belt around the box does. With a ``tile`` size, a square also has
+    ``owners``: for each of its tiles, row by row, the number of the candidate that serves it.
     """
 
     squares: DataFrame
     sizes: list[float]
     box: Box
+    tile: float | None = None
 
     def attach(self, points: DataFrame, lat: str, lon: str) -> DataFrame:
         """Add each point's ``candidates``. Every row stays, once."""
@@ -64,17 +70,30 @@ class StandGrid:
         for finer in reversed(self.sizes[:-1]):
             size = f"if({outside} <= {BELT_SQUARES * finer}D, {finer}D, {size})"
         placed = points.select("*", *_square_around(lat, lon, size))
-        return placed.join(self.squares, SQUARE, "left").drop(*SQUARE)
+        attached = placed.join(self.squares, SQUARE, "left").drop(*SQUARE)
+        if not self.tile:
+            return attached
+        side = round(self.sizes[0] / self.tile)
+        row, column = (f"pmod(floor({degrees} / {self.tile}D), {side})" for degrees in (lat, lon))
+        owner = f"array(candidates[owners[int({row} * {side} + {column})]])"
+        return attached.withColumn("candidates", F.expr(owner)).drop("owners")
+
+
+def tile_size(tolerance_km: float) -> float | None:
+    """The side of a tile in degrees, or None if the tolerance is too small for any."""
+    size = GLOBE_DEGREES / SPLIT
+    while size >= FINEST_DEGREES and 2 * _radius(size) * EARTH_RADIUS_KM > tolerance_km:
+        size /= SPLIT
+    return size if size >= FINEST_DEGREES else None
 
 
 def broadcast_grid(
-    spark: SparkSession, stands: pa.Table, k: int, box: Box, worldwide: bool, tolerance_km: float
+    spark: SparkSession, stands: pa.Table, k: int, box: Box, worldwide: bool, tile: float | None
 ) -> StandGrid | None:
     """A fine grid over ``box``, or None if it would be too large to broadcast.
 
     It depends on the stands alone, so points are looked up where they lie, without a shuffle.
-    A ``worldwide`` grid adds belts of ever larger squares around the box. With a tolerance, the
-    finest squares also drop stands that can never win by more than that.
+    A ``worldwide`` grid adds belts of ever larger squares around the box, and has no tiles.
     """
     # Of stands at one point, only the k smallest ids can ever be chosen.
     by_id = stands.sort_by("id")
@@ -85,40 +104,46 @@ def broadcast_grid(
     area = (box.north - box.south) * (box.east - box.west)
     rim = (box.north - box.south) + (box.east - box.west)
     levels = []
-    while (size := level.size / SPLIT) >= FINEST_DEGREES:
+    while (size := level.size / SPLIT) >= (tile or FINEST_DEGREES):
         if area / size**2 + rim / size > MAX_BROADCAST_SQUARES:
             break
         level = level.split(box, BELT_SQUARES if worldwide else 0).pruned(positions, k)
         levels = [level, *levels] if worldwide else [level]
         if sum(len(kept.members) for kept in levels) > most_candidates:
             return None
-    if tolerance_km:
-        levels[0] = level.pruned(positions, k, tolerance_km / EARTH_RADIUS_KM)
 
     members = np.concatenate([level.members for level in levels])
     offsets = np.concatenate([[0], *(level.counts for level in levels)]).cumsum()
     candidates = stands.to_struct_array().combine_chunks().take(members)
     lists = pa.ListArray.from_arrays(offsets, candidates)
     centres = np.concatenate([level.centres for level in levels])
-    squares = spark.createDataFrame(pa.table([*centres.T, lists], names=[*SQUARE, "candidates"]))
-    return StandGrid(F.broadcast(squares), [level.size for level in levels], box)
+    squares = pa.table([*centres.T, lists], names=[*SQUARE, "candidates"])
+    if tile:
+        owner_type = np.min_scalar_type(-level.counts.max())
+        if len(centres) * (level.size / tile) ** 2 * owner_type.itemsize > MAX_BROADCAST_BYTES:
+            return None
+        owners = level.owners(positions, tile, owner_type)
+        squares = squares.append_column("owners", pa.array(list(owners)))
+    sizes = [level.size for level in levels]
+    return StandGrid(F.broadcast(spark.createDataFrame(squares)), sizes, box, tile)
 
 
 def shuffled_grid(
-    stands: DataFrame, k: int, box: Box, points: DataFrame, lat: str, lon: str
+    stands: DataFrame, k: int, box: Box, tile: float | None, points: DataFrame, lat: str, lon: str
 ) -> StandGrid:
     """A grid over the squares that hold ``points``, built by joins for any number of stands."""
-    occupied = staged(points.select(*_square_around(lat, lon, FINEST_DEGREES)).distinct(), "grid")
+    finest = tile or FINEST_DEGREES
+    occupied = staged(points.select(*_square_around(lat, lon, finest)).distinct(), "grid")
     # Start from the smallest squares that are still larger than the box: at most four meet it.
     level = _Level.whole_globe(0)
-    extent = max(box.north - box.south, box.east - box.west, FINEST_DEGREES)
+    extent = max(box.north - box.south, box.east - box.west, finest)
     while level.size == GLOBE_DEGREES or level.size / SPLIT > extent:
         level = level.split(box, belt=0)
     size = level.size
     centres = ", ".join(f"struct({y}D, {x}D)" for y, x in level.centres)
     contenders = first_per_group(stands, ["latitude", "longitude"], ["id"], k)
     pairs = contenders.select("*", F.inline(F.expr(f"array({centres})")).alias(*SQUARE))
-    while size > FINEST_DEGREES:
+    while size > finest:
         children = occupied.select(*_square_around(*SQUARE, size / SPLIT)).distinct()
         parents = children.select(F.struct(*SQUARE).alias("child"), *_square_around(*SQUARE, size))
         size /= SPLIT
@@ -126,6 +151,11 @@ def shuffled_grid(
         pairs = staged(_within_reach(inherited, size, k), "grid")
         if pairs.groupBy(SQUARE).count().where(F.col("count") > TARGET_CANDIDATES).isEmpty():
             break
+    if tile:
+        tiles = occupied.select(F.struct(*SQUARE).alias("child"), *_square_around(*SQUARE, size))
+        inherited = pairs.join(tiles, SQUARE).select(*stands.columns, "child.*")
+        from_centre = haversine_km(*SQUARE, "latitude", "longitude")
+        pairs, size = first_per_group(inherited, SQUARE, [from_centre, "id"]), tile
     lists = pairs.groupBy(SQUARE).agg(F.collect_list(F.struct(*stands.columns)).alias("candidates"))
     return StandGrid(splittable(lists), [size], box)
 
@@ -176,15 +206,12 @@ class _Level:
         members = np.concatenate([lists[parent] for parent in parents])
         return _Level(size, children[wanted], self.counts[parents], members)
 
-    def pruned(self, positions: np.ndarray, k: int, tolerance: float = 0.0) -> "_Level":
+    def pruned(self, positions: np.ndarray, k: int) -> "_Level":
         """Without the stands that ``k`` others beat throughout a square.
 
         A rival beats a stand if the plane halfway between them misses the ball around the
         square: the filtering test of Kanungo et al. (2002), on unit vectors. Any choice of
         rivals is safe; those nearest the centre rule out the most.
-
-        With a ``tolerance`` the plane may cut the ball by half of it. The only rival is then
-        the nearest, which always stays, so that errors cannot add up.
         """
         square = np.repeat(np.arange(len(self.counts)), self.counts)
         closeness = (_unit_vectors(self.centres)[square] * positions[self.members]).sum(axis=1)
@@ -193,14 +220,31 @@ class _Level:
         places = positions[members]
         ends = self.counts.cumsum()
         beaten = np.zeros(len(members), int)
-        radius = np.maximum(_radius(self.size, self.centres[:, 0]) - tolerance / 2, 0)[square]
-        for rank in range(1 if tolerance else k + 3):
+        radius = _radius(self.size, self.centres[:, 0])[square]
+        for rank in range(k + 3):
             rival = np.minimum(ends - self.counts + rank, ends - 1)[square]
             apart = np.linalg.norm(places[rival] - places, axis=1)
             beaten += closeness[rival] - closeness > radius * apart + 1e-14
         kept = beaten < k
         return _Level(self.size, self.centres, np.bincount(square[kept]), members[kept])
 
+    def owners(self, positions: np.ndarray, tile: float, owner_type: np.dtype) -> np.ndarray:
+        """For each square and each of its tiles, which of its stands is nearest to the centre."""
+        steps = np.arange(tile / 2, self.size, tile) - self.size / 2
+        owners = np.zeros((len(self.counts), len(steps), len(steps)), owner_type)
+        firsts = self.counts.cumsum() - self.counts
+        for count in np.unique(self.counts[self.counts > 1]):
+            squares = np.flatnonzero(self.counts == count)
+            places = positions[self.members[firsts[squares, None] + np.arange(count)]]
+            x, y, z = np.moveaxis(places, 2, 0)[:, :, None, :]
+            lat, lon = np.radians(self.centres[squares].T[:, :, None] + steps)[..., None]
+            along_equator = np.cos(lon) * x + np.sin(lon) * y
+            for row in range(len(steps)):
+                height = lat[:, row, None]
+                closeness = np.cos(height) * along_equator + np.sin(height) * z
+                owners[squares, row] = closeness.argmax(axis=2)
+        return owners.reshape(len(self.counts), -1)
+
 
 def _radius(size: float, latitude: np.ndarray | float = 0.0) -> np.ndarray:
     """An upper bound, in radians, on the distance from a square's centre to its corners."""

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from ridedemand.operators.nearest import StandLocator
+from ridedemand.operators.stand_grid import tile_size
 from ridedemand.runtime import small_frame
 from ridedemand.schemas import STANDS
 from tests.brute_force import distance_km
@@ -92,6 +93,19 @@ def test_a_tolerance_is_used_but_never_exceeded(spark):
     assert 0.001 < max(km - exact[lat, lon] for lat, lon, _, km in found) <= 0.3
 
 
+@pytest.mark.parametrize("tolerance_km", [0.05, 3.0])
+def test_both_grids_give_a_point_the_stand_nearest_to_its_tile(spark, tolerance_km):
+    places, tile = LAYOUTS["crowded block"], tile_size(tolerance_km)
+    stands, points = inputs(spark, places, CITY_POINTS)
+    centres = [tuple((degrees // tile + 0.5) * tile for degrees in point) for point in CITY_POINTS]
+    expected = [(*point, row[3]) for point, row in zip(CITY_POINTS, best(places, centres, 1))]
+    for most in (10, 1000):
+        locator = StandLocator(stands, tolerance_km=tolerance_km, max_broadcast_stands=most)
+        found = locator.nearest(points, "lat", "lon")
+        assert_same_rows(found.drop("stand_distance_km"), expected)
+        assert "array_min(" not in plan_of(found)
+
+
 def test_points_off_the_globe_keep_their_rows_without_a_stand(spark):
     odd = [(None, 127.0), (math.nan, 127.0), (37.5, math.inf), (127.0, 37.5), (1e300, 0.0)] * 2
     stands, points = inputs(spark, [(37.5, 127.0)], odd)
