@@ -41,6 +41,10 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def is_partitioned(self) -> bool:
+        return bool(self.day_column or self.partition_column)
+
     @property
     def schema(self) -> T.StructType:
         return struct_of(self.types)

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 from pyarrow import NativeFile
@@ -29,6 +29,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob ``pattern``."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    filesystem, location = _hadoop_path(spark, f"{literal}/{pattern}")
+    return [found.getPath().toString() for found in filesystem.globStatus(location) or []]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     filesystem, location = _hadoop_path(spark, source)
     if not filesystem.rename(location, _hadoop_path(spark, target)[1]):
@@ -46,6 +53,12 @@ class SharedFile:
     def exists(self) -> bool:
         return self._filesystem.get_file_info(self._path).is_file
 
+    def files_below(self) -> Iterator[tuple[str, arrow_fs.FileInfo]]:
+        """If this is a folder, each file at any depth with its path from here."""
+        for found in self._filesystem.get_file_info(arrow_fs.FileSelector(self._path, True, True)):
+            if found.is_file:
+                yield found.path.removeprefix(self._path).lstrip("/"), found
+
     def open(self) -> NativeFile:
         """The bytes as stored, whatever the file's extension."""
         return self._filesystem.open_input_stream(self._path, compression=None)

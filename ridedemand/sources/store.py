@@ -1,5 +1,6 @@
 """The store: a folder of Parquet tables with declared schemas."""
 
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
@@ -26,14 +27,17 @@ from ridedemand.schemas import (
 from ridedemand.sources import files
 
 _PARTITIONS_BY_DAY = "partitions_by_day"
+_VERSION_MARK = "_version-"
 
 
 class Store:
     """Tables under ``root``, written by one application at a time.
 
     A time series is laid out as ``event_date=<UTC day>/load_id=<load>``. Writing a load again
-    replaces just that load, which makes appends safe to repeat after a stop. ``after_write`` is
-    called with each table whose write has just been committed.
+    replaces just that load, which makes appends safe to repeat after a stop. A table that is
+    replaced whole alternates between its folders ``a`` and ``b``. The one with the higher version
+    mark is current, and gets that mark only once it is complete. ``after_write`` is called with
+    each table whose write has just been committed.
     """
 
     def __init__(
@@ -47,6 +51,10 @@ class Store:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def current_path(self, table: Table) -> str:
+        """The folder from which any Parquet reader gets the table as it is now."""
+        return self.path(table) if table.is_partitioned else self._current_version(table)[1]
+
     def has(self, table: Table) -> bool:
         return files.exists(self.spark, self.path(table))
 
@@ -88,9 +96,19 @@ class Store:
         schema = struct_of({**table.types, **layout})
         if not self.has(table):
             return small_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        rows = self.spark.read.schema(schema).parquet(self.current_path(table))
         return rows.selectExpr(*table.columns) if table.partition_column else rows
 
+    def loads(self, table: Table) -> DataFrame:
+        """Each ``load_id`` of a time series with each ``event_date`` it has, from file names alone."""
+        schema = struct_of({EVENT_DATE: DATE, LOAD_ID: STRING})
+        if not self.has(table):
+            return small_frame(self.spark, [], schema)
+        listing = self.spark.read.load(self.path(table), "binaryFile", recursiveFileLookup=True)
+        folders = f"/{EVENT_DATE}=([^/]+)/{LOAD_ID}=([^/]+)/[^/]+$"
+        day, load = (F.regexp_extract("path", folders, group) for group in (1, 2))
+        return listing.select(day.cast(DATE), load).toDF(*schema.names).distinct()
+
     def rides(self, tz: str = LOCAL_ZONE) -> Rides:
         """The stored dispatches, requests and stands."""
         return Rides(self.read(DISPATCHES), self.read(REQUESTS), self.read(STANDS), tz)
@@ -101,7 +119,10 @@ class Store:
             self.read(table).createOrReplaceTempView(table.name)
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows to a time series, each under the day of its own time. Repeats are kept."""
+        """Add rows to a time series, each under the day of its own time. Repeats are kept.
+
+        If ``load_id`` was written before, these rows replace all of its earlier ones.
+        """
         ts = table.day_column
         if ts is None:
             raise ValueError(f"{table.name} is not a time series")
@@ -109,18 +130,24 @@ class Store:
             F.col(ts) if table.types[ts] == DATE else utc_date(ts),
             F.raise_error(f"{table.name}.{ts} must not be null"),
         )
+        earlier_files = self._files_of_load(table, load_id) if load_id else []
         layout = {EVENT_DATE: day, LOAD_ID: F.lit(load_id or new_load_id())}
         laid_out = rows.selectExpr(*table.columns).withColumns(layout)
         self._overwrite_partitions(table, laid_out, EVENT_DATE, LOAD_ID)
+        # Earlier files are still there on the days that the load no longer has.
+        left_over = [path for path in earlier_files if files.exists(self.spark, path)]
+        for folder in {path.rpartition("/")[0] for path in left_over}:
+            small_frame(self.spark, [], table.schema).write.parquet(folder, "overwrite")
         self._after_write(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace an unpartitioned table, even with no rows. ``rows`` must not read from it."""
-        if table.day_column or table.partition_column:
+        """Replace an unpartitioned table, even with no rows. A failure leaves it as it was."""
+        if table.is_partitioned:
             raise ValueError(f"{table.name} is partitioned")
-        # The shuffle also has all rows computed before Spark clears the old files away.
-        balanced = rows.selectExpr(*table.columns).hint("rebalance")
-        balanced.write.mode("overwrite").parquet(self.path(table))
+        version, current = self._current_version(table)
+        spare = f"{self.path(table)}/{'b' if version and current.endswith('/a') else 'a'}"
+        rows.selectExpr(*table.columns).hint("rebalance").write.parquet(spare, "overwrite")
+        files.make_folder(self.spark, f"{spare}/{_VERSION_MARK}{version + 1}")
         self._after_write(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame, emptied: Collection = ()) -> None:
@@ -142,8 +169,19 @@ class Store:
 
     def _schema_path(self, table: Table) -> str:
         """Where a table's schema can be read. Scans skip folders that begin with an underscore."""
-        partitioned = table.day_column or table.partition_column
-        return f"{self.path(table)}/_meta/schema" if partitioned else self.path(table)
+        return f"{self.path(table)}/_meta/schema"
+
+    def _current_version(self, table: Table) -> tuple[int, str]:
+        """The number and folder of a replaced table's version. Version 0 lies in the table's own."""
+        marks = files.matching_paths(self.spark, self.path(table), f"[ab]/{_VERSION_MARK}*")
+        parts = (mark.rpartition(f"/{_VERSION_MARK}") for mark in marks)
+        return max([(0, self.path(table)), *((int(n), folder) for folder, _, n in parts)])
+
+    def _files_of_load(self, table: Table, load_id: str) -> list[str]:
+        if not re.fullmatch(r"[\w.-]+", load_id):
+            raise ValueError(f"a load id names a folder, which {load_id!r} cannot")
+        pattern = f"{EVENT_DATE}=*/{LOAD_ID}={load_id}/*.parquet"
+        return files.matching_paths(self.spark, self.path(table), pattern)
 
 
 def new_load_id() -> str:

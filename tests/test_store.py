@@ -61,15 +61,32 @@ def test_a_row_without_its_time_fails_the_whole_append(spark, store):
     assert store.read(DISPATCHES).isEmpty()
 
 
-def test_a_failed_write_leaves_a_table_as_it_was(spark, store):
-    rows = frame(spark, SNAPSHOT, [weight("A", "2026-05-01")])
-    store.replace(SNAPSHOT, rows)
-    failing = rows.repartition(2).selectExpr(
-        "* EXCEPT (weight)", "double(raise_error('lost')) AS weight"
-    )
-    with pytest.raises(Exception, match="lost"):
-        store.replace(SNAPSHOT, failing)
-    assert_same_rows(store.read(SNAPSHOT), rows)
+def test_a_repeated_load_leaves_no_rows_on_days_that_it_no_longer_has(spark, store):
+    store.append(DISPATCHES, frame(spark, DISPATCHES, [dispatch(0, "2026-05-01")]), "other")
+    for days in ([1, 2], [2, 3], []):
+        rows = [dispatch(day, f"2026-05-0{day}") for day in days]
+        store.append(DISPATCHES, frame(spark, DISPATCHES, rows), "again")
+        assert_same_rows(store.read(DISPATCHES).select("request_id"), list(zip([0, *days])))
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_failed_write_leaves_a_table_as_it_was(spark, store, set_conf, adaptive):
+    set_conf("spark.sql.adaptive.enabled", adaptive)
+    for name in "ABC":
+        rows = frame(spark, SNAPSHOT, [weight(name, "2026-05-01")])
+        store.replace(SNAPSHOT, rows)
+        failing = rows.repartition(2).selectExpr(
+            "* EXCEPT (weight)", "double(raise_error('lost')) AS weight"
+        )
+        with pytest.raises(Exception, match="lost"):
+            store.replace(SNAPSHOT, failing)
+        assert_same_rows(store.read(SNAPSHOT), rows)
+
+
+def test_a_plain_folder_of_parquet_is_a_table_until_it_is_replaced(spark, store):
+    frame(spark, STANDS, [stand("A"), stand("B")]).write.parquet(store.path(STANDS))
+    store.replace(STANDS, store.read(STANDS).where("id = 'B'"))
+    assert rows_of(store.read(STANDS).select("id")) == [("B",)]
 
 
 def test_a_run_replaces_the_snapshot_and_no_weights_change_nothing(spark, store):
