@@ -15,7 +15,7 @@ from ridedemand.functions.rows import fingerprint
 from ridedemand.operators.conform import invalid_rows, valid_rows
 from ridedemand.operators.filters import during, in_partitions
 from ridedemand.operators.skew import broadcast_if_few
-from ridedemand.runtime import cached, checkpointed, small_frame, staged
+from ridedemand.runtime import checkpointed, small_frame, staged
 from ridedemand.schemas import (
     BIGINT,
     DISPATCHES,
@@ -47,6 +47,7 @@ EXPORT_LOGS = {
             "verdict": STRING,
             "records": BIGINT,
             "bad_records": BIGINT,
+            "path": STRING,
         },
         day_column="fetched_at",
     )
@@ -110,23 +111,22 @@ def load_exports(
     loaded = store.read(export_log).where("verdict = 'ok'").where(F.col(LOAD_ID) != load_id)
     pending = exports.where(F.col("kind") == kind).join(loaded, "export_id", "left_anti")
 
-    with cached(checked_records(pending, table, source_tz)) as records:
-        verdicts = checkpointed(verdicts_from(pending, records))
-        totals = (
-            verdicts.groupBy("verdict", has_failed().alias("has_failed"))
-            .agg(F.count("*").alias("exports"), F.sum("records").alias("records"))
-            .collect()
-        )
-        failures = {row.verdict: row.exports for row in totals if row.has_failed}
-        report = LoadReport(
-            records=sum(row.records for row in totals if row.verdict == "ok"),
-            failed_exports=sum(failures.values()),
-        )
-        if report.records:
-            failed = broadcast_if_few(verdicts.where(has_failed()), report.failed_exports)
-            sound = records.join(failed, "export_id", "left_anti")
-            store.append(table, sound.where("line_no IS NOT NULL"), load_id)
+    records = staged(checked_records(pending, table, source_tz), "records")
+    verdicts = checkpointed(verdicts_from(pending, records))
+    totals = (
+        verdicts.groupBy("verdict", has_failed().alias("has_failed"))
+        .agg(F.count("*").alias("exports"), F.sum("records").alias("records"))
+        .collect()
+    )
+    failures = {row.verdict: row.exports for row in totals if row.has_failed}
+    report = LoadReport(
+        records=sum(row.records for row in totals if row.verdict == "ok"),
+        failed_exports=sum(failures.values()),
+    )
     if totals:
+        failed = broadcast_if_few(verdicts.where(has_failed()), report.failed_exports)
+        sound = records.join(failed, "export_id", "left_anti")
+        store.append(table, sound.where("line_no IS NOT NULL"), load_id)
         store.append(export_log, verdicts, load_id)
 
     log.info("loaded %d records into %s", report.records, table.name)

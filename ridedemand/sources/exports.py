@@ -5,21 +5,22 @@ A table of exports has ``export_id``, ``kind``, ``fetched_at``, ``http_status``
 
 Spark's CSV reader repairs what has to be refused here: it replaces invalid UTF-8, closes an open
 quote at the end of a file and binds columns by position. So a task only inflates an export and
-splits it into fields, as a stream. Typing, checking and counting follow a shuffle, which spreads
-even one huge export over the cluster.
+has Arrow split it into columns of text, a block at a time. Typing, checking and counting follow a
+shuffle, which spreads even one huge export over the cluster.
 """
 
+import codecs
 import csv
 import gzip
 import io
+import re
 import zlib
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from functools import partial, reduce
-from operator import itemgetter
-from typing import TextIO
+from itertools import chain
 
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,8 +32,13 @@ from ridedemand.schemas import BIGINT, DISPATCHES, EXPORT_TABLES, REQUESTS, STRI
 from ridedemand.sources import files
 from ridedemand.sources.http import FIRST_ERROR_STATUS
 
-_CHUNK_CHARACTERS = 1 << 20
-_DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError, csv.Error)
+_BLOCK_BYTES = 4 << 20
+_DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError, csv.Error, pa.ArrowInvalid)
+
+# A field is quoted, with its own quotes doubled, or bare, or empty.
+_FIELD = rb'(?:(?:"[^"]*+")++|[^",\r\n][^,\r\n]*+|)'
+_RECORD = re.compile(rb"%b(?:,%b)*+[\r\n]" % (_FIELD, _FIELD))
+_RECORDS = re.compile(rb"(?:%b)*+" % _RECORD.pattern)
 
 
 def split_exports(exports: DataFrame, table: Table) -> DataFrame:
@@ -46,7 +52,7 @@ def split_exports(exports: DataFrame, table: Table) -> DataFrame:
         | dict.fromkeys(table.columns, STRING)
     )
     if "body" in exports.columns:
-        sources = exports.select("export_id", "body").repartition("export_id")
+        sources = exports.select("export_id", "body")
     else:
         sources = spread(exports.select("export_id", "path"), "export_id")
     records = sources.mapInArrow(partial(_split_all, table, to_arrow_schema(schema)), schema)
@@ -78,7 +84,8 @@ def verdicts_from(exports: DataFrame, records: DataFrame) -> DataFrame:
             ELSE 'ok'
         END
     """
-    described = exports.select("export_id", "kind", "fetched_at")
+    path = "path" if "path" in exports.columns else "string(NULL) AS path"
+    described = exports.selectExpr("export_id", "kind", "fetched_at", path)
     return (
         described.join(totals, "export_id", "left")
         .withColumn("verdict", F.expr(verdict))
@@ -97,7 +104,7 @@ def export_verdicts(exports: DataFrame, source_tz: str = "UTC") -> DataFrame:
     for kind, table in EXPORT_TABLES.items():
         of_kind = exports.where(F.col("kind") == kind)
         verdicts.append(verdicts_from(of_kind, checked_records(of_kind, table, source_tz)))
-    return reduce(DataFrame.unionByName, verdicts)
+    return reduce(DataFrame.unionByName, verdicts).drop("path")
 
 
 def has_failed() -> Column:
@@ -127,46 +134,60 @@ def read_dispatch_export(spark: SparkSession, paths: Sequence[str]) -> DataFrame
 def _split_all(
     table: Table, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of all of a task's exports, in chunks of bounded size."""
-    chunk, characters = [], 0
     for export in (row for batch in batches for row in batch.to_pylist()):
-        for line_no, file_state, fields in _split_one(export, table):
-            chunk.append((export["export_id"], line_no, file_state, *fields))
-            characters += sum(map(len, fields), len(fields))
-            if characters >= _CHUNK_CHARACTERS:
-                yield pa.record_batch(list(zip(*chunk)), schema=schema)
-                chunk, characters = [], 0
-    if chunk:
-        yield pa.record_batch(list(zip(*chunk)), schema=schema)
-
-
-def _split_one(export: dict, table: Table) -> Iterator[tuple]:
-    """An export's (line_no, file_state, fields) rows: its records, then its closing row."""
+        for part in _split_one(export, table):
+            columns = dict(zip(part.column_names, part.columns))
+            columns["export_id"] = pa.repeat(export["export_id"], len(part))
+            filled = [columns.get(field.name, pa.nulls(len(part), field.type)) for field in schema]
+            yield from pa.table(filled, schema).to_batches()
+
+
+def _split_one(export: dict, table: Table) -> Iterator[pa.Table]:
+    """An export's blocks of numbered records, then its closing row. Absent columns are left out."""
     try:
-        with _open_text(export) as text:
-            records = filter(None, csv.reader(text, strict=True))
-            header = next(records, None)
-            if header is None:
-                raise csv.Error("no header")
-            # An absent column reads the blank field that is added to the end of each record.
-            bind = itemgetter(*(header.index(c) if c in header else -1 for c in table.columns))
-            line_no = 0
-            for line_no, record in enumerate(records, start=1):
-                if len(record) != len(header):
-                    raise csv.Error("a record's field count differs from the header's")
-                yield line_no, None, bind([*record, ""])
-        known = set(header) & set(table.columns)
+        blocks = filter(None, (block.lstrip(b"\r\n") for block in _whole_records(export)))
+        opening = next(blocks, b"")
+        if not (first := _RECORD.match(opening)):
+            raise csv.Error("no header")
+        csv.field_size_limit(2**31 - 1)
+        [header] = csv.reader([first[0].decode()])
+        known = {name: header.index(name) for name in table.columns if name in header}
+        records = 0
+        for block in chain([opening[first.end() :]], blocks):
+            fields = _fields_of(block, len(header))
+            line_no = pa.arange(records + 1, records + 1 + len(fields))
+            yield pa.table({"line_no": line_no} | {n: fields[place] for n, place in known.items()})
+            records += len(fields)
         fits = len(known) == len(header) and table.day_column in known
-        state = "sound" if fits or line_no == 0 else "bad_header"
+        state = "sound" if fits or records == 0 else "bad_header"
     except _DAMAGE:
         state = "unreadable"
-    yield None, state, [""] * len(table.columns)
+    yield pa.table({"file_state": [state]})
 
 
-@contextmanager
-def _open_text(export: dict) -> Iterator[TextIO]:
+def _whole_records(export: dict) -> Iterator[bytes]:
+    """The inflated text of an export, in blocks that end where a record does."""
     path = export.get("path")
     source = files.SharedFile(path).open() if path else io.BytesIO(export.get("body") or b"")
-    csv.field_size_limit(2**31 - 1)
-    with source, gzip.open(source, "rt", encoding="utf-8-sig", newline="") as text:
-        yield text
+    with source, gzip.open(source) as text:
+        rest = text.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+        while more := text.read(max(_BLOCK_BYTES, len(rest))):
+            rest += more
+            end = _RECORDS.match(rest).end()
+            yield rest[:end]
+            rest = rest[end:]
+    if not _RECORDS.fullmatch(rest + b"\n"):
+        raise csv.Error("a quote is open or misplaced")
+    yield rest + b"\n"
+
+
+def _fields_of(block: bytes, width: int) -> pa.Table:
+    """Text columns. Invalid UTF-8 and records of another ``width`` are errors."""
+    names = list(map(str, range(width)))
+    # The blank line keeps Arrow from taking the start of a record for a byte order mark.
+    return arrow_csv.read_csv(
+        pa.BufferReader(b"\n" + block),
+        arrow_csv.ReadOptions(column_names=names, block_size=len(block) + 2, use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+    )
