@@ -86,9 +86,9 @@ def _night(spark: SparkSession, options: argparse.Namespace) -> int:
 
     urls = {"requests": options.requests_url, "dispatches": options.dispatches_url}
     exports = download_exports(store, urls, as_of, ExportService(headers))
-    report = run_night(store, exports, receiver, as_of, options.tz)
+    report = run_night(store, exports, receiver, as_of, options.tz, source_tz=options.source_tz)
     report.show()
-    return 0 if report.where("outcome = 'failed'").isEmpty() else 1
+    return 0 if report.where("cause IS NOT NULL").isEmpty() else 1
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -123,5 +123,6 @@ def _parser() -> argparse.ArgumentParser:
         "--as-of", type=datetime.fromisoformat, help="with an offset; by default the last 02:00"
     )
     night.add_argument("--tz", default=LOCAL_ZONE, help="the city's time zone")
+    night.add_argument("--source-tz", default="UTC", help="the zone of times without an offset")
     night.set_defaults(run=_night)
     return parser

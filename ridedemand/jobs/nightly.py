@@ -15,7 +15,7 @@ from ridedemand.jobs.ingest import load_exports
 from ridedemand.jobs.weights import run_id, stored_run, train_and_store_weights
 from ridedemand.operators.filters import during
 from ridedemand.plans.stand_imports import key_violations
-from ridedemand.runtime import small_frame
+from ridedemand.runtime import concurrently, small_frame
 from ridedemand.schemas import (
     BIGINT,
     DEMAND,
@@ -29,7 +29,8 @@ from ridedemand.schemas import (
     TIMESTAMP,
     Table,
 )
-from ridedemand.sources.receiver import NothingToPublish, Receiver, publish_weights
+from ridedemand.sources.http import TransferError
+from ridedemand.sources.receiver import NothingToPublish, Receiver, failure_kind, publish_weights
 from ridedemand.sources.store import Store
 
 # The stages in order, each with the table that shows its effect.
@@ -49,17 +50,20 @@ RUN_LOG = Table(
         "outcome": STRING,
         "row_count": BIGINT,
         "failed_exports": BIGINT,
+        "cause": STRING,
     },
     day_column="as_of",
 )
 
 
 class StageResult(NamedTuple):
-    """``outcome`` is 'done', 'skipped', 'failed' or 'not_run'."""
+    """``outcome`` is 'done', 'skipped', 'failed' or 'not_run'. The last two have a ``cause``:
+    'failed_export', 'overtaken', 'nothing_to_publish', or the kind of a failed delivery."""
 
     outcome: str
     row_count: int = 0
     failed_exports: int | None = None
+    cause: str | None = None
 
 
 def run_night(
@@ -70,15 +74,18 @@ def run_night(
     tz: str = LOCAL_ZONE,
     hours: float = LOOKBACK_HOURS,
     settings: ModelSettings = DEFAULT_MODEL,
+    source_tz: str = "UTC",
 ) -> DataFrame:
     """Run the night of ``as_of`` on the exports fetched within a day of it; one row per stage.
 
+    The two loads run side by side, and read times without an offset in ``source_tz``.
     After a failed export the sound ones are still loaded, but nothing is computed or published
     from incomplete data. A night without demand keeps the old weights and sends them again.
 
     Progress is kept in the store's run log. Calling this again with the same ``as_of`` skips the
     finished stages and resumes with the one that stopped or failed. Once a later night has counted
-    demand, an earlier one only loads, so that it cannot replace newer weights.
+    demand, an earlier one is 'overtaken' and only loads, so that it cannot replace newer weights.
+    A night has succeeded if no stage has a ``cause``.
     """
     as_of = as_utc(as_of)
     store.create()
@@ -87,12 +94,15 @@ def run_night(
 
     tonight = during(exports, "fetched_at", as_of, as_of + timedelta(days=1))
     progress = _Progress(store, as_of)
-    results = [
-        progress.run(f"load_{kind}", partial(_load, store, tonight, kind)) for kind in EXPORT_TABLES
-    ]
-    if progress.is_overtaken or any(result.outcome == "failed" for result in results):
-        later_stages = list(STAGES)[len(results) :]
-        results += [progress.finished(stage) or StageResult("not_run") for stage in later_stages]
+
+    def load(kind: str) -> StageResult:
+        return progress.run(f"load_{kind}", partial(_load, store, tonight, kind, source_tz))
+
+    results = concurrently(store.spark, load, EXPORT_TABLES)
+    obstacles = [result.cause for result in results] + ["overtaken"] * progress.is_overtaken
+    if cause := next(filter(None, obstacles), None):
+        held_back = StageResult("not_run", cause=cause)
+        results += [progress.finished(stage) or held_back for stage in list(STAGES)[len(results) :]]
     else:
         results += [
             progress.run("demand", lambda _: _count_demand(store, as_of, hours, tz)),
@@ -135,10 +145,10 @@ class _Progress:
         return result
 
 
-def _load(store: Store, exports: DataFrame, kind: str, load_id: str) -> StageResult:
-    report = load_exports(store, exports, kind, load_id)
+def _load(store: Store, exports: DataFrame, kind: str, source_tz: str, load_id: str) -> StageResult:
+    report = load_exports(store, exports, kind, load_id, source_tz)
     if report.failed_exports:
-        return StageResult("failed", report.records, report.failed_exports)
+        return StageResult("failed", report.records, report.failed_exports, "failed_export")
     return StageResult("done" if report.records else "skipped", report.records, 0)
 
 
@@ -163,4 +173,6 @@ def _publish(store: Store, receiver: Receiver) -> StageResult:
     try:
         return StageResult("done", publish_weights(store.read(SNAPSHOT), receiver).row_count)
     except NothingToPublish:
-        return StageResult("failed")
+        return StageResult("failed", cause="nothing_to_publish")
+    except TransferError as failure:
+        return StageResult("failed", cause=failure_kind(failure))

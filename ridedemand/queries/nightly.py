@@ -43,7 +43,7 @@ def nightly_run_failed_export(
 ) -> DataFrame:
     """A night on which a download failed: each stage with its failures and its table's size."""
     store = _starting_store(spark, folder)
-    return _with_table_rows(store, _run(store, folder, as_of, settings)).drop("as_of")
+    return _with_table_rows(store, _run(store, folder, as_of, settings)).drop("as_of", "cause")
 
 
 def nightly_run_without_demand(

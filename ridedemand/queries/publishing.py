@@ -48,15 +48,15 @@ def publish_weight_batches(spark: SparkSession, folder: str, batch_size: int = 5
 def publish_to_live_receiver(spark: SparkSession, folder: str) -> DataFrame:
     """Post the newest run to the service that the session names, and return the attempts made.
 
-    Without ``spark.ridedemand.receiver.url`` this is a dry run into a folder, which ``is_live``
-    shows.
+    Without ``spark.ridedemand.receiver.url`` the document only goes into a folder, and the outcome
+    is 'dry_run'.
     """
     url = spark.conf.get(RECEIVER_URL_SETTING, None)
     target = receiver.Receiver(url, api_headers(spark)) if url else stand_in_receiver(spark)
     delivery = receiver.publish_weights(newest_run(read_table(spark, folder, HISTORY)), target)
     return delivery.attempts.select(
         "attempt",
-        "outcome",
+        "outcome" if url else F.lit("dry_run").alias("outcome"),
         "detail",
         F.lit(delivery.row_count).cast("bigint").alias("row_count"),
         F.lit(bool(url)).alias("is_live"),

@@ -106,6 +106,13 @@ def publish_weights(
         sleep(receiver.retry_delay_seconds)
 
 
+def failure_kind(failure: http.TransferError) -> str:
+    """'timeout', 'http_error' or 'connection_error'."""
+    if isinstance(failure, http.TransferTimeout):
+        return "timeout"
+    return "http_error" if isinstance(failure, http.StatusFailure) else "connection_error"
+
+
 def _in_batches(records: DataFrame, row_count: int, batch_size: int | None) -> DataFrame:
     """Add a repeatable ``batch_id``: records are hashed into small groups and cut up in each."""
     if batch_size is None:
@@ -132,12 +139,9 @@ def _send(receiver: Receiver, document_id: str, records: Iterable[str]) -> dict:
     headers = {**receiver.headers, "Content-Type": "application/json", DOCUMENT_HEADER: document_id}
     try:
         receiver.transport(receiver.url, headers, receiver.timeout_seconds, _document(records))
-    except http.TransferTimeout as failure:
-        return {"outcome": "timeout", "detail": str(failure)}
-    except http.ConnectionFailure as failure:
-        return {"outcome": "connection_error", "detail": str(failure)}
-    except http.StatusFailure as failure:
-        return {"outcome": "http_error", "http_status": failure.status, "detail": str(failure)}
+    except http.TransferError as failure:
+        status = failure.status if isinstance(failure, http.StatusFailure) else None
+        return {"outcome": failure_kind(failure), "http_status": status, "detail": str(failure)}
     return {"outcome": "delivered"}
 
 

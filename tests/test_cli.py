@@ -31,7 +31,7 @@ def test_a_query_writes_its_result(spark, folder, tmp_path):
     assert_matches_sql(spark.read.parquet(output), folder, STAND_KEY_VIOLATIONS_SQL)
 
 
-def test_the_exit_status_says_whether_the_night_succeeded(spark, store, folder, tmp_path):
+def test_the_exit_status_says_whether_the_night_succeeded(spark, store, folder, tmp_path, capsys):
     assert cli.main(["import-stands", store.root, f"{folder}/taxi_stands.parquet"]) == 0
     assert_matches_sql(store.read(STANDS), folder, "FROM taxi_stands")
 
@@ -46,6 +46,8 @@ def test_the_exit_status_says_whether_the_night_succeeded(spark, store, folder,
     assert cli.main(night) == 1
     store.replace(SNAPSHOT, frame(spark, SNAPSHOT, [weight("A", "2026-05-01")]))
     assert cli.main(night) == 0
+    assert cli.main([*night[:-1], "2026-05-29T02:00+09:00"]) == 1
+    assert "overtaken" in capsys.readouterr().out
     assert len(list((tmp_path / "inbox").iterdir())) == 1
 
 

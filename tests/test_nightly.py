@@ -2,6 +2,7 @@
 
 import json
 import shutil
+import threading
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ridedemand.config import ModelSettings
-from ridedemand.jobs.nightly import run_night
+from ridedemand.jobs.nightly import RUN_LOG, run_night
 from ridedemand.queries import nightly
 from ridedemand.queries.demand import STAND_DEMAND_SQL
 from ridedemand.queries.inputs import AS_OF, EXPORT_RESPONSES
@@ -24,10 +25,11 @@ from ridedemand.schemas import (
     SNAPSHOT,
     STANDS,
 )
-from ridedemand.sources.receiver import folder_receiver
+from ridedemand.sources.http import TransferTimeout
+from ridedemand.sources.receiver import Receiver, folder_receiver
 from ridedemand.sources.store import Store
 from tests import brute_force
-from tests.build import export, frame, stand
+from tests.build import at, export, frame, stand
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 QUICK = ModelSettings(trees=2)
@@ -73,7 +75,7 @@ def test_a_night_without_demand_sends_the_old_snapshot_again(store, night, inbox
     assert night() == ALL_DONE
     quiet = night(as_of=AS_OF + timedelta(days=30))
     assert quiet == [("skipped", 0), ("skipped", 0), ("done", 0), ("skipped", 0), ("done", 2)]
-    emptied = store.spark.read.parquet(store.path(DEMAND))
+    emptied = store.spark.read.parquet(store.current_path(DEMAND))
     assert (emptied.columns, emptied.count(), store.read(HISTORY).count()) == (DEMAND.columns, 0, 2)
     first, second = documents(inbox)
     assert first == second
@@ -122,6 +124,32 @@ def test_a_night_that_runs_after_a_later_one_only_loads(store, night, inbox):
     assert len(documents(inbox)) == 1
 
 
+def test_a_failed_delivery_is_logged_with_its_kind_and_undoes_nothing(spark, store, night, inbox):
+    def never_answers(url, headers, timeout, chunks):
+        raise TransferTimeout("timed out")
+
+    down = Receiver("https://receiver.invalid", transport=never_answers, retry_delay_seconds=0)
+    report = run_night(store, frame(spark, EXPORT_RESPONSES, EXPORTS), down, AS_OF, settings=QUICK)
+    for stages in (report, store.read(RUN_LOG)):
+        failures = stages.where("outcome <> 'done'").select("stage", "outcome", "cause")
+        assert rows_of(failures) == [("publish", "failed", "timeout")]
+    assert night() == ALL_DONE
+    assert (store.read(HISTORY).count(), len(documents(inbox))) == (2, 1)
+
+
+def test_both_loads_run_at_once_and_read_bare_times_in_the_source_zone(spark, store, inbox):
+    both_loading = threading.Barrier(2, timeout=60)
+
+    def wait_for_the_other_load(table):
+        if table in (REQUESTS, DISPATCHES):
+            both_loading.wait()
+
+    exports = frame(spark, EXPORT_RESPONSES, EXPORTS)
+    watched = Store(spark, store.root, wait_for_the_other_load)
+    run_night(watched, exports, folder_receiver(spark, str(inbox)), AS_OF, source_tz="Asia/Seoul")
+    assert rows_of(store.read(REQUESTS).select("requested_at")) == [(at("2026-05-28 18:00"),)]
+
+
 def test_publishing_an_empty_snapshot_fails(night, inbox):
     assert night([])[-1] == ("failed", 0)
     assert not documents(inbox)

@@ -120,4 +120,4 @@ def test_batches_are_bounded_and_hold_every_row_once(spark, folder):
 def test_without_an_address_the_live_query_is_a_dry_run(spark, folder):
     snapshot_size = len(run_sql(folder, publishing.PUBLISH_WEIGHTS_SQL))
     attempts = rows_of(publishing.publish_to_live_receiver(spark, folder))
-    assert attempts == [(1, "delivered", None, snapshot_size, False)]
+    assert attempts == [(1, "dry_run", None, snapshot_size, False)]
