@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from ridedemand.config import LOCAL_ZONE, SERVICE_BOX, Box
 from ridedemand.functions.clock import slot_of
 from ridedemand.operators.filters import during, within_box
+from ridedemand.operators.lookup import in_key_ranges
 from ridedemand.operators.nearest import StandLocator
-from ridedemand.operators.skew import having_key_in, splittable
+from ridedemand.operators.skew import crowded_keys, splittable
 
 START = ("start_latitude", "start_longitude")
 END = ("end_latitude", "end_longitude")
@@ -36,8 +37,8 @@ class Rides:
     box: Box = SERVICE_BOX
 
     def only(self, dispatches: DataFrame) -> "Rides":
-        """Some of the dispatches with just their requests, however old, so no other is located."""
-        requests = having_key_in(self.requests, dispatches, "request_id")
+        """Some of the dispatches, with the requests in the ranges of their ids, however old."""
+        requests = in_key_ranges(self.requests, dispatches, "request_id")
         return replace(self, dispatches=dispatches, requests=requests)
 
     def during(self, start: datetime | None = None, until: datetime | None = None) -> "Rides":
@@ -53,6 +54,12 @@ class Rides:
     def locator(self) -> StandLocator:
         return StandLocator(self.stands, box=self.box)
 
+    @cached_property
+    def crowded_ids(self) -> list[int]:
+        """The request ids with too many rows for one task."""
+        ids = self.dispatches.select("request_id").union(self.requests.select("request_id"))
+        return crowded_keys(ids, "request_id")
+
     def starts(self) -> DataFrame:
         """The request rows that can be part of a pickup."""
         return within_box(self.requests.where("request_id IS NOT NULL"), *START, self.box)
@@ -79,13 +86,23 @@ class Rides:
     def request_stands(self) -> DataFrame:
         """``request_rows`` per request and nearest stand: at most one row per stand for any id."""
         located = self.locate(self.starts().select("request_id", *START))
-        return located.groupBy("request_id", "stand_id").agg(F.count("*").alias("request_rows"))
+        return self.counted(located.select("request_id", "stand_id"), "request_rows")
 
     def dispatch_counts(self, by: Sequence[Column | str] = ()) -> DataFrame:
         """``dispatch_rows`` per request and value of ``by``."""
         with_request = self.dispatches.where("request_id IS NOT NULL")
-        counts = with_request.groupBy("request_id", *by).agg(F.count("*").alias("dispatch_rows"))
-        return counts if by else splittable(counts)
+        return self.counted(with_request.select("request_id", *by), "dispatch_rows")
+
+    def counted(self, rows: DataFrame, name: str) -> DataFrame:
+        """The distinct ``rows`` with their number as ``name``, ready to join on ``request_id``.
+
+        One shuffle by id serves both the count and the join. Only if an id is crowded are rows
+        counted first, which takes a second shuffle but keeps that id out of any single task.
+        """
+        count = F.count("*").alias(name)
+        if self.crowded_ids:
+            return splittable(rows.groupBy(rows.columns).agg(count))
+        return rows.repartition("request_id").groupBy(rows.columns).agg(count)
 
     def pickups_by(self, by: Sequence[Column | str]) -> DataFrame:
         """``pickups`` per request, nearest ``stand_id`` and value of the dispatch's ``by``."""

@@ -1,11 +1,16 @@
 """Helpers that keep a hot key, or a heap of costly rows, from landing on one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 1_000_000
 
 _MORE_THAN_ANY_STAGE_HAS = 1_000_000
+_SAMPLED_SHARE = 0.001
+_LEAST_SIGHTINGS = 10
+_LANES_PER_TASK = 4
 
 
 def splittable(rows: DataFrame) -> DataFrame:
@@ -23,9 +28,34 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     For small rows that each stand for much work, which Spark would pack into a few tasks.
     """
-    spark = rows.sparkSession
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_width, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(_width(rows), *keys)
+
+
+def crowded_keys(rows: DataFrame, key: str) -> list:
+    """The non-null values of ``key`` that seem to fill a shuffle partition on their own.
+
+    There are no more of them than partitions. They are judged from a sample, so they may choose
+    between plans, but must never decide a result.
+    """
+    sample = rows.select(key).dropna().sample(_SAMPLED_SHARE, seed=0)
+    counts = sample.groupBy(key).count()
+    fair_share = counts.agg(F.sum("count")).scalar() / _width(rows)
+    crowded = counts.where(F.col("count") >= F.greatest(fair_share, F.lit(_LEAST_SIGHTINGS)))
+    return [row[key] for row in crowded.collect()]
+
+
+def salted_join(dealt: DataFrame, copied: DataFrame, key: str, crowded: Sequence) -> DataFrame:
+    """An inner join that spreads the pairs of the ``crowded`` keys evenly over all tasks.
+
+    Their rows in ``dealt`` go to one of many lanes each, and those in ``copied`` to every lane.
+    """
+    if not crowded:
+        return dealt.join(copied, key)
+    lanes = F.when(F.col(key).isin(*crowded), _width(dealt) * _LANES_PER_TASK).otherwise(1)
+    dealt = dealt.withColumn("_lane", F.pmod(F.hash(*dealt.columns), lanes))
+    copied = copied.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    on = [key, "_lane"]
+    return spread(dealt, *on).join(spread(copied, *on), on).drop("_lane")
 
 
 def having_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
@@ -43,6 +73,12 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
+def _width(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_width, spark.sparkContext.defaultParallelism)
+
+
 def _join_keys(rows: DataFrame, others: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
     distinct_keys = splittable(others.select(*keys).distinct())
     return splittable(rows.join(distinct_keys, list(keys), how))

@@ -9,7 +9,8 @@ from ridedemand.config import SERVICE_BOX, Box
 from ridedemand.functions.geo import finite_or_null, haversine_km
 from ridedemand.operators.filters import within_box
 from ridedemand.operators.nearest import StandLocator
-from ridedemand.operators.rides import START, Rides, join_requests
+from ridedemand.operators.rides import START, Rides
+from ridedemand.operators.skew import salted_join
 
 WALKING_KM = 0.5
 
@@ -55,15 +56,17 @@ def stand_coverage(rides: Rides, far_km: float = WALKING_KM) -> DataFrame:
 
 def assigned_stand_check(rides: Rides) -> DataFrame:
     """Per stand that cars left from, how often it was the nearest and how much farther it was."""
-    points = rides.starts().groupBy("request_id", *START).agg(F.count("*").alias("request_rows"))
+    points = rides.locate(rides.counted(rides.starts().select("request_id", *START), "request_rows"))
     assignments = rides.dispatch_counts([F.col("stand_id").alias("assigned_stand_id")])
     known = rides.stands.select(
         F.col("id").alias("assigned_stand_id"),
         F.lit(True).alias("is_known"),
         *(finite_or_null(name).alias(name) for name in ("latitude", "longitude")),
     )
+    placed = assignments.join(known, "assigned_stand_id", "left")
     return (
-        join_requests(assignments.join(known, "assigned_stand_id", "left"), rides.locate(points))
+        salted_join(points, placed, "request_id", rides.crowded_ids)
+        .withColumn("pickups", F.expr("dispatch_rows * request_rows"))
         .withColumn("assigned_km", haversine_km(*START, "latitude", "longitude"))
         .groupBy("assigned_stand_id", F.expr("is_known IS NOT NULL AS is_known"))
         .agg(

@@ -105,7 +105,7 @@ def unserved_requests(rides: Rides) -> DataFrame:
     asked = rides.starts().select("request_id", *START, *slot_of("requested_at", rides.tz))
     requests = rides.locate(asked).select("request_id", *CELL).distinct()
     cells = (
-        requests.join(rides.dispatch_counts(), "request_id", "left")
+        requests.join(splittable(rides.dispatch_counts()), "request_id", "left")
         .groupBy(CELL)
         .agg(F.count("*").alias("requests"), F.expr("count_if(dispatch_rows IS NULL) AS unserved"))
     )

@@ -3,11 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridedemand.jobs.demand import DAILY_DEMAND, refresh_daily_demand
 from ridedemand.operators.rides import Rides
+from ridedemand.operators.skew import salted_join
 from ridedemand.plans.coverage import stand_coverage
-from ridedemand.plans.demand import stand_demand
+from ridedemand.plans.demand import daily_demand, stand_demand
 from ridedemand.plans.demand_audit import demand_without_repeats
 from ridedemand.queries.inputs import AS_OF, read_rides
 from ridedemand.schemas import DISPATCHES, REQUESTS, STANDS
@@ -104,13 +106,36 @@ def test_an_id_that_is_hot_on_both_sides_is_counted_without_pairing_its_rows(spa
     ]
 
 
-@pytest.mark.parametrize("analysis", [stand_coverage, lambda rides: stand_demand(rides, AS_OF)])
-def test_a_hot_id_is_split_over_tasks_where_rows_are_joined_uncounted(spark, set_conf, analysis):
+@pytest.mark.parametrize("analysis", [daily_demand, lambda rides: stand_demand(rides, AS_OF)])
+def test_each_side_is_shuffled_once_unless_an_id_is_crowded(spark, data_dir, set_conf, analysis):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ordinary = plan_of(analysis(read_rides(spark, str(data_dir / "sf0.001"))))
+    assert ordinary.count("Exchange hashpartitioning") == 3
+    # With a crowded id, no row is shuffled by its id alone before it has been counted.
+    assert "REPARTITION_BY_COL" not in plan_of(analysis(hot_rides(spark, 60_000)))
+
+
+def test_the_ids_of_a_window_bound_the_scan_of_requests(spark, folder, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", "10000")
+    assert "GreaterThanOrEqual(request_id," in plan_of(stand_demand(read_rides(spark, folder), AS_OF))
+
+
+def test_the_pairs_of_a_crowded_id_are_spread_evenly_without_adaptive_execution(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rides = hot_rides(spark, 60_000)
+    assert rides.crowded_ids == [0]
+    cars = spark.range(50).selectExpr("greatest(id - 48, 0) AS request_id", "id AS car")
+    pairs = salted_join(rides.requests, cars, "request_id", rides.crowded_ids)
+    per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 20_000 * 49 + 1 and max(per_task) < 0.35 * sum(per_task)
+
+
+def test_a_hot_id_is_split_over_tasks_where_rows_are_joined_uncounted(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    result = analysis(hot_rides(spark, 60_000))
+    result = stand_coverage(hot_rides(spark, 60_000))
     result.collect()
     assert "skew=true" in plan_of(result)
 
