@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridedemand.functions.clock import micros, time_bucket
-from ridedemand.operators.skew import having_key_in
+
+_MAX_SPANS = 1024
+_NEVER = 2**63 - 1
 
 
 def as_of_join(
@@ -17,42 +19,33 @@ def as_of_join(
     ts: str,
     name: str,
     strictly_before: bool = False,
-    span: timedelta = timedelta(hours=1),
 ) -> DataFrame:
     """Add to every row the struct ``name``: its key's latest version as of the row's time.
 
     Both tables have the ``keys`` and the time ``ts``, which together identify a version. The
     struct holds the version's other columns, time first, and is null if there is no version yet.
 
-    Time is cut into spans. Most rows take the version that their span opened with, found on a
-    timeline with one entry per span. Only in spans in which a version appears are moments and
-    versions sorted together, one span at a time.
+    A version is valid until its key's next one. Time is cut into spans with about one version per
+    key, and each version is listed under the spans that it reaches. So ``rows`` is joined once, on
+    key and span, and meets only a few versions there.
     """
-    place = [*keys, "_span"]
     values = [column for column in versions.columns if column not in (*keys, ts)]
-    spanned = rows.withColumn("_span", time_bucket(ts, span))
-    changes = versions.select(
-        *keys, ts, time_bucket(ts, span).alias("_span"), F.struct(ts, *values).alias("_version")
+    edges = _span_edges(versions, keys, ts)
+    since = F.unix_micros(ts) + int(strictly_before)
+    valid = versions.select(
+        *(F.col(key).alias(f"_key_{key}") for key in keys),
+        since.alias("_since"),
+        F.lead(since, 1, _NEVER).over(Window.partitionBy(*keys).orderBy(ts)).alias("_until"),
+        F.struct(ts, *values).alias(name),
     )
+    valid = _with_span(valid, "_first", F.col("_since"), edges)
+    valid = _with_span(valid, "_last", F.col("_until") - 1, edges)
+    listed = valid.withColumn("_reached", F.explode_outer(F.sequence("_first", "_last")))
 
-    def latest_before(order: WindowSpec) -> Column:
-        return F.max("_version").over(order.rowsBetween(Window.unboundedPreceding, -1))
-
-    spans = changes.unionByName(spanned.select(place).distinct(), allowMissingColumns=True)
-    closing = spans.groupBy(place).agg(F.max("_version").alias("_version"))
-    by_span = Window.partitionBy(*keys).orderBy("_span")
-    opening = closing.select(*place, latest_before(by_span).alias("_opening")).dropna()
-
-    moments = having_key_in(spanned.select(*place, ts), changes, *place).distinct()
-    tie = F.asc_nulls_first("_version") if strictly_before else F.asc_nulls_last("_version")
-    within = (
-        changes.unionByName(moments, allowMissingColumns=True)
-        .withColumn("_within", latest_before(Window.partitionBy(place).orderBy(ts, tie)))
-        .where("_version IS NULL AND _within IS NOT NULL")
-        .select(*keys, ts, "_within")
-    )
-    both = spanned.join(opening, place, "left").join(within, [*keys, ts], "left")
-    return both.select(*rows.columns, F.coalesce("_within", "_opening").alias(name))
+    same_place = [F.col(key) == F.col(f"_key_{key}") for key in keys] + [F.expr("_span = _reached")]
+    in_force = F.expr(f"unix_micros({ts}) >= _since AND unix_micros({ts}) < _until")
+    spanned = _with_span(rows, "_span", F.unix_micros(ts), edges)
+    return spanned.join(listed, [*same_place, in_force], "left").select(*rows.columns, name)
 
 
 def join_following(
@@ -69,3 +62,27 @@ def join_following(
     pairs = reaching.join(bucketed, [key, "_bucket"])
     delay = F.unix_micros(later_ts) - F.unix_micros(earlier_ts)
     return pairs.where(delay.between(0, micros(limit))).drop("_bucket")
+
+
+def _span_edges(versions: DataFrame, keys: Sequence[str], ts: str) -> list[int]:
+    """Times that cut the versions into equal shares, about as many as a key has versions."""
+    levels = ", ".join(f"{i / _MAX_SPANS}D" for i in range(1, _MAX_SPANS))
+    count, key_count, quantiles = versions.agg(
+        F.count("*"),
+        F.approx_count_distinct(F.xxhash64(*keys)),
+        F.expr(f"percentile_approx(unix_micros({ts}), array({levels}))"),
+    ).first()
+    stride = max(1, _MAX_SPANS * key_count // max(2 * count, 1))
+    return sorted(set((quantiles or [])[stride - 1 :: stride]))
+
+
+def _with_span(rows: DataFrame, name: str, moment: Column, edges: Sequence[int]) -> DataFrame:
+    """Add the number of ``edges`` at or before ``moment``, found by halving."""
+    steps = len(edges).bit_length()
+    padded = [*edges, *[_NEVER] * (2**steps - len(edges))]
+    table = F.expr(f"array({', '.join(f'{edge}L' for edge in padded)})")
+    rows, span = rows.withColumn(name, F.lit(0)), F.col(name)
+    for step in (2**power for power in reversed(range(steps))):
+        is_beyond = table[span + (step - 1)] <= moment
+        rows = rows.withColumn(name, span + F.when(is_beyond, step).otherwise(0))
+    return rows

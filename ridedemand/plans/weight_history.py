@@ -49,13 +49,13 @@ def missed_days(
 
 def weight_drift(history: DataFrame) -> DataFrame:
     """Per run, how far its weights lie from their cells' previous ones, however long ago."""
-    weights = history.select(*CELL, "created_at", "weight")
-    paired = as_of_join(weights, weights, CELL, "created_at", "previous", strictly_before=True)
-    return paired.groupBy("created_at").agg(
+    previous = F.lag("weight").over(Window.partitionBy(*CELL).orderBy("created_at"))
+    changes = history.withColumn("change", F.abs(F.col("weight") - previous))
+    return changes.groupBy("created_at").agg(
         F.count("*").alias("cells"),
-        F.expr("count_if(previous IS NULL) AS new_cells"),
-        F.expr("avg(abs(weight - previous.weight)) AS mean_abs_change"),
-        F.expr("max(abs(weight - previous.weight)) AS max_abs_change"),
+        F.count_if(F.isnull("change")).alias("new_cells"),
+        F.avg("change").alias("mean_abs_change"),
+        F.max("change").alias("max_abs_change"),
     )
 
 
