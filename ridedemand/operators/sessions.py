@@ -8,32 +8,53 @@ from pyspark.sql import functions as F
 from ridedemand.functions.clock import micros, time_bucket
 
 
-def sessionize(requests: DataFrame, gap: timedelta) -> DataFrame:
+def sessionize(requests: DataFrame, gap: timedelta, earlier: DataFrame | None = None) -> DataFrame:
     """One row per run of a rider's requests in which none follows the last by more than ``gap``.
 
     ``requests`` has ``user_id``, ``requested_at``, ``request_id`` and their ``request_rows``.
     Rows within one gap-long slice of time always share a session, so only slices are put in
     order: a rider has no more of them than the clock allows, whatever the number of rows.
+
+    ``earlier`` results of this function are extended and joined without their rows. An id that
+    they have counted and that occurs again must be in ``requests`` at its earlier times too, there
+    with 0 ``request_rows``, so that it counts once.
     """
-    sliced = requests.withColumn("slice", time_bucket("requested_at", gap))
+    parts = requests.selectExpr(
+        "user_id",
+        "requested_at AS first_at",
+        "requested_at AS last_at",
+        "request_rows",
+        "request_id",
+        "bigint(NULL) AS requests",
+    )
+    if earlier is not None:
+        parts = parts.unionByName(earlier, allowMissingColumns=True)
+    sliced = parts.withColumn("slice", time_bucket("first_at", gap))
     slices = sliced.groupBy("user_id", "slice").agg(
-        F.expr("unix_micros(min(requested_at)) AS opens"),
-        F.expr("unix_micros(max(requested_at)) AS closes"),
+        F.expr("unix_micros(min(first_at)) AS opens"),
+        F.expr("unix_micros(max(last_at)) AS closes"),
+        F.expr("count(requests) AS summaries"),
     )
     in_order = Window.partitionBy("user_id").orderBy("slice")
-    numbered = (
-        slices.withColumn("pause", F.col("opens") - F.lag("closes").over(in_order))
-        .withColumn("session", F.count_if(F.col("pause") > micros(gap)).over(in_order))
-        .select("user_id", "slice", "session")
+    closed = F.max("closes").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = slices.withColumn("pause", F.col("opens") - closed).select(
+        "user_id",
+        "slice",
+        F.count_if(F.col("pause") > micros(gap)).over(in_order).alias("session"),
+        F.sum("summaries").over(in_order).alias("summary"),
     )
+    counted_before = "count(DISTINCT request_id, if(request_rows = 0, summary, NULL))"
     return (
         sliced.join(numbered, ["user_id", "slice"])
         .groupBy("user_id", "session")
         .agg(
-            F.min("requested_at").alias("first_at"),
-            F.max("requested_at").alias("last_at"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
             F.sum("request_rows").alias("request_rows"),
-            F.count_distinct("request_id").alias("requests"),
+            F.expr(
+                f"coalesce(sum(requests), 0) + count(DISTINCT request_id) - {counted_before}"
+            ).alias("requests"),
         )
+        .where("request_rows > 0")
         .drop("session")
     )

@@ -44,18 +44,18 @@ def ingest_new_exports(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Demand per service day, kept current as dispatches stream in."""
     store, rides = empty_store(spark), read_rides(spark, folder)
-    with demand.cached_request_stands(rides) as request_stands:
-        job = partial(demand.keep_daily_demand, store, request_stands=request_stands)
-        replay(job, rides.dispatches.select("request_id", "created_at"))
+    request_stands = demand.stored_request_stands(rides)
+    job = partial(demand.keep_daily_demand, store, request_stands=request_stands)
+    replay(job, rides.dispatches.select("request_id", "created_at"))
     return store.read(DAILY_DEMAND)
 
 
 def stream_rolling_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Each stand's 24-hour demand every six hours, kept current as dispatches stream in."""
     store, rides = empty_store(spark), read_rides(spark, folder)
-    with demand.cached_request_stands(rides) as request_stands:
-        job = partial(demand.keep_rolling_demand, store, request_stands=request_stands)
-        replay(job, rides.dispatches.select("request_id", "created_at"))
+    request_stands = demand.stored_request_stands(rides)
+    job = partial(demand.keep_rolling_demand, store, request_stands=request_stands)
+    replay(job, rides.dispatches.select("request_id", "created_at"))
     return store.read(demand.ROLLING_DEMAND).drop("end_date")
 
 

@@ -9,10 +9,11 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ridedemand.operators.skew import spread
-from ridedemand.runtime import checkpointed
+from ridedemand.runtime import checkpointed, small_frame
 from ridedemand.schemas import BIGINT, INT, STRING, TIMESTAMP, struct_of
 from ridedemand.sources import files
 from ridedemand.sources.http import (
@@ -30,6 +31,8 @@ Transport = Callable[[dict, Mapping[str, str], float], AbstractContextManager[It
 
 _CHUNK_BYTES = 1 << 20
 _LANDED_STATUS = 200
+_ANY_AGE = "365000d"
+_LISTING = struct_of({"path": STRING, "modificationTime": TIMESTAMP})
 _REPORT = struct_of(
     {
         "export_id": BIGINT,
@@ -98,21 +101,47 @@ def fetch_exports(downloads: DataFrame, landing: str, service: ExportService) ->
 def watch_landing(spark: SparkSession, landing: str, files_per_batch: int = 10_000) -> DataFrame:
     """A stream with a row for each file that lands, as a table of exports.
 
-    Only names are listed here; the load reads the files. Spark lists no file of zero bytes.
+    Only names are listed here; the load reads the files. As everywhere in Spark, names that begin
+    with a dot or an underscore are hidden, which suits drafts. A file of zero bytes starts a batch
+    but has no row in it: see :func:`empty_files`.
     """
     files.make_folder(spark, landing)
     listing = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.csv.gz")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        # Spark would otherwise pass over a file that is moved in with an old modification time.
+        .option("maxFileAge", _ANY_AGE)
         .load(landing)
     )
-    return listing.selectExpr(
-        r"bigint(regexp_extract(path, r'(-?\d+)\.csv\.gz$')) AS export_id",
-        "regexp_extract(path, 'kind=([^/]*)/[^/]*$') AS kind",
-        "modificationTime AS fetched_at",
-        f"{_LANDED_STATUS} AS http_status",
+    return _as_exports(listing, files.qualified(spark, landing))
+
+
+def empty_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The landed files of zero bytes, as a table of exports. Spark's readers give them no row."""
+    root, schema = files.qualified(spark, landing), to_arrow_schema(_LISTING)
+
+    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, found in files.SharedFile(root).files_below():
+            if found.size == 0 and not any(part[0] in "._" for part in name.split("/")):
+                yield pa.record_batch([[f"{root}/{name}"], [found.mtime]], schema=schema)
+
+    once = small_frame(spark, [(root,)], "root string").coalesce(1)
+    return _as_exports(once.mapInArrow(find, _LISTING), root)
+
+
+def _as_exports(listing: DataFrame, root: str) -> DataFrame:
+    """A file named as :func:`fetch_exports` does keeps its id; any other is known by its path.
+
+    Its ``kind`` is that of the ``kind=`` folder above it, or empty.
+    """
+    name = F.substr("path", F.lit(len(root) + 2))
+    given_id = F.regexp_extract(name, r"\Akind=[^/]*/(0|-?[1-9]\d*)\.csv\.gz\z", 1).try_cast(BIGINT)
+    return listing.select(
+        F.coalesce(given_id, F.xxhash64(name)).alias("export_id"),
+        F.regexp_extract(name, "(?:^|/)kind=([^/]*)/", 1).alias("kind"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(_LANDED_STATUS).alias("http_status"),
         "path",
     )
 

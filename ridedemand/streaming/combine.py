@@ -1,39 +1,20 @@
-"""Shrinking a hot key's rows inside each task, before a stream is shuffled.
+"""Shrinking a hot key's rows inside each task, before a stream is shuffled."""
 
-A stream has no adaptive skew handling, and a grouped aggregate in it would keep state. These
-steps keep none: they reduce one Arrow batch at a time and leave the rest to the shuffle.
-"""
+from collections.abc import Iterator
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-
-
-def count_in_task(rows: DataFrame, name: str) -> DataFrame:
-    """Merge equal rows that lie close together, adding their number as ``name``."""
-    columns = rows.columns
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(columns, use_threads=False)
-            counted = groups.aggregate([([], "count_all")]).select([*columns, "count_all"])
-            yield from counted.rename_columns([*columns, name]).to_batches()
 
-    return rows.mapInArrow(count, T.StructType([*rows.schema, T.StructField(name, T.LongType())]))
 
+def first_in_task(rows: DataFrame, key: str) -> DataFrame:
+    """Of rows with equal ``key`` that lie close together, keep the first.
 
-def greatest_in_task(rows: DataFrame, key: str, precedence: Sequence[str] = ()) -> DataFrame:
-    """Of rows with equal ``key`` that lie close together, keep the greatest, nulls being lowest."""
-    order = [(name, "descending") for name in precedence]
+    Streaming deduplication has no such step of its own, and no adaptive skew handling.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by(order) if order else batch
-            places = pa.table({"key": ordered[key], "row": np.arange(len(ordered))})
-            firsts = places.group_by("key", use_threads=False).aggregate([("row", "min")])
-            yield ordered.take(firsts["row_min"].combine_chunks())
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
     return rows.mapInArrow(keep, rows.schema)

@@ -1,12 +1,11 @@
 """Demand kept current as dispatches stream in.
 
-The stream is joined to the static :func:`cached_request_stands`, so a request of any age matches.
-The only state is one count per output row. It grows with stands and days, not with rides, so no
-watermark is needed, and a future-dated dispatch cannot shut out earlier ones.
+Each batch looks up its own ids in the :func:`stored_request_stands`, so a request of any age
+matches. What it adds is logged under its load id, and the days that it touches are summed afresh
+from that log. A batch can therefore be repeated. No watermark is needed, so a future-dated
+dispatch cannot shut out earlier ones.
 """
 
-from collections.abc import Callable
-from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +14,13 @@ from pyspark.sql import functions as F
 from ridedemand.config import LOCAL_ZONE, SERVICE_DAY_START_HOUR
 from ridedemand.functions.clock import service_day, slot_of, utc_date
 from ridedemand.jobs.demand import DAILY_DEMAND
-from ridedemand.jobs.upserts import upsert
+from ridedemand.operators.filters import in_partitions
+from ridedemand.operators.lookup import looked_up
 from ridedemand.operators.rides import Rides, join_requests
 from ridedemand.plans.demand import count_demand
-from ridedemand.runtime import cached, checkpointed
-from ridedemand.schemas import BIGINT, DAILY_KEY, DATE, STRING, TIMESTAMP, Table
-from ridedemand.sources.store import Store
-from ridedemand.streaming.combine import count_in_task
+from ridedemand.runtime import checkpointed, staged
+from ridedemand.schemas import BIGINT, DATE, EVENT_DATE, LOAD_ID, STRING, TIMESTAMP, Table
+from ridedemand.sources.store import Store, distinct_values
 from ridedemand.streaming.runner import StreamRun
 
 ROLLING_DEMAND = Table(
@@ -37,11 +36,9 @@ ROLLING_DEMAND = Table(
 )
 
 
-def cached_request_stands(rides: Rides) -> AbstractContextManager[DataFrame]:
-    """Requests with their stands, located once and kept in join order, so that a batch shuffles
-    only its own rows."""
-    by_id = rides.request_stands().repartition("request_id").sortWithinPartitions("request_id")
-    return cached(by_id)
+def stored_request_stands(rides: Rides) -> DataFrame:
+    """Requests with their stands, located once and stored in the shared folder in order of id."""
+    return staged(rides.request_stands().orderBy("request_id"), "request-stands")
 
 
 def keep_daily_demand(
@@ -53,9 +50,12 @@ def keep_daily_demand(
 ) -> None:
     """Maintain demand per service day. A batch rewrites only the days it adds to."""
     day = service_day("created_at", tz).alias("service_day")
-    pickups = _pickups(request_stands, dispatches, day, *slot_of("created_at", tz))
-    totals = count_demand(pickups, per=["service_day"])
-    run.write(totals, _upserting(store, DAILY_DEMAND, DAILY_KEY))
+
+    def add(batch: DataFrame, load_id: str) -> None:
+        pickups = _pickups(request_stands, batch, day, *slot_of("created_at", tz))
+        _add_demand(store, DAILY_DEMAND, count_demand(pickups, per=["service_day"]), load_id)
+
+    run.write(dispatches, add)
 
 
 def keep_rolling_demand(
@@ -76,28 +76,37 @@ def keep_rolling_demand(
         spans = (f"{span.total_seconds():.0f} seconds" for span in (width, step, offset))
         return F.window(wall_time, *spans)
 
-    # Dispatches are first counted per step, and only those counts are spread over the windows.
-    steps = dispatches.withColumn("step", window(F.from_utc_timestamp("created_at", tz), step))
-    totals = (
-        _pickups(request_stands, steps, F.col("step.start").alias("step_start"))
-        .groupBy(window("step_start", length), "stand_id")
-        .agg(F.sum("pickups").alias("demand"))
-        .select(
-            F.to_utc_timestamp("window.start", tz).alias("window_start"),
-            F.to_utc_timestamp("window.end", tz).alias("window_end"),
-            "stand_id",
-            "demand",
+    def add(batch: DataFrame, load_id: str) -> None:
+        # Dispatches are first counted per step, and only those counts are spread over the windows.
+        steps = batch.withColumn("step", window(F.from_utc_timestamp("created_at", tz), step))
+        added = (
+            _pickups(request_stands, steps, F.col("step.start").alias("step_start"))
+            .groupBy(window("step_start", length), "stand_id")
+            .agg(F.sum("pickups").alias("demand"))
+            .select(
+                F.to_utc_timestamp("window.start", tz).alias("window_start"),
+                F.to_utc_timestamp("window.end", tz).alias("window_end"),
+                "stand_id",
+                "demand",
+            )
+            .withColumn("end_date", utc_date("window_end"))
         )
-        .withColumn("end_date", utc_date("window_end"))
-    )
-    run.write(totals, _upserting(store, ROLLING_DEMAND, ["window_end", "stand_id"]))
+        _add_demand(store, ROLLING_DEMAND, added, load_id)
+
+    run.write(dispatches, add)
 
 
-def _upserting(store: Store, table: Table, keys: list[str]) -> Callable[[DataFrame, str], None]:
-    """A sink for running totals. It stores totals, not increments, so a repeat does no harm."""
-    return lambda changed, _load_id: upsert(store, table, checkpointed(changed), keys)
+def _add_demand(store: Store, totals: Table, added: DataFrame, load_id: str) -> None:
+    additions = Table(f"{totals.name}_additions", totals.types, day_column=totals.partition_column)
+    store.append(additions, added, load_id)
+    logged = store.read(additions)
+    if days := distinct_values(in_partitions(logged, LOAD_ID, [load_id]), EVENT_DATE):
+        keys = [name for name in totals.columns if name != "demand"]
+        touched = in_partitions(logged, EVENT_DATE, days).groupBy(keys)
+        store.replace_partitions(totals, touched.agg(F.sum("demand").alias("demand")))
 
 
 def _pickups(request_stands: DataFrame, dispatches: DataFrame, *by: Column) -> DataFrame:
-    times = dispatches.where("request_id IS NOT NULL").select("request_id", *by)
-    return join_requests(count_in_task(times, "dispatch_rows"), request_stands)
+    times = dispatches.where("request_id IS NOT NULL").groupBy("request_id", *by)
+    counts = checkpointed(times.agg(F.count("*").alias("dispatch_rows")))
+    return join_requests(counts, looked_up(request_stands, counts, "request_id"))

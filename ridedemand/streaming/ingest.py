@@ -3,33 +3,52 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridedemand.functions.rows import fingerprint
-from ridedemand.jobs.ingest import load_exports
-from ridedemand.runtime import concurrently
-from ridedemand.schemas import DISPATCHES, EXPORT_TABLES
-from ridedemand.sources.landing import watch_landing
+from ridedemand.jobs.ingest import EXPORT_LOGS, load_exports
+from ridedemand.runtime import checkpointed, concurrently
+from ridedemand.schemas import DISPATCHES, EXPORT_TABLES, LOAD_ID, STRING, TIMESTAMP, Table
+from ridedemand.sources.landing import empty_files, watch_landing
 from ridedemand.sources.store import Store
-from ridedemand.streaming.combine import greatest_in_task
+from ridedemand.streaming.combine import first_in_task
 from ridedemand.streaming.runner import StreamRun
 
+# Landed files that lie in no folder of a known kind, and so belong to neither export log.
+MISPLACED_LOG = Table(
+    "misplaced_export_log",
+    {"path": STRING, "fetched_at": TIMESTAMP, "verdict": STRING},
+    day_column="fetched_at",
+)
+
 
 def ingest_exports(store: Store, exports: DataFrame, run: StreamRun) -> None:
     """Load a stream of exports into the same tables, by the same rules, as the nightly run.
 
     The export logs record the failed exports and keep either path from loading one twice.
     """
+    run.write(exports, partial(_load_kinds, store))
 
-    def load(batch: DataFrame, load_id: str) -> None:
-        load_kind = partial(load_exports, store, batch, load_id=load_id)
-        concurrently(store.spark, load_kind, EXPORT_TABLES)
 
-    run.write(exports, load)
+def ingest_new_exports(store: Store, landing: str, run: StreamRun) -> None:
+    """Load the export files that have landed since the last run.
 
+    Every file gets one verdict, under its path, in its kind's export log or the log of misplaced
+    files. No file holds up another.
+    """
 
-def ingest_new_exports(store: Store, landing: str, run: StreamRun) -> None:
-    """Load the export files that have landed since the last run."""
-    ingest_exports(store, watch_landing(store.spark, landing), run)
+    def load(batch: DataFrame, load_id: str) -> None:
+        empty = empty_files(store.spark, landing)
+        for log in (*EXPORT_LOGS.values(), MISPLACED_LOG):
+            logged = store.read(log).where((F.col(LOAD_ID) != load_id) & (F.col("verdict") != "ok"))
+            empty = empty.join(logged, "path", "left_anti")
+        exports = checkpointed(empty.unionByName(batch))
+        misplaced = exports.where(~F.col("kind").isin(*EXPORT_TABLES))
+        if not misplaced.isEmpty():
+            store.append(MISPLACED_LOG, misplaced.withColumn("verdict", F.lit("misplaced")), load_id)
+        _load_kinds(store, exports, load_id)
+
+    run.write(watch_landing(store.spark, landing), load)
 
 
 def store_distinct_dispatches(store: Store, dispatches: DataFrame, run: StreamRun) -> None:
@@ -38,5 +57,9 @@ def store_distinct_dispatches(store: Store, dispatches: DataFrame, run: StreamRu
     No watermark can bound how late a reload comes, so the state keeps every row's fingerprint.
     """
     marked = dispatches.withColumn("fingerprint", fingerprint(DISPATCHES))
-    firsts = greatest_in_task(marked, "fingerprint").dropDuplicates(["fingerprint"])
+    firsts = first_in_task(marked, "fingerprint").dropDuplicates(["fingerprint"])
     run.write(firsts, partial(store.append, DISPATCHES), large_state=True)
+
+
+def _load_kinds(store: Store, exports: DataFrame, load_id: str) -> None:
+    concurrently(store.spark, partial(load_exports, store, exports, load_id=load_id), EXPORT_TABLES)

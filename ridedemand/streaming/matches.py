@@ -2,7 +2,7 @@
 
 A stream-stream outer join can report a request as waiting only behind a watermark, and drops
 whatever comes after it. Here either side may be days late. So both sides are kept by day in the
-store, and a batch is joined to just the days around its own rows.
+store, and a batch is joined to just the rows that have its ids and lie close to it in time.
 """
 
 from datetime import timedelta
@@ -10,10 +10,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridedemand.functions.clock import seconds_between
+from ridedemand.functions.clock import micros, seconds_between, time_bucket, utc_date
 from ridedemand.operators.filters import around_days
+from ridedemand.operators.lookup import looked_up
 from ridedemand.operators.skew import lacking_key_in
 from ridedemand.operators.time_joins import join_following
+from ridedemand.runtime import checkpointed
 from ridedemand.schemas import BIGINT, BOOLEAN, EVENT_DATE, LOAD_ID, TIMESTAMP, Table
 from ridedemand.sources.store import Store, distinct_values
 from ridedemand.streaming.runner import StreamRun
@@ -60,7 +62,7 @@ def match_requests(
         store.append(ARRIVALS, batch, load_id)
         arrivals, is_new = store.read(ARRIVALS), F.col(LOAD_ID) == load_id
         new = arrivals.where(is_new)
-        near = around_days(arrivals, distinct_values(new, EVENT_DATE), reach=limit.days + 1)
+        near = checkpointed(_within_reach(arrivals, new, limit))
         completed = pairs(new, near).unionByName(pairs(near.where(~is_new), new))
         store.append(MATCHES, completed, load_id)
 
@@ -76,6 +78,21 @@ def request_matches(store: Store) -> DataFrame:
     return rows.withColumn("wait_seconds", seconds_between("requested_at", "created_at"))
 
 
+def _within_reach(arrivals: DataFrame, new: DataFrame, limit: timedelta) -> DataFrame:
+    """The arrivals that share an id with a ``new`` one, in its bucket of time or the next to it."""
+    shifts = F.array(*(F.unix_micros("happened_at") + n * micros(limit) for n in (-1, 0, 1)))
+    moments = new.select("request_id", F.explode(shifts).alias("moment"))
+    moments = moments.withColumn("moment", F.timestamp_micros("moment"))
+    days = distinct_values(moments.select(utc_date("moment").alias("day")), "day")
+    candidates = around_days(arrivals, days, reach=limit.days)
+    return looked_up(
+        candidates.withColumn("bucket", time_bucket("happened_at", limit)),
+        moments.withColumn("bucket", time_bucket("moment", limit)),
+        "request_id",
+        "bucket",
+    )
+
+
 def _requests_of(arrivals: DataFrame) -> DataFrame:
     return arrivals.where("is_request").selectExpr("request_id", "happened_at AS requested_at")
 

@@ -1,64 +1,58 @@
-"""A live count of requests by their latest status."""
+"""A live count of requests by their latest status.
 
-from collections.abc import Iterator
+Every version that was once a request's latest is kept in the store. A batch looks up the versions
+of its own ids there, so its cost does not depend on how the ids are spread.
+"""
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ridedemand.config import LOCAL_ZONE
 from ridedemand.functions.clock import service_day
-from ridedemand.schemas import BIGINT, DATE, STRING, Table
+from ridedemand.operators.lookup import looked_up
+from ridedemand.runtime import checkpointed
+from ridedemand.schemas import BIGINT, DATE, LOAD_ID, STRING, TIMESTAMP, Table
 from ridedemand.sources.store import Store
-from ridedemand.streaming.combine import greatest_in_task
 from ridedemand.streaming.runner import StreamRun
 
+VERSIONS = Table(
+    "request_versions",
+    {"request_id": BIGINT, "updated_at": TIMESTAMP, "status": STRING, "requested_at": TIMESTAMP},
+    day_column="requested_at",
+)
 STATUS_CHANGES = Table(
     "request_status_changes",
     {"service_day": DATE, "status": STRING, "change": BIGINT},
     day_column="service_day",
 )
 
-# Requests whose ids differ only in these low bits share one state entry. That bounds an entry
-# at 4,096 requests, and Python is called once per block and not once per request.
-_BLOCK_BITS = 12
-
-# What makes one version newer than another. All are kept non-null: times as microseconds with
-# the least number for null, and the status behind a marker that an absent one lacks.
-_PRECEDENCE = ["updated", "status", "requested"]
-_VERSION = ["request_id", *_PRECEDENCE]
-_STATE = """
-    request_id array<bigint>, updated array<bigint>, status array<string>, requested array<bigint>
-"""
-_CHANGE = "requested bigint, status string, change bigint"
+# What makes one version newer than another, nulls being lowest.
+_PRECEDENCE = ("updated_at", "status", "requested_at")
 
 
 def track_request_status(
     store: Store, requests: DataFrame, run: StreamRun, tz: str = LOCAL_ZONE
 ) -> None:
     """Log how each batch changes the counts: a newer version withdraws the one it replaces."""
-    versions = requests.where("request_id IS NOT NULL").selectExpr(
-        f"shiftright(request_id, {_BLOCK_BITS}) AS block",
-        "request_id",
-        f"coalesce(unix_micros(updated_at), {-(2**63)}L) AS updated",
-        "coalesce('=' || status, '') AS status",
-        "unix_micros(requested_at) AS requested",
-    )
-    changes = (
-        greatest_in_task(versions, "request_id", _PRECEDENCE)
-        .groupBy("block")
-        .applyInPandasWithState(_advance, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout)
-    )
 
-    def log_changes(batch: DataFrame, load_id: str) -> None:
-        net = batch.groupBy(
-            service_day(F.timestamp_micros("requested"), tz).alias("service_day"),
-            F.expr("substring(nullif(status, ''), 2) AS status"),
-        ).agg(F.sum("change").alias("change"))
+    def add(batch: DataFrame, load_id: str) -> None:
+        incoming = checkpointed(_latest(batch, "version"))
+        earlier = store.read(VERSIONS).where(F.col(LOAD_ID) != load_id)
+        known = _latest(looked_up(earlier, incoming, "request_id"), "beaten")
+        winners = checkpointed(
+            incoming.join(known, "request_id", "left").where("beaten IS NULL OR version > beaten")
+        )
+        store.append(VERSIONS, winners.select("request_id", "version.*"), load_id)
+
+        changes = winners.selectExpr("stack(2, version, 1L, beaten, -1L) AS (counted, change)")
+        net = (
+            changes.where("counted IS NOT NULL")
+            .groupBy(service_day("counted.requested_at", tz).alias("service_day"), "counted.status")
+            .agg(F.sum("change").alias("change"))
+        )
         store.append(STATUS_CHANGES, net.where("change <> 0"), load_id)
 
-    run.write(changes, log_changes, large_state=True)
+    run.write(requests.where("request_id IS NOT NULL"), add)
 
 
 def request_status_counts(store: Store) -> DataFrame:
@@ -67,22 +61,5 @@ def request_status_counts(store: Store) -> DataFrame:
     return counts.agg(F.sum("change").alias("requests")).where("requests > 0")
 
 
-def _advance(
-    _block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Take in a block's new versions. Emit +1 for each that wins and -1 for the one it beats."""
-    before = pd.DataFrame(dict(zip(_VERSION, state.get, strict=True))) if state.exists else None
-    latest = None if before is None else before.assign(is_known=True)
-    for rows in arrivals:
-        versions = pd.concat([latest, rows[_VERSION].assign(is_known=False)])
-        in_order = versions.sort_values([*_PRECEDENCE, "is_known"])
-        latest = in_order.drop_duplicates("request_id", keep="last")
-    winners = latest[~latest["is_known"]]
-    if winners.empty:
-        return
-
-    state.update(tuple(latest[name].tolist() for name in _VERSION))
-    yield winners[["requested", "status"]].assign(change=1)
-    if before is not None:
-        beaten = before[before["request_id"].isin(winners["request_id"])]
-        yield beaten[["requested", "status"]].assign(change=-1)
+def _latest(versions: DataFrame, name: str) -> DataFrame:
+    return versions.groupBy("request_id").agg(F.max(F.struct(*_PRECEDENCE)).alias(name))

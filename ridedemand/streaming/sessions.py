@@ -2,8 +2,9 @@
 
 Without a watermark, Spark's session windows emit every session again with each batch, and they
 put all of a rider's rows in one task. Here a row of any age may join two sessions, and one account
-can have a large share of all rows. So a batch reopens just the stored sessions that it can reach,
-regroups their rows, and logs the difference.
+can have a large share of all rows. So a batch is merged with the summaries of the stored
+sessions that it can reach, and the difference is logged. Old rows are looked up only for the ids
+that could otherwise be counted twice.
 """
 
 from datetime import timedelta
@@ -11,15 +12,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridedemand.functions.clock import micros, utc_date
+from ridedemand.functions.clock import micros
 from ridedemand.operators.filters import between_days
+from ridedemand.operators.lookup import looked_up
 from ridedemand.operators.sessions import sessionize
-from ridedemand.operators.skew import splittable
 from ridedemand.runtime import checkpointed
 from ridedemand.schemas import BIGINT, EVENT_DATE, LOAD_ID, TIMESTAMP, Table
 from ridedemand.sources.store import Store
 from ridedemand.streaming.runner import StreamRun
 
+_ID = ("request_id", "user_id")
 _SESSION_TYPES = {
     "user_id": BIGINT,
     "first_at": TIMESTAMP,
@@ -33,6 +35,12 @@ RIDER_REQUESTS = Table(
     {"user_id": BIGINT, "requested_at": TIMESTAMP, "request_id": BIGINT, "request_rows": BIGINT},
     day_column="requested_at",
 )
+# The ids that a rider has used at times far enough apart to lie in different sessions.
+RECURRING_IDS = Table(
+    "rider_recurring_ids",
+    {"user_id": BIGINT, "request_id": BIGINT, "last_at": TIMESTAMP},
+    day_column="last_at",
+)
 # A session enters with a change of +1, and leaves with -1 when it grows or is joined to another.
 SESSION_CHANGES = Table(
     "rider_session_changes", {**_SESSION_TYPES, "change": BIGINT}, day_column="last_at"
@@ -53,14 +61,25 @@ def track_rider_sessions(
         if first_day is None:
             return
 
-        earlier = store.read(SESSION_CHANGES).where(F.col(LOAD_ID) != load_id)
-        within_reach = between_days(earlier, first_day, reach=gap.days + 1)
-        new_spans = _spans(arrived, "requested_at", "requested_at")
-        reopened = checkpointed(_touching(_standing(within_reach), new_spans, gap))
-        spans = checkpointed(_spans(reopened.select(new_spans.columns).union(new_spans)))
-
-        regrouped = sessionize(_requests_in(stored, spans), gap).withColumn("change", F.lit(1))
-        changes = _net(regrouped.unionByName(reopened.withColumn("change", F.lit(-1))))
+        def before(table: Table) -> DataFrame:
+            return store.read(table).where(F.col(LOAD_ID) != load_id)
+
+        spans = checkpointed(_spans(arrived, "user_id"))
+        within_reach = between_days(before(SESSION_CHANGES), first_day, reach=gap.days + 1)
+        touched = _touching(looked_up(within_reach, spans, "user_id"), spans, gap)
+        reopened = checkpointed(_standing(touched))
+
+        # An id can come twice if the batch has it, or if two sessions that it may join share it.
+        joining = reopened.groupBy("user_id").count().where("count > 1")
+        shared = looked_up(before(RECURRING_IDS), checkpointed(joining), "user_id")
+        ids = checkpointed(arrived.select(*_ID).union(shared.select(*_ID)))
+        seen = checkpointed(looked_up(before(RIDER_REQUESTS), ids, *_ID))
+        rows = arrived.unionByName(seen.withColumn("request_rows", F.lit(0)))
+
+        far_apart = f"unix_micros(last_at) - unix_micros(first_at) > {micros(gap)}"
+        store.append(RECURRING_IDS, _spans(rows, *_ID).dropna().where(far_apart), load_id)
+        merged = sessionize(rows, gap, reopened).withColumn("change", F.lit(1))
+        changes = _net(merged.unionByName(reopened.withColumn("change", F.lit(-1))))
         store.append(SESSION_CHANGES, changes, load_id)
 
     run.write(requests.where("user_id IS NOT NULL"), add)
@@ -80,27 +99,18 @@ def _standing(changes: DataFrame) -> DataFrame:
     return _net(changes).drop("change")
 
 
-def _spans(rows: DataFrame, first: str = "first_at", last: str = "last_at") -> DataFrame:
-    """The stretch of time that each rider's rows cover."""
-    return rows.groupBy("user_id").agg(F.min(first).alias("first_at"), F.max(last).alias("last_at"))
+def _spans(rows: DataFrame, *keys: str) -> DataFrame:
+    """The stretch of time that each key's rows cover."""
+    return rows.groupBy(*keys).agg(
+        F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at")
+    )
 
 
 def _touching(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
     """The sessions that come within ``gap`` of their rider's span."""
     condition = f"""
-        unix_micros(last_at) >= unix_micros(opens) - {micros(gap)}
+        user_id = rider
+        AND unix_micros(last_at) >= unix_micros(opens) - {micros(gap)}
         AND unix_micros(first_at) <= unix_micros(closes) + {micros(gap)}
     """
-    return _within_spans(sessions, spans, condition)
-
-
-def _requests_in(stored: DataFrame, spans: DataFrame) -> DataFrame:
-    """The stored requests within their rider's span. Days outside all spans are not read."""
-    days = spans.agg(utc_date(F.min("first_at")), utc_date(F.max("last_at"))).first()
-    candidates = between_days(stored, *days)
-    return _within_spans(candidates, spans, "requested_at BETWEEN opens AND closes")
-
-
-def _within_spans(rows: DataFrame, spans: DataFrame, condition: str) -> DataFrame:
-    bounds = splittable(spans).toDF("rider", "opens", "closes")
-    return rows.join(bounds, F.expr(f"user_id = rider AND {condition}"), "left_semi")
+    return sessions.join(spans.toDF("rider", "opens", "closes"), F.expr(condition), "left_semi")

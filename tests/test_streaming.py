@@ -1,7 +1,9 @@
 """The streams after each batch, when every batch is cut short once and has to be repeated."""
 
+import gzip
 import itertools
-from datetime import date
+import os
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from ridedemand.jobs.demand import DAILY_DEMAND
 from ridedemand.jobs.ingest import EXPORT_LOGS
+from ridedemand.operators.sessions import sessionize
 from ridedemand.queries import streams
 from ridedemand.queries.inputs import EXPORT_RESPONSES
 from ridedemand.queries.nightly import PlannedStop, stopping_after
@@ -86,6 +89,38 @@ def test_each_export_loads_once(store, feeder):
     assert_same_rows(logged, [(1, "ok"), (2, "unreadable"), (3, "ok")])
 
 
+def test_every_landed_file_is_loaded_once_or_logged_with_its_cause(spark, store, tmp_path):
+    landing, run = tmp_path / "landing zone", StreamRun(str(tmp_path / "checkpoint"))
+    sound = gzip.compress(b"request_id,requested_at\n1,2026-05-29 03:00:00\n")
+    deliveries = [
+        {
+            "kind=requests/2026-05-01.csv.gz": (sound, "ok"),
+            "kind=requests/latest.csv.gz": (sound, "ok"),
+            "kind=requests/7.csv.gz": (sound, "ok"),
+            "kind=requests/notes.txt": (b"made-up notes", "unreadable"),
+            "8.csv.gz": (sound, "misplaced"),
+            "kind=cars/9.csv.gz": (b"", "misplaced"),
+        },
+        {"kind=requests/10.csv.gz": (b"", "unreadable")},
+        {
+            "kind=requests/2026-06-01.csv.gz": (sound, "ok"),
+            "kind=requests/007.csv.gz": (sound, "ok"),
+            "kind=requests/old/7.csv.gz": (sound, "ok"),
+        },
+    ]
+    expected = []
+    for age, delivery in enumerate(deliveries):
+        for name, (content, verdict) in delivery.items():
+            (landing / name).parent.mkdir(parents=True, exist_ok=True)
+            (landing / name).write_bytes(content)
+            os.utime(landing / name, (0, at(f"{2026 - age}-01-01").timestamp()))
+            expected.append((f"file:{landing / name}", verdict))
+        ingest.ingest_new_exports(store, str(landing), run)
+        logs = (store.read(log) for log in (EXPORT_LOGS["requests"], ingest.MISPLACED_LOG))
+        assert_same_rows([r for log in logs for r in rows_of(log["path", "verdict"])], expected)
+    assert store.read(REQUESTS).count() == 6
+
+
 def test_a_future_dispatch_does_not_shut_out_earlier_days(spark, store, feeder):
     stands = rides_of(spark, [], [request(1)] * 2, [stand("A", 37.5, 127.0)]).request_stands()
     job = partial(demand.keep_daily_demand, request_stands=stands)
@@ -172,6 +207,33 @@ def test_a_late_row_joins_two_sessions_across_midnight(store, feeder):
     )
 
 
+def test_an_id_counts_once_when_sessions_that_share_it_are_joined(store, feeder):
+    deliver = feeder(sessions.track_rider_sessions, sessions.SESSION_CHANGES, REQUESTS)
+    deliver([request(n, when=minute(m), user_id=7) for n, m in [(1, 0), (2, 1), (2, 55)]])
+    deliver([request(n, when=minute(m), user_id=7) for n, m in [(1, 20), (2, 2)]])
+    deliver([request(3, when=minute(11), user_id=7)])
+    counts = sessions.rider_sessions(store).select("request_rows", "requests")
+    assert_same_rows(counts, [(5, 3), (1, 1)])
+
+
+def test_one_more_row_does_not_regroup_an_endless_session(store, feeder, monkeypatch):
+    deliver = feeder(sessions.track_rider_sessions, sessions.SESSION_CHANGES, REQUESTS)
+    times = [str(at("2026-05-28") + timedelta(seconds=30 * n)) for n in range(5001)]
+    kiosk = [request(n, when=time, user_id=7) for n, time in enumerate(times)]
+    deliver(kiosk[:-1])
+
+    sizes = set()
+
+    def measured(rows, gap, earlier):
+        sizes.add((rows.count(), earlier.count()))
+        return sessionize(rows, gap, earlier)
+
+    monkeypatch.setattr(sessions, "sessionize", measured)
+    deliver(kiosk[-1:])
+    assert sizes == {(1, 1)}
+    assert rows_of(sessions.rider_sessions(store)) == [(7, at(times[0]), at(times[-1]), 5001, 5001)]
+
+
 def test_the_snapshot_gathers_the_newest_run_and_ignores_older_ones(store, feeder):
     deliver = feeder(snapshot.keep_weight_snapshot, SNAPSHOT, HISTORY)
     steps = [
