@@ -114,7 +114,8 @@ def _with_findings(documents: DataFrame, carried: Carried, reach: int) -> DataFr
         raise ValueError(f"reach must be positive, not {reach}")
     matches = F.concat(*(_matches(F.col("text"), number) for number in range(len(RULES))))
     candidates = documents.select(document_key().alias("document"), F.inline(matches))
-    candidates = settled(candidates, "secret-candidates")
+    # Repeated rows share their key, and would otherwise be paired with each other.
+    candidates = settled(candidates.distinct(), "secret-candidates")
 
     strong = candidates.where(F.col("kind").isin(*STRONG_KINDS))
     findings = strong.unionByName(_linked(candidates, reach), allowMissingColumns=True)
