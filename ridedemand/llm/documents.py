@@ -20,7 +20,7 @@ def digest(value: Column) -> Column:
 
 
 class Carried:
-    """The caller's columns, taken through an operator under names that cannot clash with its own."""
+    """The caller's columns, taken through an operator under names unlike its own."""
 
     def __init__(self, rows: DataFrame) -> None:
         self._rows = rows

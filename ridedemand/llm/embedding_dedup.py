@@ -177,7 +177,7 @@ def _leaves(vector: Column, forest: Forest) -> Column:
 
 
 def _tiles(routed: DataFrame, tile_size: int) -> DataFrame:
-    """Each vector once per leaf, or in a leaf of several parts once per tile (low, high) of its part."""
+    """Each vector once per tile. A leaf has a tile for every two of its parts, low and high."""
     members = routed.selectExpr("*", "size(vector) AS length", "explode(leaves) AS leaf")
     crowded = members.groupBy("length", "leaf").count().where(F.col("count") > tile_size)
     return (

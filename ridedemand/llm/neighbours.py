@@ -36,7 +36,7 @@ class SearchSettings:
 
     The tree has up to ``branching`` children per node and is fitted on at most ``sample_size``
     rows, which also bounds what is broadcast. At most ``calibration_size`` queries are answered
-    exactly to reach ``recall``. A task takes about ``tile_size`` rows and queries of a leaf at once.
+    exactly to reach ``recall``. A task takes about ``tile_size`` rows and queries of a leaf.
     """
 
     recall: float = 0.96
@@ -115,7 +115,7 @@ def build_index(points: DataFrame, count: int, k: int, settings: SearchSettings)
 def calibrate(
     index: Index, queries: DataFrame, k: int, settings: SearchSettings
 ) -> tuple[int, float]:
-    """The fewest leaf visits at which a sample of ``queries`` has the wanted recall, and that recall."""
+    """The fewest leaf visits that give a sample of ``queries`` enough recall, and that recall."""
     sample = bounded_sample(queries, queries.count(), settings.calibration_size, settings.seed)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

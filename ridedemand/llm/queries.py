@@ -65,12 +65,18 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
     assigned = assign_shards(settled(measured, "text-sizes"), F.col("content"), F.col("size"))
     return assigned.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vector's number of near duplicates and its class, and whether it stands for the class."""
+    """Each vector's number of near duplicates and its class, and whether it is the one kept."""
     return embedding_classes(_read(spark, folder, "embeddings"))
 
 

@@ -69,7 +69,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write a Parquet folder per shard under a new ``path``. Its files, by name, follow the slots."""
+    """Write a Parquet folder per shard under a new ``path``. Its files follow the slots."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

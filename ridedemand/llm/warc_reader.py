@@ -77,8 +77,8 @@ def read_archives(files: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) ->
 
     A row has its ``status``, its main headers and, if it is sound and no revisit, the ``payload``
     with ``payload_bytes`` and ``payload_digest`` (base32 SHA-1). Absent headers are null. A whole
-    record that is stored twice comes back twice; a repeated segment counts once. Files are streamed,
-    once for the segments and once for the whole records.
+    record that is stored twice comes back twice; a repeated segment counts once. Files are
+    streamed, once for the segments and once for the whole records.
     """
     files = spread(files.select("path").where("path IS NOT NULL"))
 
@@ -160,7 +160,7 @@ def _scan(batches: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[pa.Rec
 
 
 def _stored_records(path: str) -> Iterator[dict]:
-    """The records of a file. A failure of the storage itself is raised, so that the task retries."""
+    """The records of a file. A failure of the storage itself is raised, for a retry."""
     with io.BufferedReader(SharedFile(path).open(), _BATCH_BYTES) as raw:
         stream = gzip.GzipFile(fileobj=raw) if raw.peek().startswith(_GZIP_MAGIC) else raw
         try:
@@ -190,7 +190,11 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _body(
-    status: str, record_type: str | None, content_type: str | None, declared: str | None, block: bytes
+    status: str,
+    record_type: str | None,
+    content_type: str | None,
+    declared: str | None,
+    block: bytes,
 ) -> tuple[str, bytes | None, str | None]:
     if status != "ok" or record_type == "revisit":
         return status, None, None

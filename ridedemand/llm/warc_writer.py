@@ -56,7 +56,7 @@ def write_archives(
     response and the others revisit it, as do the repeats of a row. A null id ranks lowest, and its
     header is left out, like that of a null url. No pages give no files.
 
-    A file takes its name only when it is complete, and a task that runs again writes the same names.
+    A file takes its name only when it is complete, and a repeated task writes the same names.
     """
     settings = settings or ArchiveSettings()
     if settings.segment_bytes < 1:
@@ -89,7 +89,10 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """
     payload = text_bytes("html")
     contents = pages.select(
-        F.col("page_id").cast("long"), "url", payload.alias("payload"), digest(payload).alias("content")
+        F.col("page_id").cast("long"),
+        "url",
+        payload.alias("payload"),
+        digest(payload).alias("content"),
     )
     identity = digest(F.to_json(F.struct("page_id", "url", "content")))
     rows = contents.withColumn("identity", identity)

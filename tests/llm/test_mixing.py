@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from itertools import accumulate, count
+from itertools import accumulate, count, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ def mass(k, mean):
 
 
 def test_the_quantile_is_the_inverse_of_the_distribution(spark):
-    cases = [(p, mean) for p in (1e-9, 0.1, 0.5, 0.9, 0.999999) for mean in (0.01, 1.0, 7.5, 2000.0)]
+    cases = list(product((1e-9, 0.1, 0.5, 0.9, 0.999999), (0.01, 1.0, 7.5, 2000.0)))
     rows = small_frame(spark, [*cases, (0.99, 0.0)], "p double, mean double")
     expected = [
         (p, mean, next(k for k, below in enumerate(totals) if below >= p))
@@ -28,7 +28,7 @@ def test_the_quantile_is_the_inverse_of_the_distribution(spark):
 
 
 def test_rates_bring_each_source_to_its_share(spark):
-    rows = documents(spark, [(1, "é" * 4, None, "big"), (2, None, None, None), (3, "abc", None, "x")])
+    rows = documents(spark, [(1, "é" * 4, None, "big"), (2, None), (3, "abc", None, "x")])
     weighted = source_rates(rows, {"big": 1, None: 3, "absent": 5}, epochs=2)
     assert {source: rest for source, *rest in weighted.collect()} == {
         "big": pytest.approx([9, 0.25, 7 / 9]),
@@ -59,7 +59,8 @@ def test_a_mix_has_poisson_counts_its_target_shares_and_no_trace_of_the_input_or
 
 def test_odd_rows_are_copied_whole_even_at_a_very_high_rate(spark):
     rows = [(None, None), (1, "", None, "a"), (1, "", None, "a"), (2, "é" * 500_000, None, "b")]
-    rates = small_frame(spark, [(None, 1000.0), ("a", 30.0), ("b", 9.0)], "source string, rate double")
+    by_source = {None: 1000.0, "a": 30.0, "b": 9.0}
+    rates = small_frame(spark, by_source.items(), "source string, rate double")
     given = with_clashes(documents(spark, [*rows, (3, "left out", None, "c")]), "copy")
     mixed = mix_sources(given, rates).collect()
     assert {(row.doc_id, row.text) for row in mixed} == {row[:2] for row in rows}

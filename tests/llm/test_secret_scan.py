@@ -116,7 +116,10 @@ def test_the_query_digests_the_strong_spans_without_python(spark, tables, stored
     for doc_id, text in stored("documents", "doc_id", "text"):
         spans = strong_spans(text)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
-        base, every = (",".join("%s:%d:%d" % it for it in its) for its in (spans, all_spans(text, 200)))
+        base, every = (
+            ",".join(f"{kind}:{start}:{end}" for kind, start, end in listed)
+            for listed in (spans, all_spans(text, 200))
+        )
         expected.append((doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), every))
     result = secret_spans(spark, tables)
     assert bag(result) == bag(expected)

@@ -44,7 +44,8 @@ def test_exactly_one_row_of_each_class_stays(spark):
     given = with_clashes(documents(spark, ODD_ROWS))
     kept = drop_near_duplicates(given)
     assert kept.dtypes == given.dtypes
-    assert bag(kept.select("doc_id", "text")) == bag(ODD_ROWS[n] for n in (0, 3, 5, 6, 7, 8, 10, 12, 13))
+    expected = [ODD_ROWS[n] for n in (0, 3, 5, 6, 7, 8, 10, 12, 13)]
+    assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
 @pytest.mark.parametrize(("distance", "bucket_size"), [(0, 4096), (2, 4096), (2, 20), (3, 150)])
@@ -71,4 +72,6 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_query_matches_a_comparison_of_all_pairs(spark, tables, stored):
     expected = by_all_pairs(stored("documents", "doc_id", "text"))
-    assert bag(simhash_duplicates(spark, tables)) == bag((a, f"{v:016x}", b) for a, v, b in expected)
+    assert bag(simhash_duplicates(spark, tables)) == bag(
+        (doc_id, f"{value:016x}", component) for doc_id, value, component in expected
+    )

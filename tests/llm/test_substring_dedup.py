@@ -34,7 +34,8 @@ def by_counting_windows(rows, window):
 def assert_removed(spark, rows, window, merge_settings=None):
     found = remove_repeats(with_clashes(documents(spark, rows), "kept"), window, merge_settings)
     assert bag(
-        (doc_id, size, tuple(map(tuple, spans)), kept) for doc_id, size, spans, kept in found.collect()
+        (doc_id, size, tuple(map(tuple, spans)), kept)
+        for doc_id, size, spans, kept in found.collect()
     ) == bag(by_counting_windows(rows, window))
 
 

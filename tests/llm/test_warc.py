@@ -29,7 +29,7 @@ def facts(html):
 
 
 def record(block, **headers):
-    lines = "".join(f"WARC-{name.replace('_', '-')}: {value}\r\n" for name, value in headers.items())
+    lines = "".join(f"WARC-{key.replace('_', '-')}: {value}\r\n" for key, value in headers.items())
     return f"WARC/1.0\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
@@ -37,7 +37,9 @@ def segment(origin, number, block, total=None):
     if number == 1:
         return record(block, Type="resource", Record_ID=origin, Segment_Number=1)
     last = {} if total is None else {"Segment_Total_Length": total}
-    return record(block, Type="continuation", Segment_Origin_ID=origin, Segment_Number=number, **last)
+    return record(
+        block, Type="continuation", Segment_Origin_ID=origin, Segment_Number=number, **last
+    )
 
 
 def test_odd_pages_survive_a_round_trip_through_tiny_chunks_segments_and_files(spark, tmp_path):
@@ -131,7 +133,9 @@ def test_chunk_extensions_and_trailers_are_not_payload():
     assert http_payload(CHUNKED + body) == b"ab\r\n0123456789"
 
 
-@pytest.mark.parametrize("body", [b"", b"2\r\nab\r\n", b"5\r\nab\r\n0\r\n\r\n", b"f" * 30 + b"\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"2\r\nab\r\n", b"5\r\nab\r\n0\r\n\r\n", b"f" * 30 + b"\r\n"]
+)
 def test_broken_chunks_are_refused(body):
     with pytest.raises(ValueError):
         http_payload(CHUNKED + body)
