@@ -47,7 +47,7 @@ class Summaries:
     def quantiles(
         self, summaries: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
     ) -> DataFrame:
-        """Merge each group's summaries into its exact ``row_count`` and a column per named level."""
+        """Merge each group's summaries into its exact ``row_count`` and a column per level."""
         # No summary is empty, but a plain explode would have Spark compute each again to check.
         points = summaries.selectExpr(
             *keys,

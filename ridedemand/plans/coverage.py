@@ -56,7 +56,7 @@ def stand_coverage(rides: Rides, far_km: float = WALKING_KM) -> DataFrame:
 
 def assigned_stand_check(rides: Rides) -> DataFrame:
     """Per stand that cars left from, how often it was the nearest and how much farther it was."""
-    points = rides.locate(rides.counted(rides.starts().select("request_id", *START), "request_rows"))
+    points = rides.counted(rides.starts().select("request_id", *START), "request_rows")
     assignments = rides.dispatch_counts([F.col("stand_id").alias("assigned_stand_id")])
     known = rides.stands.select(
         F.col("id").alias("assigned_stand_id"),
@@ -65,7 +65,7 @@ def assigned_stand_check(rides: Rides) -> DataFrame:
     )
     placed = assignments.join(known, "assigned_stand_id", "left")
     return (
-        salted_join(points, placed, "request_id", rides.crowded_ids)
+        salted_join(rides.locate(points), placed, "request_id", rides.crowded_ids)
         .withColumn("pickups", F.expr("dispatch_rows * request_rows"))
         .withColumn("assigned_km", haversine_km(*START, "latitude", "longitude"))
         .groupBy("assigned_stand_id", F.expr("is_known IS NOT NULL AS is_known"))

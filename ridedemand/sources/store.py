@@ -100,7 +100,7 @@ class Store:
         return rows.selectExpr(*table.columns) if table.partition_column else rows
 
     def loads(self, table: Table) -> DataFrame:
-        """Each ``load_id`` of a time series with each ``event_date`` it has, from file names alone."""
+        """Each ``load_id`` of a time series with each of its ``event_date``, from file names."""
         schema = struct_of({EVENT_DATE: DATE, LOAD_ID: STRING})
         if not self.has(table):
             return small_frame(self.spark, [], schema)
@@ -172,7 +172,7 @@ class Store:
         return f"{self.path(table)}/_meta/schema"
 
     def _current_version(self, table: Table) -> tuple[int, str]:
-        """The number and folder of a replaced table's version. Version 0 lies in the table's own."""
+        """The number and folder of a replaced table's version. Version 0 has no subfolder."""
         marks = files.matching_paths(self.spark, self.path(table), f"[ab]/{_VERSION_MARK}*")
         parts = (mark.rpartition(f"/{_VERSION_MARK}") for mark in marks)
         return max([(0, self.path(table)), *((int(n), folder) for folder, _, n in parts)])

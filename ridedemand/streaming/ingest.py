@@ -45,7 +45,8 @@ def ingest_new_exports(store: Store, landing: str, run: StreamRun) -> None:
         exports = checkpointed(empty.unionByName(batch))
         misplaced = exports.where(~F.col("kind").isin(*EXPORT_TABLES))
         if not misplaced.isEmpty():
-            store.append(MISPLACED_LOG, misplaced.withColumn("verdict", F.lit("misplaced")), load_id)
+            entries = misplaced.withColumn("verdict", F.lit("misplaced"))
+            store.append(MISPLACED_LOG, entries, load_id)
         _load_kinds(store, exports, load_id)
 
     run.write(watch_landing(store.spark, landing), load)

@@ -16,7 +16,7 @@ from ridedemand.operators.lookup import looked_up
 from ridedemand.operators.skew import lacking_key_in
 from ridedemand.operators.time_joins import join_following
 from ridedemand.runtime import checkpointed
-from ridedemand.schemas import BIGINT, BOOLEAN, EVENT_DATE, LOAD_ID, TIMESTAMP, Table
+from ridedemand.schemas import BIGINT, BOOLEAN, LOAD_ID, TIMESTAMP, Table
 from ridedemand.sources.store import Store, distinct_values
 from ridedemand.streaming.runner import StreamRun
 

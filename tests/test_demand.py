@@ -117,7 +117,8 @@ def test_each_side_is_shuffled_once_unless_an_id_is_crowded(spark, data_dir, set
 
 def test_the_ids_of_a_window_bound_the_scan_of_requests(spark, folder, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", "10000")
-    assert "GreaterThanOrEqual(request_id," in plan_of(stand_demand(read_rides(spark, folder), AS_OF))
+    plan = plan_of(stand_demand(read_rides(spark, folder), AS_OF))
+    assert "GreaterThanOrEqual(request_id," in plan
 
 
 def test_the_pairs_of_a_crowded_id_are_spread_evenly_without_adaptive_execution(spark, set_conf):

@@ -144,8 +144,8 @@ def test_json_of_any_depth_or_length_passes_and_its_broken_twin_does_not(spark):
     valid = [nested(inner) for inner in ("1", "{ }", '[[], "]", false, -0.5e+7]', r'"é\\"')]
     valid += ["9" * 5000, key + '": null}']
     # Broken on purpose, each in one place.
-    inners = ("", "1,", "01", "1 2", "tru", '"a": 1', '{"a"}', '{"a": 1, 2}', "{1: 2}", r'"\x"', "v")
-    broken = [nested(inner) for inner in inners]
+    inners = ("", "1,", "01", "1 2", "tru", '"a": 1', '{"a"}', '{"a": 1, 2}', "{1: 2}", r'"\x"')
+    broken = [nested(inner) for inner in (*inners, "v")]
     broken += [nested("1", closing) for closing in ("}]", "]", "]}}", "]},1")]
     broken += ["0" + "9" * 5000, key + ": null}"]
     found = evaluate(spark, fields.checked_json("value"), valid + broken)

@@ -188,7 +188,11 @@ ANSWERS = {
         ("D", 1, 4, 1, 0, -1),
         ("A", 1, 4, 0, 1, 1),
     ],
-    stands.recentre_stands: [("A", 37.516, 127.0, 5), ("B", 37.61, 127.0, 1), ("D", 37.7, 127.0, 1)],
+    stands.recentre_stands: [
+        ("A", 37.516, 127.0, 5),
+        ("B", 37.61, 127.0, 1),
+        ("D", 37.7, 127.0, 1),
+    ],
     stands.uncovered_hotspots: [
         (19210, 65024, 1, 4, 37.52, 127.0),
         (19256, 65024, 1, 1, 37.61, 127.0),
