@@ -17,7 +17,7 @@ from ridedemand.llm.tokens import Encoder, cut_into_pieces
 from ridedemand.runtime import small_frame
 from tests.llm.build import CLASHING, bag, documents, prose, with_clashes
 
-AWKWARD = [*" \n\t\r.,'!1aZsé×한😀\x00\x1f\x85\xa0 ", "  ", "'ll", "the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r.,'!1aZsé×한😀\x00\x1f\x85\xa0\u2003", "  ", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

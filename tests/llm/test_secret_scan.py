@@ -75,7 +75,7 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
 def test_random_mixtures_of_parts_match_a_search_of_all_pairs(spark):
     parts = [
         *("token", "Api_Key", "PASSWD", "secret", "pwd", "user", "host", "=", " : ", "'", '"'),
-        *(" ", "\n", "\n\n", "\n[", "é", "😀", "K", "ſecret=", "abcdef012345", "xyz", "AKIA"),
+        *(" ", "\n", "\n\n", "\n[", "é", "😀", "\u212a", "ſecret=", "abcdef012345", "xyz", "AKIA"),
         *(ACCESS, KEY, "https://a.invalid", "user=kim ", "pwd=abc1 ", "token=secret = "),
     ]
     chance = random.Random(5)
