@@ -1,7 +1,8 @@
 """Burrows-Wheeler transforms of shards of texts, and their merge.
 
-A transform has a row for every suffix of its texts, in sorted order, and stores the byte before
-each. Every text ends in a terminator of its own, below all bytes, so no match runs past a text.
+Texts are arrays of unsigned symbols. A transform has a row for every suffix of its texts, in
+sorted order, and stores the symbol before each. Every text ends in a terminator of its own, below
+all symbols, so no match runs past a text.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from ridedemand.llm.arrays import edges_of
 
 
 class Transform(NamedTuple):
-    """The ``symbols`` of the rows, and the ``heads``: the row of each whole text, in their order."""
+    """The ``symbols`` of the rows, and the ``heads``: the row of each whole text, in order."""
 
     symbols: np.ndarray
     heads: np.ndarray
@@ -21,26 +22,27 @@ class Transform(NamedTuple):
 
 class Merged(NamedTuple):
     """The ``transform`` of all texts. Each of its rows has its ``text``, its ``offset`` in that
-    text, and the length of its ``common_prefix`` with the row before."""
+    text, its ``first`` symbol, and the length of its ``common_prefix`` with the row before."""
 
     transform: Transform
     text: np.ndarray
     offset: np.ndarray
+    first: np.ndarray
     common_prefix: np.ndarray
 
 
 def transform(data: np.ndarray, edges: np.ndarray) -> Transform:
     """Transform the texts between ``edges`` of ``data``, sorting suffixes by prefix doubling."""
     count = len(edges) - 1
-    symbols = np.insert(data.astype(np.int64) + count, edges[1:], np.arange(count))
-    order, rank = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-    unsorted, keys, known = order.copy(), symbols, 1
+    keys = np.insert(count + np.unique_inverse(data).inverse_indices, edges[1:], np.arange(count))
+    order, rank = np.arange(len(keys)), np.zeros(len(keys), np.int64)
+    unsorted, known = order.copy(), 1
     while len(unsorted):
         unsorted, _, _ = _split_blocks(order, rank, unsorted, keys, np.argsort(keys))
         suffixes = order[unsorted]
         keys = rank[suffixes] << 32 | rank[suffixes + known]
         known *= 2
-    before = np.maximum(symbols[order - 1] - count, 0).astype(np.uint8)
+    before = np.insert(data, edges[1:], 0)[order - 1]
     return Transform(before, rank[edges[:-1] + np.arange(count)])
 
 
@@ -48,21 +50,22 @@ def merge(shards: Sequence[Transform], depth: int) -> Merged:
     """Merge transforms by refining their interleave (Holt and McMillan, 2014).
 
     The interleave lists the rows of all shards, each shard's in their own order. Its blocks hold
-    the rows that agree on the first ``known`` bytes. A round splits each block by where its rows'
+    the rows that agree on the first ``known`` symbols. A pass splits each block by where its rows'
     continuations stand, which only interleaves runs that the shards have sorted already, and
     doubles ``known``. Settled rows are skipped, and each new boundary yields a common prefix
-    (Egidi and Manzini, 2017). Rows that agree on ``depth`` bytes stay in shard order, and their
+    (Egidi and Manzini, 2017). Rows that agree on ``depth`` symbols stay in shard order, and their
     common prefix is given as ``depth``.
     """
-    symbols, heads, first_byte, onward = _stack(shards)
-    text, offset = _locate(heads, first_byte, onward)
+    symbols, heads, onward, is_end = _stack(shards)
+    text, offset = _locate(heads, onward, is_end)
+    first = symbols[onward]
     place = edges_of(np.bincount(text))[text] + offset
     row_at = np.empty_like(place)
     row_at[place] = np.arange(len(place))
 
     interleave, block = np.arange(len(place)), np.zeros(len(place), np.int64)
     common = np.full(len(place), depth, np.min_scalar_type(depth))
-    keys = np.where(first_byte < 0, text, len(heads) + first_byte)
+    keys = np.where(is_end, text, len(heads) + np.searchsorted(first[_merging(first)], first))
     open_slots, cuts, _ = _split_blocks(interleave, block, interleave.copy(), keys, _merging(keys))
     common[cuts] = 0
 
@@ -80,7 +83,7 @@ def merge(shards: Sequence[Transform], depth: int) -> Merged:
     slot_of = np.empty_like(interleave)
     slot_of[interleave] = np.arange(len(interleave))
     merged = Transform(symbols[interleave], slot_of[heads])
-    return Merged(merged, text[interleave], offset[interleave], common)
+    return Merged(merged, text[interleave], offset[interleave], first[interleave], common)
 
 
 def _merging(keys: np.ndarray) -> np.ndarray:
@@ -106,30 +109,29 @@ def _split_blocks(
 
 
 def _stack(shards: Sequence[Transform]) -> list[np.ndarray]:
-    """The shards' rows end to end: symbols, heads, first bytes, and the rows one byte onward.
+    """The shards' rows end to end: symbols, heads, the row one symbol onward, and terminators.
 
-    The k-th row that starts with a byte continues in the k-th row that has that byte before it.
-    A terminator's first byte is -1.
+    The k-th row that starts with a symbol continues in the k-th row that has it before it.
     """
     parts, base = [], 0
     for symbols, heads in shards:
-        before = symbols.astype(np.int16)
-        before[heads] = -1
-        onward = np.argsort(before, kind="stable")
-        parts.append((symbols, base + heads, before[onward].astype(np.int64), base + onward))
+        rows = np.arange(len(symbols))
+        inner = np.delete(rows, heads)
+        onward = np.concatenate([heads, inner[np.argsort(symbols[inner], kind="stable")]])
+        parts.append((symbols, base + heads, base + onward, rows < len(heads)))
         base += len(symbols)
     return [np.concatenate(column) for column in zip(*parts)]
 
 
 def _locate(
-    heads: np.ndarray, first_byte: np.ndarray, onward: np.ndarray
+    heads: np.ndarray, onward: np.ndarray, is_end: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each row's text and offset, by walking all texts from their heads at once."""
     text, offset = np.empty_like(onward), np.empty_like(onward)
     rows, walkers, walked = heads, np.arange(len(heads)), 0
     while len(rows):
         text[rows], offset[rows] = walkers, walked
-        going = first_byte[rows] >= 0
+        going = ~is_end[rows]
         rows, walkers, walked = onward[rows[going]], walkers[going], walked + 1
     return text, offset
 

@@ -1,23 +1,23 @@
 """Removing repeated substrings by merging the Burrows-Wheeler transforms of shards.
 
-One transform of the whole corpus would need a shuffle of every suffix in every round of its merge.
+One transform of the whole corpus would need a shuffle of every suffix in every pass of its merge.
 So the windows (the substrings of the least length that counts) are first dealt into buckets:
 
-1. A window's anchor is the least hash among its shorter substrings, so equal windows have equal
-   anchors. A run of windows with one anchor is a passage. An anchor that occurs only once holds
-   no repeat, and equal passages travel once, with their number as a weight.
-2. All passages of an anchor go to one bucket. If they are too many, they are cut again with longer
-   anchors, at last with the whole window, where an anchor has just one passage.
+1. Texts are cut into passages, and all passages with one anchor go to one bucket. Equal passages
+   travel once, with their number as a weight. If an anchor has too many, they are cut again with
+   longer anchors, at last with the whole window, where an anchor has just one passage.
+2. Equal windows line up at their anchor. So a passage is read as symbols of up to eight bytes,
+   counted from there, which leaves an eighth of the suffixes.
 3. A bucket's shards are transformed apart, and the transforms are merged. Rows whose common prefix
-   fills a window form an interval, which is repeated if its weights add up to two or more.
+   is one symbol short of a window form an interval. Each row stands for the windows that take the
+   missing bytes from before and after it, and these are compared within the repeated intervals.
 
 Hashes only decide where passages meet. What is repeated is read from the merged transforms.
 """
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,24 +26,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridedemand.llm import bwt
-from ridedemand.llm.arrays import byte_view, edges_of, portions, ranges, runs
-from ridedemand.llm.documents import digest, document_key, text_bytes
+from ridedemand.llm.arrays import edges_of, runs
+from ridedemand.llm.documents import document_key, text_bytes
+from ridedemand.llm.passages import MAX_WINDOW, shared_passages
 from ridedemand.llm.spans import merge_spans, replace_spans
 from ridedemand.llm.staging import settled
-from ridedemand.operators.skew import splittable, spread
+from ridedemand.operators.skew import spread
 
 MIN_REPEAT_BYTES = 400
 
 # The length of the anchors at each level, as a share of the window.
 _ANCHOR_SHARES = (0.4, 0.92, 1.0)
-_BYTES_AT_ONCE = 1 << 15
+# A passage is padded with ``lead`` bytes, which make its anchor start a symbol.
+_PASSAGE = pa.struct(
+    {"digest": pa.binary(), "size": pa.int32(), "lead": pa.int32(), "weight": pa.int64()}
+)
 _SHARD = pa.schema(
     {
         "bucket": pa.int64(),
         "symbols": pa.binary(),
         "heads": pa.list_(pa.int64()),
-        "digests": pa.list_(pa.binary()),
-        "weights": pa.list_(pa.int64()),
+        "passages": pa.list_(_PASSAGE),
     }
 )
 
@@ -52,7 +55,7 @@ _SHARD = pa.schema(
 class MergeSettings:
     """A task merges about ``bucket_bytes`` from that many ``shards``. Results are not affected."""
 
-    bucket_bytes: int = 1 << 18
+    bucket_bytes: int = 1 << 20
     shards: int = 4
 
 
@@ -64,16 +67,18 @@ def remove_repeats(
     A byte of the UTF-8 text goes if a string of ``window`` bytes covers it that also starts
     elsewhere, in any document or the same one. All occurrences go, and all are judged on the input.
     Spans are maximal runs, from ``start`` to exclusive ``end``, and may cut through a character.
+    A ``window`` that is a multiple of eight is the cheapest.
 
     Texts of any length are taken whole, and a null one is empty. Every row is a document, even with
     a null or repeated id, so repeated rows remove each other. Further columns are ignored.
     """
-    if window < 1:
-        raise ValueError(f"window must be positive, not {window}")
+    if not 2 <= window <= MAX_WINDOW:
+        raise ValueError(f"window must be from 2 to {MAX_WINDOW} bytes, not {window}")
+    settings = settings or MergeSettings()
     texts = documents.select(document_key().alias("document"), text_bytes().alias("text"))
-    spans = _repeated_spans(texts.withColumn("start", F.lit(0)), window, settings or MergeSettings())
-    removed = spans.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    removed = settled(removed.select("document", merge_spans("spans").alias("removed")), "repeats")
+    spans = _repeated_spans(texts.withColumn("start", F.lit(0)), window, settings)
+    merged = merge_spans(F.collect_set(F.struct("start", "end"))).alias("removed")
+    removed = settled(spans.repartition("document").groupBy("document").agg(merged), "repeats")
     return (
         texts.join(removed, "document", "left")
         .withColumn("removed", F.coalesce("removed", F.array()))
@@ -88,166 +93,113 @@ def remove_repeats(
 
 def _repeated_spans(texts: DataFrame, window: int, settings: MergeSettings) -> DataFrame:
     """The ``start`` and ``end`` of the runs of repeated windows in each ``document``."""
-    found = []
+    levels = []
     for share in _ANCHOR_SHARES:
-        passages = _shared_passages(texts, window, math.ceil(share * window))
-        distinct = passages.groupBy("anchor", "digest", "text").agg(F.count("*").alias("weight"))
-        distinct = settled(distinct.withColumn("size", F.length("text")), "distinct-passages")
-        anchors = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
-        too_many = (F.col("size") > settings.bucket_bytes) & F.lit(share < 1)
+        passages = shared_passages(texts, window, math.ceil(share * window))
+        distinct = passages.select("anchor", "digest", "size").distinct()
+        anchors = distinct.groupBy("anchor").sum("size")
+        too_many = (F.col("sum(size)") > settings.bucket_bytes) & F.lit(share < 1)
         crowded = settled(anchors.where(too_many).select("anchor"), "crowded-anchors")
-
-        repeats = _merge_buckets(distinct.join(crowded, "anchor", "left_anti"), window, settings)
-        located = passages.join(repeats, "digest")
-        found.append(located.selectExpr("document", "start + first AS start", "start + end AS end"))
+        levels.append(passages.join(crowded, "anchor", "left_anti"))
         if crowded.isEmpty():
             break
         texts = passages.join(crowded, "anchor", "left_semi").select("document", "text", "start")
-    return reduce(DataFrame.union, found)
-
-
-def _shared_passages(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The passages of ``texts`` that may hold a repeat, with ``anchor`` and ``digest``.
-
-    Passages overlap, so only their positions are listed at first. Bytes are fetched for those
-    whose anchor turns out to be shared.
-    """
-    origin = ["document", "start"]
-    schema = texts.select(*origin).schema
-    schema = schema.add("anchor", "long").add("first", "integer").add("size", "integer")
-    cut = partial(_cut_passages, window=window, anchor_bytes=anchor_bytes)
-    listed = texts.where(F.length("text") >= window).mapInArrow(cut, schema.add("seen", "byte"))
-    listed = settled(listed, "anchors")
-
-    shared = listed.groupBy("anchor").agg(F.sum("seen").alias("seen")).where("seen > 1")
-    wanted = (
-        listed.join(splittable(shared), "anchor", "left_semi")
-        .groupBy(*origin)
-        .agg(F.collect_set(F.struct("first", "size", "anchor")).alias("wanted"))
-    )
-    passages = texts.join(settled(wanted, "shared-anchors"), origin).selectExpr(
-        "document",
-        """inline(transform(sort_array(wanted), it -> struct(
-            it.anchor, start + it.first AS start, substring(text, it.first + 1, it.size) AS text
-        )))""",
-    )
-    return settled(passages.withColumn("digest", digest(F.col("text"))), "passages")
-
-
-def _merge_buckets(distinct: DataFrame, window: int, settings: MergeSettings) -> DataFrame:
-    """The bytes from ``first`` to ``end`` that repeated windows cover in each passage."""
-    total = distinct.agg(F.sum("size")).first()[0] or 0
-    dealt = distinct.select(
-        F.pmod(F.xxhash64("anchor"), F.lit(1 + total // settings.bucket_bytes)).alias("bucket"),
-        F.pmod(F.xxhash64("digest"), F.lit(settings.shards)).alias("shard"),
-        "digest",
+    passages = reduce(DataFrame.union, levels)
+    located = passages.join(_merge_buckets(passages, window, settings), "digest")
+    return located.selectExpr("document", "start + first AS start", "start + end AS end")
+
+
+def _merge_buckets(passages: DataFrame, window: int, settings: MergeSettings) -> DataFrame:
+    """The bytes from ``first`` to ``end`` that repeated windows cover in each distinct passage."""
+    width = _symbol_bytes(window)
+    buckets = 1 + (passages.agg(F.sum("size")).first()[0] or 0) // settings.bucket_bytes
+    distinct = passages.groupBy("anchor", "anchor_at", "digest", "size", "text").count()
+    leads = f"if(anchor_at IS NULL, sequence(0, {width - 1}), array(pmod(-anchor_at, {width})))"
+    dealt = distinct.selectExpr(
+        f"pmod(anchor, {buckets}L) AS bucket",
+        f"pmod(hash(digest), {settings.shards}) AS shard",
         "text",
-        "weight",
+        "digest",
+        "size",
+        f"explode({leads}) AS lead",
+        "count AS weight",
     )
     shards = spread(dealt, "bucket", "shard").groupBy("bucket", "shard")
-    transforms = shards.applyInArrow(_transform_shard, from_arrow_schema(_SHARD))
-    return spread(transforms, "bucket").groupBy("bucket").applyInArrow(
+    transforms = shards.applyInArrow(
+        lambda shard: _transform_shard(shard, width), from_arrow_schema(_SHARD)
+    )
+    by_bucket = spread(transforms, "bucket").groupBy("bucket")
+    return by_bucket.applyInArrow(
         lambda bucket: _repeats_in_bucket(bucket, window), "digest binary, first int, end int"
     )
 
 
-def _transform_shard(passages: pa.Table) -> pa.Table:
-    symbols, heads = bwt.transform(*byte_view(passages["text"].combine_chunks()))
-    values = [
-        passages["bucket"][0].as_py(),
-        symbols.tobytes(),
-        heads,
-        passages["digest"].to_pylist(),
-        passages["weight"].to_numpy(),
+def _symbol_bytes(window: int) -> int:
+    return min(math.gcd(window, 8), window // 2)
+
+
+def _transform_shard(shard: pa.Table, width: int) -> pa.Table:
+    padded = [
+        bytes(lead) + text + bytes(-(lead + len(text)) % width)
+        for lead, text in zip(shard["lead"].to_numpy(), shard["text"].to_numpy())
     ]
-    return pa.table([[value] for value in values], _SHARD)
+    data = np.frombuffer(b"".join(padded), f">u{width}").astype(f"<u{width}")
+    symbols, heads = bwt.transform(data, edges_of(list(map(len, padded))) // width)
+    passages = shard.select(_PASSAGE.names).to_struct_array().combine_chunks()
+    columns = [shard["bucket"][:1], [symbols.tobytes()], [heads]]
+    return pa.table([*columns, pa.ListArray.from_arrays([0, len(shard)], passages)], _SHARD)
 
 
 def _repeats_in_bucket(shards: pa.Table, window: int) -> pa.Table:
+    width = _symbol_bytes(window)
+    core = window // width - 1
     transforms = [
-        bwt.Transform(np.frombuffer(symbols.as_buffer(), np.uint8), heads.values.to_numpy())
+        bwt.Transform(np.frombuffer(symbols.as_py(), f"<u{width}"), heads.values.to_numpy())
         for symbols, heads in zip(shards["symbols"], shards["heads"])
     ]
-    digests, weights = (shards[name].combine_chunks().flatten() for name in ("digests", "weights"))
-    merged = bwt.merge(transforms, window)
-
-    interval = np.cumsum(merged.common_prefix < window)
-    occurrences = np.bincount(interval, weights.to_numpy()[merged.text])[interval]
-    # Each passage takes one more place than it has bytes, for its terminator.
-    edges = edges_of(np.bincount(merged.text))
-    place = edges[merged.text] + merged.offset
+    digests, *numbers = shards["passages"].combine_chunks().flatten().flatten()
+    sizes, leads, weights = (column.to_numpy() for column in numbers)
+    merged = bwt.merge(transforms, core)
+
+    interval = np.cumsum(merged.common_prefix < core)
+    rows = np.flatnonzero(np.bincount(interval, weights[merged.text])[interval] > 1)
+    text, interval = merged.text[rows], interval[rows]
+    before, after = merged.transform.symbols[rows], _symbols_ahead(merged, core)[rows]
+    core_start = merged.offset[rows] * width - leads[text]
+
+    edges = edges_of(sizes)
     repeated = np.zeros(edges[-1], bool)
-    repeated[place] = (occurrences > 1) & (place + window < edges[merged.text + 1])
+    for bytes_before in range(width):
+        start = core_start - bytes_before
+        inside = np.flatnonzero((start >= 0) & (start + window <= sizes[text]))
+        last_bytes = before.dtype.type(256**bytes_before - 1)
+        flanks = (before & last_bytes | after & ~last_bytes)[inside]
+        found = inside[_occurs_twice(interval[inside], flanks, weights[text[inside]])]
+        repeated[edges[text[found]] + start[found]] = True
 
     starts, ends = runs(repeated)
     starts, ends = starts[repeated[starts]], ends[repeated[starts]]
-    text = np.searchsorted(edges, starts, "right") - 1
+    passage = np.searchsorted(edges, starts, "right") - 1
     return pa.table(
         {
-            "digest": digests.take(text),
-            "first": (starts - edges[text]).astype(np.int32),
-            "end": (ends - 1 + window - edges[text]).astype(np.int32),
+            "digest": digests.take(passage),
+            "first": pa.array(starts - edges[passage], pa.int32()),
+            "end": pa.array(ends - 1 + window - edges[passage], pa.int32()),
         }
     )
 
 
-def _cut_passages(
-    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """List each text's passages. ``seen`` is 2 if the anchor occurs twice within the passage."""
-    byte_hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 256)
-    choices = window - anchor_bytes + 1
-
-    def passages_from(first: int, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:
-        some = byte_hashes.take(data[first : first + _BYTES_AT_ONCE + window - 1])
-        hashes = _sliding(some, anchor_bytes, _combine_hashes)
-        anchors = _sliding(hashes, choices, lambda left, right, _: np.minimum(left, right))
-        # A passage also ends where a text starts, and where windows would run over a text's end.
-        near = edges[slice(*np.searchsorted(edges, [first, first + len(some) + 1]))] - first
-        stops = np.concatenate([near, near - window + 1]).clip(0, len(anchors))
-        cuts = np.union1d(np.concatenate(runs(anchors)), stops)
-        # Only a text that repeats itself keeps an anchor for longer than it has choices.
-        counts = -(-np.diff(cuts) // choices)
-        starts = np.repeat(cuts[:-1], counts) + choices * ranges(np.zeros_like(counts), counts)
-        ends = np.append(starts[1:], len(anchors))
-        text = np.searchsorted(edges, first + starts, "right") - 1
-        whole = first + starts + window <= edges[text + 1]
-        starts, ends, text = starts[whole], ends[whole], text[whole]
-
-        # Equal windows have their anchor at the same offset, so at two places of the passage.
-        spans = ends - starts + choices - 1
-        matches = hashes[ranges(starts, spans)] == np.repeat(anchors[starts], spans)
-        seen = np.diff(np.searchsorted(np.flatnonzero(matches), edges_of(spans)))
-        return text, anchors[starts], first + starts - edges[text], ends - starts + window - 1, seen
-
-    for batch in batches:
-        for texts in portions(batch, "text", choices * _BYTES_AT_ONCE):
-            data, edges = byte_view(texts["text"])
-            firsts = range(0, len(data) - window + 1, _BYTES_AT_ONCE)
-            found = (passages_from(first, data, edges) for first in firsts)
-            text, anchor, first, size, seen = map(np.concatenate, zip(*found))
-            yield pa.record_batch(
-                {
-                    "document": texts["document"].take(text),
-                    "start": texts["start"].take(text),
-                    "anchor": anchor,
-                    "first": first.astype(np.int32),
-                    "size": size.astype(np.int32),
-                    "seen": seen.clip(max=2).astype(np.int8),
-                }
-            )
-
-
-def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine every ``width`` successive values, from overlapping halves of doubling width."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = combine(values[:-step], values[step:], covered)
-        covered += step
-    return values
-
-
-def _combine_hashes(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
-    # An odd multiplier that differs for each width, from the golden ratio.
-    return left * (pow(0x9E3779B97F4A7C15, width, 2**63 - 25) | 1) + right
+def _symbols_ahead(merged: bwt.Merged, distance: int) -> np.ndarray:
+    """For each row, the symbol at that ``distance``, if its text is long enough."""
+    place = edges_of(np.bincount(merged.text))[merged.text] + merged.offset
+    texts = np.zeros(len(place) + distance, merged.first.dtype)
+    texts[place] = merged.first
+    return texts[place + distance]
+
+
+def _occurs_twice(intervals: np.ndarray, flanks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The rows whose pair of interval and flanks has a total weight of two or more."""
+    order = np.lexsort((flanks, intervals))
+    pair = np.zeros(len(order), np.int64)
+    pair[1:] = np.cumsum((np.diff(intervals[order]) != 0) | (np.diff(flanks[order]) != 0))
+    return order[np.bincount(pair, weights[order])[pair] > 1]
