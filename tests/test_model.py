@@ -270,7 +270,7 @@ def test_the_backfill_covers_exactly_the_missed_days(spark, folder):
     assert set(rows_of(ranges)) <= {(0, 1), (1, 1)}
 
     correlations = []
-    for _, day in filled.toPandas().groupby("service_day"):
+    for _, day in filled.drop("created_at").toPandas().groupby("service_day"):
         in_order = day.sort_values(["day_of_week", "time_zone", "stand_id"])
         train = in_order[: len(day) * 4 // 5] if len(day) >= 50 else day
         if train.demand.nunique() > 1 and train.weight.nunique() > 1:
