@@ -85,9 +85,9 @@ def _schedule(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Rec
 def _take_turns(
     heap: list[tuple[int, int]], size: int, count: int
 ) -> Iterator[tuple[int, list[int]]]:
-    """Add ``count`` groups of one ``size`` to a heap of (load, shard), many rounds at a time.
+    """Add ``count`` groups of one ``size`` to a heap of (load, shard), many laps at a time.
 
-    The shards within one ``size`` of the lightest keep their order from round to round, until
+    The shards within one ``size`` of the lightest keep their order from lap to lap, until
     they have caught up with the next shard.
     """
     placed = 0
@@ -99,8 +99,8 @@ def _take_turns(
         dealt = count - placed
         if heap:
             (last_load, last_shard), (next_load, next_shard) = rota[-1], heap[0]
-            rounds = (next_load - last_load - (last_shard > next_shard)) // size + 1
-            dealt = min(dealt, rounds * len(rota))
+            laps = (next_load - last_load - (last_shard > next_shard)) // size + 1
+            dealt = min(dealt, laps * len(rota))
         yield placed, [shard for _, shard in rota]
         for turn, (load, shard) in enumerate(rota):
             heappush(heap, (load + size * len(range(turn, dealt, len(rota))), shard))

@@ -136,13 +136,13 @@ def _records(capture: dict, date: str, settings: ArchiveSettings) -> Iterator[by
         "Content-Type": _HTTP_RESPONSE,
     }
     if original:
-        reference = {
+        pointer = {
             "WARC-Profile": _REVISIT_PROFILE,
             "WARC-Refers-To": _record_id(original["identity"], copy=1),
             "WARC-Refers-To-Target-URI": original["url"],
             "WARC-Refers-To-Date": date,
         }
-        yield frame_record(headers | reference, http_head(_HTML, chunked=False))
+        yield frame_record(headers | pointer, http_head(_HTML, chunked=False))
         return
 
     body = frame_chunks(payload, settings.chunk_bytes) if settings.chunk_bytes else payload

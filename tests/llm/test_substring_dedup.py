@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -83,14 +84,15 @@ def test_odd_rows_and_very_long_and_periodic_texts(spark):
     assert_removed(spark, rows, 400)
 
 
-def test_crowded_anchors_are_cut_again_without_losing_a_repeat(spark):
+@pytest.mark.parametrize("window", [24, 25])
+def test_crowded_anchors_are_cut_again_without_losing_a_repeat(spark, window):
     chance = random.Random(9)
 
     def noise():
         return "".join(chance.choices("ab", k=chance.randint(0, 30)))
 
     rows = [(n, f"{noise()}a common line{noise()}") for n in range(300)]
-    assert_removed(spark, rows, 25, MergeSettings(bucket_bytes=100, shards=3))
+    assert_removed(spark, rows, window, MergeSettings(bucket_bytes=100, shards=3))
 
 
 def test_no_documents_give_no_rows(spark):
