@@ -87,7 +87,7 @@ def _verdict(profiles: Profiles, size: int) -> Column:
     )
     known, language_of, rank_of = np.array(entries, np.int64).reshape(-1, 3).T.copy()
 
-    def judge(text: bytes, letters: np.ndarray) -> tuple[str, float]:
+    def classify(text: bytes, letters: np.ndarray) -> tuple[str, float]:
         grams, counts = _count_ngrams(text, letters)
         if not len(grams) or not names:
             return UNDETERMINED, 0.0
@@ -104,7 +104,7 @@ def _verdict(profiles: Profiles, size: int) -> Column:
         letters = _letter_table()
         result = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
         for texts in batches:
-            yield pa.array([judge(text.as_py(), letters) for text in texts], result)
+            yield pa.array([classify(text.as_py(), letters) for text in texts], result)
 
     return nearest_profile(text_bytes())
 

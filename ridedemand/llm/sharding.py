@@ -21,7 +21,7 @@ from ridedemand.llm.staging import settled
 
 SHARDS = 16
 
-# From the group ranked ``first`` on, the groups of a size go round the listed shards.
+# From the group ranked ``first`` on, the groups of a size cycle through the listed shards.
 _TURN = pa.struct({"first": pa.int64(), "shards": pa.list_(pa.int32())})
 _SCHEDULE = pa.schema({"load": pa.int64(), "turns": pa.list_(_TURN)})
 
