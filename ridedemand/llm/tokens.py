@@ -3,13 +3,15 @@
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from ridedemand.llm.arrays import binary_array, byte_view, edges_of, portions, ranges
 from ridedemand.llm.documents import text_bytes
@@ -19,9 +21,9 @@ END_ID = 2
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_BYTES_AT_ONCE = 8 << 20
-_MEMORY_BYTES = 16 << 20
-_WORDS_AT_ONCE = 4096
+_BYTES_AT_ONCE = 3 << 20
+_MEMORY_BYTES = 48 << 20
+_WORDS_AT_ONCE = 2048
 
 
 def cut_into_pieces(
@@ -53,8 +55,8 @@ def cut_into_pieces(
                 closed = np.insert(ids, edges[1:], end_id)
                 yield _pieces(portion["doc_id"], closed, np.diff(edges) + 1, length)
 
-    texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    return texts.mapInArrow(tokenize, _PIECES)
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return texts.withColumn("text", text_bytes()).mapInArrow(tokenize, _PIECES)
 
 
 class Encoder:
@@ -71,48 +73,69 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(json.loads(definition))
-        self._forget()
+        self._memory = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
+        self._token_bytes[list(sizes)] = list(sizes.values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 ``texts`` in a row, and the edges between the texts."""
+        if not self._by_word:
+            return self._encode_whole(texts)
         data, text_edges = byte_view(texts)
-        is_edge = _word_edges(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_edge = _word_edges(data)
         is_edge[text_edges] = True
         word_edges = np.flatnonzero(is_edge)
-
-        known_words, known_ids = self._memory
-        coded = pa.concat_arrays([known_words, binary_array(data, word_edges)]).dictionary_encode()
-        new_ids = self._encode_each(coded.dictionary[len(known_words) :])
-        all_ids = pa.concat_arrays([known_ids, *new_ids])
-        self._memory = coded.dictionary, all_ids
-        if coded.dictionary.nbytes > _MEMORY_BYTES:
-            self._forget()
-
-        by_word = all_ids.take(coded.indices[len(known_words) :])
-        id_edges = by_word.offsets.to_numpy()[np.searchsorted(word_edges, text_edges)]
-        return by_word.flatten().to_numpy(), id_edges.astype(np.int64)
-
-    def _forget(self) -> None:
-        self._memory = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
-
-    def _encode_each(self, words: pa.Array) -> Iterator[pa.Array]:
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            some = words.slice(first, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False)
-            encoded = self._tokenizer.encode_batch_fast(
-                [word.decode(errors="replace") for word in some], add_special_tokens=False
-            )
-            yield pa.array([word.ids for word in encoded], pa.list_(pa.uint32()))
+        coded = binary_array(data, word_edges).dictionary_encode()
+        content, edges = byte_view(self._ids_of(coded.dictionary).take(coded.indices))
+        id_edges = edges[np.searchsorted(word_edges, text_edges)] // ID_TYPE.itemsize
+        return content.view(ID_TYPE), id_edges
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``words``, from memory if it has them."""
+        if self._memory.nbytes > _MEMORY_BYTES:
+            self._memory = self._memory.schema.empty_table()
+        places = pc.index_in(self._memory["word"], words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        parts = self._memory["ids"].filter(places.is_valid()).chunks
+        if len(new):
+            lots = np.array_split(new, 1 + len(new) // _WORDS_AT_ONCE)
+            parts.append(pa.concat_arrays([self._encode_words(words.take(lot)) for lot in lots]))
+            learned = pa.table({"word": words.take(new), "ids": parts[-1]})
+            self._memory = pa.concat_tables([self._memory, learned])
+        in_order = np.argsort(np.concatenate([known, new]))
+        return pa.chunked_array(parts, pa.binary()).combine_chunks().take(in_order)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes. Words that stay apart when joined are encoded in one go."""
+        data, edges = byte_view(words)
+        unsafe = edges[~_word_edges(data)[edges]]
+        ids, _ = self._encode_whole(binary_array(data, unsafe))
+        id_edges = np.searchsorted(edges_of(self._token_bytes[ids]), edges)
+        return binary_array(ids.view(np.uint8), id_edges * ID_TYPE.itemsize)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), edges_of(list(map(len, ids)))
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether no token of this tokenizer can span or depend on one of the :func:`_word_edges`."""
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether tokens spell out every byte, and none spans or depends on a :func:`_word_edges`."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
         and not any(
             token["lstrip"]
             or token["rstrip"]
