@@ -23,18 +23,6 @@ WEEKLY_WEIGHTS = Table("weekly_weights", SNAPSHOT.types, partition_column="day_o
 REJECTED_STANDS = Table("rejected_stands", {**STANDS.types, "reason": STRING})
 
 
-def upsert(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Insert ``rows`` or replace the stored rows with their keys, which must fix the partition.
-
-    ``rows`` is read more than once, so pass a stored or checkpointed table.
-    """
-    touched = distinct_values(rows, table.partition_column)
-    if touched:
-        stored = in_partitions(store.read(table), table.partition_column, touched)
-        kept = stored.join(rows, list(keys), "left_anti")
-        store.replace_partitions(table, kept.unionByName(rows))
-
-
 def merge_latest(
     store: Store, table: Table, rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]
 ) -> None:

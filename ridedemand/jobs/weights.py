@@ -1,6 +1,7 @@
 """Storing weights: a run's snapshot and history, and the runs of nights that were missed."""
 
 import logging
+import operator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row
@@ -94,8 +95,12 @@ def train_and_store_weights(
     if fit.is_empty:
         log.info("there is no demand, so the stored weights stay")
         return 0
-    report_fit(store, fit, run_at)
-    return store_weights(store, fit.weights(stands, run_at), run_at)
+    steps = (
+        lambda: report_fit(store, fit, run_at),
+        lambda: store_weights(store, fit.weights(stands, run_at), run_at),
+    )
+    _, row_count = concurrently(store.spark, operator.call, steps)
+    return row_count
 
 
 def backfill_weights(

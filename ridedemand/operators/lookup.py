@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from ridedemand.operators.skew import broadcast_if_few, splittable
 
 _RANGES = 32
+# Keys that fill at least one in this many places of their span leave no gaps worth finding.
+_DENSE = 8
 
 
 def in_key_ranges(rows: DataFrame, probes: DataFrame, key: str) -> DataFrame:
@@ -15,9 +17,11 @@ def in_key_ranges(rows: DataFrame, probes: DataFrame, key: str) -> DataFrame:
     is not read if it is sorted by the key, or if keys grow with time. ``probes`` is read twice.
     """
     probes = probes.select(key).dropna()
-    low, high = probes.agg(F.min(key), F.max(key)).first()
-    if low is None:
+    low, high, count = probes.agg(F.min(key), F.max(key), F.count("*")).first()
+    if count == 0:
         return rows.where(F.lit(False))
+    if high - low < _DENSE * count:
+        return rows.where(F.col(key).between(low, high))
     stretch = F.shiftright(F.col(key).cast("bigint"), ((high - low) // _RANGES).bit_length())
     ranges = sorted(probes.groupBy(stretch).agg(F.min(key), F.max(key)).collect())
     return rows.where(" OR ".join(f"{key} >= {a}L AND {key} <= {b}L" for _, a, b in ranges))

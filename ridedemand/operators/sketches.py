@@ -48,20 +48,20 @@ class Summaries:
         self, summaries: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
     ) -> DataFrame:
         """Merge each group's summaries into its exact ``row_count`` and a column per level."""
-        # No summary is empty, but a plain explode would have Spark compute each again to check.
-        points = summaries.selectExpr(
-            *keys,
-            "row_count",
-            "row_count / size(points) AS weight",
-            "posexplode_outer(points) AS (place, value)",
-        )
+
+        def weighted_points(summarised: DataFrame) -> DataFrame:
+            # No summary is empty, but a plain explode would have Spark compute each again to check.
+            return summarised.selectExpr(
+                *keys,
+                "row_count",
+                "row_count / size(points) AS weight",
+                "posexplode_outer(points) AS (place, value)",
+            )
+
         # The sketch takes no weights, so points of equal weight are summarised together first.
         rows = "sum(if(place = 0, row_count, 0)) AS row_count"
-        merged = self._sketched(points, [*keys, "weight"], "value", rows).selectExpr(
-            *keys,
-            "row_count",
-            "row_count / size(points) AS weight",
-            "posexplode_outer(points) AS (place, value)",
+        merged = weighted_points(
+            self._sketched(weighted_points(summaries), [*keys, "weight"], "value", rows)
         )
         group = Window.partitionBy(*keys)
         rank = F.sum("weight").over(group.orderBy("value")) / F.sum("weight").over(group)

@@ -58,14 +58,10 @@ def salted_join(dealt: DataFrame, copied: DataFrame, key: str, crowded: Sequence
     return spread(dealt, *on).join(spread(copied, *on), on).drop("_lane")
 
 
-def having_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key occurs in ``others``: a semi-join that bears hot keys on both sides."""
-    return _join_keys(rows, others, keys, "left_semi")
-
-
 def lacking_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key is null or not in ``others``: the matching anti-join."""
-    return _join_keys(rows, others, keys, "left_anti")
+    """The rows whose key is null or not in ``others``: an anti-join that bears hot keys in both."""
+    distinct_keys = splittable(others.select(*keys).distinct())
+    return splittable(rows.join(distinct_keys, list(keys), "left_anti"))
 
 
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
@@ -77,8 +73,3 @@ def _width(rows: DataFrame) -> int:
     spark = rows.sparkSession
     shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_width, spark.sparkContext.defaultParallelism)
-
-
-def _join_keys(rows: DataFrame, others: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
-    distinct_keys = splittable(others.select(*keys).distinct())
-    return splittable(rows.join(distinct_keys, list(keys), how))
