@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from ridedemand.config import LOCAL_ZONE, SERVICE_DAY_START_HOUR
 from ridedemand.functions.clock import service_day, slot_of, utc_date
 from ridedemand.jobs.demand import DAILY_DEMAND
-from ridedemand.operators.filters import in_partitions
+from ridedemand.operators.filters import between_days, in_partitions
 from ridedemand.operators.lookup import looked_up
 from ridedemand.operators.rides import Rides, join_requests
 from ridedemand.plans.demand import count_demand
 from ridedemand.runtime import checkpointed, staged
-from ridedemand.schemas import BIGINT, DATE, EVENT_DATE, LOAD_ID, STRING, TIMESTAMP, Table
+from ridedemand.schemas import BIGINT, DATE, STRING, TIMESTAMP, Table
 from ridedemand.sources.store import Store, distinct_values
 from ridedemand.streaming.runner import StreamRun
 
@@ -97,12 +97,14 @@ def keep_rolling_demand(
 
 
 def _add_demand(store: Store, totals: Table, added: DataFrame, load_id: str) -> None:
-    additions = Table(f"{totals.name}_additions", totals.types, day_column=totals.partition_column)
-    store.append(additions, added, load_id)
-    logged = store.read(additions)
-    if days := distinct_values(in_partitions(logged, LOAD_ID, [load_id]), EVENT_DATE):
+    """Log a batch as a whole, under its last day, and sum its days afresh."""
+    log = Table(f"{totals.name}_additions", {**totals.types, "last_day": DATE}, "last_day")
+    added = checkpointed(added)
+    if days := distinct_values(added, totals.partition_column):
+        store.append(log, added.selectExpr("*", f"DATE '{days[-1]}' AS last_day"), load_id)
+        logged = between_days(store.read(log), first=days[0])
         keys = [name for name in totals.columns if name != "demand"]
-        touched = in_partitions(logged, EVENT_DATE, days).groupBy(keys)
+        touched = in_partitions(logged, totals.partition_column, days).groupBy(keys)
         store.replace_partitions(totals, touched.agg(F.sum("demand").alias("demand")))
 
 
