@@ -66,7 +66,9 @@ def drop_near_duplicates(
     keepers = classes.where("document = keeper.document").select("document").distinct()
     carried = Carried(documents)
     values = F.xxhash64(F.struct(*carried.names).cast("string"))
-    rows = first_per_group(carried.beside(document_key().alias("document")), ["document"], [values])
+    # With the very type of the stored key, the join reuses the shuffle that removes repeated rows.
+    key = document_key().cast(keepers.schema["document"].dataType).alias("document")
+    rows = first_per_group(carried.beside(key), ["document"], [values])
     return carried.restore(rows.join(keepers, "document", "left_semi"))
 
 
