@@ -6,12 +6,15 @@ planes pass through the origin, so the chance that a tree parts two vectors depe
 alone, and the number of trees can be set from the misses that may be risked.
 
 Pairs never leave a task. A pair is counted in the first leaf that it shares, and a leaf passes on
-only a count and a local root per vector.
+only a count and a local root per vector. The leaves are worked off in passes, so the disk holds
+only a few copies of each vector at a time, however large the forest is.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,41 +42,70 @@ class ForestSettings:
     missed far less often. ``spill`` is the half-width of the overlap, in standard deviations of a
     projection. ``leaf_size`` is how many comparisons are worth one more copy of a vector. It sets
     the depth, along with the angles in a sample of ``sample_size`` vectors. A leaf of more than
-    ``tile_size`` vectors is compared in tiles, by several tasks.
+    ``tile_size`` vectors is compared in tiles, by several tasks. A pass shuffles each vector about
+    ``copies_per_pass`` times. Neither of these two changes the result.
     """
 
     miss_rate: float = 1e-4
     spill: float = 0.1
     leaf_size: int = 2048
     tile_size: int = 1024
+    copies_per_pass: float = 2.5
     sample_size: int = 512
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees that follow from a seed, so that any task can walk them without being sent a model."""
+    """Trees that follow from a seed, so that any task can walk them without being sent a model.
+
+    Leaves are numbered from left to right, through one tree after the other.
+    """
 
     trees: int
     depth: int
     spill: float
     seed: int
 
-    def leaves(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every (row, leaf) that the rows of a matrix of unit vectors reach."""
-        rows, leaves = [], []
-        for tree in range(self.trees):
-            random = np.random.default_rng([self.seed, tree])
-            row, node = np.arange(len(unit)), np.zeros(len(unit), np.int64)
-            for _ in range(self.depth):
-                planes = random.standard_normal((_PLANES_PER_LEVEL, unit.shape[1]))
-                height = np.einsum("ij,ij->i", unit[row], planes[node % _PLANES_PER_LEVEL])
-                below, above = height <= self.spill, height >= -self.spill
-                row = np.concatenate([row[below], row[above]])
-                node = np.concatenate([2 * node[below], 2 * node[above] + 1])
-            rows.append(row)
-            leaves.append(tree << self.depth | node)
-        return np.concatenate(rows), np.concatenate(leaves)
+    @property
+    def copies(self) -> float:
+        """How many leaves a vector is expected to reach."""
+        return self.trees * (1 + math.erf(self.spill / math.sqrt(2))) ** self.depth
+
+    def passes(self, copies_per_pass: float) -> list[range]:
+        """All leaves, in ranges of which a vector is expected to reach ``copies_per_pass``."""
+        leaves = self.trees << self.depth
+        count = min(max(math.ceil(self.copies / copies_per_pass), 1), leaves)
+        return [range(*ends) for ends in pairwise(leaves * n // count for n in range(count + 1))]
+
+    def by_tree(self, wanted: range) -> Iterator[range]:
+        """The ``wanted`` leaves of each tree that has any."""
+        start = wanted.start
+        while start < wanted.stop:
+            stop = min(((start >> self.depth) + 1) << self.depth, wanted.stop)
+            yield range(start, stop)
+            start = stop
+
+    def leaves(self, unit: np.ndarray, wanted: range | None = None) -> tuple[np.ndarray, ...]:
+        """Every (row, leaf) that the rows of a matrix of unit vectors reach among ``wanted``."""
+        wanted = range(self.trees << self.depth) if wanted is None else wanted
+        reached = (self._descend(unit, part) for part in self.by_tree(wanted))
+        return tuple(map(np.concatenate, zip(*reached)))
+
+    def _descend(self, unit: np.ndarray, wanted: range) -> tuple[np.ndarray, np.ndarray]:
+        """Walk one tree, leaving out the branches that lead to none of the ``wanted`` leaves."""
+        tree = wanted.start >> self.depth
+        row, node = np.arange(len(unit)), np.full(len(unit), tree, np.int64)
+        for level, planes in enumerate(_planes(self.seed, tree, self.depth, unit.shape[1])):
+            place = node - (tree << level)
+            height = np.einsum("ij,ij->i", unit[row], planes[place % _PLANES_PER_LEVEL])
+            below, above = height <= self.spill, height >= -self.spill
+            row = np.concatenate([row[below], row[above]])
+            node = np.concatenate([2 * node[below], 2 * node[above] + 1])
+            to_go = self.depth - level - 1
+            on_course = (node >= wanted[0] >> to_go) & (node <= wanted[-1] >> to_go)
+            row, node = row[on_course], node[on_course]
+        return row, node
 
 
 def embedding_classes(
@@ -97,18 +129,19 @@ def embedding_classes(
     points = rows.where(usable).groupBy("vector").agg(F.count("*").alias("copies"))
     points = settled(points.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
-    leaves = _leaves(F.col("vector"), plan_forest(points, min_cosine, settings))
-    tiles = _tiles(settled(points.withColumn("leaves", leaves), "forest"), settings.tile_size)
-    compare = partial(_compare_tile, min_cosine)
-    found = tiles.groupBy("length", "leaf", "low", "high").applyInArrow(
-        lambda tile: compare(tile), "node long, root long, links long"
+    forest = plan_forest(points, min_cosine, settings)
+    by_pass = (
+        _links_in(points, forest, leaves, min_cosine, settings.tile_size)
+        for leaves in forest.passes(settings.copies_per_pass)
     )
-    found = settled(found, "leaf-links")
+    found = reduce(DataFrame.union, by_pass)
 
     twins = points.selectExpr("node", "copies - 1 AS links")
     degrees = twins.union(found.select("node", "links")).groupBy("node").agg(F.sum("links"))
-    nodes = points.select("vector", "node").join(degrees.toDF("node", "n_links"), "node")
-    members = rows.where(usable).join(nodes, "vector").drop("vector")
+    # 128 bits of hash stand for a vector on the way back to its rows.
+    content = F.struct(*(F.xxhash64(F.lit(half), "vector") for half in (0, 1))).alias("content")
+    nodes = points.select(content, "node").join(degrees.toDF("node", "n_links"), "node")
+    members = rows.where(usable).select("vec_id", content).join(nodes, "content").drop("content")
     classes = with_least_of_class(members, found.select("node", "root"), "vec_id", "component_id")
     loners = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     everyone = classes.select(*loners.columns).union(loners)
@@ -126,7 +159,6 @@ def plan_forest(points: DataFrame, min_cosine: float, settings: ForestSettings)
         cosines = (unit @ unit.T)[np.triu_indices(len(unit), 1)]
         same_side = 1 - np.arccos(cosines.clip(-1, 1)) / math.pi
     stays_together = 1 - _parting_chance(min_cosine, settings.spill)
-    copies_per_level = 1 + math.erf(settings.spill / math.sqrt(2))
 
     def grown_to(depth: int) -> Forest:
         missed_by_one = max(1 - stays_together**depth, settings.miss_rate)
@@ -135,7 +167,7 @@ def plan_forest(points: DataFrame, min_cosine: float, settings: ForestSettings)
 
     def cost(forest: Forest) -> float:
         leaf_mates = count * np.mean(same_side**forest.depth)
-        return forest.trees * copies_per_level**forest.depth * (settings.leaf_size + leaf_mates)
+        return forest.copies * (settings.leaf_size + leaf_mates)
 
     return min(map(grown_to, range(1, _MAX_DEPTH + 1)), key=cost)
 
@@ -154,6 +186,11 @@ def _parting_chance(cosine: float, spill: float) -> float:
     return float(np.trapezoid(straddles * np.exp(-z * z / 2) * math.sqrt(2 / math.pi), z))
 
 
+@lru_cache(maxsize=4)
+def _planes(seed: int, tree: int, depth: int, length: int) -> np.ndarray:
+    return np.random.default_rng([seed, tree]).standard_normal((depth, _PLANES_PER_LEVEL, length))
+
+
 def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values = matrix(vectors)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
@@ -161,24 +198,37 @@ def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _leaves(vector: Column, forest: Forest) -> Column:
+def _links_in(
+    points: DataFrame, forest: Forest, leaves: range, min_cosine: float, tile_size: int
+) -> DataFrame:
+    """One pass: the ``links`` first met in ``leaves``, as a count and a ``root`` per ``node``."""
+    routed = points.withColumn("leaf", F.explode(_leaves(F.col("vector"), forest, leaves)))
+    tiles = _tiles(routed, tile_size).groupBy("length", "leaf", "low", "high")
+    found = tiles.applyInArrow(
+        lambda tile: _compare_tile(tile, forest, min_cosine), "node long, root long, links long"
+    )
+    return settled(found, "leaf-links")
+
+
+def _leaves(vector: Column, forest: Forest, wanted: range) -> Column:
     @F.arrow_udf("array<long>")
     def walk_forest(vectors: pa.Array) -> pa.Array:
         lengths, reached = vectors.value_lengths().to_numpy(), []
         for length in np.unique(lengths):
             alike = np.flatnonzero(lengths == length)
             for chosen in np.array_split(alike, math.ceil(len(alike) / _VECTORS_AT_ONCE)):
-                row, leaf = forest.leaves(_unit(vectors.take(chosen)))
+                row, leaf = forest.leaves(_unit(vectors.take(chosen)), wanted)
                 reached.append((chosen[row], leaf))
         rows, leaves = map(np.concatenate, zip(*reached))
-        return pa.ListArray.from_arrays(edges_of(np.bincount(rows)), leaves[np.argsort(rows)])
+        edges = edges_of(np.bincount(rows, minlength=len(vectors)))
+        return pa.ListArray.from_arrays(edges, leaves[np.argsort(rows)])
 
     return walk_forest(vector)
 
 
 def _tiles(routed: DataFrame, tile_size: int) -> DataFrame:
     """Each vector once per tile. A leaf has a tile for every two of its parts, low and high."""
-    members = routed.selectExpr("*", "size(vector) AS length", "explode(leaves) AS leaf")
+    members = routed.withColumn("length", F.size("vector"))
     crowded = members.groupBy("length", "leaf").count().where(F.col("count") > tile_size)
     return (
         members.join(splittable(settled(crowded, "crowded-leaves")), ["length", "leaf"], "left")
@@ -190,7 +240,7 @@ def _tiles(routed: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _compare_tile(min_cosine: float, tile: pa.Table) -> pa.Table:
+def _compare_tile(tile: pa.Table, forest: Forest, min_cosine: float) -> pa.Table:
     unit = _unit(tile["vector"])
     part = tile["part"].to_numpy()
     low, high = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("low", "high"))
@@ -198,7 +248,7 @@ def _compare_tile(min_cosine: float, tile: pa.Table) -> pa.Table:
     linked[np.ix_(low, high)] = unit[low] @ unit[high].T >= min_cosine
     linked |= linked.T
     np.fill_diagonal(linked, False)
-    _drop_pairs_met_before(linked, tile)
+    _drop_pairs_met_before(linked, unit, forest, tile["leaf"][0].as_py())
 
     roots = np.arange(len(unit))
     union(roots, *np.nonzero(linked))
@@ -209,15 +259,18 @@ def _compare_tile(min_cosine: float, tile: pa.Table) -> pa.Table:
     )
 
 
-def _drop_pairs_met_before(linked: np.ndarray, tile: pa.Table) -> None:
-    """Clear the links between vectors that also share a leaf with a lower number."""
-    active = np.flatnonzero(linked.any(axis=1))
-    lists = tile["leaves"].combine_chunks().take(active)
-    leaves = lists.flatten().to_numpy()
-    owners = np.repeat(active, lists.value_lengths().to_numpy())
-    earlier = np.flatnonzero(leaves < tile["leaf"][0].as_py())
-    earlier = earlier[np.argsort(leaves[earlier])]
-    for first, end in zip(*runs(leaves[earlier])):
-        if end - first > 1:
-            together = owners[earlier[first:end]]
-            linked[np.ix_(together, together)] = False
+def _drop_pairs_met_before(linked: np.ndarray, unit: np.ndarray, forest: Forest, leaf: int) -> None:
+    """Clear the links between vectors that also share a leaf with a lower number than ``leaf``.
+
+    Only vectors that still have a link walk the next tree, and most pairs meet in the first.
+    """
+    for earlier in forest.by_tree(range(leaf)):
+        active = np.flatnonzero(linked.any(axis=1))
+        if not len(active):
+            return
+        rows, leaves = forest.leaves(unit[active], earlier)
+        order = np.argsort(leaves)
+        for first, end in zip(*runs(leaves[order])):
+            if end - first > 1:
+                together = active[rows[order[first:end]]]
+                linked[np.ix_(together, together)] = False

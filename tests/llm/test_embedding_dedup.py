@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from ridedemand.llm.embedding_dedup import ForestSettings, embedding_classes, plan_forest
+from ridedemand.llm.embedding_dedup import Forest, ForestSettings, embedding_classes, plan_forest
 from ridedemand.llm.queries import embedding_duplicates
 from tests.llm.build import bag, classes_of, embeddings, with_clashes
 
@@ -53,6 +53,21 @@ def test_a_deep_forest_keeps_its_miss_rate_at_the_threshold(spark):
     assert len({row for row, _ in own & twins}) >= 0.97 * len(unit)
 
 
+@pytest.mark.parametrize("trees, depth", [(3, 1), (9, 9), (4, 24)])
+def test_passes_share_out_the_leaves_and_copy_a_vector_only_a_few_times(trees, depth):
+    forest = Forest(trees, depth, spill=0.1, seed=0)
+    unit = unit_vectors(500, np.random.default_rng(5))
+    passes = [list(zip(*forest.leaves(unit, leaves))) for leaves in forest.passes(2)]
+    assert sorted(sum(passes, [])) == sorted(zip(*forest.leaves(unit)))
+    assert max(map(len, passes)) <= 2.5 * len(unit)
+
+
+def test_a_pass_may_reach_no_vector_and_zeros_of_either_sign_are_equal(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [1.0, 0.01])]
+    found = embedding_classes(embeddings(spark, rows), settings=ForestSettings(copies_per_pass=0.5))
+    assert bag(found) == bag([(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)])
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0, 0], [0, 0], [1, None], [math.nan, 1], [math.nan, 1], [math.inf, 1]]
     rows = [(20, [1, 0]), (20, [1, 0]), (None, [3e38, 0]), (21, [1, 0, 0]), (22, [1e-40, 0, 0])]
