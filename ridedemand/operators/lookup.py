@@ -1,6 +1,6 @@
 """Finding a batch's keys in a large stored table without reading or shuffling all of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridedemand.operators.skew import broadcast_if_few, splittable
@@ -16,15 +16,7 @@ def in_key_ranges(rows: DataFrame, probes: DataFrame, key: str) -> DataFrame:
     The ranges reach the scan, which skips the files and pages outside them. So the rest of a table
     is not read if it is sorted by the key, or if keys grow with time. ``probes`` is read twice.
     """
-    probes = probes.select(key).dropna()
-    low, high, count = probes.agg(F.min(key), F.max(key), F.count("*")).first()
-    if count == 0:
-        return rows.where(F.lit(False))
-    if high - low < _DENSE * count:
-        return rows.where(F.col(key).between(low, high))
-    stretch = F.shiftright(F.col(key).cast("bigint"), ((high - low) // _RANGES).bit_length())
-    ranges = sorted(probes.groupBy(stretch).agg(F.min(key), F.max(key)).collect())
-    return rows.where(" OR ".join(f"{key} >= {a}L AND {key} <= {b}L" for _, a, b in ranges))
+    return rows.where(_cover(probes, key)[0])
 
 
 def looked_up(rows: DataFrame, probes: DataFrame, key: str, *more_keys: str) -> DataFrame:
@@ -33,5 +25,19 @@ def looked_up(rows: DataFrame, probes: DataFrame, key: str, *more_keys: str) ->
     Unless the probes are too many to broadcast, ``rows`` is filtered where it is read.
     """
     keys = [key, *more_keys]
-    wanted = broadcast_if_few(probes.select(keys), probes.count())
-    return splittable(in_key_ranges(rows, probes, key).join(wanted, keys, "left_semi"))
+    in_ranges, count = _cover(probes, key)
+    wanted = broadcast_if_few(probes.select(keys).dropna(subset=key), count)
+    return splittable(rows.where(in_ranges).join(wanted, keys, "left_semi"))
+
+
+def _cover(probes: DataFrame, key: str) -> tuple[Column, int]:
+    """A filter by ranges that lets all non-null values of ``key`` through, and their number."""
+    probes = probes.select(key).dropna()
+    low, high, count = probes.agg(F.min(key), F.max(key), F.count("*")).first()
+    if count == 0:
+        return F.lit(False), 0
+    if high - low < _DENSE * count:
+        return F.col(key).between(low, high), count
+    stretch = F.shiftright(F.col(key).cast("bigint"), ((high - low) // _RANGES).bit_length())
+    ranges = sorted(probes.groupBy(stretch).agg(F.min(key), F.max(key)).collect())
+    return F.expr(" OR ".join(f"{key} >= {a}L AND {key} <= {b}L" for _, a, b in ranges)), count

@@ -10,7 +10,7 @@ counts are multiplied.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from ridedemand.operators.filters import during, within_box
 from ridedemand.operators.lookup import in_key_ranges
 from ridedemand.operators.nearest import StandLocator
 from ridedemand.operators.skew import crowded_keys, splittable
+from ridedemand.runtime import concurrently
 
 START = ("start_latitude", "start_longitude")
 END = ("end_latitude", "end_longitude")
@@ -106,6 +107,8 @@ class Rides:
 
     def pickups_by(self, by: Sequence[Column | str]) -> DataFrame:
         """``pickups`` per request, nearest ``stand_id`` and value of the dispatch's ``by``."""
+        # Neither look at the data needs the other, so they are taken side by side.
+        concurrently(self.stands.sparkSession, partial(getattr, self), ["crowded_ids", "locator"])
         return join_requests(self.dispatch_counts(by), self.request_stands())
 
     def dispatched_requests(self, *columns: str) -> DataFrame:

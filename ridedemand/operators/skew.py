@@ -38,10 +38,11 @@ def crowded_keys(rows: DataFrame, key: str) -> list:
     between plans, but must never decide a result.
     """
     sample = rows.select(key).dropna().sample(_SAMPLED_SHARE, seed=0)
-    counts = sample.groupBy(key).count()
-    fair_share = counts.agg(F.sum("count")).scalar() / _width(rows)
-    crowded = counts.where(F.col("count") >= F.greatest(fair_share, F.lit(_LEAST_SIGHTINGS)))
-    return [row[key] for row in crowded.collect()]
+    # The total stands under the null key, and no count exceeds it.
+    largest = sample.rollup(key).count().orderBy(F.desc("count"), key).limit(_width(rows) + 1)
+    counts = dict(largest.collect())
+    least = max(counts.pop(None, 0) / _width(rows), _LEAST_SIGHTINGS)
+    return [value for value, count in counts.items() if count >= least]
 
 
 def salted_join(dealt: DataFrame, copied: DataFrame, key: str, crowded: Sequence) -> DataFrame:

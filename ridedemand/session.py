@@ -13,6 +13,10 @@ _SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Releases a checkpoint's files once nothing refers to it, which a long stream depends on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No job adds code to its own session. Sharing one class loader, and keeping more generated
+    # classes, spares each stream and each repeated plan from being compiled again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

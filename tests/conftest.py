@@ -23,8 +23,6 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "1000",
         # An awkward zone with daylight saving, since no result may depend on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridedemand.jobs.demand import DAILY_DEMAND, refresh_daily_demand
 from ridedemand.operators.rides import Rides
-from ridedemand.operators.skew import salted_join
+from ridedemand.operators.skew import crowded_keys, salted_join
 from ridedemand.plans.coverage import stand_coverage
 from ridedemand.plans.demand import daily_demand, stand_demand
 from ridedemand.plans.demand_audit import demand_without_repeats
@@ -121,6 +121,13 @@ def test_the_ids_of_a_window_bound_the_scan_of_requests(spark, folder, set_conf)
     assert "GreaterThanOrEqual(request_id," in plan
 
 
+@pytest.mark.parametrize(
+    "key, crowded", [("id", []), ("bigint(NULL)", []), ("if(id % 4 < 3, id % 4 div 2, id)", [0, 1])]
+)
+def test_only_keys_that_would_fill_a_partition_are_crowded(spark, key, crowded):
+    assert crowded_keys(spark.range(400_000).selectExpr(f"{key} AS key"), "key") == crowded
+
+
 def test_the_pairs_of_a_crowded_id_are_spread_evenly_without_adaptive_execution(spark, set_conf):
     set_conf("spark.sql.adaptive.enabled", "false")
     rides = hot_rides(spark, 60_000)
