@@ -9,6 +9,7 @@ the visits widen until they would find enough of those answers.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ class SearchSettings:
     The tree has up to ``branching`` children per node and is fitted on at most ``sample_size``
     rows, which also bounds what is broadcast. At most ``calibration_size`` queries are answered
     exactly to reach ``recall``. A task takes about ``tile_size`` rows and queries of a leaf.
+    Leaves are visited in passes that each shuffle up to ``copies_per_pass`` times the table, which
+    bounds the disk when queries visit many leaves. Neither of these two changes the result.
     """
 
     recall: float = 0.96
@@ -44,6 +47,7 @@ class SearchSettings:
     sample_size: int = 65_536
     calibration_size: int = 256
     tile_size: int = 16_384
+    copies_per_pass: float = 2.5
     seed: int = 0
 
 
@@ -85,7 +89,7 @@ def nearest_neighbours(
     else:
         index = build_index(points.where(fitting), count, k, settings)
         visits, _ = calibrate(index, asked, k, settings)
-        hits = _visit_leaves(index, asked, k, visits, settings.tile_size)
+        hits = _visit_leaves(index, asked, k, visits, settings)
     return _best(hits, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -135,6 +139,27 @@ def calibrate(
     return visits, recall
 
 
+def plan_passes(
+    leaf_sizes: np.ndarray, visitors: dict[int, int], settings: SearchSettings
+) -> list[list[tuple[int, int, int]]]:
+    """The visited leaves of each pass, each with its number of tiles of rows and of queries.
+
+    A leaf that alone exceeds what a pass may shuffle gets a pass to itself.
+    """
+    allowance = settings.copies_per_pass * (leaf_sizes.sum() + max(visitors.values(), default=0))
+    passes, shuffled = [[]], 0
+    for leaf, queries in sorted(visitors.items()):
+        if rows := int(leaf_sizes[leaf]):
+            row_tiles, query_tiles = (math.ceil(n / settings.tile_size) for n in (rows, queries))
+            copies = rows * query_tiles + queries * row_tiles
+            if shuffled and shuffled + copies > allowance:
+                passes.append([])
+                shuffled = 0
+            passes[-1].append((leaf, row_tiles, query_tiles))
+            shuffled += copies
+    return passes
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     points = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     return points.where(F.col("vec_id").isNotNull() & is_usable(F.col("vector")))
@@ -144,8 +169,10 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return first_per_group(hits, ["query_id"], ["score", "vec_id"], k, "rank")
 
 
-def _visit_leaves(index: Index, queries: DataFrame, k: int, visits: int, tile: int) -> DataFrame:
-    """Each query's nearest rows in every leaf that it visits. Crowded leaves are cut into tiles."""
+def _visit_leaves(
+    index: Index, queries: DataFrame, k: int, visits: int, settings: SearchSettings
+) -> DataFrame:
+    """Each query's ``k`` nearest rows in every pass over the leaves that it visits."""
     tree, leaf_sizes = index.tree, index.leaf_sizes
 
     def route(vector: np.ndarray, own_rows: int) -> Iterator[int]:
@@ -168,12 +195,19 @@ def _visit_leaves(index: Index, queries: DataFrame, k: int, visits: int, tile: i
     visitors = settled(routed, "search-routes").selectExpr(
         "vec_id", "vector", "explode(leaves) AS leaf"
     )
-    shapes = [
-        (leaf, math.ceil(leaf_sizes[leaf] / tile), math.ceil(count / tile))
-        for leaf, count in visitors.groupBy("leaf").count().collect()
-        if leaf_sizes[leaf]
-    ]
-    grid = F.broadcast(small_frame(queries.sparkSession, shapes, "leaf int, rows int, queries int"))
+    counts = dict(visitors.groupBy("leaf").count().collect())
+    by_pass = (
+        settled(_best(_search_tiles(index.rows, visitors, shapes, k), k), "search-hits")
+        for shapes in plan_passes(leaf_sizes, counts, settings)
+    )
+    return reduce(DataFrame.union, by_pass).drop("rank")
+
+
+def _search_tiles(
+    filed: DataFrame, visitors: DataFrame, shapes: list[tuple[int, int, int]], k: int
+) -> DataFrame:
+    """Each visitor's nearest rows in every tile of some leaves, whose number the sample bounds."""
+    grid = F.broadcast(small_frame(filed.sparkSession, shapes, "leaf int, rows int, queries int"))
 
     def tiled(side: DataFrame, own_axis: str, other_axis: str):
         placed = side.join(grid, "leaf").selectExpr(
@@ -185,7 +219,7 @@ def _visit_leaves(index: Index, queries: DataFrame, k: int, visits: int, tile: i
         )
         return placed.groupBy("leaf", "rows", "queries")
 
-    tiles = tiled(index.rows, "rows", "queries").cogroup(tiled(visitors, "queries", "rows"))
+    tiles = tiled(filed, "rows", "queries").cogroup(tiled(visitors, "queries", "rows"))
     return tiles.applyInArrow(lambda rows, asked: _nearest_in(rows, asked, k), _HITS)
 
 
