@@ -8,9 +8,9 @@ very long, and rows may repeat; no documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from ridedemand.llm.documents import Carried
-from ridedemand.llm.language import keep_identified
+from ridedemand.llm.language import keep_identified, learn_profiles
 from ridedemand.llm.mixing import mix_sources, source_rates
-from ridedemand.llm.queries import packing_plan, training_profiles
+from ridedemand.llm.queries import packing_plan
 from ridedemand.llm.secret_scan import redact_secrets
 from ridedemand.llm.simhash import drop_near_duplicates
 from ridedemand.llm.staging import settled
@@ -19,9 +19,10 @@ from ridedemand.llm.staging import settled
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages.
 
-    A document's own label never decides. Without any labels no language is known, and all go.
+    Profiles are learned from all labelled documents, and a document is then judged by its text
+    alone. Without any labels no language is known, and all go.
     """
-    return keep_identified(docs, training_profiles(docs))
+    return keep_identified(docs, learn_profiles(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridedemand.llm.documents import digest, text_bytes
 from ridedemand.llm.embedding_dedup import embedding_classes
-from ridedemand.llm.language import Profiles, identify_language, learn_profiles
+from ridedemand.llm.language import identify_language, learn_profiles
 from ridedemand.llm.mixing import mix_sources, source_rates
 from ridedemand.llm.neighbours import nearest_neighbours
 from ridedemand.llm.packing import pack_pieces
@@ -95,7 +95,8 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, from profiles that a third of the documents is held out of."""
     documents = _read(spark, folder, "documents")
-    judged = identify_language(documents.select("doc_id", "text"), training_profiles(documents))
+    profiles = learn_profiles(documents.where(~_held_out()))
+    judged = identify_language(documents.select("doc_id", "text"), profiles)
     return judged.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
@@ -122,11 +123,6 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"))
 
 
-def training_profiles(documents: DataFrame) -> Profiles:
-    """Language profiles from the labelled documents that are not held out."""
-    return learn_profiles(documents.where(~_held_out()))
-
-
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of ``documents``, with a checksum in place of their token ids."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
