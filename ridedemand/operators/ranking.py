@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridedemand.runtime import checkpointed, small_frame
+from ridedemand.runtime import checkpointed
 
 
 def first_per_group(
@@ -41,11 +41,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
             "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
         )
     )
-    shifts, position = [], 0
-    for range_no, first_id, size in sorted(
-        local.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
-    ):
-        shifts.append((range_no, position - first_id))
+    extents = sorted(local.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
+    shifts, position = {}, 0
+    for range_no, first_id, size in extents:
+        shifts[range_no] = position - first_id
         position += size
-    by_range = F.broadcast(small_frame(rows.sparkSession, shifts, "_range int, _shift bigint"))
-    return local.join(by_range, "_range").selectExpr(*rows.columns, f"_id + _shift AS {name}")
+    by_range = ", ".join(f"{shifts.get(n, 0)}L" for n in range(max(shifts, default=0) + 1))
+    return local.selectExpr(*rows.columns, f"_id + array({by_range})[_range] AS {name}")
